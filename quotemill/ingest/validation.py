@@ -58,14 +58,18 @@ END"""
 
 
 def screen(responses: DataFrame) -> DataFrame:
-    """One row per distinct response, with its verdict and, if accepted, its entries.
+    """:func:`judge` each distinct response. Copies are dropped map-side, before any payload is parsed."""
+    return judge(spread(responses, "response_id").dropDuplicates(["response_id"]))
+
+
+def judge(responses: DataFrame) -> DataFrame:
+    """Add each response's verdict and, if it is accepted, its ``entries``.
 
     ``reason`` is null for an accepted response, else ``bad_request``, ``not_json``, ``notice`` or ``bad_shape``.
     ``outcome`` is ``loaded``, ``throttled``, ``quota`` or ``hard``; only the last needs attention. A notice also
-    gives its ``notice_key`` and ``message``. Copies are dropped map-side, before any payload is parsed.
+    gives its ``notice_key`` and ``message``.
     """
-    distinct = spread(responses, "response_id").dropDuplicates(["response_id"])
-    judged = evaluate_once(evaluate_once(distinct, document=json_document("payload")), reason=_REASON)
+    judged = evaluate_once(evaluate_once(responses, document=json_document("payload")), reason=_REASON)
     return judged.selectExpr("*", f"if(reason = 'notice', {_first_notice()}, NULL) AS notice").selectExpr(
         *responses.columns,
         "reason IS NULL AS accepted",

@@ -23,6 +23,11 @@ def last_rows(count: int) -> str:
     return f"OVER (PARTITION BY symbol ORDER BY date ROWS {count - 1:d} PRECEDING)"
 
 
+def positive_closes(series: DataFrame) -> DataFrame:
+    """The rows whose close is above zero, which is what logarithms and ratios of peaks need."""
+    return series.where("close > 0")
+
+
 def with_daily_return(series: DataFrame) -> DataFrame:
     """Add ``prev_close``, ``daily_return`` and ``log_return``."""
     return series.selectExpr("*", f"lag(close) {BY_DATE} AS prev_close").selectExpr(

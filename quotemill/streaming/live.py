@@ -1,0 +1,35 @@
+"""Where live tables are kept, and how a batch changes them.
+
+Each job has a layer of its own, ``live/<table>``, in which its result and its working tables are published together.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from quotemill.sources.warehouse import Layer, Table, Warehouse
+
+
+def live_layer(warehouse: Warehouse, table: Table) -> Layer:
+    """The layer of the job that keeps this table."""
+    return warehouse.layer(f"live/{table.name}")
+
+
+def read_live(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A live table as of its last finished batch."""
+    return live_layer(warehouse, table).read(table)
+
+
+def overwrite_keys(layer: Layer, table: Table, changed: DataFrame, keys: Sequence[str]) -> None:
+    """Store the rows that a streaming aggregation has changed, rewriting only their partitions."""
+    touched = table.partitions_of(changed) if table in layer else ()
+    layer.write(table, layer.read(table, touched).join(changed, list(keys), "anti").unionByName(changed), touched)
+
+
+def refresh_symbols(
+    layer: Layer, table: Table, source: DataFrame, changed: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Derive a table's rows from ``source`` again for the symbols in ``changed``, and carry the others over."""
+    symbols = changed.select("symbol").distinct()
+    others = layer.read(table).join(symbols, "symbol", "anti")
+    layer.write(table, others.unionByName(derive(source.join(symbols, "symbol", "semi"))).hint("rebalance"))

@@ -1,0 +1,143 @@
+"""Jobs over the stream of news deliveries, alone and together with the bars."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from quotemill.functions.dates import quarter_label
+from quotemill.functions.text import named
+from quotemill.models.intermediate import active_only, daily_sentiment
+from quotemill.operators.ordering import latest_per_key
+from quotemill.operators.reshape import union_all
+from quotemill.operators.series import DAY_KEY
+from quotemill.session import concurrently
+from quotemill.sources.feeds import PRICES
+from quotemill.sources.warehouse import Layer, Table, Warehouse
+from quotemill.staging import views
+from quotemill.staging.views import ARTICLE_KEY, DELIVERY_ORDER
+from quotemill.streaming.live import live_layer, overwrite_keys, refresh_symbols
+from quotemill.streaming.runner import start
+
+BURST_GAP_SECONDS = 6 * 60 * 60
+MIN_BURST_EVENTS = 3
+
+
+def _by_quarter(moment: str) -> dict[str, str]:
+    return {"quarter": f"coalesce({quarter_label(moment)}, 'undated')"}
+
+
+_DAY = {"symbol": "string", "date": "date"}
+ARTICLES = Table(
+    "articles",
+    {
+        "symbol": "string",
+        "url": "string",
+        "loaded_at": "timestamp",
+        "delivery_id": "bigint",
+        "article_published_at": "timestamp",
+        "ticker_sentiment_score": "double",
+        "overall_sentiment_score": "double",
+    },
+    _by_quarter("article_published_at"),
+)
+BARS = Table("bars", {**_DAY, "close": "double", "loaded_at": "timestamp"}, _by_quarter("date"))
+SENTIMENT = Table(
+    "daily_sentiment",
+    {**_DAY, "avg_ticker_sentiment": "double", "avg_overall_sentiment": "double", "article_count": "bigint"},
+    _by_quarter("date"),
+)
+PRICE_SENTIMENT = Table(
+    "price_sentiment",
+    {**_DAY, "close": "double", "avg_ticker_sentiment": "double", "article_count": "bigint"},
+    _by_quarter("date"),
+)
+_RUN = {"symbol": "string", "burst_start": "timestamp", "burst_end": "timestamp", "events": "bigint"}
+SLOTS = Table("slots", {**_RUN, "slot": "bigint"}, {"year": "string(year(burst_start))"})
+BURSTS = Table("news_bursts", _RUN)
+
+
+def start_daily_sentiment(warehouse: Warehouse, raw_news: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep daily sentiment current while articles arrive, repeat and get revised.
+
+    The quarters that an article enters or leaves are aggregated again from the current articles, so a revision
+    takes back exactly what its earlier delivery had added.
+    """
+
+    def apply(deliveries: DataFrame) -> None:
+        layer = live_layer(warehouse, SENTIMENT)
+        touched = _upsert_articles(layer, deliveries)
+        layer.write(SENTIMENT, daily_sentiment(layer.read(ARTICLES, touched)), touched)
+        layer.publish()
+
+    return start(_deliveries(raw_news), warehouse, SENTIMENT.name, apply, every)
+
+
+def start_price_sentiment(
+    warehouse: Warehouse, raw_prices: DataFrame, raw_news: DataFrame, watchlist: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep each active security's daily close beside that day's news, whichever of the two arrives first.
+
+    A stream-stream outer join could neither wait without limit nor revise a row that it has emitted. So both
+    streams feed one query, each side is kept as a table, and the quarters that either has touched are joined again.
+    """
+
+    def apply(arrivals: DataFrame) -> None:
+        layer, followed = live_layer(warehouse, PRICE_SENTIMENT), active_only(arrivals, watchlist)
+        bars = followed.where("url IS NULL").selectExpr(*BARS.schema)
+        by_bars, by_news = concurrently(
+            warehouse.spark,
+            lambda: layer.upsert(BARS, bars, lambda rows: latest_per_key(rows, DAY_KEY, ["loaded_at", "close"])),
+            lambda: _upsert_articles(layer, followed.where("url IS NOT NULL").selectExpr(*ARTICLES.schema)),
+        )
+        touched = by_bars | by_news
+        view = layer.read(BARS, touched).join(daily_sentiment(layer.read(ARTICLES, touched)), DAY_KEY, "left")
+        layer.write(PRICE_SENTIMENT, view.fillna({"article_count": 0}).selectExpr(*PRICE_SENTIMENT.schema), touched)
+        layer.publish()
+
+    bar_stream = views.stage_prices(views.typed_rows(raw_prices, PRICES)).selectExpr(*BARS.schema)
+    return start(union_all([bar_stream, _deliveries(raw_news)]), warehouse, PRICE_SENTIMENT.name, apply, every)
+
+
+def start_news_bursts(warehouse: Warehouse, raw_news: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the runs of at least three articles on a symbol, each within six hours of the one before.
+
+    Spark's state drops redeliveries and sums the events up in slots as long as that gap. A slot's events all belong
+    to one run, so runs are pieced together from slots, of which even the most covered symbol has four a day.
+    """
+
+    def apply(changed: DataFrame) -> None:
+        layer = live_layer(warehouse, BURSTS)
+        overwrite_keys(layer, SLOTS, changed, ["symbol", "slot"])
+        refresh_symbols(layer, BURSTS, layer.read(SLOTS), changed, join_slots)
+        layer.publish()
+
+    events = _deliveries(raw_news).selectExpr(*ARTICLE_KEY, "article_published_at AS at").where("at IS NOT NULL")
+    slots = (
+        events.dropDuplicates()
+        .groupBy("symbol", *named(slot=f"floor(unix_seconds(at) / {BURST_GAP_SECONDS})"))
+        .agg(*named(burst_start="min(at)", burst_end="max(at)", events="count(*)"))
+    )
+    return start(slots, warehouse, BURSTS.name, apply, every)
+
+
+def join_slots(slots: DataFrame) -> DataFrame:
+    """Piece a symbol's slots together into runs, and keep those that are long enough."""
+    in_order = "OVER (PARTITION BY symbol ORDER BY slot)"
+    continues = f"unix_seconds(burst_start) - unix_seconds(lag(burst_end) {in_order}) <= {BURST_GAP_SECONDS}"
+    return (
+        slots.selectExpr("*", f"if({continues}, 0, 1) AS opens_run")
+        .selectExpr("*", f"sum(opens_run) {in_order} AS run")
+        .groupBy("symbol", "run")
+        .agg(*named(burst_start="min(burst_start)", burst_end="max(burst_end)", events="sum(events)"))
+        .where(f"events >= {MIN_BURST_EVENTS}")
+        .drop("run")
+    )
+
+
+def _deliveries(raw_news: DataFrame) -> DataFrame:
+    return views.typed_deliveries(raw_news).selectExpr(*ARTICLES.schema)
+
+
+def _upsert_articles(layer: Layer, deliveries: DataFrame) -> set[str]:
+    """Keep the last delivery of each article; returns the quarters that an article entered or may have left."""
+    left = ARTICLES.partitions_of(layer.read(ARTICLES).join(deliveries, ARTICLE_KEY, "semi")) if ARTICLES in layer else ()
+    return layer.upsert(ARTICLES, deliveries, lambda rows: latest_per_key(rows, ARTICLE_KEY, DELIVERY_ORDER), also=left)

@@ -1,0 +1,81 @@
+"""Jobs over the stream of daily bars."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from quotemill.functions.dates import period_start
+from quotemill.functions.text import named
+from quotemill.operators.series import positive_closes
+from quotemill.sources.feeds import PRICES
+from quotemill.sources.warehouse import Table, Warehouse
+from quotemill.staging import views
+from quotemill.streaming.live import live_layer, overwrite_keys, refresh_symbols
+from quotemill.streaming.runner import start
+
+_LAST_BAR = {"date": "date", "bars": "bigint", "close": "double"}
+MONTHS = Table(
+    "months",
+    {"symbol": "string", "month": "date", **_LAST_BAR, **dict.fromkeys(("high", "low", "worst_fall"), "double")},
+    partition_by={"year": "string(year(month))"},
+)
+DRAWDOWNS = Table(
+    "drawdown_monitor",
+    {"symbol": "string", **_LAST_BAR, **dict.fromkeys(("peak_close", "current_drawdown", "max_drawdown"), "double")},
+)
+
+
+def start_drawdown_monitor(warehouse: Warehouse, raw_prices: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep each symbol's peak, current drawdown and worst drawdown current, by trade date.
+
+    Spark's state holds the bars of each symbol and month. A bar, however late, changes one month's summary, and a
+    symbol's figures follow from its summaries without going back to its bars.
+    """
+
+    def apply(changed: DataFrame) -> None:
+        layer = live_layer(warehouse, DRAWDOWNS)
+        overwrite_keys(layer, MONTHS, changed, ["symbol", "month"])
+        refresh_symbols(layer, DRAWDOWNS, layer.read(MONTHS), changed, combine_months)
+        layer.publish()
+
+    bars = positive_closes(views.stage_prices(views.typed_rows(raw_prices, PRICES)))
+    return start(summarise_months(bars), warehouse, DRAWDOWNS.name, apply, every)
+
+
+def summarise_months(bars: DataFrame) -> DataFrame:
+    """Per symbol and month: the last bar, the extremes and the worst fall within it. A restated bar replaces itself."""
+    latest_per_day = "filter(sent, (bar, place) -> bar.date IS DISTINCT FROM get(sent, place + 1).date)"
+    falls = "transform(days.close, (close, place) -> close / array_max(slice(days.close, 1, place + 1)) - 1)"
+    return (
+        bars.groupBy("symbol", *named(month=period_start("date", "month")))
+        .agg(*named(sent="sort_array(collect_set(struct(date, loaded_at, close)))"))
+        .selectExpr("symbol", "month", f"{latest_per_day} AS days")
+        .selectExpr(
+            "symbol",
+            "month",
+            "element_at(days, -1).date AS date",
+            "bigint(size(days)) AS bars",
+            "element_at(days, -1).close AS close",
+            "array_max(days.close) AS high",
+            "array_min(days.close) AS low",
+            f"array_min({falls}) AS worst_fall",
+        )
+    )
+
+
+def combine_months(months: DataFrame) -> DataFrame:
+    """A symbol's worst fall lies within one month, or runs from an earlier month's high to a later month's low."""
+    earlier = "OVER (PARTITION BY symbol ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        months.selectExpr("*", f"max(high) {earlier} AS earlier_peak")
+        .groupBy("symbol")
+        .agg(
+            *named(
+                date="max(date)",
+                bars="sum(bars)",
+                close="max_by(close, date)",
+                peak_close="max(high)",
+                current_drawdown="max_by(close, date) / max(high) - 1",
+                max_drawdown="min(least(worst_fall, low / earlier_peak - 1))",
+            )
+        )
+    )
