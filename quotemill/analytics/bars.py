@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import period_start
 from quotemill.functions.ratios import relative_change, snap_to_zero
 from quotemill.functions.text import listed, named
-from quotemill.operators.series import BY_DATE, DAY_KEY, SO_FAR
+from quotemill.operators.series import BY_DATE, DAY_KEY, SO_FAR, positive_closes
 
 PERIODS = ("week", "month", "year")
 RETURN_RESIDUE = 1e-12
 
+_SPLIT = "if(split_coefficient > 0, split_coefficient, 1)"
+
 
 def with_split_factor(prices: DataFrame) -> DataFrame:
     """Add ``split_factor``: how many of today's shares one share of the bar's day has since become."""
     later_bars = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    splits = F.product(F.expr("if(split_coefficient > 0, split_coefficient, 1)")).over(later_bars)
+    splits = F.product(F.expr(_SPLIT)).over(later_bars)
     return prices.withColumn("split_factor", F.coalesce(splits, F.lit(1.0)))
 
 
@@ -35,6 +37,23 @@ def split_adjusted(prices: DataFrame) -> DataFrame:
     )
 
 
+def total_returns(prices: DataFrame) -> DataFrame:
+    """What a holder earned from bar to bar, through splits and with dividends reinvested, and its ``growth`` from 1.
+
+    A dividend is paid per share held after any split on its day, and buys shares at that day's close. Actions on a
+    bar without a positive close still count: its dividend buys at the next such close.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    priced = positive_closes(
+        prices.withColumn("shares", F.product(F.expr(_SPLIT)).over(by_date)).selectExpr(
+            *DAY_KEY, "close", "close * shares AS holding", f"sum(greatest(dividend_amount, 0) * shares) {SO_FAR} AS paid"
+        )
+    )
+    payout = f"(paid - lag(paid) {BY_DATE})"
+    returns = priced.selectExpr(*DAY_KEY, f"{relative_change(f'holding + {payout}', f'lag(holding) {BY_DATE}')} AS total_return")
+    return returns.withColumn("growth", F.product(F.expr("1 + coalesce(total_return, 0)")).over(by_date))
+
+
 def period_bars(prices: DataFrame) -> DataFrame:
     """Weekly, monthly and yearly bars in one aggregation. Null prices are skipped, and unfinished periods count."""
     periods = listed(f"'{unit}', {period_start('date', unit)}" for unit in PERIODS)

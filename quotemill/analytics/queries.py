@@ -10,6 +10,7 @@ from quotemill.session import spread
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.warehouse import Warehouse
 from quotemill.staging import views
+from quotemill.staging.records import MENTIONS
 
 
 def bollinger_from_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,11 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.split_adjusted(Models.read(spark, data_dir).stage_prices)
 
 
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's daily and cumulative return to a holder, through splits and with dividends reinvested."""
+    return bars.total_returns(Models.read(spark, data_dir).stage_prices)
+
+
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly, monthly and yearly bars of every symbol."""
     return bars.period_bars(Models.read(spark, data_dir).stage_prices)
@@ -74,7 +80,7 @@ def peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of companies that the news keeps naming together, directly or through chains."""
-    return relatives.co_mention_groups(views.stories(Inputs(spark, data_dir)["raw_news"]))
+    return relatives.co_mention_groups(views.stories(Inputs(spark, data_dir)["raw_news"], MENTIONS))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +90,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_news_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write monthly sketches of each outlet's stories and symbols, and estimate its reach from what was written."""
-    deliveries = views.typed_deliveries(spread(Inputs(spark, data_dir)["raw_news"], "url"))
+    raw_news = spread(Inputs(spark, data_dir)["raw_news"], "url")
+    deliveries = views.typed_deliveries(raw_news, "news_source", "article_published_at")
     layer = Warehouse.at(spark, warehouse_dir).layer("analytics")
     return estimates.news_coverage(layer.save(estimates.COVERAGE_SUMMARIES, estimates.coverage_summaries(deliveries)))

@@ -79,6 +79,21 @@ SPLIT_ADJUSTED_PRICES = given(
     FROM ({STAGE_PRICES}) {BY_DATE}""",
 )
 
+TOTAL_RETURNS = given(
+    f"SELECT *, exp(coalesce(sum(ln(1 + total_return)) OVER w, 0)) AS growth FROM changes {BY_DATE}",
+    holdings=f"""
+    SELECT *, coalesce(product(split_coefficient) FILTER (split_coefficient > 0) OVER w, 1) AS shares,
+           min(date) FILTER (close > 0) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS priced_on
+    FROM ({STAGE_PRICES}) {BY_DATE}""",
+    changes=f"""
+    SELECT symbol, date, (worth + payout) / lag(worth) OVER w - 1 AS total_return
+    FROM (
+        SELECT symbol, priced_on AS date, arg_max(close * shares, holdings.date) AS worth,
+               coalesce(sum(dividend_amount * shares) FILTER (dividend_amount > 0), 0) AS payout
+        FROM holdings WHERE priced_on IS NOT NULL GROUP BY 1, 2
+    ) {BY_DATE}""",
+)
+
 PERIOD_BARS = f"""
 SELECT symbol, period, CAST(date_trunc(period, date) AS DATE) AS period_start, count(*) AS bars,
        any_value(open ORDER BY date) AS open, max(high) AS high, min(low) AS low,

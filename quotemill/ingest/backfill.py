@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import named
-from quotemill.ingest.load import Load, land, load_responses, screen_once
-from quotemill.ingest.raw import LANDING
-from quotemill.ingest.validation import IS_MACRO
+from quotemill.ingest.load import Load, file_away, load_responses, screen_once
+from quotemill.ingest.raw import LANDING, split_entries, upsert_entries
+from quotemill.ingest.validation import IS_MACRO, accepted_documents
 from quotemill.session import concurrently, small_frame
 from quotemill.sources import feeds
 from quotemill.sources.inputs import Inputs
@@ -24,6 +24,8 @@ FEED_NAMES = {
     "economic": feeds.MACRO.endpoints,
 }
 
+Symbols = DataFrame | Iterable[str] | None
+
 LEDGER = Table("load_ledger", {"load_day": "date", "accepted": "bigint", "rejected": "bigint", "rows_upserted": "bigint"})
 
 
@@ -33,35 +35,40 @@ def resolve_feeds(names: str | Iterable[str]) -> set[str]:
     return {endpoint for name in stripped - {""} for endpoint in FEED_NAMES.get(name, [name])}
 
 
-def select_responses(responses: DataFrame, symbols: DataFrame | Iterable[str], endpoints: set[str]) -> DataFrame:
-    """The responses of those endpoints that are for one of the symbols, or economy-wide.
+def select_responses(responses: DataFrame, symbols: Symbols, endpoints: set[str]) -> DataFrame:
+    """The responses of those endpoints that are economy-wide or for one of the symbols; ``None`` means any.
 
     Listed symbols are stripped and upper-cased. A long list is best given as a frame with a ``symbol`` column.
     """
+    responses = responses.where(F.col("endpoint").isin(*sorted(endpoints)))
+    if symbols is None:
+        return responses
     if not isinstance(symbols, DataFrame):
         symbols = small_frame(responses.sparkSession, [(symbol,) for symbol in symbols], {"symbol": "string"})
     chosen = symbols.selectExpr(r"upper(regexp_replace(symbol, r'(?U)^\s+|\s+$', '')) AS symbol").where("symbol <> ''")
-    responses = responses.where(F.col("endpoint").isin(*sorted(endpoints)))
     return responses.where(IS_MACRO).unionByName(responses.where(f"NOT {IS_MACRO}").join(chosen, "symbol", "semi"))
 
 
-def backfill(
-    warehouse: Warehouse, inputs: Inputs, symbols: DataFrame | Iterable[str], feed_names: str | Iterable[str]
-) -> Load:
+def backfill(warehouse: Warehouse, inputs: Inputs, symbols: Symbols, feed_names: str | Iterable[str]) -> Load:
     """Load only the chosen symbols and feeds. All other stored rows stay as they are."""
     endpoints = resolve_feeds(feed_names)
     tables = [table for table in feeds.RAW_TABLES if endpoints.intersection(table.endpoints)]
     return load_responses(warehouse, select_responses(inputs["responses"], symbols, endpoints), inputs, tables)
 
 
-def load_by_day(warehouse: Warehouse, responses: DataFrame, on_loaded: Callable[[date], None] | None = None) -> None:
+def load_by_day(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    opening: Inputs | None = None,
+    on_loaded: Callable[[date], None] | None = None,
+) -> None:
     """Load one UTC day of fetches after another, oldest first, recording each in a ledger once it is stored.
 
     A restart skips the days in the ledger, unless more responses have since come in for them. A stop between a
     day's rows and its ledger line only means that the day is loaded again, which changes nothing. ``on_loaded``
-    hears of each day at that point.
+    hears of each day at that point. All pending days are screened and archived in one go, before the first is loaded.
     """
-    audit = warehouse.layer("audit")
+    spark, raw, audit = warehouse.spark, warehouse.layer("raw"), warehouse.layer("audit")
     dated = responses.selectExpr("*", "date(fetched_at) AS load_day")
     fetched = dated.groupBy("load_day").agg(*named(responses="count(DISTINCT response_id)"))
     recorded = audit.read(LEDGER).selectExpr("load_day", "accepted + rejected AS responses")
@@ -70,18 +77,25 @@ def load_by_day(warehouse: Warehouse, responses: DataFrame, on_loaded: Callable[
         return
 
     screened = screen_once(dated.where(F.col("load_day").isin(*pending)), "load_day")
-    for day in sorted(pending):
-        is_day = F.col("load_day") == F.lit(day)
-        line = screened.where(is_day).groupBy("load_day").agg(
-            *named(accepted="count_if(accepted)", rejected="count_if(NOT accepted)", rows_upserted="sum(rows_upserted)")
-        )
+    counts = named(accepted="count_if(accepted)", rejected="count_if(NOT accepted)", rows_upserted="sum(rows_upserted)")
+    new_lines, old_lines, _ = concurrently(
+        spark,
+        screened.groupBy("load_day").agg(*counts).collect,
+        audit.read(LEDGER).collect,
+        partial(file_away, warehouse, screened),
+    )
+    ledger = {line.load_day: line for line in old_lines}
+    entries = split_entries(accepted_documents(screened, "load_day"), "load_day")
+    for line in sorted(new_lines):
+        ledger[line.load_day] = line
         concurrently(
-            warehouse.spark,
-            partial(land, warehouse, screened.where(is_day)),
-            partial(audit.write, LEDGER, audit.read(LEDGER).where(~is_day).unionByName(line).hint("rebalance")),
+            spark,
+            partial(upsert_entries, raw, entries.where(F.col("load_day") == line.load_day).drop("load_day"), opening),
+            partial(audit.write, LEDGER, small_frame(spark, sorted(ledger.values()), LEDGER.schema).coalesce(1)),
         )
+        raw.publish()
         if on_loaded:
-            on_loaded(day)
+            on_loaded(line.load_day)
         audit.publish()
 
 

@@ -4,11 +4,12 @@ Jobs that write take a ``warehouse_dir``. Without one they use a new warehouse i
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.functions.text import quoted
+from quotemill.functions.text import listed, quoted
 from quotemill.ingest import restatements
 from quotemill.ingest.archive import read_archive, replay_archive, upsert_documents
 from quotemill.ingest.backfill import backfill
@@ -20,7 +21,7 @@ from quotemill.session import concurrently, materialize
 from quotemill.sources import feeds
 from quotemill.sources.inputs import SCHEMAS, Inputs
 from quotemill.sources.warehouse import Table, Warehouse
-from quotemill.staging.records import VOLUME, read_fields
+from quotemill.staging.records import VOLUMES, read_fields
 
 logger = logging.getLogger(__name__)
 
@@ -83,13 +84,13 @@ def backfill_selected(
 
 def load_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the daily bars; returns the merged table with each bar's close and volume."""
-    return _load_table(spark, data_dir, warehouse_dir, feeds.PRICES, "close", VOLUME)
+    return _load_table(spark, data_dir, warehouse_dir, feeds.PRICES, "close", volume=VOLUMES)
 
 
 def load_technicals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the four indicator feeds; returns the merged table with each row's main figure."""
-    main_value = "coalesce(rsi, macd, adx, bb_middle) AS main_value"
-    return _load_table(spark, data_dir, warehouse_dir, feeds.TECHNICALS, main_value)
+    main_values = ("rsi", "macd", "adx", "bb_middle")
+    return _load_table(spark, data_dir, warehouse_dir, feeds.TECHNICALS, main_value=main_values)
 
 
 def load_overview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -133,10 +134,19 @@ def _archived(spark: SparkSession, data_dir: str, warehouse_dir: str | None) ->
 
 
 def _load_table(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: feeds.RawTable, *figures: str
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    table: feeds.RawTable,
+    *fields: str,
+    **first_of: Sequence[str],
 ) -> DataFrame:
-    """Load one raw table's responses and read it back, with some typed figures and what the load did to each key."""
+    """Load one raw table's responses and read it back with what the load did to each key.
+
+    The result also shows some typed ``fields`` and, under each name in ``first_of``, the first of several.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     load_responses(warehouse, inputs["responses"].where(f"endpoint IN ({quoted(table.endpoints)})"), inputs, [table])
-    merged = read_fields(raw_table(warehouse.layer("raw"), table, ACTION), table)
-    return merged.selectExpr(*table.keys, *figures, "source_s3_key", "loaded_at", "action")
+    merged = read_fields(raw_table(warehouse.layer("raw"), table, ACTION), table, *fields, *chain(*first_of.values()))
+    firsts = [f"coalesce({listed(choices)}) AS {name}" for name, choices in first_of.items()]
+    return merged.selectExpr(*table.keys, *fields, *firsts, "source_s3_key", "loaded_at", "action")

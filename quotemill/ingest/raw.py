@@ -16,13 +16,15 @@ from quotemill.sources.feeds import PRICES, RAW_TABLES, TECHNICALS, RawTable
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.warehouse import Layer, Table, Warehouse
 
-ROW_KEY = ["raw_table", "endpoint", "symbol", "report_type", "item"]
+# The most selective column leads, so that sorts are mostly decided by their key prefix.
+ROW_KEY = ["symbol", "item", "endpoint", "report_type", "raw_table"]
 ITEM_KEY = "concat_ws('/', report_type, item) AS item_key"
 
 # Daily series are filed by their own date, everything else by when it was last sent. Either way a load, which
 # mostly repeats recent entries, rewrites only the newest quarters.
 _DATED = (PRICES, TECHNICALS)
-_FILED_UNDER = f"if(raw_table IN ({quoted(table.name for table in _DATED)}), {iso_date('item')}, date(loaded_at))"
+_IS_DATED = f"raw_table IN ({quoted(table.name for table in _DATED)})"
+_FILED_UNDER = f"if({_IS_DATED}, {iso_date('item')}, date(loaded_at))"
 _DELIVERY = {
     "record": "string",
     "source_s3_key": "string",
@@ -77,11 +79,12 @@ def upsert_entries(
 
     Each of ``tables`` that the warehouse does not hold yet starts from its namesake in ``opening``.
     """
-    moved_from = _partitions_to_leave(layer, entries)
+    filed_by_load = layer.read(LANDING, layer.partitions(LANDING) - _partitions(layer, *_DATED))
+    sent_again = filed_by_load.join(entries.where(f"NOT {_IS_DATED}"), ["symbol", "item", "endpoint"], "semi")
     if opening is not None:
         absent = [table for table in tables if not _partitions(layer, table)]
         entries = union_all([entries, *(_opening_rows(opening[table.name], table) for table in absent)])
-    layer.upsert(LANDING, entries, keep_latest, also=moved_from)
+    layer.upsert(LANDING, entries, keep_latest, sent_again)
 
 
 def raw_table(layer: Layer, table: RawTable, *also: str) -> DataFrame:
@@ -101,15 +104,6 @@ def _partitions(layer: Layer, *tables: RawTable) -> set[str]:
     return {partition for partition in layer.partitions(LANDING) if partition.startswith(prefixes)}
 
 
-def _partitions_to_leave(layer: Layer, entries: DataFrame) -> set[str]:
-    """Where keys that are filed by load time lie now, if the entries send them again. Reads no records."""
-    filed_by_load = layer.partitions(LANDING) - _partitions(layer, *_DATED)
-    if not filed_by_load:
-        return set()
-    sent = entries.where(f"raw_table NOT IN ({quoted(table.name for table in _DATED)})")
-    return LANDING.partitions_of(layer.read(LANDING, filed_by_load).join(sent, ["endpoint", "symbol", "item"], "semi"))
-
-
 def _opening_rows(rows: DataFrame, table: RawTable) -> DataFrame:
     return rows.selectExpr(
         f"'{table.name}' AS raw_table",

@@ -22,7 +22,7 @@ def price_restatements(raw_prices: DataFrame, responses: DataFrame) -> DataFrame
     stored = raw_prices.selectExpr(
         "symbol", "trade_date", "bigint(NULL) AS response_id", "TIMESTAMP '0001-01-01' AS fetched_at", "record"
     )
-    deliveries = read_fields(spread(stored, "symbol").unionByName(sent), PRICES)
+    deliveries = read_fields(spread(stored, "symbol").unionByName(sent), PRICES, "close")
     return (
         with_previous(deliveries, ["symbol", "trade_date"], ["fetched_at", "response_id"], "struct(close)", "before")
         .where("before IS NOT NULL AND before.close IS DISTINCT FROM close")

@@ -81,7 +81,7 @@ def judge(responses: DataFrame) -> DataFrame:
     )
 
 
-def accepted_documents(screened: DataFrame) -> DataFrame:
+def accepted_documents(screened: DataFrame, *also: str) -> DataFrame:
     """The accepted responses, each under the symbol and the key by which the archive and the raw tables know it."""
     symbol = f"if({IS_MACRO}, '{NO_SYMBOL}', symbol)"
     return screened.where("accepted").selectExpr(
@@ -93,4 +93,5 @@ def accepted_documents(screened: DataFrame) -> DataFrame:
         "fetched_at",
         "entries",
         "payload",
+        *also,
     )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.text import named
 from quotemill.operators.eigen import leading_direction
 from quotemill.operators.series import with_daily_return
-from quotemill.session import materialize, small_frame
-from quotemill.sources.inputs import empty_frame
+from quotemill.session import empty_frame, materialize, small_frame
 
 LOADINGS = {"symbol": "string", "observations": "bigint", "loading": "double", "explained_share": "double"}
 

@@ -16,7 +16,7 @@ from quotemill.session import map_concurrently, materialize
 from quotemill.sources import feeds
 from quotemill.sources.inputs import Inputs
 from quotemill.staging import views
-from quotemill.staging.records import INDICATORS
+from quotemill.staging.records import FAULTS, INDICATORS
 
 
 class ModelInfo(NamedTuple):
@@ -63,17 +63,23 @@ class Models:
         """The models over a folder of input tables."""
         return cls(Inputs(spark, data_dir))
 
-    def typed(self, table: feeds.RawTable) -> DataFrame:
-        """A raw table's typed rows, from which both its staging view and its untypable values come."""
-        if table not in self._typed:
-            self._typed[table] = views.typed_rows(self.inputs[table.name], table)
-        return self._typed[table]
+    def typed(self, table: feeds.RawTable, *columns: str, symbols: DataFrame | None = None) -> DataFrame:
+        """A raw table's rows with at least the named typed columns, or all; of a few ``symbols`` only, if given.
+
+        Asking for no more than is needed saves parsing, which is most of the cost of reading a raw table.
+        """
+        rows = self._typed[table] if table in self._typed else self.inputs[table.name]
+        if symbols is not None:
+            rows = rows.join(symbols, "symbol", "semi")
+        return rows if table in self._typed else views.typed_rows(rows, table, *columns)
 
     def parsed_once(self) -> "Models":
         """The same models over scratch tables of typed rows, for jobs that read many models of one record."""
-        stored = map_concurrently(
-            self.inputs.spark, lambda table: materialize(self.typed(table), table.name), feeds.RAW_TABLES
-        )
+
+        def store(table: feeds.RawTable) -> DataFrame:
+            return materialize(self.typed(table, *views.typed_columns(table), FAULTS), table.name)
+
+        stored = map_concurrently(self.inputs.spark, store, feeds.RAW_TABLES)
         return Models(self.inputs, dict(zip(feeds.RAW_TABLES, stored)))
 
     def with_history(self, versions: DataFrame) -> "Models":
@@ -96,7 +102,7 @@ class Models:
 
     @cached_property
     def cast_failures(self) -> DataFrame:
-        return union_all(views.cast_failures(self.typed(table), table) for table in feeds.RAW_TABLES)
+        return union_all(views.cast_failures(self.typed(table, FAULTS), table) for table in feeds.RAW_TABLES)
 
     @cached_property
     def stage_prices(self) -> DataFrame:
@@ -144,7 +150,7 @@ class Models:
 
     @cached_property
     def closes(self) -> DataFrame:
-        return self.stage_prices.selectExpr(*DAY_KEY, "close")
+        return views.closes(self.typed(feeds.PRICES, "close"))
 
     @cached_property
     def active_closes(self) -> DataFrame:
@@ -160,16 +166,21 @@ class Models:
 
     @cached_property
     def daily_sentiment(self) -> DataFrame:
-        return intermediate.daily_sentiment(self.stage_news)
+        return intermediate.daily_sentiment(self.typed(feeds.NEWS, *views.SENTIMENT_COLUMNS))
 
     @cached_property
     def macro_daily(self) -> DataFrame:
         return intermediate.macro_daily(self.trading_calendar, self.stage_macro)
 
+    @cached_property
+    def fund_returns(self) -> DataFrame:
+        funds = self.sector_etfs.selectExpr("etf_symbol AS symbol")
+        return intermediate.fund_returns(views.closes(self.typed(feeds.PRICES, "close", symbols=funds)))
+
     @cached_property
     def sector_performance(self) -> DataFrame:
-        days = intermediate.with_sector(self.active_days, self.stage_overview)
-        days = intermediate.with_sector_return(days, self.closes, self.sector_etfs)
+        days = intermediate.with_sector(self.active_days, self.typed(feeds.OVERVIEW, "sector"))
+        days = intermediate.with_sector_return(days, self.sector_etfs, self.fund_returns)
         return days.selectExpr(*DAY_KEY, "sector", "etf_symbol", "sector_return")
 
     @cached_property
@@ -206,28 +217,27 @@ class Models:
         Given ``columns``, it has only those besides its key, and feeds that supply none of them are not read.
         Given ``since``, it has only the rows from that date on, each still computed from its full history.
 
-        The daily feeds join first, while rows are narrow. The as-of joins and all windows then share one shuffle
-        by symbol, and the remaining look-ups either reuse that partitioning or are small enough to broadcast.
+        Bars are shuffled once, by symbol, while they are narrow. The as-of joins, all windows and the merge joins
+        of the daily feeds share that partitioning and its sort. The look-ups that remain are small.
         """
         columns = columns or tuple(name for name in marts.FACT.schema if name not in DAY_KEY)
         wants = set(columns).intersection
 
-        days = _with_lookback(self.active_closes, since) if wants(intermediate.RETURNS) else self.active_days
-        if wants(INDICATORS):
-            days = days.join(_from_date(self.technicals_wide, since), DAY_KEY, "left")
-        if wants(_SENTIMENT):
-            days = days.join(_from_date(self.daily_sentiment, since), DAY_KEY, "left")
-            days = days.withColumn("article_count", F.expr("int(coalesce(article_count, 0))"))
         days = intermediate.with_known_figures(
-            days,
+            _with_lookback(self.active_closes, since) if wants(intermediate.RETURNS) else self.active_days,
             versions=self.inputs["fundamental_versions"] if wants(intermediate.FUNDAMENTALS) else None,
             reports=self.reported_earnings if wants(intermediate.EARNINGS) else None,
         )
         days = _from_date(intermediate.with_returns(days) if wants(intermediate.RETURNS) else days, since)
+        if wants(INDICATORS):
+            days = days.join(_from_date(self.technicals_wide, since).hint("merge"), DAY_KEY, "left")
+        if wants(_SENTIMENT):
+            days = days.join(_from_date(self.daily_sentiment, since).hint("merge"), DAY_KEY, "left")
+            days = days.withColumn("article_count", F.expr("int(coalesce(article_count, 0))"))
         if wants(["sector", "sector_return"]):
-            days = intermediate.with_sector(days, self.stage_overview)
+            days = intermediate.with_sector(days, self.typed(feeds.OVERVIEW, "sector"))
         if wants(["sector_return"]):
-            days = intermediate.with_sector_return(days, self.closes, self.sector_etfs)
+            days = intermediate.with_sector_return(days, self.sector_etfs, self.fund_returns)
         if wants(feeds.MACRO_ENDPOINTS):
             # One narrow row per date: the calendar bounds this side, however many securities there are.
             days = days.join(F.broadcast(self.macro_daily), "date", "left")

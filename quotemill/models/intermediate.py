@@ -38,7 +38,7 @@ EARNINGS = {
 
 
 def active_only(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The rows of active securities. Spark moves this semi join down to the scan, ahead of any parsing."""
+    """The rows of active securities."""
     return rows.join(watchlist.where("is_active"), "symbol", "semi")
 
 
@@ -50,8 +50,11 @@ def with_returns(bars: DataFrame) -> DataFrame:
 
 
 def technicals_wide(technicals: DataFrame) -> DataFrame:
-    """One row per symbol and day with all eight indicators. Nothing is carried from other days."""
-    return pivot_values(technicals, DAY_KEY, "indicator", "value", INDICATORS)
+    """One row per symbol and day with all eight indicators. Nothing is carried from other days.
+
+    Rows are partitioned by symbol, as the bars are, so that the fact can join them without another shuffle.
+    """
+    return pivot_values(technicals.repartition("symbol"), DAY_KEY, "indicator", "value", INDICATORS)
 
 
 def dated_articles(news: DataFrame) -> DataFrame:
@@ -80,9 +83,8 @@ def macro_daily(calendar: DataFrame, macro: DataFrame) -> DataFrame:
     return pivot_values(known, ["date"], "indicator", "period.value", MACRO_ENDPOINTS)
 
 
-def fund_returns(prices: DataFrame, sector_etfs: DataFrame) -> DataFrame:
-    """The daily return of every fund that stands for a sector."""
-    funds = prices.select(*DAY_KEY, "close").join(sector_etfs.selectExpr("etf_symbol AS symbol"), "symbol", "semi")
+def fund_returns(funds: DataFrame) -> DataFrame:
+    """The daily returns of the funds that stand for sectors, from their closes."""
     return series.with_daily_return(funds).selectExpr("symbol AS etf_symbol", "date", "daily_return AS sector_return")
 
 
@@ -91,9 +93,9 @@ def with_sector(days: DataFrame, overview: DataFrame) -> DataFrame:
     return days.join(overview.select("symbol", "sector"), "symbol", "left")
 
 
-def with_sector_return(days: DataFrame, prices: DataFrame, sector_etfs: DataFrame) -> DataFrame:
+def with_sector_return(days: DataFrame, sector_etfs: DataFrame, returns: DataFrame) -> DataFrame:
     """Add the fund of each row's ``sector`` and that fund's return on the day. A missing link gives nulls."""
-    return days.join(sector_etfs, "sector", "left").join(fund_returns(prices, sector_etfs), ["etf_symbol", "date"], "left")
+    return days.join(sector_etfs, "sector", "left").join(returns, ["etf_symbol", "date"], "left")
 
 
 def reported_earnings(earnings: DataFrame) -> DataFrame:

@@ -31,6 +31,16 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.read(spark, data_dir).daily_sentiment
 
 
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which any symbol has a bar."""
+    return Models.read(spark, data_dir).trading_calendar
+
+
+def fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily returns of the funds that stand for sectors."""
+    return Models.read(spark, data_dir).fund_returns
+
+
 def macro_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly, yearly and monthly economy-wide series, carried forward onto the trading calendar."""
     return Models.read(spark, data_dir).macro_daily

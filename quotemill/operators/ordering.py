@@ -65,13 +65,22 @@ def _with_neighbour(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
+def sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that are costly to compute.
+
+    A global sort runs its input twice, first to sample the range bounds. With a shuffle in between, what runs twice
+    is only the reading of that shuffle.
+    """
+    return rows.hint("rebalance", rows.columns[0]).orderBy(*order)
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows from 1 by ``order``, without moving them into one partition.
 
     The rows are range-sorted and stored, which fixes their partitions against retries. Each partition then
     counts on from the sizes of those before it. Only one row per partition is collected and broadcast.
     """
-    ranged = rows.orderBy(*order).selectExpr(
+    ranged = sorted_once(rows, *order).selectExpr(
         "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
     )
     stored = materialize(ranged, "positions")

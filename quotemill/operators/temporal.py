@@ -45,7 +45,7 @@ def interval_timeline(spans: DataFrame, keys: Sequence[str], start: str, end: st
         value,
         f"unix_date({start}) AS _start",
         f"coalesce(unix_date({end}), unix_date(DATE '9999-12-31') + 1) AS _end",
-    ).where("_start < _end")
+    ).where(" AND ".join(["_start < _end", *(f"{key} IS NOT NULL" for key in keys)]))
     edges = (
         spans.selectExpr(*keys, f"stack(2, _start, {value}, _end, NULL) AS (_day, {value})")
         .where("_day <= unix_date(DATE '9999-12-31')")
@@ -53,9 +53,7 @@ def interval_timeline(spans: DataFrame, keys: Sequence[str], start: str, end: st
         .agg(*named(**{value: f"max({value})"}))
     )
     best_per_block = (
-        _covering_blocks(spans, "_start", "_end", DAY_BITS)
-        .groupBy(*keys, *_BLOCK)
-        .agg(*named(**{value: f"max({value})"}))
+        _covering_blocks(spans, "_start", "_end").groupBy(*keys, *_BLOCK).agg(*named(**{value: f"max({value})"}))
     )
     loose_ends = _enclosing_blocks(edges.where(f"{value} IS NULL").drop(value), "_day", DAY_BITS)
     resumed = loose_ends.join(best_per_block, [*keys, *_BLOCK]).drop(*_BLOCK)
@@ -82,14 +80,14 @@ def overlapping_pairs(periods: DataFrame, keys: Sequence[str], start: str, end:
         .drop("_from", "_until")
     )
     return (
-        _covering_blocks(overrunning, "_from", "_until", MICROSECOND_BITS)
+        _covering_blocks(overrunning, "_from", "_until")
         .join(_enclosing_blocks(within_reach, "_at", MICROSECOND_BITS), [*keys, *_BLOCK])
         .where(f"earlier < {end}")
         .select(*keys, "earlier", "later")
     )
 
 
-def _covering_blocks(ranges: DataFrame, low: str, high: str, bits: int) -> DataFrame:
+def _covering_blocks(ranges: DataFrame, low: str, high: str) -> DataFrame:
     """Tile each integer range ``[low, high)`` with the fewest aligned blocks whose sizes are powers of two.
 
     A point lies in a range exactly if one of these is among its :func:`_enclosing_blocks`, which turns a range
@@ -98,7 +96,7 @@ def _covering_blocks(ranges: DataFrame, low: str, high: str, bits: int) -> DataF
     first, past = f"-shiftright(-{low}, _level)", f"shiftright({high}, _level)"
     ends = f"array(if(({first} & 1) = 1, {first}, NULL), if(({past} & 1) = 1, {past} - 1, NULL))"
     return (
-        ranges.selectExpr("*", f"explode(sequence(0, {bits - 1})) AS _level")
+        ranges.selectExpr("*", f"explode(sequence(0, int(log2({high} - {low})) + 1)) AS _level")
         .where(f"{first} < {past}")
         .selectExpr("*", f"explode({ends}) AS _block")
         .where("_block IS NOT NULL")

@@ -48,14 +48,9 @@ def out_of_range(rows: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({findings}))").where("bad_value IS NOT NULL")
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that more than one row has, with their ``row_count``. Nulls group together."""
-    return _counted(rows, keys).where("row_count > 1")
-
-
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that more than one row has, with their ``row_count``."""
-    return repeated_keys(rows.where(f"{column} IS NOT NULL"), [column])
+def repeated_keys(rows: DataFrame, keys: Sequence[str], ignore_nulls: bool = False) -> DataFrame:
+    """The keys that more than one row has, with their ``row_count``. Nulls group together unless ignored."""
+    return _counted(rows.dropna(subset=list(keys)) if ignore_nulls else rows, keys).where("row_count > 1")
 
 
 def unexpected_values(rows: DataFrame, column: str, allowed: Collection[str]) -> DataFrame:

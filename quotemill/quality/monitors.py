@@ -11,9 +11,10 @@ from quotemill.functions.text import listed, named, quoted
 from quotemill.operators.ordering import with_position
 from quotemill.operators.reshape import union_all
 from quotemill.operators.series import BY_DATE
-from quotemill.sources.feeds import ENDPOINTS, RAW_TABLES
+from quotemill.sources.feeds import ENDPOINTS, RAW_TABLES, RawTable
 from quotemill.sources.inputs import Inputs
 
+MICROS_PER_HOUR = 3_600_000_000
 WARN_AFTER_HOURS = 36
 ERROR_AFTER_HOURS = 72
 # A day's volume is compared with that of the same weekday in the four weeks before.
@@ -25,12 +26,10 @@ def source_freshness(
     inputs: Inputs, now: datetime, warn_after: float = WARN_AFTER_HOURS, error_after: float = ERROR_AFTER_HOURS
 ) -> DataFrame:
     """Grade each feed by the hours since its last load. A feed that was never loaded is an error."""
-    loads = [inputs[table.name].selectExpr(f"{table.address['endpoint']} AS feed", "loaded_at") for table in RAW_TABLES]
     every_feed = inputs.spark.sql(f"SELECT explode(array({quoted(ENDPOINTS)})) AS feed")
-    age = (F.unix_micros(F.lit(now)) - F.unix_micros("last_loaded_at")) / 3.6e9
+    age = (F.unix_micros(F.lit(now)) - F.unix_micros("last_loaded_at")) / MICROS_PER_HOUR
     return (
-        union_all([*loads, every_feed])
-        .where(f"feed IN ({quoted(ENDPOINTS)})")
+        union_all([every_feed, *(_loads(inputs, table) for table in RAW_TABLES)])
         .groupBy("feed")
         .agg(*named(last_loaded_at="max(loaded_at)"))
         .withColumn("age_hours", age)
@@ -38,6 +37,30 @@ def source_freshness(
     )
 
 
+def feed_coverage(inputs: Inputs, lagging_after: float = ERROR_AFTER_HOURS) -> DataFrame:
+    """Each active security's last load from each per-symbol feed, against that feed's last load of any of them.
+
+    A feed can be fresh as a whole while some securities have dropped out of it, or were never in it.
+    """
+    tables = [table for table in RAW_TABLES if "symbol" in table.keys]
+    feeds = quoted(endpoint for table in tables for endpoint in table.endpoints)
+    expected = inputs["watchlist"].where("is_active").selectExpr("symbol", f"explode(array({feeds})) AS feed", "is_active")
+    last_loads = (
+        union_all([expected, *(_loads(inputs, table) for table in tables)])
+        .groupBy("symbol", "feed")
+        .agg(*named(last_loaded_at="max(loaded_at)", is_expected="bool_or(is_active)"))
+        .where("is_expected")
+    )
+    newest_per_feed = last_loads.groupBy("feed").agg(*named(newest="max(last_loaded_at)"))
+    return last_loads.join(F.broadcast(newest_per_feed), "feed").selectExpr(
+        "symbol",
+        "feed",
+        "last_loaded_at",
+        f"(unix_micros(newest) - unix_micros(last_loaded_at)) / {MICROS_PER_HOUR} AS hours_behind",
+        f"if(hours_behind IS NULL, 'missing', if(hours_behind > {lagging_after:f}, 'lagging', 'current')) AS status",
+    )
+
+
 def load_volume_anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows loaded per table and calendar day, days without any included, against the median of recent weeks."""
     loads = union_all(
@@ -77,3 +100,10 @@ def price_gaps(bar_days: DataFrame, calendar: DataFrame) -> DataFrame:
         .join(sessions.toDF("gap_end", "last_missing"), "last_missing")
         .selectExpr("symbol", "gap_start", "gap_end", "last_missing - first_missing + 1 AS missing_days")
     )
+
+
+def _loads(inputs: Inputs, table: RawTable) -> DataFrame:
+    """The symbol, feed and load time of each row of a raw table's own feeds."""
+    address = table.address
+    rows = inputs[table.name].selectExpr(f"{address['symbol']} AS symbol", f"{address['endpoint']} AS feed", "loaded_at")
+    return rows.where(f"feed IN ({quoted(table.endpoints)})")

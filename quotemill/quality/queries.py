@@ -97,6 +97,11 @@ def check_future_dates(spark: SparkSession, data_dir: str, today: date = default
     return future.selectExpr(*DAY_KEY, "days_ahead", "is_active IS TRUE AS in_fact")
 
 
+def check_fabricated_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the daily fact that show a sentiment on a day without articles."""
+    return checks.fabricated_sentiment(Models.read(spark, data_dir).metrics("avg_ticker_sentiment", "article_count"))
+
+
 def check_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile versions whose periods overlap, which makes point-in-time values ambiguous."""
     return checks.overlapping_versions(Models.read(spark, data_dir).fundamentals_point_in_time)
@@ -126,3 +131,8 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily load volumes of prices, indicators and news, with outages and floods flagged."""
     inputs = Inputs(spark, data_dir)
     return monitors.load_volume_anomalies({name: inputs[name] for name in ("raw_prices", "raw_technicals", "raw_news")})
+
+
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each active security and feed, whether its loads are current, behind the feed's own, or missing."""
+    return monitors.feed_coverage(Inputs(spark, data_dir))

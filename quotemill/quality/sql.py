@@ -61,6 +61,10 @@ CHECK_FUTURE_DATES = f"""
 SELECT symbol, date, CAST(date - DATE '2025-03-02' AS INT) AS days_ahead, {models.IS_ACTIVE} AS in_fact
 FROM ({staging.STAGE_PRICES}) WHERE days_ahead > 0"""
 
+CHECK_FABRICATED_SENTIMENT = f"""
+SELECT symbol, date, avg_ticker_sentiment, article_count FROM ({models.DAILY_EQUITY_METRICS})
+WHERE avg_ticker_sentiment IS NOT NULL AND article_count = 0"""
+
 CHECK_VERSION_OVERLAP = given(
     """
     SELECT symbol, one.valid_from, other.valid_from AS other_valid_from
@@ -70,18 +74,26 @@ CHECK_VERSION_OVERLAP = given(
     SELECT DISTINCT symbol, valid_from, coalesce(valid_to, '9999-12-31 00:00:00+00') AS ends FROM fundamental_versions""",
 )
 
+_LOADS = f"""
+SELECT 'daily_prices' AS feed, symbol, loaded_at FROM raw_prices
+UNION ALL SELECT 'overview', symbol, loaded_at FROM raw_overview
+UNION ALL SELECT 'earnings', symbol, loaded_at FROM raw_earnings
+UNION ALL SELECT 'news_sentiment', symbol, loaded_at FROM raw_news
+UNION ALL SELECT endpoint, symbol, loaded_at FROM raw_technicals WHERE endpoint IN ({_TECHNICAL})
+UNION ALL SELECT endpoint, NULL, loaded_at FROM raw_macro WHERE endpoint IN ({_MACRO})"""
+
 SOURCE_FRESHNESS = f"""
 SELECT feed, max(loaded_at) AS last_loaded_at,
        (epoch_us(TIMESTAMPTZ '2025-03-02 12:00:00+00') - epoch_us(last_loaded_at)) / 3600e6 AS age_hours,
        CASE WHEN age_hours IS NULL OR age_hours > 72 THEN 'error' WHEN age_hours > 36 THEN 'warn' ELSE 'pass' END AS status
-FROM (SELECT unnest([{_FEEDS}]) AS feed) LEFT JOIN (
-    SELECT 'daily_prices' AS feed, loaded_at FROM raw_prices
-    UNION ALL SELECT 'overview', loaded_at FROM raw_overview
-    UNION ALL SELECT 'earnings', loaded_at FROM raw_earnings
-    UNION ALL SELECT 'news_sentiment', loaded_at FROM raw_news
-    UNION ALL SELECT endpoint, loaded_at FROM raw_technicals WHERE endpoint IN ({_TECHNICAL})
-    UNION ALL SELECT endpoint, loaded_at FROM raw_macro WHERE endpoint IN ({_MACRO})
-) USING (feed) GROUP BY feed"""
+FROM (SELECT unnest([{_FEEDS}]) AS feed) LEFT JOIN ({_LOADS}) USING (feed) GROUP BY feed"""
+
+FEED_COVERAGE = f"""
+SELECT symbol, feed, max(loaded_at) AS last_loaded_at,
+       (max(epoch_us(last_loaded_at)) OVER (PARTITION BY feed) - epoch_us(last_loaded_at)) / 3600e6 AS hours_behind,
+       CASE WHEN hours_behind <= 72 THEN 'current' WHEN hours_behind > 72 THEN 'lagging' ELSE 'missing' END AS status
+FROM (SELECT symbol, unnest([{_FEEDS}]) AS feed FROM watchlist WHERE is_active) LEFT JOIN ({_LOADS}) USING (symbol, feed)
+WHERE feed NOT IN ({_MACRO}) GROUP BY symbol, feed"""
 
 PRICE_GAPS = f"""
 SELECT symbol, min(c.date) AS gap_start, max(c.date) AS gap_end, count(*) AS missing_days

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import period_start
 from quotemill.functions.text import named
-from quotemill.operators.ordering import latest_per_key, with_position
+from quotemill.operators.ordering import latest_per_key, sorted_once, with_position
 
 
 def latest_performance(watchlist_daily: DataFrame) -> DataFrame:
     """Each security's returns, RSI and sentiment on its own last trading day, by symbol."""
-    return latest_per_key(watchlist_daily.drop("close"), ["symbol"], ["date"]).orderBy("symbol")
+    return sorted_once(latest_per_key(watchlist_daily.drop("close"), ["symbol"], ["date"]), "symbol")
 
 
 def top_movers(watchlist_daily: DataFrame) -> DataFrame:

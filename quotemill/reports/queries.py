@@ -10,6 +10,8 @@ from quotemill.models.catalog import Models
 from quotemill.models.intermediate import FUNDAMENTALS
 from quotemill.operators import series
 from quotemill.reports import leadership, research, risk
+from quotemill.sources.feeds import NEWS
+from quotemill.staging.views import SENTIMENT_COLUMNS
 
 
 def security_history(spark: SparkSession, data_dir: str, symbol: str = defaults.FEATURED_SYMBOL) -> DataFrame:
@@ -35,12 +37,13 @@ def news_window(
     limit: int = defaults.NEWS_LIMIT,
 ) -> DataFrame:
     """The newest articles of each symbol within a range of days."""
-    return research.news_window(Models.read(spark, data_dir).stage_news, start, end, limit)
+    articles = Models.read(spark, data_dir).typed(NEWS, "article_published_at", "title")
+    return research.news_window(articles, start, end, limit)
 
 
 def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 7-day and 30-day news sentiment per symbol."""
-    return research.sentiment_trend(Models.read(spark, data_dir).stage_news)
+    return research.sentiment_trend(Models.read(spark, data_dir).typed(NEWS, *SENTIMENT_COLUMNS))
 
 
 def latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:

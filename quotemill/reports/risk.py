@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 
 from quotemill.functions.text import named
-from quotemill.operators.ordering import latest_per_key
+from quotemill.operators.ordering import latest_per_key, sorted_once
 from quotemill.operators.series import DAY_KEY
 
 
 def latest_risk(risk_monitor: DataFrame) -> DataFrame:
     """Each security's risk figures on its own last trading day, by symbol."""
-    return latest_per_key(risk_monitor.drop("close"), ["symbol"], ["date"]).orderBy("symbol")
+    return sorted_once(latest_per_key(risk_monitor.drop("close"), ["symbol"], ["date"]), "symbol")
 
 
 def volatility_trend(risk_monitor: DataFrame) -> DataFrame:
     """The short and long volatility of every security, in chart order."""
-    return risk_monitor.selectExpr(*DAY_KEY, "volatility_20d", "volatility_60d").orderBy(*DAY_KEY)
+    return sorted_once(risk_monitor.selectExpr(*DAY_KEY, "volatility_20d", "volatility_60d"), *DAY_KEY)
 
 
 def sector_concentration(fact: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.functions.text import Schema, ddl
+from quotemill.functions.text import Schema, ddl, listed
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -21,6 +21,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Defaults for settings that the session has left alone. They change plans, never results.
+TUNING = {
+    # Rows that are partitioned by symbol may join on symbol and date without another shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A shuffled megabyte is some 100,000 daily rows, which is too much window work to leave to one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 MAX_CONCURRENT_ACTIONS = 8
 # Spark does not cut files into splits below this size, however many cores are idle.
 MIN_SPLIT_BYTES = 4 << 20
@@ -35,8 +42,9 @@ def build_session(name: str = "quotemill", settings: Mapping[str, str] | None =
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Readers call this, so any session will do."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Apply the library's settings. Readers call this, so any session will do."""
+    unset = {key: value for key, value in TUNING.items() if spark.conf.get(key, None) is None}
+    for key, value in {**REQUIRED_SETTINGS, **unset}.items():
         spark.conf.set(key, value)
     # The few functions that run in Python workers travel with their tasks, so executors need no copy of the package.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -81,6 +89,11 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -
     return spark.createDataFrame(pa.table(columns), ddl(schema))
 
 
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A frame that Spark knows to be empty, so that it drops out of the plans built on it."""
+    return spark.sql(f"SELECT {listed(f'CAST(NULL AS {kind}) AS {name}' for name, kind in schema.items())} LIMIT 0")
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small jobs fill the gaps left by large ones."""
 

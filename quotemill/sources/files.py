@@ -13,11 +13,12 @@ class Folder:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_type(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted paths that match a glob pattern, all relative to this folder."""
+    def find(self, pattern: str, last: int = 0) -> list[str]:
+        """The sorted paths that match a glob pattern, or only the ``last`` few, relative to this folder."""
         depth = pattern.count("/") + 1
         matches = self._system.globStatus(self._resolve(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        paths = (matches[index].getPath().toString() for index in range(len(matches))[-last:])
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.text import Schema, ddl
-from quotemill.session import configure
+from quotemill.session import configure, empty_frame
 from quotemill.sources.feeds import RAW_TABLES
+from quotemill.sources.files import Folder
 
 PROFILE_TEXTS = ("company_name", "sector", "industry", "exchange_code", "currency", "country")
 PROFILE_NUMBERS = (
@@ -45,11 +46,6 @@ SCHEMAS: dict[str, Schema] = {
 }
 
 
-def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
-    """A frame that Spark knows to be empty, so that it drops out of the plans built on it."""
-    return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in schema.items())} LIMIT 0")
-
-
 class Inputs:
     """The input tables by name. A table is opened when first asked for, so a job touches only those it needs.
 
@@ -61,6 +57,17 @@ class Inputs:
         self.folder = folder
         self._frames = dict(given or {})
 
+    @classmethod
+    def present_in(cls, spark: SparkSession, folder: str | None) -> "Inputs":
+        """The tables that a folder holds, which must be at least one. All others are empty."""
+        if folder is None:
+            return cls(spark)
+        files, whole = Folder(spark, folder).find("*.parquet"), cls(spark, folder)
+        present = {name: whole[name] for name in SCHEMAS if f"{name}.parquet" in files}
+        if not present:
+            raise FileNotFoundError(f"{folder} holds none of the input tables.")
+        return cls(spark, given=present)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._open(name)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.text import Schema, ddl, listed, named
 from quotemill.operators.compare import conform
-from quotemill.session import configure, scratch_folder
+from quotemill.operators.reshape import union_all
+from quotemill.session import configure, empty_frame, scratch_folder
 from quotemill.sources.files import Folder
-from quotemill.sources.inputs import empty_frame
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,16 @@ class Table:
     sort_by: Sequence[str] = ()
     """The order within files, which lets Parquet statistics skip row groups."""
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that hold any of the rows, as in ``month=2025-01``."""
-        levels = listed(f"concat('{level}=', {label})" for level, label in self.partition_by.items())
-        return {row[0] for row in rows.selectExpr(f"concat_ws('/', {levels})").distinct().collect()}
+    @property
+    def label(self) -> str:
+        """The expression that names a row's partition, as in ``month=2025-01``."""
+        levels = listed(f"concat('{level}=', {value})" for level, value in self.partition_by.items())
+        return f"concat_ws('/', {levels})"
+
+    def partitions_of(self, *frames: DataFrame) -> set[str]:
+        """The partitions that hold any of the rows."""
+        labels = union_all(rows.selectExpr(f"{self.label} AS label") for rows in frames)
+        return {row.label for row in labels.distinct().collect()}
 
 
 class Layer:
@@ -43,15 +49,17 @@ class Layer:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
-        _, self._tables = self._newest_release()
+        release = self._newest_release()
+        self.last_batch: int | None = release["batch"]
+        self._tables: dict[str, dict] = release["tables"]
         self._written: set[str] = set()
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def partitions(self, table: Table) -> set[str]:
-        """The partitions that hold rows."""
-        return set(self._locations(table))
+    def partitions(self, table: Table, starting_at: str = "") -> set[str]:
+        """The partitions that hold rows, or those of them from a given one on."""
+        return {partition for partition in self._locations(table) if partition >= starting_at}
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only some partitions of it. A table that was never written is empty."""
@@ -63,11 +71,11 @@ class Layer:
         ]
         return self.spark.read.schema(ddl(schema)).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
-    def write(self, table: Table, rows: DataFrame, replacing: Collection[str] | None = None) -> None:
+    def write(self, table: Table, rows: DataFrame, replacing: Collection[str] | None = None) -> set[str]:
         """Replace the whole table, or only the partitions in ``replacing``; rows may also open new partitions.
 
-        Raises before writing anything if the rows differ from the declared columns, or from the stored ones when
-        some stored rows are to stay.
+        Returns the partitions written. Raises before writing anything if the rows differ from the declared
+        columns, or from the stored ones when some stored rows are to stay.
         """
         rows = conform(rows, table.schema, table.name)
         kept = {}
@@ -79,18 +87,19 @@ class Layer:
             raise ValueError(f"{table.name}: rows fall in partitions that are not being replaced: {sorted(clashes)}")
         self._tables[table.name] = {"schema": dict(table.schema), "locations": kept | written}
         self._written.add(table.name)
+        return set(written)
 
     def upsert(
-        self, table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], also: Collection[str] = ()
+        self, table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], *displaced: DataFrame
     ) -> set[str]:
-        """Rewrite only the partitions that the batch falls in, and those in ``also``; returns them all.
+        """Rewrite only the partitions that a batch touches, and return them.
 
-        ``merge`` reduces their stored rows and the batch, stacked, to the rows that stay.
+        ``merge`` reduces their stored rows and the batch, stacked, to the rows that stay. Where a key can move to
+        another partition, ``displaced`` must give the stored rows whose keys are in the batch.
         """
         if not self.partitions(table):
-            self.write(table, merge(batch))
-            return self.partitions(table)
-        touched = table.partitions_of(batch) | set(also)
+            return self.write(table, merge(batch))
+        touched = table.partitions_of(batch, *displaced)
         if touched:
             self.write(table, merge(self.read(table, touched).unionByName(batch)), replacing=touched)
         return touched
@@ -101,23 +110,30 @@ class Layer:
         self.publish()
         return self.read(table)
 
-    def publish(self) -> None:
-        """Show all tables written through this object to readers, in one step."""
+    def publish(self, batch: int | None = None) -> None:
+        """Show all tables written through this object to readers, in one step. A stream notes its ``batch`` here."""
         if self._written:
-            number, tables = self._newest_release()
-            tables.update({name: self._tables[name] for name in self._written})
-            self._folder.create_text(f"_releases/{number + 1:010d}.json", json.dumps(tables, indent=1))
+            newest = self._newest_release()
+            tables = newest["tables"] | {name: self._tables[name] for name in self._written}
+            release = {"number": newest["number"] + 1, "batch": batch, "tables": tables}
+            self._folder.create_text(f"_releases/{release['number']:010d}.json", json.dumps(release, indent=1))
             self._written.clear()
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that the newest release no longer needs: replaced, rejected or left by a job that died.
+
+        Expire them once no job that started before that release is still reading or writing.
+        """
+        tables = self._newest_release()["tables"].values()
+        used = {"/".join(path.split("/")[:2]) for table in tables for path in table["locations"].values()}
+        return [f"{self._folder.path}/{path}" for path in self._folder.find("[^_]*/*") if path not in used]
+
     def _locations(self, table: Table) -> dict[str, str]:
         return self._tables[table.name]["locations"] if table in self else {}
 
-    def _newest_release(self) -> tuple[int, dict]:
-        releases = self._folder.find("_releases/*.json")
-        if not releases:
-            return 0, {}
-        number = releases[-1].removeprefix("_releases/").removesuffix(".json")
-        return int(number), json.loads(self._folder.read_text(releases[-1]))
+    def _newest_release(self) -> dict:
+        newest = self._folder.find("_releases/*.json", last=1)
+        return json.loads(self._folder.read_text(newest[0])) if newest else {"number": 0, "batch": None, "tables": {}}
 
     def _write_files(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write to a new subfolder and return where each partition lies."""

@@ -15,6 +15,7 @@ from quotemill.sources import feeds
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.warehouse import Warehouse
 from quotemill.staging import views
+from quotemill.staging.records import FAULTS
 
 logger = logging.getLogger(__name__)
 
@@ -52,12 +53,14 @@ def stage_macro(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def cast_failures(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine and list the untypable values of all six raw tables. Any of them stops a build."""
     inputs = Inputs(spark, data_dir)
-    failures = union_all(
-        views.cast_failures(views.typed_rows(inputs[table.name], table), table) for table in feeds.RAW_TABLES
-    )
+    failures = union_all(_failures(inputs[table.name], table) for table in feeds.RAW_TABLES)
     return Warehouse.at(spark, warehouse_dir).layer("quarantine").save(views.CAST_FAILURES, failures)
 
 
+def _failures(raw: DataFrame, table: feeds.RawTable) -> DataFrame:
+    return views.cast_failures(views.typed_rows(raw, table, FAULTS), table)
+
+
 def _stage(
     spark: SparkSession,
     data_dir: str,
@@ -65,9 +68,8 @@ def _stage(
     table: feeds.RawTable,
     view: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    typed = views.typed_rows(Inputs(spark, data_dir)[table.name], table)
+    raw, warehouse = Inputs(spark, data_dir)[table.name], Warehouse.at(spark, warehouse_dir)
     report = replace(views.CAST_FAILURES, name=f"{table.name}_cast_failures")
-    warehouse.layer("quarantine").save(report, views.cast_failures(typed, table))
+    warehouse.layer("quarantine").save(report, _failures(raw, table))
     logger.info("Untypable values are listed in %s/quarantine/%s.", warehouse.root, report.name)
-    return view(typed)
+    return view(views.typed_rows(raw, table))

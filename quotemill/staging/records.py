@@ -99,33 +99,42 @@ FIELDS = {
 INDICATORS = tuple(field.column for field in FIELDS[feeds.TECHNICALS])
 
 # The volume of a bar in either of the vendor's two layouts.
-VOLUME = "coalesce(adjusted_volume, plain_volume) AS volume"
+VOLUMES = ("adjusted_volume", "plain_volume")
+VOLUME = f"coalesce({listed(VOLUMES)}) AS volume"
 
-_MENTIONS = "array<struct<ticker:string,relevance_score:string,ticker_sentiment_score:string>>"
+# An article's entries per ticker, untyped.
+MENTIONS = "mentions"
+_MENTIONS_TYPE = "array<struct<ticker:string,relevance_score:string,ticker_sentiment_score:string>>"
+# The values that are present but neither typable nor excused, as (field, bad_text) pairs.
+FAULTS = "faults"
 
 
-def read_fields(rows: DataFrame, table: RawTable) -> DataFrame:
-    """Replace ``record`` by its typed fields, parsing it once. Columns that nobody selects cost nothing.
+def read_fields(rows: DataFrame, table: RawTable, *columns: str) -> DataFrame:
+    """Replace ``record`` by the typed fields named in ``columns``, or by all of them, parsing it once.
 
-    Also adds ``faults``, the values that are present but neither typable nor excused, as (field, bad_text) pairs.
-    Tables keyed by a date get it as ``date``; news gets its per-ticker entries, untyped, as ``mentions``.
+    The parser skips whatever is not asked for. :data:`FAULTS` and, for news, :data:`MENTIONS` come only when named.
+    A table that is keyed by a date also gets it typed, as ``date``.
     """
-    fields, others = FIELDS[table], [column for column in rows.columns if column != "record"]
+    others = [column for column in rows.columns if column != "record"]
+    fields = [
+        field for field in FIELDS[table] if not columns or field.column in columns or FAULTS in columns and field.parse
+    ]
     typed = [f"{field.parse(field.text) if field.parse else field.text} AS {field.column}" for field in fields]
     faults = [_fault(field.key, field.text, field.column, field.excused) for field in fields if field.parse]
-    texts = {field.key: "string" for field in fields}
-
-    if table is feeds.NEWS:
-        rows = _parse_nested(rows, {**texts, "ticker_sentiment": _MENTIONS})
-        typed.append("parsed.ticker_sentiment AS mentions")
-    else:
-        rows = evaluate_once(rows, parsed=json_fields("record", texts))
     if table not in (feeds.NEWS, feeds.OVERVIEW):
         typed.append(f"{iso_date(table.item)} AS date")
         faults.append(_fault(table.item, table.item, "date", excused=()))
-    return rows.selectExpr(*others, *typed, "parsed").selectExpr(
-        "* EXCEPT (parsed)", f"concat({listed(faults)}) AS faults"
-    )
+
+    texts = {field.key: "string" for field in fields}
+    if MENTIONS in columns:
+        parsed = _parse_nested(rows, {**texts, "ticker_sentiment": _MENTIONS_TYPE})
+        typed.append(f"parsed.ticker_sentiment AS {MENTIONS}")
+    else:
+        parsed = evaluate_once(rows, parsed=json_fields("record", texts))
+    if FAULTS not in columns:
+        return parsed.selectExpr(*others, *typed)
+    with_texts = parsed.selectExpr(*others, *typed, "parsed")
+    return with_texts.selectExpr("* EXCEPT (parsed)", f"concat({listed(faults)}) AS {FAULTS}")
 
 
 def _fault(name: str, text: str, column: str, excused: tuple[str, ...]) -> str:

@@ -11,38 +11,58 @@ from quotemill.sources import feeds
 from quotemill.sources.feeds import RawTable
 from quotemill.sources.inputs import PROFILE_NUMBERS, PROFILE_TEXTS
 from quotemill.sources.warehouse import Table
-from quotemill.staging.records import FIELDS, VOLUME, read_fields
+from quotemill.staging.records import FIELDS, MENTIONS, VOLUME, read_fields
 
 ARTICLE_KEY = ["symbol", "url"]
 DELIVERY_ORDER = ["loaded_at", "delivery_id"]
 LINEAGE = ["loaded_at", "source_s3_key"]
+OWN_SCORE = "ticker_sentiment_score"
+SENTIMENT_COLUMNS = ("article_published_at", OWN_SCORE, "overall_sentiment_score")
 
 CAST_FAILURES = Table("cast_failures", dict.fromkeys(("endpoint", "symbol", "item_key", "field", "bad_text"), "string"))
 
 
-def typed_rows(raw: DataFrame, table: RawTable) -> DataFrame:
-    """Every current row of a raw table's known endpoints, with typed fields and ``faults``, valid date or not."""
+def typed_rows(raw: DataFrame, table: RawTable, *columns: str) -> DataFrame:
+    """Every current row of a raw table's known endpoints, valid date or not, with some typed columns or all."""
+    columns = columns or typed_columns(table)
     if table is feeds.NEWS:
-        return latest_per_key(typed_deliveries(spread(raw, *ARTICLE_KEY)).drop("mentions"), ARTICLE_KEY, DELIVERY_ORDER)
+        return latest_per_key(typed_deliveries(spread(raw, *ARTICLE_KEY), *columns), ARTICLE_KEY, DELIVERY_ORDER)
     if "endpoint" in table.keys:
         raw = raw.where(f"endpoint IN ({quoted(table.endpoints)})")
-    return read_fields(spread(raw, table.keys[0]), table)
+    return read_fields(spread(raw, table.keys[0]), table, *columns)
 
 
-def typed_deliveries(raw_news: DataFrame) -> DataFrame:
-    """Every news delivery, superseded or not, typed and with the score that the article gives to its own symbol.
+def typed_columns(table: RawTable) -> tuple[str, ...]:
+    """All the columns that a raw table's records give."""
+    return *(field.column for field in FIELDS[table]), *([OWN_SCORE] if table is feeds.NEWS else [])
 
-    Of several entries for that symbol the most relevant counts, and of equally relevant ones the first.
+
+def typed_deliveries(raw_news: DataFrame, *columns: str) -> DataFrame:
+    """Every news delivery, superseded or not, with the named columns.
+
+    :data:`OWN_SCORE` is the score that the article gives to the symbol it was delivered for. Of several entries for
+    that symbol the most relevant counts, and of equally relevant ones the first.
     """
-    own_entries = "filter(mentions, mention -> mention.ticker = symbol)"
-    ranked = f"struct({number('own.relevance_score')}, -place, {number('own.ticker_sentiment_score')} AS score)"
-    score = f"array_max(transform({own_entries}, (own, place) -> {ranked})).score"
-    return read_fields(raw_news, feeds.NEWS).selectExpr("*", f"{score} AS ticker_sentiment_score")
+    if OWN_SCORE not in columns:
+        return read_fields(raw_news, feeds.NEWS, *columns)
+    ranked = f"struct({number('entry.relevance_score')}, -place, entry.ticker_sentiment_score AS score)"
+    best = f"array_max(transform(own, (entry, place) -> {ranked})).score"
+    return (
+        read_fields(raw_news, feeds.NEWS, *columns, MENTIONS)
+        .selectExpr(f"* EXCEPT ({MENTIONS})", f"filter({MENTIONS}, entry -> entry.ticker = symbol) AS own")
+        .selectExpr("* EXCEPT (own)", f"if(size(own) > 1, {best}, get(own, 0).ticker_sentiment_score) AS score")
+        .selectExpr("* EXCEPT (score)", f"{number('score')} AS {OWN_SCORE}")
+    )
+
+
+def stories(raw_news: DataFrame, *columns: str) -> DataFrame:
+    """The last delivery of each url, under whichever symbol it came, with the named columns."""
+    return latest_per_key(typed_deliveries(spread(raw_news, "url"), *columns), ["url"], [*DELIVERY_ORDER, "symbol"])
 
 
-def stories(raw_news: DataFrame) -> DataFrame:
-    """The last delivery of each url, under whichever symbol it came."""
-    return latest_per_key(read_fields(spread(raw_news, "url"), feeds.NEWS), ["url"], [*DELIVERY_ORDER, "symbol"])
+def closes(typed: DataFrame, *also: str) -> DataFrame:
+    """The symbol, date and close of every staged bar, for which only the close need be typed."""
+    return typed.where("date IS NOT NULL").selectExpr("symbol", "date", "close", *also)
 
 
 def bar_days(raw_prices: DataFrame) -> DataFrame:
@@ -82,16 +102,14 @@ def stage_overview(typed: DataFrame) -> DataFrame:
 
 def stage_earnings(typed: DataFrame) -> DataFrame:
     """One annual or quarterly report per symbol and valid period end."""
-    figures = [field.column for field in FIELDS[feeds.EARNINGS]]
     return typed.where("date IS NOT NULL").selectExpr(
-        "symbol", "date AS fiscal_date_ending", "report_type", *figures, *LINEAGE
+        "symbol", "date AS fiscal_date_ending", "report_type", *typed_columns(feeds.EARNINGS), *LINEAGE
     )
 
 
 def stage_news(typed: DataFrame) -> DataFrame:
     """One article per symbol and url."""
-    fields = [field.column for field in FIELDS[feeds.NEWS]]
-    return typed.selectExpr(*ARTICLE_KEY, *fields, "ticker_sentiment_score", *LINEAGE)
+    return typed.selectExpr(*ARTICLE_KEY, *typed_columns(feeds.NEWS), *LINEAGE)
 
 
 def stage_macro(typed: DataFrame) -> DataFrame:
@@ -100,7 +118,7 @@ def stage_macro(typed: DataFrame) -> DataFrame:
 
 
 def cast_failures(typed: DataFrame, table: RawTable) -> DataFrame:
-    """One row per value that is neither typable nor a known mark for missing."""
+    """One row per value that is neither typable nor a known mark for missing, from rows typed with their faults."""
     address = table.address
     return typed.selectExpr(
         f"{address['endpoint']} AS endpoint",

@@ -1,4 +1,4 @@
-"""Jobs over the stream of daily bars."""
+"""Live drawdowns from the stream of daily bars."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +7,9 @@ from quotemill.functions.dates import period_start
 from quotemill.functions.text import named
 from quotemill.operators.series import positive_closes
 from quotemill.sources.feeds import PRICES
-from quotemill.sources.warehouse import Table, Warehouse
+from quotemill.sources.warehouse import Layer, Table, Warehouse
 from quotemill.staging import views
-from quotemill.streaming.live import live_layer, overwrite_keys, refresh_symbols
-from quotemill.streaming.runner import start
+from quotemill.streaming.runner import keep_live
 
 _LAST_BAR = {"date": "date", "bars": "bigint", "close": "double"}
 MONTHS = Table(
@@ -30,15 +29,16 @@ def start_drawdown_monitor(warehouse: Warehouse, raw_prices: DataFrame, every: s
     Spark's state holds the bars of each symbol and month. A bar, however late, changes one month's summary, and a
     symbol's figures follow from its summaries without going back to its bars.
     """
+    bars = positive_closes(views.closes(views.typed_rows(raw_prices, PRICES, "close"), "loaded_at"))
+    return keep_live(summarise_months(bars), warehouse, DRAWDOWNS, update_drawdowns, every)
 
-    def apply(changed: DataFrame) -> None:
-        layer = live_layer(warehouse, DRAWDOWNS)
-        overwrite_keys(layer, MONTHS, changed, ["symbol", "month"])
-        refresh_symbols(layer, DRAWDOWNS, layer.read(MONTHS), changed, combine_months)
-        layer.publish()
 
-    bars = positive_closes(views.stage_prices(views.typed_rows(raw_prices, PRICES)))
-    return start(summarise_months(bars), warehouse, DRAWDOWNS.name, apply, every)
+def update_drawdowns(layer: Layer, changed: DataFrame) -> None:
+    """Store the changed months, and combine the months of their symbols again."""
+    touched = MONTHS.partitions_of(changed) if MONTHS in layer else ()
+    layer.write(MONTHS, layer.read(MONTHS, touched).join(changed, ["symbol", "month"], "anti").unionByName(changed), touched)
+    combined = combine_months(layer.read(MONTHS).join(changed, "symbol", "semi"))
+    layer.write(DRAWDOWNS, layer.read(DRAWDOWNS).join(changed, "symbol", "anti").unionByName(combined).hint("rebalance"))
 
 
 def summarise_months(bars: DataFrame) -> DataFrame:

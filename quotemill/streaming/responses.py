@@ -7,36 +7,42 @@ from quotemill.functions.dates import month_label
 from quotemill.ingest.load import land
 from quotemill.ingest.validation import judge
 from quotemill.models import fundamentals
-from quotemill.sources.inputs import SCHEMAS
-from quotemill.sources.warehouse import Table, Warehouse
-from quotemill.streaming.live import live_layer, refresh_symbols
-from quotemill.streaming.runner import start
+from quotemill.models.fundamentals import PROFILE, VERSIONS
+from quotemill.sources.warehouse import Layer, Table, Warehouse
+from quotemill.streaming.runner import keep_live, start
 
-_VERSION = SCHEMAS["fundamental_versions"]
 CAPTURES = Table(
     "captures",
-    {**{name: _VERSION[name] for name in fundamentals.PROFILE}, "fetched_at": "timestamp", "response_id": "bigint"},
+    {**{name: VERSIONS.schema[name] for name in PROFILE}, "fetched_at": "timestamp", "response_id": "bigint"},
     partition_by={"month": month_label("fetched_at")},
 )
-HISTORY = Table("fundamentals_history", _VERSION)
 
 
 def start_ingest(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Quarantine, archive and upsert responses as they arrive. The latest fetch wins, even if it came first."""
-    return start(judge(responses), warehouse, "ingest", lambda screened: land(warehouse, screened), every)
+    return start(judge(responses), warehouse, "ingest", lambda judged, _: land(warehouse, judged), every)
 
 
 def start_fundamentals_history(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the profile history current.
+    """Keep the profile history current. A capture that comes late takes its place in time."""
+    return keep_live(fundamentals.profile_captures(responses), warehouse, VERSIONS, update_history, every)
 
-    All captures are kept, changed or not, since a late one may split a version and make the next one a change.
-    Versions are worked out again only for the symbols in a batch.
-    """
 
-    def apply(captures: DataFrame) -> None:
-        layer = live_layer(warehouse, HISTORY)
-        layer.upsert(CAPTURES, captures, fundamentals.one_per_instant)
-        refresh_symbols(layer, HISTORY, layer.read(CAPTURES), captures, fundamentals.history_of)
-        layer.publish()
+def update_history(layer: Layer, captures: DataFrame) -> None:
+    """Replay the history from the batch's earliest capture on, starting from the versions then in force.
 
-    return start(fundamentals.profile_captures(responses), warehouse, HISTORY.name, apply, every)
+    All captures are kept, changed or not, since a late one may split a version and so make the next one a change.
+    """
+    earliest = captures.selectExpr("min(fetched_at) AS fetched_at", "min(fetched_at) AS valid_to")
+    micros, first_month, first_quarter = earliest.selectExpr("unix_micros(fetched_at)", CAPTURES.label, VERSIONS.label).first()
+    if micros is None:
+        return
+    layer.upsert(CAPTURES, captures, fundamentals.one_per_instant)
+
+    since = f"timestamp_micros({micros:d})"
+    touched = layer.partitions(VERSIONS, first_quarter)
+    earlier = layer.read(VERSIONS, touched).where(f"valid_from < {since}")
+    in_force = earlier.where(f"valid_to IS NULL OR valid_to >= {since}").selectExpr(*PROFILE, "valid_from AS fetched_at")
+    later = layer.read(CAPTURES, layer.partitions(CAPTURES, first_month)).where(f"fetched_at >= {since}")
+    replayed = fundamentals.history_of(in_force.unionByName(later.drop("response_id")))
+    layer.write(VERSIONS, earlier.where(f"valid_to < {since}").unionByName(replayed), replacing=touched)

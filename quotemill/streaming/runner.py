@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.text import ddl
-from quotemill.session import configure, materialize
+from quotemill.session import configure, empty_frame
 from quotemill.sources.inputs import SCHEMAS
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import Layer, Table, Warehouse
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -18,23 +18,56 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def start(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], object], every: str | None
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Pass each batch of new or changed rows to ``apply``, saving progress in the warehouse under ``name``.
+    """Pass each batch of new or changed rows, and its number, to ``apply``. Progress is saved under ``name``.
 
     With an interval such as ``"5 minutes"`` the query keeps running; without one it takes what has arrived and stops.
-    A batch is stored first: ``apply`` can then read it repeatedly, and in the warehouse's own session, since that
-    of a stateful stream has adaptive execution switched off.
     """
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        apply(materialize(batch, name, reader=warehouse.spark))
+    def on_batch(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            # The union moves the batch out of the stream's session, where adaptive execution may be switched off.
+            apply(empty_frame(warehouse.spark, dict(batch.dtypes)).union(batch), number)
+        finally:
+            batch.unpersist()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/progress/{name}")
-        .trigger(**trigger)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
         .start()
     )
+
+
+def keep_live(
+    stream: DataFrame, warehouse: Warehouse, table: Table, update: Callable[[Layer, DataFrame], None], every: str | None
+) -> StreamingQuery:
+    """Keep a live table, applying each batch exactly once.
+
+    ``update`` writes the table, and any working tables, to a layer of their own. They are published in one step
+    together with the batch's number, by which a batch that is replayed after a stop is recognised.
+    """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        layer = live_layer(warehouse, table)
+        if layer.last_batch is not None and number <= layer.last_batch:
+            # Spark advances its own state only as a batch is computed.
+            batch.count()
+            return
+        update(layer, batch)
+        layer.publish(batch=number)
+
+    return start(stream, warehouse, table.name, apply, every)
+
+
+def live_layer(warehouse: Warehouse, table: Table) -> Layer:
+    """The layer that holds a live table, as of its last finished batch."""
+    return warehouse.layer(f"live/{table.name}")
+
+
+def read_live(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A live table as of its last finished batch."""
+    return live_layer(warehouse, table).read(table)
