@@ -2,6 +2,7 @@
 
 # Day and month names are padded with spaces to the length of the longest.
 NAME_WIDTH = 9
+FILED_QUARTERS = ("1999Q4", "2050Q1")
 
 
 def period_start(date: str, unit: str) -> str:
@@ -15,8 +16,13 @@ def month_label(moment: str) -> str:
 
 
 def quarter_label(moment: str) -> str:
-    """The calendar quarter, as in ``2025Q1``. Labels sort in the order of time."""
-    return f"concat(lpad(year({moment}), 4, '0'), 'Q', quarter({moment}))"
+    """The quarter under which a moment is filed, as in ``2025Q1``. Labels sort in the order of time.
+
+    Moments beyond :data:`FILED_QUARTERS` share the nearer end's label, so stray dates cannot open folders without end.
+    """
+    first, last = FILED_QUARTERS
+    label = f"concat(lpad(year({moment}), 4, '0'), 'Q', quarter({moment}))"
+    return f"if({moment} IS NULL, NULL, least(greatest({label}, '{first}'), '{last}'))"
 
 
 def date_spine(first: str, last: str) -> str:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotemill.functions.dates import quarter_label
-from quotemill.functions.parsing import iso_date
 from quotemill.functions.text import listed, named, quoted
 from quotemill.operators.reshape import union_all
 from quotemill.sources.feeds import PRICES, RAW_TABLES, TECHNICALS, RawTable
@@ -24,7 +23,7 @@ ITEM_KEY = "concat_ws('/', report_type, item) AS item_key"
 # mostly repeats recent entries, rewrites only the newest quarters.
 _DATED = (PRICES, TECHNICALS)
 _IS_DATED = f"raw_table IN ({quoted(table.name for table in _DATED)})"
-_FILED_UNDER = f"if({_IS_DATED}, {iso_date('item')}, date(loaded_at))"
+_FILED_UNDER = f"if({_IS_DATED}, try_cast(item AS date), date(loaded_at))"
 _DELIVERY = {
     "record": "string",
     "source_s3_key": "string",

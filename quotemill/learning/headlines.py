@@ -1,6 +1,6 @@
 """A naive Bayes model of the vendor's sentiment label, from the words of a headline.
 
-The model is a table with a row per word, so it is learned by aggregation and applied by a join, whatever the size
+The model is a table with a row per word and label, so it is learned by aggregation and applied by a join, whatever the size
 of the vocabulary.
 """
 
@@ -18,8 +18,6 @@ from quotemill.sources.warehouse import Layer, Table
 SMOOTHING_STORIES = 20
 # Evidence is kept in whole millionths, so that its sums do not depend on the order of rows.
 EVIDENCE_UNITS = 1_000_000
-# The vendor has five grades. Beyond this many, the rarest labels are taken for noise and never predicted.
-MAX_LABELS = 32
 # A word that no title holds and that stands for every title: its evidence is the prior.
 ANY_TITLE = "<any>"
 
@@ -29,22 +27,11 @@ _WORDS = rf"array_distinct(regexp_extract_all(lower(title), r'[\p{{L}}\p{{N}}]+'
 
 
 def fit_evidence(labelled: DataFrame) -> DataFrame:
-    """From ``title`` and ``label``: how much likelier each word makes each label, as a logarithm."""
-    counts = labelled.selectExpr("label", f"explode({_WORDS}) AS word").groupBy("word", "label").count()
-    commonest = counts.where(f"word = '{ANY_TITLE}'").orderBy(F.desc("count"), "label").limit(MAX_LABELS)
-    labels = commonest.agg(F.expr("struct(collect_list(struct(label, count)) AS each, sum(count) AS stories)"))
-    prior = "(count / labels.stories)"
-    share = f"(coalesce(seen[label], 0) + {SMOOTHING_STORIES} * {prior}) / (total + {SMOOTHING_STORIES})"
-    return (
-        counts.join(F.broadcast(commonest.select("label")), "label")
-        .groupBy("word")
-        .agg(*named(seen="map_from_entries(collect_list(struct(label, count)))", total="sum(count)"))
-        .withColumn("labels", labels.scalar())
-        .selectExpr("*", "inline(labels.each)")
-        .selectExpr(
-            "word", "label", f"bigint({EVIDENCE_UNITS} * ln(if(word = '{ANY_TITLE}', {prior}, {share} / {prior}))) AS evidence"
-        )
-    )
+    """From ``title`` and ``label``: the logarithm of how much likelier a word makes a label than one it never had."""
+    counts = labelled.selectExpr("label", f"explode({_WORDS}) AS word").groupBy("word", "label").agg(*named(seen="count(*)"))
+    priors = labelled.groupBy("label").agg((F.count("*") / labelled.agg(F.count("*")).scalar()).alias("prior"))
+    logarithm = f"if(word = '{ANY_TITLE}', ln(prior), log1p(seen / ({SMOOTHING_STORIES} * prior)))"
+    return counts.join(priors, "label").selectExpr("word", "label", f"bigint({EVIDENCE_UNITS} * {logarithm}) AS evidence")
 
 
 def predict_labels(titles: DataFrame, evidence: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.functions.text import named
+from quotemill.functions.text import ddl
 
 BLOCK_WIDTH = 24
 MAX_BLOCK_CELLS = 4_000_000
@@ -45,8 +45,9 @@ def leading_direction(series: DataFrame, days: np.ndarray, guess: np.ndarray) ->
 
 
 def _gram_product(series: DataFrame, days: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ block``. Each task sums the share of its own series, and Spark adds those up cell by cell."""
+    """``A.T @ A @ block``. Each task sums the share of its own series, and Spark adds those up day by day."""
     shared = series.sparkSession.sparkContext.broadcast((days, block))
+    columns = {f"vector_{number}": "double" for number in range(block.shape[1])}
 
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         calendar, vectors = shared.value
@@ -56,9 +57,12 @@ def _gram_product(series: DataFrame, days: np.ndarray, block: np.ndarray) -> np.
                 rows = np.searchsorted(calendar, points.values.field("day").to_numpy())
                 values = points.values.field("value").to_numpy()
                 product[rows] += np.outer(values, values @ vectors[rows])
-        yield pa.record_batch({"cell": np.arange(product.size), "value": product.ravel()})
+        touched = np.flatnonzero(product.any(axis=1))
+        yield pa.record_batch({"row": touched, **dict(zip(columns, product[touched].T))})
 
-    partials = series.select("points").mapInArrow(partial_product, "cell bigint, value double")
-    cells = partials.groupBy("cell").agg(*named(value="sum(value)")).toArrow().sort_by("cell")
+    partials = series.select("points").mapInArrow(partial_product, ddl({"row": "bigint", **columns}))
+    sums = partials.groupBy("row").sum(*columns).toArrow()
     shared.unpersist()
-    return cells["value"].to_numpy().reshape(block.shape)
+    result = np.zeros(block.shape)
+    result[sums["row"].to_numpy()] = np.column_stack(sums.columns[1:])
+    return result

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.dates import period_start
+from quotemill.functions.dates import period_start, quarter_label
 from quotemill.functions.text import named
 from quotemill.operators.series import positive_closes
 from quotemill.sources.feeds import PRICES
@@ -15,7 +15,7 @@ _LAST_BAR = {"date": "date", "bars": "bigint", "close": "double"}
 MONTHS = Table(
     "months",
     {"symbol": "string", "month": "date", **_LAST_BAR, **dict.fromkeys(("high", "low", "worst_fall"), "double")},
-    partition_by={"year": "string(year(month))"},
+    partition_by={"year": f"left({quarter_label('month')}, 4)"},
 )
 DRAWDOWNS = Table(
     "drawdown_monitor",
