@@ -1 +1,9 @@
 """Daily market data on Spark: from vendor responses to checked, point-in-time marts."""
+
+from quotemill.models.catalog import Models
+from quotemill.plans.daily import run_day
+from quotemill.session import build_session
+from quotemill.sources.inputs import Inputs
+from quotemill.sources.warehouse import Warehouse
+
+__all__ = ["Inputs", "Models", "Warehouse", "build_session", "run_day"]

@@ -44,14 +44,18 @@ def total_returns(prices: DataFrame) -> DataFrame:
     bar without a positive close still count: its dividend buys at the next such close.
     """
     by_date = Window.partitionBy("symbol").orderBy("date")
-    priced = positive_closes(
-        prices.withColumn("shares", F.product(F.expr(_SPLIT)).over(by_date)).selectExpr(
-            *DAY_KEY, "close", "close * shares AS holding", f"sum(greatest(dividend_amount, 0) * shares) {SO_FAR} AS paid"
-        )
+    holdings = prices.withColumn("shares", F.product(F.expr(_SPLIT)).over(by_date)).selectExpr(
+        *DAY_KEY,
+        "close",
+        "close * shares AS worth",
+        f"sum(greatest(dividend_amount, 0) * shares) {SO_FAR} AS paid",
+    )
+    total_return = relative_change(f"worth + (paid - lag(paid) {BY_DATE})", f"lag(worth) {BY_DATE}")
+    return (
+        positive_closes(holdings)
+        .selectExpr(*DAY_KEY, f"{total_return} AS total_return")
+        .withColumn("growth", F.product(F.expr("1 + coalesce(total_return, 0)")).over(by_date))
     )
-    payout = f"(paid - lag(paid) {BY_DATE})"
-    returns = priced.selectExpr(*DAY_KEY, f"{relative_change(f'holding + {payout}', f'lag(holding) {BY_DATE}')} AS total_return")
-    return returns.withColumn("growth", F.product(F.expr("1 + coalesce(total_return, 0)")).over(by_date))
 
 
 def period_bars(prices: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def bollinger_bands(closes: DataFrame, period: int = 20, deviations: float = 2.0
             f"stddev_pop(close) {last_rows(period)} AS deviation",
         )
         .where(f"bars >= {period:d}")
-        .selectExpr(*DAY_KEY, "close", f"bb_middle + {width} AS bb_upper", "bb_middle", f"bb_middle - {width} AS bb_lower")
+        .selectExpr(
+            *DAY_KEY, "close", f"bb_middle + {width} AS bb_upper", "bb_middle", f"bb_middle - {width} AS bb_lower"
+        )
     )
 
 
@@ -58,7 +60,8 @@ def directional_index(prices: DataFrame, period: int = 14) -> DataFrame:
     """Wilder's ``plus_di``, ``minus_di`` and ``adx``, over the bars whose close lies within a positive range."""
 
     def lines(high: np.ndarray, low: np.ndarray, close: np.ndarray) -> list[np.ndarray]:
-        up, down = np.diff(high), -np.diff(low)
+        up = np.diff(high)
+        down = -np.diff(low)
         true_range = wilder_average(np.maximum(high[1:], close[:-1]) - np.minimum(low[1:], close[:-1]), period)
         plus = _percent(wilder_average(_where_dominant(up, down), period), true_range)
         minus = _percent(wilder_average(_where_dominant(down, up), period), true_range)

@@ -76,4 +76,5 @@ def sentiment_return_correlation(fact: DataFrame, min_pairs: int = 10) -> DataFr
     for name, returns in (("same_day", "daily_return"), ("next_day", "next_return")):
         measures[f"{name}_pairs"] = pair_count("avg_ticker_sentiment", returns)
         measures[f"{name}_corr"] = correlation("avg_ticker_sentiment", returns, min_pairs)
-    return fact.selectExpr("*", f"lead(daily_return) {BY_DATE} AS next_return").groupBy("symbol").agg(*named(**measures))
+    days = fact.selectExpr("*", f"lead(daily_return) {BY_DATE} AS next_return")
+    return days.groupBy("symbol").agg(*named(**measures))

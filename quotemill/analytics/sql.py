@@ -1,14 +1,21 @@
 """What the studies with an exact result return, as DuckDB SQL."""
 
-from quotemill.models.sql import BY_DATE, DAILY_EQUITY_METRICS, DAILY_RETURNS, DIM_SECURITY, IS_ACTIVE, REPORTED_EARNINGS
+from quotemill.models.sql import (
+    BY_DATE,
+    DAILY_EQUITY_METRICS,
+    DAILY_RETURNS,
+    DIM_SECURITY,
+    IS_ACTIVE,
+    REPORTED_EARNINGS,
+)
 from quotemill.sql import given, text
 from quotemill.staging.sql import MENTIONS, STAGE_PRICES, STORIES
 
 POSITIVE_BARS = f"SELECT *, row_number() OVER w AS bar FROM ({STAGE_PRICES}) WHERE close > 0 {BY_DATE}"
 
 BOLLINGER_FROM_PRICES = f"""
-SELECT symbol, date, close, avg(close) OVER w + 2 * stddev_pop(close) OVER w AS bb_upper, avg(close) OVER w AS bb_middle,
-       avg(close) OVER w - 2 * stddev_pop(close) OVER w AS bb_lower
+SELECT symbol, date, close, avg(close) OVER w + 2 * stddev_pop(close) OVER w AS bb_upper,
+       avg(close) OVER w AS bb_middle, avg(close) OVER w - 2 * stddev_pop(close) OVER w AS bb_lower
 FROM ({POSITIVE_BARS}) WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS 19 PRECEDING) QUALIFY bar >= 20"""
 
 
@@ -117,7 +124,8 @@ ROLLING_BETA = given(
     SELECT symbol, date, CAST(count(*) OVER w AS INT) AS pairs,
            CASE WHEN pairs >= 20 AND min(market) OVER w < max(market) OVER w
                 THEN covar_samp(own, market) OVER w / var_samp(market) OVER w END AS beta,
-           CASE WHEN beta IS NOT NULL AND min(own) OVER w < max(own) OVER w THEN corr(own, market) OVER w END AS correlation
+           CASE WHEN beta IS NOT NULL AND min(own) OVER w < max(own) OVER w
+                THEN corr(own, market) OVER w END AS correlation
     FROM changes JOIN (SELECT date, own AS market FROM changes WHERE symbol = 'IXBROAD') USING (date)
     WHERE symbol IN (SELECT symbol FROM watchlist WHERE is_active)
     WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS 59 PRECEDING)""",

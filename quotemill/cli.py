@@ -11,6 +11,7 @@ from quotemill.ingest.backfill import backfill, ledger_with_survivors, load_by_d
 from quotemill.ingest.load import load_responses
 from quotemill.models import marts
 from quotemill.models.catalog import Models
+from quotemill.models.fact import FACT
 from quotemill.models.fundamentals import VERSIONS, take_snapshot
 from quotemill.plans import audit
 from quotemill.plans.daily import current_state, run_day, run_name
@@ -31,7 +32,7 @@ SHOWN_ROWS = 100
 REPORTS = {
     view.__name__: (view, mart)
     for mart, views in (
-        (marts.FACT, (research.latest_fundamentals, research.recent_earnings, risk.sector_concentration)),
+        (FACT, (research.latest_fundamentals, research.recent_earnings, risk.sector_concentration)),
         (marts.RISK_MONITOR, (risk.latest_risk, risk.volatility_trend)),
         (marts.WATCHLIST_DAILY, (leadership.latest_performance, leadership.top_movers, leadership.sector_heatmap)),
     )
@@ -71,7 +72,8 @@ def catch_up(warehouse: Warehouse, inputs: Inputs, _: Options) -> None:
 
 def stream(warehouse: Warehouse, _: Inputs, options: Options) -> None:
     """Load the responses that arrive in a folder."""
-    start_ingest(warehouse, read_arrivals(warehouse.spark, options.folder, "responses"), options.every).awaitTermination()
+    responses = read_arrivals(warehouse.spark, options.folder, "responses")
+    start_ingest(warehouse, responses, options.every).awaitTermination()
 
 
 def replay(warehouse: Warehouse, *_) -> None:
@@ -92,7 +94,8 @@ def snapshot(warehouse: Warehouse, inputs: Inputs, options: Options) -> None:
 
 def build(warehouse: Warehouse, inputs: Inputs, options: Options) -> bool:
     """Build and test the marts, and publish them if every test passes."""
-    models, run = Models(current_state(warehouse, inputs)).parsed_once(), run_name(options.clock)
+    models = Models(current_state(warehouse, inputs)).parsed_once()
+    run = run_name(options.clock)
     candidate = Candidate.build(warehouse, models, options.clock.date(), options.full_refresh)
     if options.hold_back_faulty:
         candidate = candidate.without_faulty_symbols(run)
@@ -101,13 +104,13 @@ def build(warehouse: Warehouse, inputs: Inputs, options: Options) -> bool:
 
 def drift(warehouse: Warehouse, inputs: Inputs, _: Options) -> None:
     """Count the rows on which the published fact differs from a full refresh."""
-    differences = fact_drift(warehouse.layer("marts").read(marts.FACT), Models(current_state(warehouse, inputs)))
+    differences = fact_drift(warehouse.layer("marts").read(FACT), Models(current_state(warehouse, inputs)))
     _show(differences.groupBy("difference", "changed_columns").count().orderBy("count", ascending=False))
 
 
 def history(warehouse: Warehouse, _: Inputs, options: Options) -> None:
     """Show one security's series from the published fact."""
-    _show(research.security_history(warehouse.layer("marts").read(marts.FACT), options.symbol))
+    _show(research.security_history(warehouse.layer("marts").read(FACT), options.symbol))
 
 
 def report(warehouse: Warehouse, _: Inputs, options: Options) -> None:
@@ -121,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("--warehouse", required=True, help="the warehouse folder")
         options.add_argument("--inputs", help="a folder with the responses and any table that the warehouse lacks")
@@ -138,7 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     building = add(build)
     building.add_argument("--full-refresh", action="store_true", help="rebuild the fact from its first day")
-    building.add_argument("--hold-back-faulty", action="store_true", help="leave out the symbols that fail a test")
+    building.add_argument("--hold-back-faulty", action="store_true", help="rebuild without symbols that fail a test")
     add(history).add_argument("symbol")
     add(report).add_argument("name", choices=REPORTS)
     for command in (catch_up, replay, freshness, snapshot, drift):
@@ -149,7 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     spark = build_session()
-    return int(bool(options.command(Warehouse(spark, options.warehouse), Inputs.present_in(spark, options.inputs), options)))
+    failed = options.command(Warehouse(spark, options.warehouse), Inputs.present_in(spark, options.inputs), options)
+    return 1 if failed else 0
 
 
 def _instant(text: str) -> datetime:

@@ -26,7 +26,8 @@ def correlation(x: str, y: str, min_pairs: int) -> str:
 
     Constancy is read from the extremes, because merged partial variances leave a residue.
     """
-    paired_x, paired_y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
+    paired_x = f"if({y} IS NULL, NULL, {x})"
+    paired_y = f"if({x} IS NULL, NULL, {y})"
     both_vary = f"min({paired_x}) < max({paired_x}) AND min({paired_y}) < max({paired_y})"
     pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({paired_x}) * stddev_pop({paired_y}))"
     return f"if({pair_count(x, y)} >= {min_pairs} AND {both_vary}, {pearson}, NULL)"

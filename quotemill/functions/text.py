@@ -9,6 +9,16 @@ Schema = Mapping[str, str]
 """Column names, in order, with their Spark SQL type names."""
 
 
+def doubles(*names: str) -> Schema:
+    """A schema of double columns."""
+    return dict.fromkeys(names, "double")
+
+
+def strings(*names: str) -> Schema:
+    """A schema of text columns."""
+    return dict.fromkeys(names, "string")
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the text that Spark's readers take."""
     return ", ".join(f"`{name}` {type_name}" for name, type_name in schema.items())

@@ -26,7 +26,9 @@ FEED_NAMES = {
 
 Symbols = DataFrame | Iterable[str] | None
 
-LEDGER = Table("load_ledger", {"load_day": "date", "accepted": "bigint", "rejected": "bigint", "rows_upserted": "bigint"})
+LEDGER = Table(
+    "load_ledger", {"load_day": "date", "accepted": "bigint", "rejected": "bigint", "rows_upserted": "bigint"}
+)
 
 
 def resolve_feeds(names: str | Iterable[str]) -> set[str]:
@@ -68,7 +70,9 @@ def load_by_day(
     day's rows and its ledger line only means that the day is loaded again, which changes nothing. ``on_loaded``
     hears of each day at that point. All pending days are screened and archived in one go, before the first is loaded.
     """
-    spark, raw, audit = warehouse.spark, warehouse.layer("raw"), warehouse.layer("audit")
+    spark = warehouse.spark
+    raw = warehouse.layer("raw")
+    audit = warehouse.layer("audit")
     dated = responses.selectExpr("*", "date(fetched_at) AS load_day")
     fetched = dated.groupBy("load_day").agg(*named(responses="count(DISTINCT response_id)"))
     recorded = audit.read(LEDGER).selectExpr("load_day", "accepted + rejected AS responses")

@@ -32,7 +32,8 @@ def validate_responses(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Sort the responses, unchanged, into an accepted table and the quarantine, and give each one's verdict."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     screened = materialize(screen(Inputs(spark, data_dir)["responses"]).drop("entries"), "screened")
-    inbox, quarantine = warehouse.layer("inbox"), warehouse.layer("quarantine")
+    inbox = warehouse.layer("inbox")
+    quarantine = warehouse.layer("quarantine")
     concurrently(
         spark,
         lambda: inbox.write(ACCEPTED, screened.where("accepted").selectExpr(*ACCEPTED.schema)),
@@ -145,7 +146,8 @@ def _load_table(
 
     The result also shows some typed ``fields`` and, under each name in ``first_of``, the first of several.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.at(spark, warehouse_dir)
     load_responses(warehouse, inputs["responses"].where(f"endpoint IN ({quoted(table.endpoints)})"), inputs, [table])
     merged = read_fields(raw_table(warehouse.layer("raw"), table, ACTION), table, *fields, *chain(*first_of.values()))
     firsts = [f"coalesce({listed(choices)}) AS {name}" for name, choices in first_of.items()]

@@ -7,18 +7,21 @@ into all of them and they are published together. :func:`raw_table` reads one wi
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.dates import quarter_label
-from quotemill.functions.text import listed, named, quoted
+from quotemill.functions.text import listed, named, quoted, strings
 from quotemill.operators.reshape import union_all
-from quotemill.sources.feeds import PRICES, RAW_TABLES, TECHNICALS, RawTable
+from quotemill.sources.feeds import PRICES, RAW_TABLES, TECHNICALS, RawTable, by_endpoint
 from quotemill.sources.inputs import Inputs
-from quotemill.sources.warehouse import Layer, Table, Warehouse
+from quotemill.sources.warehouse import Layer, Table, Warehouse, displaced_by
 
 # The most selective column leads, so that sorts are mostly decided by their key prefix.
 ROW_KEY = ["symbol", "item", "endpoint", "report_type", "raw_table"]
 ITEM_KEY = "concat_ws('/', report_type, item) AS item_key"
 
+_TABLE_OF_ENDPOINT = by_endpoint({table: f"'{table.name}'" for table in RAW_TABLES})
+
 # Daily series are filed by their own date, everything else by when it was last sent. Either way a load, which
 # mostly repeats recent entries, rewrites only the newest quarters.
 _DATED = (PRICES, TECHNICALS)
@@ -33,7 +36,7 @@ _DELIVERY = {
 }
 LANDING = Table(
     "landing",
-    {**dict.fromkeys(ROW_KEY, "string"), **_DELIVERY, "inherited": "boolean"},
+    {**strings(*ROW_KEY), **_DELIVERY, "inherited": "boolean"},
     partition_by={"table": "raw_table", "quarter": f"coalesce({quarter_label(_FILED_UNDER)}, 'undated')"},
 )
 
@@ -43,11 +46,8 @@ ACTION = "CASE WHEN response_id IS NULL THEN 'kept' WHEN inherited THEN 'updated
 
 def split_entries(documents: DataFrame, *also: str) -> DataFrame:
     """One landing row per entry of each accepted document; ``delivery_id`` is its position there."""
-    table_name = " ".join(f"WHEN endpoint IN ({quoted(table.endpoints)}) THEN '{table.name}'" for table in RAW_TABLES)
-    return documents.selectExpr(
-        "*", f"CASE {table_name} END AS raw_table", "posexplode(entries) AS (position, entry)"
-    ).selectExpr(
-        "raw_table",
+    return documents.selectExpr("*", "posexplode(entries) AS (position, entry)").selectExpr(
+        f"{_TABLE_OF_ENDPOINT} AS raw_table",
         "endpoint",
         "symbol",
         "entry.*",
@@ -74,12 +74,13 @@ def keep_latest(rows: DataFrame, recency: str = "response_id IS NOT NULL, loaded
 def upsert_entries(
     layer: Layer, entries: DataFrame, opening: Inputs | None = None, tables: Sequence[RawTable] = RAW_TABLES
 ) -> None:
-    """Merge landing rows into the raw tables, creating those that are absent. No key is ever deleted.
+    """Merge the landing rows of ``tables`` into them, creating those that are absent. No key is ever deleted.
 
-    Each of ``tables`` that the warehouse does not hold yet starts from its namesake in ``opening``.
+    A table that the warehouse does not hold yet starts from its namesake in ``opening``.
     """
-    filed_by_load = layer.read(LANDING, layer.partitions(LANDING) - _partitions(layer, *_DATED))
-    sent_again = filed_by_load.join(entries.where(f"NOT {_IS_DATED}"), ["symbol", "item", "endpoint"], "semi")
+    entries = entries.where(F.col("raw_table").isin([table.name for table in tables]))
+    filed_by_load = layer.read(LANDING, _partitions(layer, *tables) - _partitions(layer, *_DATED))
+    sent_again = displaced_by(entries.where(f"NOT {_IS_DATED}"), filed_by_load, ROW_KEY)
     if opening is not None:
         absent = [table for table in tables if not _partitions(layer, table)]
         entries = union_all([entries, *(_opening_rows(opening[table.name], table) for table in absent)])
@@ -98,6 +99,12 @@ def stored_raw_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {table.name: raw_table(layer, table) for table in RAW_TABLES if _partitions(layer, table)}
 
 
+def rows_per_endpoint(layer: Layer) -> DataFrame:
+    """How many keys each known endpoint has in its raw table, as ``rows_after``."""
+    own_rows = layer.read(LANDING).where(f"raw_table = {_TABLE_OF_ENDPOINT}")
+    return own_rows.groupBy("endpoint").agg(*named(rows_after="count(*)"))
+
+
 def _partitions(layer: Layer, *tables: RawTable) -> set[str]:
     prefixes = tuple(f"table={table.name}/" for table in tables)
     return {partition for partition in layer.partitions(LANDING) if partition.startswith(prefixes)}

@@ -26,5 +26,7 @@ def price_restatements(raw_prices: DataFrame, responses: DataFrame) -> DataFrame
     return (
         with_previous(deliveries, ["symbol", "trade_date"], ["fetched_at", "response_id"], "struct(close)", "before")
         .where("before IS NOT NULL AND before.close IS DISTINCT FROM close")
-        .selectExpr("symbol", "trade_date", "response_id", "fetched_at", "before.close AS old_close", "close AS new_close")
+        .selectExpr(
+            "symbol", "trade_date", "response_id", "fetched_at", "before.close AS old_close", "close AS new_close"
+        )
     )

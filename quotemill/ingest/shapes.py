@@ -6,7 +6,6 @@ Expressions read ``payload`` (the text) and ``document`` (the same as a variant,
 from typing import NamedTuple
 
 from quotemill.functions.parsing import is_json_string, json_fields
-from quotemill.functions.text import quoted
 from quotemill.sources import feeds
 
 # The arrays of an earnings document, by report type.
@@ -46,46 +45,55 @@ def _entry(item: str, record: str, report_type: str = "string(NULL)") -> str:
 
 
 def _array_entries(key: str, item_field: str, report_type: str = "string(NULL)") -> str:
-    items, records = member(key, f"array<struct<{item_field}:string>>"), _member_texts(key, "array<string>")
+    items = member(key, f"array<struct<{item_field}:string>>")
+    records = _member_texts(key, "array<string>")
     return f"zip_with({items}, {records}, (item, record) -> {_entry(f'item.{item_field}', 'record', report_type)})"
 
 
 def _prices() -> Shape:
     series = "Time Series (Daily)"
-    bars = f"map_values({member(series, f'map<string,{_OBJECT}>')})"
+    meta_data = member("Meta Data", _OBJECT)
+    bars = member(series, f"map<string,{_OBJECT}>")
+    records = _member_texts(series, "map<string,string>")
     return Shape(
-        f"{_only_strings(member('Meta Data', _OBJECT))} AND forall({bars}, bar -> {_only_strings('bar')})",
-        f"transform(map_entries({_member_texts(series, 'map<string,string>')}), day -> {_entry('day.key', 'day.value')})",
+        is_valid=f"{_only_strings(meta_data)} AND forall(map_values({bars}), bar -> {_only_strings('bar')})",
+        entries=f"transform(map_entries({records}), day -> {_entry('day.key', 'day.value')})",
     )
 
 
 def _technicals() -> Shape:
     series = f"""try_variant_get(document, concat('$["Technical Analysis: ', upper(endpoint), '"]'), '{_OBJECT}')"""
-    return Shape(f"size({series}) > 0", f"transform(map_entries({series}), day -> {_entry('day.key', 'to_json(day.value)')})")
+    return Shape(
+        is_valid=f"size({series}) > 0",
+        entries=f"transform(map_entries({series}), day -> {_entry('day.key', 'to_json(day.value)')})",
+    )
 
 
 def _overview() -> Shape:
     required = [is_json_string(member(key)) for key in ("Symbol", "MarketCapitalization")]
-    return Shape(" AND ".join(required), f"array({_entry(quoted(['']), 'payload')})")
+    whole_payload = _entry(item="''", record="payload")
+    return Shape(is_valid=" AND ".join(required), entries=f"array({whole_payload})")
 
 
 def _earnings() -> Shape:
-    required, entries = [is_json_string(member("symbol"))], []
+    required = [is_json_string(member("symbol"))]
+    entries = []
     for report_type, key in EARNINGS_ARRAYS.items():
         well_formed = f"map_contains_key(report, 'fiscalDateEnding') AND {_only_strings('report')}"
         required.append(f"forall({member(key, f'array<{_OBJECT}>')}, report -> {well_formed})")
         entries.append(_array_entries(key, "fiscalDateEnding", f"'{report_type}'"))
-    return Shape(" AND ".join(required), " || ".join(entries))
+    return Shape(is_valid=" AND ".join(required), entries=" || ".join(entries))
 
 
 def _news() -> Shape:
     return Shape(
-        f"{is_json_string(member('items'))} AND {_items_have_strings('feed', 'url')}", _array_entries("feed", "url")
+        is_valid=f"{is_json_string(member('items'))} AND {_items_have_strings('feed', 'url')}",
+        entries=_array_entries("feed", "url"),
     )
 
 
 def _macro() -> Shape:
-    return Shape(_items_have_strings("data", "date", "value"), _array_entries("data", "date"))
+    return Shape(is_valid=_items_have_strings("data", "date", "value"), entries=_array_entries("data", "date"))
 
 
 SHAPES = {
@@ -97,11 +105,5 @@ SHAPES = {
     feeds.MACRO: _macro(),
 }
 
-
-def _by_endpoint(part: str) -> str:
-    cases = (f"WHEN endpoint IN ({quoted(table.endpoints)}) THEN {getattr(shape, part)}" for table, shape in SHAPES.items())
-    return f"CASE {' '.join(cases)} END"
-
-
-HAS_VALID_SHAPE = _by_endpoint("is_valid")
-ENTRIES = _by_endpoint("entries")
+HAS_VALID_SHAPE = feeds.by_endpoint({table: shape.is_valid for table, shape in SHAPES.items()})
+ENTRIES = feeds.by_endpoint({table: shape.entries for table, shape in SHAPES.items()})

@@ -77,7 +77,8 @@ CLASSIFY_FAILURES = given(
 
 ACCEPTED_DOCUMENTS = f"""
 SELECT 'endpoint=' || endpoint || '/symbol=' || symbol || '/dt=' || run_date || '/response.json' AS source_s3_key, *
-FROM (SELECT * REPLACE (CASE WHEN {_MACRO} THEN '_none' ELSE symbol END AS symbol) FROM ({_JUDGED}) WHERE reason IS NULL)"""
+FROM (SELECT * REPLACE (CASE WHEN {_MACRO} THEN '_none' ELSE symbol END AS symbol) FROM ({_JUDGED}))
+WHERE reason IS NULL"""
 
 ENTRIES = given(
     f"""
@@ -101,7 +102,8 @@ ENTRIES = given(
     ) t(endpoint, array_path, prefix, item_path)""",
 )
 LATEST_ENTRIES = f"""
-SELECT DISTINCT ON (endpoint, symbol, item_key) * FROM ({ENTRIES}) ORDER BY fetched_at DESC, response_id DESC, place DESC"""
+SELECT DISTINCT ON (endpoint, symbol, item_key) * FROM ({ENTRIES})
+ORDER BY fetched_at DESC, response_id DESC, place DESC"""
 ROWS_SENT = f"""
 SELECT response_id, count(*) AS entries, count(DISTINCT item_key) AS rows_sent FROM ({ENTRIES}) GROUP BY 1"""
 
@@ -117,6 +119,7 @@ SELECT endpoint, symbol, item_key, arg_max(source_s3_key, run_date) AS source_s3
        count(DISTINCT source_s3_key) AS documents
 FROM ({ENTRIES}) WHERE response_id IN (SELECT response_id FROM ({_ARCHIVED})) GROUP BY 1, 2, 3"""
 
+_FEED = f"CASE WHEN {_TECHNICAL} THEN 'technicals' WHEN {_MACRO} THEN 'macro' ELSE endpoint END"
 _LINEAGE = "record, source_s3_key, loaded_at"
 MERGED_ROWS = given(
     """
@@ -126,8 +129,7 @@ MERGED_ROWS = given(
            if(fetched_at IS NULL, 'kept', if(held.record IS NULL, 'inserted', 'updated')) AS action
     FROM held FULL JOIN sent USING (feed, endpoint, symbol, item_key)""",
     sent=f"""
-    SELECT CASE WHEN {_TECHNICAL} THEN 'technicals' WHEN {_MACRO} THEN 'macro' ELSE endpoint END AS feed,
-           * REPLACE (coalesce(record, 'null') AS record)
+    SELECT {_FEED} AS feed, * REPLACE (coalesce(record, 'null') AS record)
     FROM ({LATEST_ENTRIES})""",
     held=f"""
     SELECT 'technicals' AS feed, endpoint, symbol, trade_date AS item_key, {_LINEAGE} FROM raw_technicals
@@ -190,7 +192,7 @@ SELECT v.endpoint, count(*) AS response_count, count(*) FILTER (accepted) AS loa
        count(*) FILTER (outcome = 'hard') AS hard_failures,
        CAST(coalesce(sum(rows_sent), 0) AS BIGINT) AS rows_upserted, coalesce(any_value(held), 0) AS rows_after
 FROM ({VALIDATE_RESPONSES}) v
-LEFT JOIN (SELECT endpoint, count(*) AS held FROM ({MERGED_ROWS}) GROUP BY 1) USING (endpoint)
+LEFT JOIN (SELECT endpoint, count(*) AS held FROM ({MERGED_ROWS}) WHERE feed = {_FEED} GROUP BY 1) USING (endpoint)
 LEFT JOIN ({CLASSIFY_FAILURES}) USING (response_id)
 LEFT JOIN ({ROWS_SENT}) USING (response_id)
 GROUP BY 1"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.analytics.bars import with_split_factor
 from quotemill.functions.ratios import log_change
-from quotemill.functions.text import listed, named
+from quotemill.functions.text import doubles, listed, named
 from quotemill.operators.series import BY_DATE, DAY_KEY
 from quotemill.operators.temporal import as_of_join
 from quotemill.quality.checks import CONTRADICTORY_BAR
@@ -28,7 +28,7 @@ NORMAL_QUARTILE_RANGE = 1.349
 
 HABITS = Table(
     "tick_habits",
-    {"symbol": "string", "bars": "bigint", **dict.fromkeys(("move_deviation", "wick_deviation", "volume_deviation"), "double")},
+    {"symbol": "string", "bars": "bigint", **doubles("move_deviation", "wick_deviation", "volume_deviation")},
 )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.text import named
+from quotemill.functions.text import doubles, named
 from quotemill.operators import series
 from quotemill.operators.kmeans import fit_centres, nearest
 from quotemill.session import materialize, small_frame
@@ -10,7 +10,7 @@ from quotemill.sources.warehouse import Layer, Table
 
 FEATURES = {"x": "volatility", "y": "max_drawdown"}
 _SCALING = [f"{feature}_{moment}" for feature in FEATURES.values() for moment in ("mean", "deviation")]
-CENTRES = Table("risk_cluster_centres", {"cluster": "int", **dict.fromkeys([*FEATURES, *_SCALING], "double")})
+CENTRES = Table("risk_cluster_centres", {"cluster": "int", **doubles(*FEATURES, *_SCALING)})
 
 
 def risk_profiles(closes: DataFrame, min_bars: int = 21) -> DataFrame:
@@ -37,7 +37,8 @@ def risk_clusters(closes: DataFrame, layer: Layer, clusters: int = 4) -> DataFra
         return profiles.selectExpr("*", "0 AS cluster")
 
     def standardised(feature: str) -> str:
-        mean, deviation = scaling[f"{feature}_mean"], scaling[f"{feature}_deviation"]
+        mean = scaling[f"{feature}_mean"]
+        deviation = scaling[f"{feature}_deviation"]
         return f"({feature} - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
 
     points = profiles.selectExpr("*", *(f"{standardised(feature)} AS {axis}" for axis, feature in FEATURES.items()))

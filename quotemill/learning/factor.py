@@ -51,7 +51,8 @@ def market_factor(closes: DataFrame, min_returns: int = 60) -> DataFrame:
         return empty_frame(spark, LOADINGS)
 
     # The sum of all series is close to the factor whenever they move together, and it also settles the sign.
-    days, totals = per_day["day"].to_numpy(), per_day["total"].to_numpy()
+    days = per_day["day"].to_numpy()
+    totals = per_day["total"].to_numpy()
     direction, strength = leading_direction(series, days, guess=totals)
     weights = direction / copysign(sqrt(strength), totals @ direction)
     factor = small_frame(spark, list(zip(days.tolist(), weights.tolist())), {"day": "int", "weight": "double"})

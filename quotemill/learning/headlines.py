@@ -1,7 +1,7 @@
 """A naive Bayes model of the vendor's sentiment label, from the words of a headline.
 
-The model is a table with a row per word and label, so it is learned by aggregation and applied by a join, whatever the size
-of the vocabulary.
+The model is a table with a row per word and label, so it is learned by aggregation and applied by a join,
+whatever the size of the vocabulary.
 """
 
 from datetime import date
@@ -28,10 +28,14 @@ _WORDS = rf"array_distinct(regexp_extract_all(lower(title), r'[\p{{L}}\p{{N}}]+'
 
 def fit_evidence(labelled: DataFrame) -> DataFrame:
     """From ``title`` and ``label``: the logarithm of how much likelier a word makes a label than one it never had."""
-    counts = labelled.selectExpr("label", f"explode({_WORDS}) AS word").groupBy("word", "label").agg(*named(seen="count(*)"))
+    counts = labelled.selectExpr("label", f"explode({_WORDS}) AS word").groupBy("word", "label").agg(
+        *named(seen="count(*)")
+    )
     priors = labelled.groupBy("label").agg((F.count("*") / labelled.agg(F.count("*")).scalar()).alias("prior"))
     logarithm = f"if(word = '{ANY_TITLE}', ln(prior), log1p(seen / ({SMOOTHING_STORIES} * prior)))"
-    return counts.join(priors, "label").selectExpr("word", "label", f"bigint({EVIDENCE_UNITS} * {logarithm}) AS evidence")
+    return counts.join(priors, "label").selectExpr(
+        "word", "label", f"bigint({EVIDENCE_UNITS} * {logarithm}) AS evidence"
+    )
 
 
 def predict_labels(titles: DataFrame, evidence: DataFrame) -> DataFrame:

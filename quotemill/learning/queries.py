@@ -38,7 +38,9 @@ def headline_sentiment_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = defaults.TRAINING_CUTOFF
 ) -> DataFrame:
     """Each later story's sentiment label as predicted from its headline, beside the vendor's own."""
-    stories = views.stories(Inputs(spark, data_dir)["raw_news"], "title", "article_published_at", "overall_sentiment_label")
+    stories = views.stories(
+        Inputs(spark, data_dir)["raw_news"], "title", "article_published_at", "overall_sentiment_label"
+    )
     return headlines.headline_sentiment(stories, _learned(spark, warehouse_dir), cutoff)
 
 

@@ -12,11 +12,14 @@ VOLATILITY_FORECAST = given(
     changes=f"SELECT *, ln(close / lag(close) OVER w) AS change FROM ({POSITIVE_BARS}) WHERE {IS_ACTIVE} {BY_DATE}",
     cases=f"""
     SELECT symbol, date, lead(date, 20) OVER w AS known_on,
-           stddev_samp(change) OVER (w ROWS 19 PRECEDING) AS short, stddev_samp(change) OVER (w ROWS 59 PRECEDING) AS long,
-           if(known_on IS NULL, NULL, stddev_samp(change) OVER (w ROWS BETWEEN 1 FOLLOWING AND 20 FOLLOWING)) AS realised
+           stddev_samp(change) OVER (w ROWS 19 PRECEDING) AS short,
+           stddev_samp(change) OVER (w ROWS 59 PRECEDING) AS long,
+           if(known_on IS NULL, NULL, stddev_samp(change) OVER (w ROWS BETWEEN 1 FOLLOWING AND 20 FOLLOWING))
+               AS realised
     FROM changes {BY_DATE} QUALIFY bar > 60""",
     training="SELECT *, long - short * regr_slope(long, short) OVER () AS own FROM cases WHERE known_on < '2025-01-01'",
-    long_fit="SELECT if(var_pop(own) > 1e-12 * var_pop(long), regr_slope(realised, own), NULL) AS long_weight FROM training",
+    long_fit="""
+    SELECT if(var_pop(own) > 1e-12 * var_pop(long), regr_slope(realised, own), NULL) AS long_weight FROM training""",
     short_fit="""
     SELECT regr_slope(realised - long_weight * long, short) AS short_weight,
            regr_intercept(realised - long_weight * long, short) AS intercept

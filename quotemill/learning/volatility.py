@@ -5,18 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.text import named
+from quotemill.functions.text import doubles, named
 from quotemill.operators import series
 from quotemill.operators.series import BY_DATE, DAY_KEY
 from quotemill.session import materialize
 from quotemill.sources.warehouse import Layer, Table
 
-MONTH, QUARTER = 20, 60
+MONTH = 20
+QUARTER = 60
 # A predictor counts as constant, or as a multiple of the other, if less than this share of it is its own.
 DEGENERATE_SHARE = 1e-12
 
 COEFFICIENTS = Table(
-    "volatility_coefficients", {"cases": "bigint", **dict.fromkeys(("intercept", "month_weight", "quarter_weight"), "double")}
+    "volatility_coefficients", {"cases": "bigint", **doubles("intercept", "month_weight", "quarter_weight")}
 )
 
 

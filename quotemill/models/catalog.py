@@ -6,10 +6,9 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.models import intermediate, marts
-from quotemill.operators.ordering import top_per_key
+from quotemill.models.fact import FACT, FactFeeds, daily_fact
 from quotemill.operators.reshape import union_all
 from quotemill.operators.series import DAY_KEY
 from quotemill.session import map_concurrently, materialize
@@ -48,8 +47,6 @@ MODELS = {
     "watchlist_daily": ModelInfo("marts", "table", DAY_KEY),
 }
 
-_SENTIMENT = ("avg_ticker_sentiment", "avg_overall_sentiment", "article_count")
-
 
 class Models:
     """Every model in :data:`MODELS` as an attribute. Nothing is read until an action runs on one of them."""
@@ -177,11 +174,14 @@ class Models:
         funds = self.sector_etfs.selectExpr("etf_symbol AS symbol")
         return intermediate.fund_returns(views.closes(self.typed(feeds.PRICES, "close", symbols=funds)))
 
+    @cached_property
+    def sector_returns(self) -> DataFrame:
+        return intermediate.sector_returns(self.sector_etfs, self.fund_returns)
+
     @cached_property
     def sector_performance(self) -> DataFrame:
         days = intermediate.with_sector(self.active_days, self.typed(feeds.OVERVIEW, "sector"))
-        days = intermediate.with_sector_return(days, self.sector_etfs, self.fund_returns)
-        return days.selectExpr(*DAY_KEY, "sector", "etf_symbol", "sector_return")
+        return intermediate.sector_performance(days, self.sector_etfs, self.sector_returns)
 
     @cached_property
     def reported_earnings(self) -> DataFrame:
@@ -212,49 +212,20 @@ class Models:
         return marts.watchlist_daily(self.metrics(*marts.PERFORMANCE_INPUTS), self.watchlist)
 
     def metrics(self, *columns: str, since: date | None = None) -> DataFrame:
-        """The daily fact: one point-in-time row per active security and trading day, none lost or doubled.
+        """The daily fact, whole or from ``since`` on.
 
         Given ``columns``, it has only those besides its key, and feeds that supply none of them are not read.
-        Given ``since``, it has only the rows from that date on, each still computed from its full history.
-
-        Bars are shuffled once, by symbol, while they are narrow. The as-of joins, all windows and the merge joins
-        of the daily feeds share that partitioning and its sort. The look-ups that remain are small.
         """
-        columns = columns or tuple(name for name in marts.FACT.schema if name not in DAY_KEY)
+        columns = columns or tuple(name for name in FACT.schema if name not in DAY_KEY)
         wants = set(columns).intersection
-
-        days = intermediate.with_known_figures(
-            _with_lookback(self.active_closes, since) if wants(intermediate.RETURNS) else self.active_days,
+        needed = FactFeeds(
             versions=self.inputs["fundamental_versions"] if wants(intermediate.FUNDAMENTALS) else None,
             reports=self.reported_earnings if wants(intermediate.EARNINGS) else None,
+            technicals=self.technicals_wide if wants(INDICATORS) else None,
+            sentiment=self.daily_sentiment if wants(intermediate.SENTIMENT) else None,
+            overview=self.typed(feeds.OVERVIEW, "sector") if wants(["sector", "sector_return"]) else None,
+            sector_returns=self.sector_returns if wants(["sector_return"]) else None,
+            macro=self.macro_daily if wants(feeds.MACRO_ENDPOINTS) else None,
         )
-        days = _from_date(intermediate.with_returns(days) if wants(intermediate.RETURNS) else days, since)
-        if wants(INDICATORS):
-            days = days.join(_from_date(self.technicals_wide, since).hint("merge"), DAY_KEY, "left")
-        if wants(_SENTIMENT):
-            days = days.join(_from_date(self.daily_sentiment, since).hint("merge"), DAY_KEY, "left")
-            days = days.withColumn("article_count", F.expr("int(coalesce(article_count, 0))"))
-        if wants(["sector", "sector_return"]):
-            days = intermediate.with_sector(days, self.typed(feeds.OVERVIEW, "sector"))
-        if wants(["sector_return"]):
-            days = intermediate.with_sector_return(days, self.sector_etfs, self.fund_returns)
-        if wants(feeds.MACRO_ENDPOINTS):
-            # One narrow row per date: the calendar bounds this side, however many securities there are.
-            days = days.join(F.broadcast(self.macro_daily), "date", "left")
-        return days.selectExpr(*DAY_KEY, *columns)
-
-
-def _from_date(rows: DataFrame, since: date | None) -> DataFrame:
-    return rows if since is None else rows.where(F.col("date") >= F.lit(since))
-
-
-def _with_lookback(bars: DataFrame, since: date | None) -> DataFrame:
-    """The bars from a date on, and as many earlier ones as the longest window reads.
-
-    Histories have gaps, so no number of calendar days is a safe look-back; bars are counted instead.
-    """
-    if since is None:
-        return bars
-    earlier = bars.where(F.col("date") < F.lit(since))
-    lookback = top_per_key(earlier, ["symbol"], "date DESC", intermediate.TRADING_DAYS_PER_YEAR - 1)
-    return _from_date(bars, since).unionByName(lookback.drop("position"))
+        bars = self.active_closes if wants(intermediate.RETURNS) else self.active_days
+        return daily_fact(bars, needed, since).selectExpr(*DAY_KEY, *columns)

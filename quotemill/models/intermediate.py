@@ -17,7 +17,7 @@ SHORT_VOLATILITY_DAYS = 20
 # Where an open version ends, for readers that want closed periods.
 END_OF_TIME = "TIMESTAMP '9999-12-31 00:00:00Z'"
 
-# What the fact takes from the closes, from a profile version, and from an earnings report under the names given there.
+# The fact's columns by where they come from: the closes, the day's articles, a profile version and an earnings report.
 RETURNS = (
     "close",
     "prev_close",
@@ -28,6 +28,11 @@ RETURNS = (
     "high_52w",
     "low_52w",
 )
+SENTIMENT = {
+    "avg_ticker_sentiment": "avg(ticker_sentiment_score)",
+    "avg_overall_sentiment": "avg(overall_sentiment_score)",
+    "article_count": "count(*)",
+}
 FUNDAMENTALS = ("market_cap", "pe_ratio", "dividend_yield", "beta")
 EARNINGS = {
     "reported_eps": "reported_eps",
@@ -64,12 +69,7 @@ def dated_articles(news: DataFrame) -> DataFrame:
 
 def daily_sentiment(news: DataFrame) -> DataFrame:
     """Mean scores and the number of articles per symbol and day. Without a scored article a mean is null, not 0."""
-    measures = named(
-        avg_ticker_sentiment="avg(ticker_sentiment_score)",
-        avg_overall_sentiment="avg(overall_sentiment_score)",
-        article_count="count(*)",
-    )
-    return dated_articles(news).groupBy(*DAY_KEY).agg(*measures)
+    return dated_articles(news).groupBy(*DAY_KEY).agg(*named(**SENTIMENT))
 
 
 def macro_daily(calendar: DataFrame, macro: DataFrame) -> DataFrame:
@@ -93,15 +93,30 @@ def with_sector(days: DataFrame, overview: DataFrame) -> DataFrame:
     return days.join(overview.select("symbol", "sector"), "symbol", "left")
 
 
-def with_sector_return(days: DataFrame, sector_etfs: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add the fund of each row's ``sector`` and that fund's return on the day. A missing link gives nulls."""
-    return days.join(sector_etfs, "sector", "left").join(returns, ["etf_symbol", "date"], "left")
+def sector_returns(sector_etfs: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each sector's return on the days on which its fund has a bar."""
+    return sector_etfs.join(returns, "etf_symbol").selectExpr("sector", "date", "sector_return")
+
+
+def sector_performance(days: DataFrame, sector_etfs: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each day of a security with the fund and the return of its ``sector``. A missing link gives nulls."""
+    return (
+        days.join(sector_etfs, "sector", "left")
+        .join(returns, ["sector", "date"], "left")
+        .selectExpr(*DAY_KEY, "sector", "etf_symbol", "sector_return")
+    )
 
 
 def reported_earnings(earnings: DataFrame) -> DataFrame:
     """Quarterly earnings as events, known from their report date."""
     return earnings.where("report_type = 'quarterly' AND reported_date IS NOT NULL").selectExpr(
-        "symbol", "fiscal_date_ending", "reported_date", "reported_eps", "estimated_eps", "surprise", "surprise_percentage"
+        "symbol",
+        "fiscal_date_ending",
+        "reported_date",
+        "reported_eps",
+        "estimated_eps",
+        "surprise",
+        "surprise_percentage",
     )
 
 
@@ -118,16 +133,21 @@ def fundamentals_point_in_time(versions: DataFrame) -> DataFrame:
     )
 
 
-def with_known_figures(days: DataFrame, versions: DataFrame | None = None, reports: DataFrame | None = None) -> DataFrame:
+def with_known_figures(
+    days: DataFrame, versions: DataFrame | None = None, reports: DataFrame | None = None
+) -> DataFrame:
     """Add the fundamentals, the earnings or both that were known on each day, with no look-ahead.
 
     A version holds from the whole day of its capture until the day before it was closed; the latest captured wins.
     The latest report wins however old it is, and of two on one day the later quarter. Null figures stay null.
     """
-    timelines, columns = {}, []
+    timelines = {}
+    columns = []
     if versions is not None:
         spans = versions.selectExpr("*", f"struct(valid_from, {listed(FUNDAMENTALS)}) AS version")
-        timelines["version"] = interval_timeline(spans, ["symbol"], "date(valid_from)", "date(valid_to)", "version", "date")
+        timelines["version"] = interval_timeline(
+            spans, ["symbol"], "date(valid_from)", "date(valid_to)", "version", "date"
+        )
         columns.append("version.*")
     if reports is not None:
         report = f"struct(fiscal_date_ending, {listed(EARNINGS.values())}) AS report"

@@ -1,25 +1,18 @@
-"""The five marts: their declared columns, and all of them but the daily fact, which the catalog assembles."""
+"""The marts around the daily fact: two dimensions, and the risk and performance marts that are built from it."""
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.dates import date_parts, date_spine, quarter_label
+from quotemill.functions.dates import date_parts, date_spine
 from quotemill.functions.ratios import relative_change
-from quotemill.functions.text import Schema, named
-from quotemill.models.intermediate import FUNDAMENTALS, RETURNS
+from quotemill.functions.text import doubles, named
+from quotemill.models.fact import FACT
 from quotemill.operators import series
 from quotemill.operators.ordering import latest_per_key
-from quotemill.sources.feeds import MACRO_ENDPOINTS
 from quotemill.sources.warehouse import Table
-from quotemill.staging.records import INDICATORS
 
 LONG_VOLATILITY_DAYS = 60
 PERIOD_RETURNS = {"wtd_return": "week", "mtd_return": "month", "ytd_return": "year"}
 
-
-def _doubles(*names: str) -> Schema:
-    return dict.fromkeys(names, "double")
-
-
 DIM_DATE = Table(
     "dim_date",
     {
@@ -40,33 +33,22 @@ DIM_SECURITY = Table(
     "dim_security",
     {"symbol": "string", "company_name": "string", "sector": "string", "industry": "string", "is_active": "boolean"},
 )
-FACT = Table(
-    "daily_equity_metrics",
-    {
-        "symbol": "string",
-        "date": "date",
-        **_doubles(*RETURNS, *INDICATORS, "avg_ticker_sentiment", "avg_overall_sentiment"),
-        "article_count": "int",
-        **_doubles(*MACRO_ENDPOINTS),
-        "sector": "string",
-        **_doubles("sector_return", *FUNDAMENTALS, "reported_eps", "earnings_surprise", "earnings_surprise_pct"),
-        "earnings_reported_date": "date",
-    },
-    partition_by={"quarter": quarter_label("date")},
-    sort_by=series.DAY_KEY,
-)
 _SECURITY_DAY = {"symbol": "string", "company_name": "string", "sector": "string", "date": "date", "close": "double"}
 RISK_MONITOR = Table(
     "risk_monitor",
     {
         **_SECURITY_DAY,
-        **_doubles("volatility_20d", "volatility_60d", "beta"),
-        **_doubles("distance_from_52w_high", "current_drawdown", "max_drawdown_to_date"),
+        **doubles("volatility_20d", "volatility_60d", "beta"),
+        **doubles("distance_from_52w_high", "current_drawdown", "max_drawdown_to_date"),
     },
 )
 WATCHLIST_DAILY = Table(
     "watchlist_daily",
-    {**_SECURITY_DAY, **_doubles("daily_return", *PERIOD_RETURNS, "rsi", "avg_ticker_sentiment"), "article_count": "int"},
+    {
+        **_SECURITY_DAY,
+        **doubles("daily_return", *PERIOD_RETURNS, "rsi", "avg_ticker_sentiment"),
+        "article_count": "int",
+    },
 )
 MARTS = (DIM_DATE, DIM_SECURITY, FACT, RISK_MONITOR, WATCHLIST_DAILY)
 

@@ -86,13 +86,15 @@ DIM_DATE = given(
            CAST(week(date_day) AS INT) AS week_of_year, CAST(month(date_day) AS INT) AS month_number,
            rpad(monthname(date_day), 9, ' ') AS month_name, CAST(quarter(date_day) AS INT) AS quarter,
            CAST(year(date_day) AS INT) AS year_number, day(date_day + 1) = 1 AS is_month_end
-    FROM (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date_day FROM calendar)""",
+    FROM (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date_day
+          FROM calendar)""",
     calendar=TRADING_CALENDAR,
 )
 
 DIM_SECURITY = """
 SELECT symbol, watchlist.company_name, sector, industry, is_active
-FROM watchlist LEFT JOIN (SELECT DISTINCT ON (symbol) * FROM fundamental_versions ORDER BY valid_from DESC) USING (symbol)"""
+FROM watchlist
+LEFT JOIN (SELECT DISTINCT ON (symbol) * FROM fundamental_versions ORDER BY valid_from DESC) USING (symbol)"""
 
 DAILY_EQUITY_METRICS = f"""
 SELECT symbol, date, close, prev_close, daily_return, log_return, return_5d, return_20d, return_60d, volatility_20d,
@@ -121,7 +123,8 @@ RISK_MONITOR = given(
 
 
 def _to_date(unit: str) -> str:
-    return f"close / nullif(first_value(close) OVER (PARTITION BY symbol, date_trunc('{unit}', date) ORDER BY date), 0) - 1"
+    base = f"first_value(close) OVER (PARTITION BY symbol, date_trunc('{unit}', date) ORDER BY date)"
+    return f"close / nullif({base}, 0) - 1"
 
 
 WATCHLIST_DAILY = f"""
@@ -129,8 +132,8 @@ SELECT symbol, company_name, sector, date, close, daily_return, {_to_date("week"
        {_to_date("month")} AS mtd_return, {_to_date("year")} AS ytd_return, rsi, avg_ticker_sentiment, article_count
 FROM ({DAILY_EQUITY_METRICS}) JOIN watchlist USING (symbol)"""
 
-_TRACKED = """row(sector, industry, market_cap, pe_ratio, peg_ratio, book_value, eps, dividend_per_share, dividend_yield,
-                  beta, profit_margin, week_52_high, week_52_low)"""
+_TRACKED = """row(sector, industry, market_cap, pe_ratio, peg_ratio, book_value, eps, dividend_per_share,
+                  dividend_yield, beta, profit_margin, week_52_high, week_52_low)"""
 
 
 def snapshot_at(moment: str) -> str:

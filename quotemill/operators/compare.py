@@ -36,7 +36,9 @@ def match_columns(rows: DataFrame, declared: Schema) -> list[ColumnMatch]:
 
 def conform(rows: DataFrame, declared: Schema, table: str) -> DataFrame:
     """The rows in the declared column order; raises if any column is missing, extra or retyped."""
-    faults = [f"{match.column_name} is {match.status}" for match in match_columns(rows, declared) if match.status != "ok"]
+    faults = [
+        f"{match.column_name} is {match.status}" for match in match_columns(rows, declared) if match.status != "ok"
+    ]
     if faults:
         raise SchemaMismatch(f"{table}: {listed(faults)}")
     return rows if rows.columns == list(declared) else rows.selectExpr(*declared)
@@ -61,7 +63,7 @@ def row_differences(expected: DataFrame, actual: DataFrame, keys: Sequence[str],
         .join(actual.selectExpr(*keys, f"struct({listed(types)}) AS _actual"), list(keys), "full")
         .selectExpr(
             *keys,
-            "CASE WHEN _actual IS NULL THEN 'missing' WHEN _expected IS NULL THEN 'extra' ELSE 'stale' END AS difference",
+            "if(_actual IS NULL, 'missing', if(_expected IS NULL, 'extra', 'stale')) AS difference",
             f"if(difference = 'stale', concat_ws(',', {changed}), NULL) AS changed_columns",
         )
         .where("changed_columns IS DISTINCT FROM ''")

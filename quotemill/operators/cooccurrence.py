@@ -47,7 +47,8 @@ def frequent_partners(baskets: DataFrame, totals: DataFrame, min_shared: int, on
 
     members = _memberships(baskets)
     pairable = materialize(members.join(totals, "item").where("size BETWEEN 2 AND longest"), "pairable")
-    slices, about = f"ceil(size / {SLICE_ITEMS})", "struct(longest, item, total, skipped)"
+    slices = f"ceil(size / {SLICE_ITEMS})"
+    about = "struct(longest, item, total, skipped)"
     left = pairable.selectExpr("basket", "weight", f"{about} AS a", f"explode(sequence(0, {slices} - 1)) AS slice")
     right = pairable.selectExpr("basket", f"{about} AS b", f"pmod(xxhash64(item), {slices}) AS slice")
     # Ordering by ``longest`` makes ``a`` the item that skips every shared basket which either of the two skips.

@@ -42,7 +42,9 @@ def best_correlated(
     matches = (
         series.join(groups.join(tile_counts, "peer_group"), "symbol")
         .selectExpr("*", "pmod(xxhash64(symbol), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr("peer_group", "symbol", "points", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high")
+        .selectExpr(
+            "peer_group", "symbol", "points", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high"
+        )
         .groupBy("peer_group", "low", "high")
         .applyInArrow(lambda tiles: _match_tiles(tiles, partners, min_days), _MATCHES)
     )
@@ -54,13 +56,17 @@ def _match_tiles(tiles: pa.Table, partners: int, min_days: int) -> pa.Table:
     tiles = tiles.sort_by("symbol")
     tile = tiles["tile"].to_numpy()
     left, right = (np.flatnonzero(tile == tiles[side][0].as_py()) for side in ("low", "high"))
-    series = [(points.values.field("day").to_numpy(), points.values.field("value").to_numpy()) for points in tiles["points"]]
+    series = [
+        (points.values.field("day").to_numpy(), points.values.field("value").to_numpy()) for points in tiles["points"]
+    ]
 
-    common, correlation = np.zeros((len(series),) * 2, np.int64), np.full((len(series),) * 2, np.nan)
+    common = np.zeros((len(series),) * 2, np.int64)
+    correlation = np.full((len(series),) * 2, np.nan)
     if len(left) and len(right):
         block = np.ix_(left, right)
         common[block], correlation[block] = _correlate([series[i] for i in left], [series[i] for i in right], min_days)
-    common, correlation = np.maximum(common, common.T), np.fmax(correlation, correlation.T)
+    common = np.maximum(common, common.T)
+    correlation = np.fmax(correlation, correlation.T)
     np.fill_diagonal(correlation, np.nan)
 
     rounded = np.round(correlation, RANKING_DECIMALS)
@@ -84,12 +90,15 @@ def _correlate(left: list[Series], right: list[Series], min_days: int) -> tuple[
     calendar = np.intersect1d(*(np.concatenate([days for days, _ in side]) for side in (left, right)))
     sums = np.zeros((6, len(left), len(right)))
     for start in range(0, len(calendar), DAYS_PER_PRODUCT):
-        (has_x, x), (has_y, y) = (_as_matrix(side, calendar[start : start + DAYS_PER_PRODUCT]) for side in (left, right))
+        (has_x, x), (has_y, y) = (
+            _as_matrix(side, calendar[start : start + DAYS_PER_PRODUCT]) for side in (left, right)
+        )
         sums += [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, (x * x) @ has_y.T, has_x @ (y * y).T, x @ y.T]
     count, sum_x, sum_y, squares_x, squares_y, products = sums
 
     with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
+        spread_x = squares_x - sum_x**2 / count
+        spread_y = squares_y - sum_y**2 / count
         qualifies = (count >= min_days) & (squares_x > 0) & (squares_y > 0)
         correlation = np.where(qualifies, (products - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y), np.nan)
     imprecise = (spread_x < CANCELLATION_LIMIT * squares_x) | (spread_y < CANCELLATION_LIMIT * squares_y)
@@ -111,5 +120,6 @@ def _as_matrix(side: list[Series], calendar: np.ndarray) -> tuple[np.ndarray, np
 
 def _correlate_directly(left: Series, right: Series) -> float:
     _, in_left, in_right = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
-    x, y = left[1][in_left], right[1][in_right]
+    x = left[1][in_left]
+    y = right[1][in_right]
     return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan

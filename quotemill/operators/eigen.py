@@ -32,10 +32,13 @@ def leading_direction(series: DataFrame, days: np.ndarray, guess: np.ndarray) ->
     basis, image = np.empty((2, len(days), 0))
     for _ in range(MAX_PASSES):
         block = np.linalg.qr(np.hstack([basis, block])).Q[:, basis.shape[1] :]
-        basis, image = np.hstack([basis, block]), np.hstack([image, _gram_product(series, days, block)])
+        basis = np.hstack([basis, block])
+        image = np.hstack([image, _gram_product(series, days, block)])
         values, rotation = np.linalg.eigh(basis.T @ image)
-        values, rotation = values[::-1], rotation[:, ::-1][:, : KEPT_BLOCKS * width]
-        basis, image = basis @ rotation, image @ rotation
+        values = values[::-1]
+        rotation = rotation[:, ::-1][:, : KEPT_BLOCKS * width]
+        basis = basis @ rotation
+        image = image @ rotation
         block = image[:, :width] - basis[:, :width] * values[:width]
         residuals = np.linalg.norm(block, axis=0)
         gap = values[0] - values[1] - residuals[1] if width > 1 else 0

@@ -7,7 +7,7 @@ the points, and Lloyd's steps then run as plain aggregations.
 from math import dist
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from quotemill.functions.text import listed, named
 
@@ -17,61 +17,85 @@ SEEDINGS = 12
 SEEDING_STEPS = 40
 # Settled means that at most this share of the points is nearer to another cluster's mean than to their own.
 SETTLED_SHARE = 0.005
+MAX_STEPS = 300
 
 Point = tuple[float, float]
 
 
 def nearest(centres: list[Point]) -> str:
     """The index of the centre that is nearest to a row's ``x`` and ``y``; the first of equally near ones."""
-    distances = f"array({listed(f'hypot(x - ({x!r}D), y - ({y!r}D))' for x, y in centres)})"
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    distances = listed(f"hypot(x - ({x!r}D), y - ({y!r}D))" for x, y in centres)
+    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
 
 
-def fit_centres(points: DataFrame, clusters: int) -> list[Point]:
+def fit_centres(points: DataFrame, count: int) -> list[Point]:
     """Centres whose :func:`nearest` points form settled, non-empty clusters, in order of rising mean ``x``.
 
-    ``points`` has standardised ``x`` and ``y`` and is not empty. There are fewer centres only if there are fewer
-    distinct points.
+    ``points`` has standardised ``x`` and ``y`` and is not empty. There are fewer than ``count`` centres only if
+    there are fewer distinct points.
     """
-    earlier, earlier_means, centres = None, None, _seed(points, clusters)
-    while True:
-        moved = f"count_if(cluster <> {nearest(earlier)})" if earlier else "count(*)"
-        summary = named(
-            size="count(*)", moved=moved, mean="struct(avg(x), avg(y))", low="min(struct(x, y))", high="max(struct(x, y))"
-        )
-        found = sorted(points.selectExpr("*", f"{nearest(centres)} AS cluster").groupBy("cluster").agg(*summary).collect())
-        if sum(cluster.moved for cluster in found) <= SETTLED_SHARE * sum(cluster.size for cluster in found):
-            return [centre for _, centre in sorted(zip(earlier_means, earlier))]
-
-        means = [tuple(cluster.mean) for cluster in found]
-        divisible = [cluster for cluster in found if cluster.low != cluster.high]
-        if len(found) < clusters and divisible:
-            widest = max(divisible, key=lambda cluster: dist(cluster.low, cluster.high))
-            means.remove(tuple(widest.mean))
-            earlier, centres = None, [*means, tuple(widest.low), tuple(widest.high)]
+    centres = _seed(points, count)
+    previous = None
+    for _ in range(MAX_STEPS):
+        clusters = _assign(points, centres, previous)
+        if sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * sum(cluster.size for cluster in clusters):
+            # The current centres are the means of the previous clusters, and hardly any point has left those.
+            return [centre for _, centre in sorted(zip(centres, previous))]
+        if len(clusters) < count and any(cluster.low != cluster.high for cluster in clusters):
+            previous = None
+            centres = _split_widest(clusters)
         else:
-            earlier, earlier_means, centres = [centres[cluster.cluster] for cluster in found], means, means
+            previous = [centres[cluster.number] for cluster in clusters]
+            centres = [_mean(cluster) for cluster in clusters]
+    raise ArithmeticError(f"The clusters did not settle in {MAX_STEPS} steps.")
 
 
-def _seed(points: DataFrame, clusters: int) -> list[Point]:
+def _assign(points: DataFrame, centres: list[Point], previous: list[Point] | None) -> list[Row]:
+    """One summary per non-empty cluster, with the number of its points that ``previous`` had placed elsewhere."""
+    summary = named(
+        size="count(*)",
+        moved=f"count_if(number <> {nearest(previous)})" if previous else "count(*)",
+        mean="struct(avg(x), avg(y))",
+        low="min(struct(x, y))",
+        high="max(struct(x, y))",
+    )
+    return sorted(points.selectExpr("*", f"{nearest(centres)} AS number").groupBy("number").agg(*summary).collect())
+
+
+def _mean(cluster: Row) -> Point:
+    """Copies of one point have exactly that point as their mean, whatever the rounding of their sum."""
+    return tuple(cluster.low if cluster.low == cluster.high else cluster.mean)
+
+
+def _split_widest(clusters: list[Row]) -> list[Point]:
+    widest = max(clusters, key=lambda cluster: dist(cluster.low, cluster.high))
+    return [*(_mean(cluster) for cluster in clusters if cluster is not widest), tuple(widest.low), tuple(widest.high)]
+
+
+def _seed(points: DataFrame, count: int) -> list[Point]:
     """The best of several k-means++ runs over the occupied cells of a grid."""
-    cell = named(column=f"floor(asinh(x) * {GRID_DENSITY})", line=f"floor(asinh(y) * {GRID_DENSITY})")
-    cells = np.array(sorted(points.groupBy(*cell).agg(*named(x="avg(x)", y="avg(y)", size="count(*)")).collect()))
-    places, weights = cells[:, 2:4], cells[:, 4]
+    grid = named(column=f"floor(asinh(x) * {GRID_DENSITY})", line=f"floor(asinh(y) * {GRID_DENSITY})")
+    cells = sorted(points.groupBy(*grid).agg(*named(x="avg(x)", y="avg(y)", size="count(*)")).collect())
+    places = np.array([(cell.x, cell.y) for cell in cells])
+    weights = np.array([cell.size for cell in cells])
     random = np.random.default_rng(0)
+    runs = (_cluster_cells(places, weights, count, random) for _ in range(SEEDINGS))
+    best = min(runs, key=lambda centres: weights @ _squared_distances(places, centres).min(axis=1))
+    return [(x, y) for x, y in best.tolist()]
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((places[:, None] - centres) ** 2).sum(axis=2)
 
-    def run() -> np.ndarray:
-        centres, odds = np.empty((0, 2)), weights
-        while len(centres) < clusters and odds.any():
-            centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(SEEDING_STEPS):
-            owner = squared_distances(centres).argmin(axis=1)
-            centres = np.array([np.average(places[owner == one], 0, weights[owner == one]) for one in np.unique(owner)])
-        return centres
+def _cluster_cells(places: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    centres = np.empty((0, 2))
+    odds = weights
+    while len(centres) < count and odds.any():
+        centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
+        odds = weights * _squared_distances(places, centres).min(axis=1)
+    for _ in range(SEEDING_STEPS):
+        owners = _squared_distances(places, centres).argmin(axis=1)
+        members = [owners == owner for owner in np.unique(owners)]
+        centres = np.array([np.average(places[member], axis=0, weights=weights[member]) for member in members])
+    return centres
 
-    best = min((run() for _ in range(SEEDINGS)), key=lambda centres: weights @ squared_distances(centres).min(axis=1))
-    return [(x, y) for x, y in best.tolist()]
+
+def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((places[:, None] - centres) ** 2).sum(axis=2)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.functions.text import ddl
+from quotemill.functions.text import ddl, doubles
 
 
 def smooth(values: np.ndarray, period: int, share: float) -> np.ndarray:
@@ -21,7 +21,8 @@ def smooth(values: np.ndarray, period: int, share: float) -> np.ndarray:
     """
     if len(values) < period:
         return np.empty(0)
-    first, rest = values[:period].tolist(), values[period:].tolist()
+    first = values[:period].tolist()
+    rest = values[period:].tolist()
     levels = accumulate(rest, lambda level, value: level + share * (value - level), initial=sum(first) / period)
     return np.fromiter(levels, float, len(rest) + 1)
 
@@ -49,9 +50,11 @@ def scan_series(
         days = days.sort_by("date")
         results = scan(*(days[name].to_numpy() for name in inputs))
         length = max(map(len, results))
-        padded = [pa.concat_arrays([pa.nulls(length - len(result), pa.float64()), pa.array(result)]) for result in results]
+        padded = [
+            pa.concat_arrays([pa.nulls(length - len(result), pa.float64()), pa.array(result)]) for result in results
+        ]
         keys = days.slice(len(days) - length)
         return pa.table([keys["symbol"], keys["date"], *padded], ["symbol", "date", *outputs])
 
-    schema = {"symbol": "string", "date": "date", **dict.fromkeys(outputs, "double")}
+    schema = {"symbol": "string", "date": "date", **doubles(*outputs)}
     return series.selectExpr("symbol", "date", *inputs).groupBy("symbol").applyInArrow(run, ddl(schema))

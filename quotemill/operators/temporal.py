@@ -93,7 +93,8 @@ def _covering_blocks(ranges: DataFrame, low: str, high: str) -> DataFrame:
     A point lies in a range exactly if one of these is among its :func:`_enclosing_blocks`, which turns a range
     condition into an equi-join without false matches.
     """
-    first, past = f"-shiftright(-{low}, _level)", f"shiftright({high}, _level)"
+    first = f"-shiftright(-{low}, _level)"
+    past = f"shiftright({high}, _level)"
     ends = f"array(if(({first} & 1) = 1, {first}, NULL), if(({past} & 1) = 1, {past} - 1, NULL))"
     return (
         ranges.selectExpr("*", f"explode(sequence(0, int(log2({high} - {low})) + 1)) AS _level")

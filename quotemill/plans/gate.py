@@ -67,7 +67,8 @@ class Candidate:
 
     def submit(self, run: str, hard_failures: int = 0) -> RunStatus:
         """Record the reports under ``run``, then publish all marts together if nothing failed, or else none."""
-        spark, log = self.warehouse.spark, self.warehouse.layer("audit")
+        spark = self.warehouse.spark
+        log = self.warehouse.layer("audit")
         report = suite.check_report(self.findings, self.today)
         cast_failures, check_failures = concurrently(
             spark,

@@ -17,22 +17,34 @@ DAILY_RUN = given(
 
 
 def _row_counts(*models: str) -> str:
-    return " UNION ALL ".join(f"SELECT '{model}' AS model, count(*) AS row_count FROM ({MODELS[model][0]})" for model in models)
+    return " UNION ALL ".join(
+        f"SELECT '{model}' AS model, count(*) AS row_count FROM ({MODELS[model][0]})" for model in models
+    )
 
 
 WAREHOUSE_BUILD = f"""
 SELECT model,
        CASE WHEN model LIKE 'stage%' THEN 'staging'
             WHEN model IN {(*_MARTS, "watchlist", "sector_etfs")} THEN 'marts' ELSE 'intermediate' END AS layer,
-       CASE WHEN model = 'daily_equity_metrics' THEN 'incremental' WHEN layer = 'marts' THEN 'table' ELSE 'view' END AS kind,
+       CASE WHEN model = 'daily_equity_metrics' THEN 'incremental'
+            WHEN layer = 'marts' THEN 'table' ELSE 'view' END AS kind,
        row_count
 FROM ({_row_counts(*MODELS)})"""
 
 _BUILD = f"""
 SELECT model AS mart, row_count,
-       CAST((SELECT sum(failures) FROM ({QUALITY_SUITE})) + (SELECT count(*) FROM ({CAST_FAILURES})) AS BIGINT) AS failures
+       CAST((SELECT sum(failures) FROM ({QUALITY_SUITE}))
+            + (SELECT count(*) FROM ({CAST_FAILURES})) AS BIGINT) AS failures
 FROM ({_row_counts(*_MARTS)})"""
-_BY_SYMBOL = ("raw_prices", "raw_technicals", "raw_overview", "raw_earnings", "raw_news", "fundamental_versions", "watchlist")
+_BY_SYMBOL = (
+    "raw_prices",
+    "raw_technicals",
+    "raw_overview",
+    "raw_earnings",
+    "raw_news",
+    "fundamental_versions",
+    "watchlist",
+)
 
 GATED_PUBLISH = given(
     """

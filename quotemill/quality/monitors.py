@@ -44,7 +44,9 @@ def feed_coverage(inputs: Inputs, lagging_after: float = ERROR_AFTER_HOURS) -> D
     """
     tables = [table for table in RAW_TABLES if "symbol" in table.keys]
     feeds = quoted(endpoint for table in tables for endpoint in table.endpoints)
-    expected = inputs["watchlist"].where("is_active").selectExpr("symbol", f"explode(array({feeds})) AS feed", "is_active")
+    expected = inputs["watchlist"].where("is_active").selectExpr(
+        "symbol", f"explode(array({feeds})) AS feed", "is_active"
+    )
     last_loads = (
         union_all([expected, *(_loads(inputs, table) for table in tables)])
         .groupBy("symbol", "feed")
@@ -67,7 +69,9 @@ def load_volume_anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.selectExpr(f"'{name}' AS table_name", "date(loaded_at) AS day") for name, rows in tables.items()
     )
     next_load = "lead(day) OVER (PARTITION BY table_name ORDER BY day)"
-    earlier = listed(f"lag(rows_loaded, {days}) OVER (PARTITION BY table_name ORDER BY load_day)" for days in BASELINE_DAYS)
+    earlier = listed(
+        f"lag(rows_loaded, {days}) OVER (PARTITION BY table_name ORDER BY load_day)" for days in BASELINE_DAYS
+    )
     status = f"""CASE
         WHEN expected_rows IS NULL THEN 'unknown'
         WHEN rows_loaded * {ANOMALY_FACTOR} < expected_rows THEN 'low'
@@ -105,5 +109,7 @@ def price_gaps(bar_days: DataFrame, calendar: DataFrame) -> DataFrame:
 def _loads(inputs: Inputs, table: RawTable) -> DataFrame:
     """The symbol, feed and load time of each row of a raw table's own feeds."""
     address = table.address
-    rows = inputs[table.name].selectExpr(f"{address['symbol']} AS symbol", f"{address['endpoint']} AS feed", "loaded_at")
+    rows = inputs[table.name].selectExpr(
+        f"{address['symbol']} AS symbol", f"{address['endpoint']} AS feed", "loaded_at"
+    )
     return rows.where(f"feed IN ({quoted(table.endpoints)})")

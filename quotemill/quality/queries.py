@@ -67,7 +67,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols that are stored but not followed, and sector funds that have no prices."""
     inputs = Inputs(spark, data_dir)
-    followed, funds = inputs["watchlist"].select("symbol"), inputs["sector_etfs"].selectExpr("etf_symbol AS symbol")
+    followed = inputs["watchlist"].select("symbol")
+    funds = inputs["sector_etfs"].selectExpr("etf_symbol AS symbol")
     rules = {
         **{table: (inputs[table], followed) for table in WATCHLIST_CHILDREN},
         "raw_prices": (inputs["raw_prices"], followed.union(funds)),

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.functions.text import strings
 from quotemill.operators.compare import match_columns
 from quotemill.session import small_frame
 from quotemill.sources.warehouse import Table
 
-_REPORT = dict.fromkeys(("candidate", "column_name", "expected_type", "actual_type", "status"), "string")
+_REPORT = strings("candidate", "column_name", "expected_type", "actual_type", "status")
 
 
 def schema_report(spark: SparkSession, candidates: Mapping[str, tuple[DataFrame, Table]]) -> DataFrame:

@@ -11,9 +11,11 @@ WHERE value IS NULL"""
 
 CHECK_UNIQUE_GRAIN = """
 SELECT *, count(*) AS row_count FROM (
-    SELECT 'responses' AS table_name, endpoint AS key_1, symbol AS key_2, CAST(run_date AS VARCHAR) AS key_3 FROM responses
+    SELECT 'responses' AS table_name, endpoint AS key_1, symbol AS key_2, CAST(run_date AS VARCHAR) AS key_3
+    FROM responses
     UNION ALL SELECT 'raw_news', symbol, url, NULL FROM raw_news
-    UNION ALL SELECT 'fundamental_versions', symbol, CAST(epoch_us(valid_from) AS VARCHAR), NULL FROM fundamental_versions
+    UNION ALL SELECT 'fundamental_versions', symbol, CAST(epoch_us(valid_from) AS VARCHAR), NULL
+              FROM fundamental_versions
     UNION ALL SELECT 'watchlist', symbol, NULL, NULL FROM watchlist
     UNION ALL SELECT 'sector_etfs', sector, NULL, NULL FROM sector_etfs
 ) GROUP BY ALL HAVING count(*) > 1"""
@@ -71,7 +73,8 @@ CHECK_VERSION_OVERLAP = given(
     FROM periods one JOIN periods other USING (symbol)
     WHERE NOT (one.valid_from = other.valid_from OR one.ends <= other.valid_from OR other.ends <= one.valid_from)""",
     periods="""
-    SELECT DISTINCT symbol, valid_from, coalesce(valid_to, '9999-12-31 00:00:00+00') AS ends FROM fundamental_versions""",
+    SELECT DISTINCT symbol, valid_from, coalesce(valid_to, '9999-12-31 00:00:00+00') AS ends
+    FROM fundamental_versions""",
 )
 
 _LOADS = f"""
@@ -85,14 +88,16 @@ UNION ALL SELECT endpoint, NULL, loaded_at FROM raw_macro WHERE endpoint IN ({_M
 SOURCE_FRESHNESS = f"""
 SELECT feed, max(loaded_at) AS last_loaded_at,
        (epoch_us(TIMESTAMPTZ '2025-03-02 12:00:00+00') - epoch_us(last_loaded_at)) / 3600e6 AS age_hours,
-       CASE WHEN age_hours IS NULL OR age_hours > 72 THEN 'error' WHEN age_hours > 36 THEN 'warn' ELSE 'pass' END AS status
+       CASE WHEN age_hours IS NULL OR age_hours > 72 THEN 'error'
+            WHEN age_hours > 36 THEN 'warn' ELSE 'pass' END AS status
 FROM (SELECT unnest([{_FEEDS}]) AS feed) LEFT JOIN ({_LOADS}) USING (feed) GROUP BY feed"""
 
 FEED_COVERAGE = f"""
 SELECT symbol, feed, max(loaded_at) AS last_loaded_at,
        (max(epoch_us(last_loaded_at)) OVER (PARTITION BY feed) - epoch_us(last_loaded_at)) / 3600e6 AS hours_behind,
        CASE WHEN hours_behind <= 72 THEN 'current' WHEN hours_behind > 72 THEN 'lagging' ELSE 'missing' END AS status
-FROM (SELECT symbol, unnest([{_FEEDS}]) AS feed FROM watchlist WHERE is_active) LEFT JOIN ({_LOADS}) USING (symbol, feed)
+FROM (SELECT symbol, unnest([{_FEEDS}]) AS feed FROM watchlist WHERE is_active)
+LEFT JOIN ({_LOADS}) USING (symbol, feed)
 WHERE feed NOT IN ({_MACRO}) GROUP BY symbol, feed"""
 
 PRICE_GAPS = f"""
@@ -184,7 +189,8 @@ _TESTS = [
 QUALITY_SUITE = given(
     " UNION ALL ".join(
         f"""SELECT '{model}' AS model, '{name}' AS check_name, '{column}' AS column_name,
-                   count({f"DISTINCT {column}" if name == "accepted_values" else "*"}) AS failures, failures = 0 AS passed
+                   count({f"DISTINCT {column}" if name == "accepted_values" else "*"}) AS failures,
+                   failures = 0 AS passed
             FROM ({failing})"""
         for model, name, column, failing in _TESTS
     ),

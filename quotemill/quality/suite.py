@@ -3,17 +3,17 @@
 All row-level tests of a model share one scan, within the aggregation that tests its key for repeats.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.text import listed, named, quoted
+from quotemill.functions.text import listed, named, quoted, strings
 from quotemill.ingest.shapes import EARNINGS_ARRAYS
 from quotemill.models.catalog import MODELS
-from quotemill.models.marts import FACT
+from quotemill.models.fact import FACT
 from quotemill.operators.reshape import union_all
 from quotemill.quality import checks
 from quotemill.quality.checks import Range
@@ -47,10 +47,13 @@ FACT_RANGES = {
 }
 FACT_PARENTS = {"symbol": ("dim_security", "symbol"), "date": ("dim_date", "date_day")}
 
-_IDENTITY = dict.fromkeys(("model", "check_name", "column_name"), "string")
+_IDENTITY = strings("model", "check_name", "column_name")
 REPORT = Table("check_report", {**_IDENTITY, "failures": "bigint", "passed": "boolean"})
 
-ModelReader = Callable[[str], DataFrame]
+# One job for all models spends its time on replanning, and one per model on overhead.
+CONCURRENT_JOBS = 4
+
+Frames = Mapping[str, DataFrame]
 
 
 class Check(NamedTuple):
@@ -60,7 +63,7 @@ class Check(NamedTuple):
     name: str
     column: str = ""
     per_key: str | None = None
-    search: Callable[[ModelReader], DataFrame] | None = None
+    search: Callable[[Frames], DataFrame] | None = None
 
 
 def all_checks(today: date) -> Iterator[Check]:
@@ -79,27 +82,23 @@ def all_checks(today: date) -> Iterator[Check]:
     yield _row_check(FACT.name, "no_fabricated_sentiment", checks.SENTIMENT_WITHOUT_ARTICLES)
     yield _row_check("stage_prices", "ohlc", checks.CONTRADICTORY_BAR)
     periods = "fundamentals_point_in_time"
-    yield Check(periods, "no_overlap", search=lambda read: checks.overlapping_versions(read(periods)))
+    yield Check(periods, "no_overlap", search=lambda frames: checks.overlapping_versions(frames[periods]))
 
 
-def run_checks(frames: Mapping[str, DataFrame], today: date) -> DataFrame:
+def run_checks(frames: Frames, today: date) -> DataFrame:
     """Run every test of the given models, also after one has failed, and keep the findings in scratch tables.
 
     A finding names its test, the ``symbol`` at fault if the model has one, and a number of ``failures``.
     """
     suite = list(all_checks(today))
 
-    def findings_of(model: str) -> DataFrame:
-        own = [check for check in suite if check.model == model]
-        searches = (
-            check.search(frames.__getitem__).selectExpr("symbol", f"inline(array({_finding(check, '1L')}))")
-            for check in own
-            if check.search
-        )
-        return materialize(union_all([_keyed_findings(frames[model], own), *searches]), "findings")
+    def store_findings(models: list[str]) -> DataFrame:
+        findings = (_findings(frames, model, [check for check in suite if check.model == model]) for model in models)
+        return materialize(union_all(findings).hint("rebalance"), "findings")
 
-    spark = next(iter(frames.values())).sparkSession
-    return union_all(map_concurrently(spark, findings_of, frames))
+    names = list(frames)
+    shares = [names[first::CONCURRENT_JOBS] for first in range(min(CONCURRENT_JOBS, len(names)))]
+    return union_all(map_concurrently(frames[names[0]].sparkSession, store_findings, shares))
 
 
 def check_report(findings: DataFrame, today: date) -> DataFrame:
@@ -119,8 +118,18 @@ def _row_check(model: str, name: str, broken: str, column: str = "") -> Check:
     return Check(model, name, column, per_key=f"count_if({broken})")
 
 
-def _fact_orphans(column: str, parent: str, field: str, read: ModelReader) -> DataFrame:
-    return read(FACT.name).where(f"{column} IS NOT NULL").join(read(parent).selectExpr(f"{field} AS {column}"), column, "anti")
+def _fact_orphans(column: str, parent: str, field: str, frames: Frames) -> DataFrame:
+    known = frames[parent].selectExpr(f"{field} AS {column}")
+    return frames[FACT.name].where(f"{column} IS NOT NULL").join(known, column, "anti")
+
+
+def _findings(frames: Frames, model: str, own: list[Check]) -> DataFrame:
+    searches = [
+        check.search(frames).selectExpr("symbol", f"inline(array({_finding(check, '1L')}))")
+        for check in own
+        if check.search
+    ]
+    return union_all([_keyed_findings(frames[model], MODELS[model].key, own), *searches])
 
 
 def _finding(check: Check, failures: str) -> str:
@@ -129,8 +138,7 @@ def _finding(check: Check, failures: str) -> str:
     return f"struct({identity}, {category} AS category, {failures} AS failures)"
 
 
-def _keyed_findings(rows: DataFrame, own: list[Check]) -> DataFrame:
-    key = MODELS[own[0].model].key
+def _keyed_findings(rows: DataFrame, key: Sequence[str], own: list[Check]) -> DataFrame:
     counts = {f"_failures_{index}": check for index, check in enumerate(own) if check.per_key}
     return (
         rows.groupBy(*key)

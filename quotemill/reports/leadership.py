@@ -15,7 +15,9 @@ def latest_performance(watchlist_daily: DataFrame) -> DataFrame:
 
 def top_movers(watchlist_daily: DataFrame) -> DataFrame:
     """All securities that traded on the latest day, best return first. Those without a return head the list."""
-    last_days = latest_per_key(watchlist_daily.select("symbol", "company_name", "date", "daily_return"), ["symbol"], ["date"])
+    last_days = latest_per_key(
+        watchlist_daily.select("symbol", "company_name", "date", "daily_return"), ["symbol"], ["date"]
+    )
     ranked = with_position(last_days, [F.desc("date"), F.desc_nulls_first("daily_return"), "symbol"])
     return (
         ranked.where(F.col("date") == ranked.agg(F.max("date")).scalar())

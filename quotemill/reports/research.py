@@ -10,7 +10,15 @@ from quotemill.models.intermediate import FUNDAMENTALS, dated_articles
 from quotemill.operators.ordering import latest_per_key, top_per_key
 from quotemill.operators.series import DAY_KEY
 
-HISTORY_COLUMNS = ("close", "daily_return", "return_20d", "volatility_20d", "rsi", "avg_ticker_sentiment", "article_count")
+HISTORY_COLUMNS = (
+    "close",
+    "daily_return",
+    "return_20d",
+    "volatility_20d",
+    "rsi",
+    "avg_ticker_sentiment",
+    "article_count",
+)
 REPORT_COLUMNS = ("earnings_reported_date", "reported_eps", "earnings_surprise_pct")
 TREND_DAYS = (7, 30)
 
@@ -22,7 +30,9 @@ def security_history(fact: DataFrame, symbol: str) -> DataFrame:
 
 def latest_fundamentals(fact: DataFrame) -> DataFrame:
     """Each security's fundamentals on the last day that had a market value."""
-    return latest_per_key(fact.where("market_cap IS NOT NULL").selectExpr(*DAY_KEY, *FUNDAMENTALS), ["symbol"], ["date"])
+    return latest_per_key(
+        fact.where("market_cap IS NOT NULL").selectExpr(*DAY_KEY, *FUNDAMENTALS), ["symbol"], ["date"]
+    )
 
 
 def recent_earnings(fact: DataFrame, count: int = 8) -> DataFrame:
@@ -64,5 +74,8 @@ def sentiment_trend(news: DataFrame) -> DataFrame:
     return daily.selectExpr(
         *DAY_KEY,
         *(f"{trailing('articles', days)} AS articles_{days}d" for days in TREND_DAYS),
-        *(f"try_divide({trailing('total', days)}, {trailing('scored', days)}) AS sentiment_{days}d" for days in TREND_DAYS),
+        *(
+            f"try_divide({trailing('total', days)}, {trailing('scored', days)}) AS sentiment_{days}d"
+            for days in TREND_DAYS
+        ),
     )

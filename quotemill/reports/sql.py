@@ -33,7 +33,8 @@ SENTIMENT_TREND = given(
     FROM (SELECT DISTINCT symbol, date FROM scored) d
     JOIN scored a ON a.symbol = d.symbol AND a.date BETWEEN d.date - 29 AND d.date
     GROUP BY 1, 2""",
-    scored=f"SELECT symbol, {utc_day('article_published_at')} AS date, ticker_sentiment_score AS score FROM ({STAGE_NEWS})",
+    scored=f"""
+    SELECT symbol, {utc_day("article_published_at")} AS date, ticker_sentiment_score AS score FROM ({STAGE_NEWS})""",
 )
 
 LATEST_RISK = f"SELECT DISTINCT ON (symbol) * EXCLUDE (close) FROM ({RISK_MONITOR}) ORDER BY symbol, date DESC"
@@ -48,7 +49,8 @@ SECTOR_CONCENTRATION = given(
     weights="SELECT *, market_cap / sum(market_cap) OVER (PARTITION BY date) AS weight FROM sectors",
 )
 
-LATEST_PERFORMANCE = f"SELECT DISTINCT ON (symbol) * EXCLUDE (close) FROM ({WATCHLIST_DAILY}) ORDER BY symbol, date DESC"
+LATEST_PERFORMANCE = f"""
+SELECT DISTINCT ON (symbol) * EXCLUDE (close) FROM ({WATCHLIST_DAILY}) ORDER BY symbol, date DESC"""
 
 TOP_MOVERS = given(
     """

@@ -63,11 +63,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, *partition_by: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that outlives any executor, and read it back."""
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,8 +1,9 @@
 """The vendor's feeds and the raw tables in which they land."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from quotemill.functions.text import Schema
+from quotemill.functions.text import Schema, quoted, strings
 
 TECHNICAL_ENDPOINTS = ("rsi", "macd", "adx", "bbands")
 MACRO_ENDPOINTS = ("real_gdp", "inflation", "unemployment")
@@ -26,7 +27,7 @@ class RawTable:
     def schema(self) -> Schema:
         number = {"delivery_id": "bigint"} if self.numbered else {}
         landing = {"record": "string", "source_s3_key": "string", "loaded_at": "timestamp"}
-        return {**number, **dict.fromkeys(self.keys, "string"), **landing}
+        return {**number, **strings(*self.keys), **landing}
 
     @property
     def address(self) -> dict[str, str]:
@@ -42,9 +43,17 @@ class RawTable:
 PRICES = RawTable("raw_prices", ("daily_prices",), ("symbol", "trade_date"), "trade_date")
 TECHNICALS = RawTable("raw_technicals", TECHNICAL_ENDPOINTS, ("symbol", "trade_date", "endpoint"), "trade_date")
 OVERVIEW = RawTable("raw_overview", ("overview",), ("symbol",), None)
-EARNINGS = RawTable("raw_earnings", ("earnings",), ("symbol", "fiscal_date_ending", "report_type"), "fiscal_date_ending")
+EARNINGS = RawTable(
+    "raw_earnings", ("earnings",), ("symbol", "fiscal_date_ending", "report_type"), "fiscal_date_ending"
+)
 NEWS = RawTable("raw_news", ("news_sentiment",), ("symbol", "url"), "url", numbered=True)
 MACRO = RawTable("raw_macro", MACRO_ENDPOINTS, ("endpoint", "period_date"), "period_date")
 
 RAW_TABLES = (PRICES, TECHNICALS, OVERVIEW, EARNINGS, NEWS, MACRO)
 ENDPOINTS = tuple(endpoint for table in RAW_TABLES for endpoint in table.endpoints)
+
+
+def by_endpoint(expressions: Mapping[RawTable, str]) -> str:
+    """The expression of the raw table in which a row's ``endpoint`` lands; null for an unknown endpoint."""
+    cases = (f"WHEN endpoint IN ({quoted(table.endpoints)}) THEN {value}" for table, value in expressions.items())
+    return f"CASE {' '.join(cases)} END"

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.functions.text import Schema, ddl
+from quotemill.functions.text import Schema, ddl, doubles, strings
 from quotemill.session import configure, empty_frame
 from quotemill.sources.feeds import RAW_TABLES
 from quotemill.sources.files import Folder
@@ -36,8 +36,8 @@ SCHEMAS: dict[str, Schema] = {
     **{table.name: table.schema for table in RAW_TABLES},
     "fundamental_versions": {
         "symbol": "string",
-        **dict.fromkeys(PROFILE_TEXTS, "string"),
-        **dict.fromkeys(PROFILE_NUMBERS, "double"),
+        **strings(*PROFILE_TEXTS),
+        **doubles(*PROFILE_NUMBERS),
         "valid_from": "timestamp",
         "valid_to": "timestamp",
     },
@@ -62,7 +62,8 @@ class Inputs:
         """The tables that a folder holds, which must be at least one. All others are empty."""
         if folder is None:
             return cls(spark)
-        files, whole = Folder(spark, folder).find("*.parquet"), cls(spark, folder)
+        files = Folder(spark, folder).find("*.parquet")
+        whole = cls(spark, folder)
         present = {name: whole[name] for name in SCHEMAS if f"{name}.parquet" in files}
         if not present:
             raise FileNotFoundError(f"{folder} holds none of the input tables.")

@@ -11,7 +11,8 @@ from quotemill.sources.warehouse import Warehouse
 
 def seed_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export both hand-kept lists as CSV, load those files into checked tables, and list every loaded entry."""
-    csv_folder, warehouse = scratch_folder(spark, "seeds"), Warehouse.at(spark, warehouse_dir)
+    csv_folder = scratch_folder(spark, "seeds")
+    warehouse = Warehouse.at(spark, warehouse_dir)
     export_seeds(Inputs(spark, data_dir), csv_folder)
     load_seeds(warehouse, csv_folder)
 

@@ -43,6 +43,12 @@ class Table:
         return {row.label for row in labels.distinct().collect()}
 
 
+def displaced_by(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that a batch may replace. Only hashes of keys are shuffled; a collision just adds a row."""
+    hashed = f"xxhash64({listed(keys)}) AS _key"
+    return stored.selectExpr("*", hashed).join(batch.selectExpr(hashed), "_key", "semi")
+
+
 class Layer:
     """A layer as last published, together with this object's own writes, which others see after :meth:`publish`."""
 
@@ -95,7 +101,7 @@ class Layer:
         """Rewrite only the partitions that a batch touches, and return them.
 
         ``merge`` reduces their stored rows and the batch, stacked, to the rows that stay. Where a key can move to
-        another partition, ``displaced`` must give the stored rows whose keys are in the batch.
+        another partition, the stored rows that are :func:`displaced_by` the batch must be given too.
         """
         if not self.partitions(table):
             return self.write(table, merge(batch))
@@ -137,7 +143,8 @@ class Layer:
 
     def _write_files(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write to a new subfolder and return where each partition lies."""
-        location, levels = f"{table.name}/{uuid.uuid4().hex}", list(table.partition_by)
+        location = f"{table.name}/{uuid.uuid4().hex}"
+        levels = list(table.partition_by)
         if levels:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
             rows = rows.select("*", *named(**table.partition_by)).hint("rebalance", *levels)

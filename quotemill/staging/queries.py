@@ -68,7 +68,8 @@ def _stage(
     table: feeds.RawTable,
     view: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    raw, warehouse = Inputs(spark, data_dir)[table.name], Warehouse.at(spark, warehouse_dir)
+    raw = Inputs(spark, data_dir)[table.name]
+    warehouse = Warehouse.at(spark, warehouse_dir)
     report = replace(views.CAST_FAILURES, name=f"{table.name}_cast_failures")
     warehouse.layer("quarantine").save(report, _failures(raw, table))
     logger.info("Untypable values are listed in %s/quarantine/%s.", warehouse.root, report.name)

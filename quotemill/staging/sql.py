@@ -88,7 +88,8 @@ CAST_FAILURES = given(
     FROM raw_prices
     UNION ALL
     SELECT endpoint, symbol, trade_date, record, 'trade_date', trade_date, numbers
-    FROM raw_technicals JOIN (SELECT endpoint, list(field) AS numbers FROM ({_INDICATOR_KEYS}) GROUP BY 1) USING (endpoint)
+    FROM raw_technicals
+    JOIN (SELECT endpoint, list(field) AS numbers FROM ({_INDICATOR_KEYS}) GROUP BY 1) USING (endpoint)
     UNION ALL
     SELECT 'overview', symbol, '', record, NULL, NULL,
            ['MarketCapitalization', 'PERatio', 'PEGRatio', 'BookValue', 'EPS', 'DividendPerShare', 'DividendYield',

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quotemill.functions.parsing import iso_date, number
-from quotemill.functions.text import listed, quoted
+from quotemill.functions.text import listed, quoted, strings
 from quotemill.operators.ordering import latest_per_key
 from quotemill.operators.reshape import evaluate_once
 from quotemill.session import spread
@@ -19,7 +19,7 @@ LINEAGE = ["loaded_at", "source_s3_key"]
 OWN_SCORE = "ticker_sentiment_score"
 SENTIMENT_COLUMNS = ("article_published_at", OWN_SCORE, "overall_sentiment_score")
 
-CAST_FAILURES = Table("cast_failures", dict.fromkeys(("endpoint", "symbol", "item_key", "field", "bad_text"), "string"))
+CAST_FAILURES = Table("cast_failures", strings("endpoint", "symbol", "item_key", "field", "bad_text"))
 
 
 def typed_rows(raw: DataFrame, table: RawTable, *columns: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import period_start, quarter_label
-from quotemill.functions.text import named
+from quotemill.functions.text import doubles, named
 from quotemill.operators.series import positive_closes
 from quotemill.sources.feeds import PRICES
 from quotemill.sources.warehouse import Layer, Table, Warehouse
@@ -14,12 +14,12 @@ from quotemill.streaming.runner import keep_live
 _LAST_BAR = {"date": "date", "bars": "bigint", "close": "double"}
 MONTHS = Table(
     "months",
-    {"symbol": "string", "month": "date", **_LAST_BAR, **dict.fromkeys(("high", "low", "worst_fall"), "double")},
+    {"symbol": "string", "month": "date", **_LAST_BAR, **doubles("high", "low", "worst_fall")},
     partition_by={"year": f"left({quarter_label('month')}, 4)"},
 )
 DRAWDOWNS = Table(
     "drawdown_monitor",
-    {"symbol": "string", **_LAST_BAR, **dict.fromkeys(("peak_close", "current_drawdown", "max_drawdown"), "double")},
+    {"symbol": "string", **_LAST_BAR, **doubles("peak_close", "current_drawdown", "max_drawdown")},
 )
 
 
@@ -36,9 +36,13 @@ def start_drawdown_monitor(warehouse: Warehouse, raw_prices: DataFrame, every: s
 def update_drawdowns(layer: Layer, changed: DataFrame) -> None:
     """Store the changed months, and combine the months of their symbols again."""
     touched = MONTHS.partitions_of(changed) if MONTHS in layer else ()
-    layer.write(MONTHS, layer.read(MONTHS, touched).join(changed, ["symbol", "month"], "anti").unionByName(changed), touched)
+    layer.write(
+        MONTHS, layer.read(MONTHS, touched).join(changed, ["symbol", "month"], "anti").unionByName(changed), touched
+    )
     combined = combine_months(layer.read(MONTHS).join(changed, "symbol", "semi"))
-    layer.write(DRAWDOWNS, layer.read(DRAWDOWNS).join(changed, "symbol", "anti").unionByName(combined).hint("rebalance"))
+    layer.write(
+        DRAWDOWNS, layer.read(DRAWDOWNS).join(changed, "symbol", "anti").unionByName(combined).hint("rebalance")
+    )
 
 
 def summarise_months(bars: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from quotemill.operators.reshape import union_all
 from quotemill.operators.series import DAY_KEY
 from quotemill.session import concurrently
 from quotemill.sources.feeds import PRICES
-from quotemill.sources.warehouse import Layer, Table, Warehouse
+from quotemill.sources.warehouse import Layer, Table, Warehouse, displaced_by
 from quotemill.staging import views
 from quotemill.staging.views import ARTICLE_KEY, DELIVERY_ORDER
 from quotemill.streaming.runner import keep_live
@@ -73,7 +73,8 @@ def start_price_sentiment(
 def update_price_sentiment(layer: Layer, arrivals: DataFrame, watchlist: DataFrame) -> None:
     """Store the bars, which have no url, and the articles, and join again the quarters that either has touched."""
     followed = active_only(arrivals, watchlist)
-    bars, deliveries = followed.where("url IS NULL"), followed.where("url IS NOT NULL")
+    bars = followed.where("url IS NULL")
+    deliveries = followed.where("url IS NOT NULL")
     last_loaded = partial(latest_per_key, keys=DAY_KEY, recency=["loaded_at", "close"])
     by_bars, by_news = concurrently(
         layer.spark,
@@ -90,6 +91,6 @@ def _deliveries(raw_news: DataFrame) -> DataFrame:
 
 
 def _upsert_articles(layer: Layer, deliveries: DataFrame) -> set[str]:
-    sent_again = layer.read(ARTICLES).join(deliveries, ARTICLE_KEY, "semi")
+    sent_again = displaced_by(deliveries, layer.read(ARTICLES), ARTICLE_KEY)
     last_delivered = partial(latest_per_key, keys=ARTICLE_KEY, recency=DELIVERY_ORDER)
     return layer.upsert(ARTICLES, deliveries, last_delivered, sent_again)

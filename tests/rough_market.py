@@ -31,7 +31,7 @@ NOTICES = [
 def rough_market(seed: int = 1) -> dict[str, list[dict]]:
     """All ten input tables, keeping only the guarantees on keys and required columns."""
     maker = _Maker(seed)
-    names = ["Plain", 'Quoted "Co.", Ltd', " padded ", "two\nlines", "", "Société", "back\\slash", "null"]
+    names = ["Plain", 'Quoted "Co.", Ltd', " padded ", "a\nb\r\nc\rd", "", "Société", "back\\slash\\", "null", '#""']
     return {
         "responses": maker.with_copies(maker.responses()),
         "raw_prices": [row for symbol in [*COMPANIES, "FDMINE", "IXBROAD"] for row in maker.prices(symbol)],
@@ -76,7 +76,8 @@ class _Maker(random.Random):
             days = DAYS[-len(closes) :] if symbol == "NEW" else DAYS[160:]
             return [landed({"4. close": close}, symbol=symbol, trade_date=str(one)) for one, close in zip(days, closes)]
         dates = [str(one) for one in DAYS[self.randrange(40) :] if self.random() > 0.04]
-        close, rows = 60.0, []
+        close = 60.0
+        rows = []
         for trade_date in [*dates, *self.sample(ODD_DATES[: 6 if symbol == "70" else 5], 3)]:
             close *= self.lognormvariate(0, 0.02)
             rows.append(self.landed(self.bar(close), symbol=symbol, trade_date=trade_date))
@@ -104,7 +105,9 @@ class _Maker(random.Random):
 
     def report(self, period: str) -> dict:
         reported = self.rarely(ODD_DATES, str(DAYS[0] + timedelta(self.randrange(-40, 480, 40))), 0.15)
-        figures = {key: str(self.number(self.random(), 0.1)) for key in ("reportedEPS", "surprise", "surprisePercentage")}
+        figures = {
+            key: str(self.number(self.random(), 0.1)) for key in ("reportedEPS", "surprise", "surprisePercentage")
+        }
         return {"fiscalDateEnding": period, "reportedDate": reported, **figures}
 
     def periods(self) -> list[str]:
@@ -131,7 +134,9 @@ class _Maker(random.Random):
         return {
             "url": f"https://news.example/{self.choice('aAé')}{self.randrange(150)}",
             "ticker_sentiment": self.rarely([None, "none", {}, [7, None, *mentions], [[], *mentions]], mentions, 0.1),
-            "time_published": self.rarely(["", None, "20240230T000000", "20250101T240000"], f"{published:%Y%m%dT%H%M%S}"),
+            "time_published": self.rarely(
+                ["", None, "20240230T000000", "20250101T240000"], f"{published:%Y%m%dT%H%M%S}"
+            ),
             "title": self.choice(["Shares soar", " SHARES SOAR ", "Shares sink", "", None]),
             "source": self.choice(["Wire", "wire", "", None]),
             "overall_sentiment_score": self.rarely(ODD_NUMBERS, self.randrange(-4, 5) / 4),
@@ -147,8 +152,10 @@ class _Maker(random.Random):
 
     def macro(self) -> list[dict]:
         return [
-            self.landed({"value": self.rarely([".", "None"], self.random(), 0.2)}, endpoint=endpoint, period_date=period)
-            for endpoint in ("real_gdp", "unemployment", "other")
+            self.landed(
+                {"value": self.rarely([".", "None"], self.random(), 0.2)}, endpoint=endpoint, period_date=period
+            )
+            for endpoint in ("real_gdp", "unemployment", "quotes")
             for period in self.sample(self.periods()[:12], 6)
         ]
 
@@ -182,7 +189,11 @@ class _Maker(random.Random):
             return {f"Technical Analysis: {endpoint.upper()}": series}
         if endpoint == "earnings":
             annual, quarterly = ([*map(self.report, self.choices(self.periods(), k=count))] for count in (1, 8))
-            return {"symbol": "ANY", "annualEarnings": self.rarely([[], [{}], {}], annual, 0.3), "quarterlyEarnings": quarterly}
+            return {
+                "symbol": "ANY",
+                "annualEarnings": self.rarely([[], [{}], {}], annual, 0.3),
+                "quarterlyEarnings": quarterly,
+            }
         if endpoint == "news_sentiment":
             return {"items": "any", "feed": [self.rarely([{"url": 1}, 1], self.article(), 0.01) for _ in dates * 8]}
         if endpoint == "overview":
@@ -190,11 +201,20 @@ class _Maker(random.Random):
         return {"data": [{"date": period, "value": str(self.random())} for period in self.choices(self.periods(), k=8)]}
 
     def responses(self) -> list[dict]:
-        endpoints = [*["daily_prices", "overview"] * 4, *INDICATOR_KEYS, "earnings", "news_sentiment", "inflation", "quotes"]
+        endpoints = [
+            *["daily_prices", "overview"] * 4,
+            *INDICATOR_KEYS,
+            "earnings",
+            "news_sentiment",
+            "inflation",
+            "quotes",
+        ]
         rows = []
         for number in self.sample(range(400), 400):
             endpoint = self.choice(endpoints)
-            body = json.dumps({**self.payload(endpoint), **self.rarely(NOTICES, {}, 0.1)}, indent=self.choice([None, 1]))
+            body = json.dumps(
+                {**self.payload(endpoint), **self.rarely(NOTICES, {}, 0.1)}, indent=self.choice([None, 1])
+            )
             body = self.rarely([None, "", "[]", "{}", body[:-2], f"{body} x", f"{body}{body}", f"\n{body} "], body, 0.1)
             fetched = f"2025-03-0{self.randrange(3, 7)} 06:0{self.randrange(3)}:0{self.randrange(3)}"
             row = response(number, endpoint, self.rarely([None, ""], self.choice(COMPANIES[:8])), body, fetched)

@@ -48,7 +48,9 @@ def bar(symbol: str, trade_date, close, loaded_at: datetime = LOADED, **fields)
     return landed({"4. close": str(close), **fields}, loaded_at, symbol=symbol, trade_date=str(trade_date))
 
 
-def article(number: int, symbol: str, url: str, published: str | None, score=None, loaded_at: datetime = LOADED) -> dict:
+def article(
+    number: int, symbol: str, url: str, published: str | None, score=None, loaded_at: datetime = LOADED
+) -> dict:
     record = {"time_published": published, "ticker_sentiment": [{"ticker": symbol, "ticker_sentiment_score": score}]}
     return landed(record, loaded_at, delivery_id=number, symbol=symbol, url=url)
 
@@ -59,7 +61,10 @@ def response(number: int, endpoint: str, symbol: str | None, payload, fetched: s
 
 
 def price_payload(closes: dict) -> dict:
-    return {"Meta Data": {}, "Time Series (Daily)": {str(key): {"4. close": str(close)} for key, close in closes.items()}}
+    return {
+        "Meta Data": {},
+        "Time Series (Daily)": {str(key): {"4. close": str(close)} for key, close in closes.items()},
+    }
 
 
 def overview_payload(market_cap="1", **fields) -> dict:
@@ -140,7 +145,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     assert_rows(rows_of(actual), rows_of(expected))
 
 

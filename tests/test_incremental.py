@@ -5,7 +5,7 @@ import random
 import pytest
 
 from quotemill.models.catalog import Models
-from quotemill.models.marts import FACT
+from quotemill.models.fact import FACT
 from quotemill.operators.compare import SchemaMismatch, row_differences
 from quotemill.plans.incremental import fact_drift, refresh_fact
 from quotemill.sources.warehouse import Table
@@ -43,7 +43,8 @@ def test_corrections_before_the_mark_wait_for_a_full_refresh(spark, warehouse):
 
 
 def test_a_stored_fact_with_other_columns_stops_the_refresh(spark, warehouse):
-    marts, columns = warehouse.layer("marts"), {"symbol": "string", "date": "date"}
+    marts = warehouse.layer("marts")
+    columns = {"symbol": "string", "date": "date"}
     marts.save(Table(FACT.name, columns, FACT.partition_by), frame(spark, [("A", day("2024-05-01"))], **columns))
     with pytest.raises(SchemaMismatch):
         refresh_fact(marts, Models(inputs_of(spark)))

@@ -34,7 +34,8 @@ def test_clusters_are_settled_ordered_and_repeatable(spark, warehouse):
     closes = closes_of(spark, **walks(chance.normal(size=(300, 30)) * chance.lognormal(-4, 0.8, (300, 1))))
     found = clusters.risk_clusters(closes, warehouse.layer("learned"))
     figures = np.array(rows_of(found, "cluster", "volatility", "max_drawdown"))
-    labels, points = figures[:, 0].astype(int), (figures[:, 1:] - figures[:, 1:].mean(0)) / figures[:, 1:].std(0)
+    labels = figures[:, 0].astype(int)
+    points = (figures[:, 1:] - figures[:, 1:].mean(0)) / figures[:, 1:].std(0)
     means = np.array([points[labels == label].mean(0) for label in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(2)
 
@@ -58,7 +59,8 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, warehouse, swings, expe
 
 def test_the_volatility_model_is_least_squares_on_the_past_alone(spark, warehouse):
     returns = np.random.default_rng(7).normal(size=(5, 160)) * np.linspace(0.01, 0.05, 5)[:, None]
-    cutoff, layer = weekdays("2024-01-01", 121)[-1], warehouse.layer("learned")
+    cutoff = weekdays("2024-01-01", 121)[-1]
+    layer = warehouse.layer("learned")
     cases = np.array(
         [
             [1, *(own[end + first : end + last].std(ddof=1) for first, last in ((-20, 0), (-60, 0), (0, 20)))]
@@ -87,21 +89,35 @@ def test_headlines_predict_held_out_labels(spark, sample_dir):
 def test_predictions_ignore_case_padding_and_later_labels(spark, warehouse):
     # Made-up headlines.
     past = [("Profit soars", "up")] * 30 + [("Profit sinks", "down")] * 20
-    later = [("PROFIT SINKS", "up"), (" profit sinks\t", None), ("", "new"), ("全新", "new"), ("word " * 5000 + "sinks", None)]
-    rows = [(f"u{number}", *story, at("2024-12-31" if number < 50 else "2025-01-01")) for number, story in enumerate(past + later)]
+    later = [
+        ("PROFIT SINKS", "up"),
+        (" profit sinks\t", None),
+        ("", "new"),
+        ("全新", "new"),
+        ("word " * 5000 + "sinks", None),
+    ]
+    rows = [
+        (f"u{number}", *story, at("2024-12-31" if number < 50 else "2025-01-01"))
+        for number, story in enumerate(past + later)
+    ]
     texts = dict.fromkeys(("url", "title", "overall_sentiment_label"), "string")
     stories = frame(spark, rows, **texts, article_published_at="timestamp")
 
     def predictions(cutoff: str) -> list:
-        return [row[2] for row in rows_of(headlines.headline_sentiment(stories, warehouse.layer("learned"), day(cutoff)))]
+        return [
+            row[2] for row in rows_of(headlines.headline_sentiment(stories, warehouse.layer("learned"), day(cutoff)))
+        ]
 
     assert predictions("2025-01-01") == ["down", "down", "up", "up", "down"]
     assert predictions("2020-01-01") == [None] * 55
 
 
 def test_planted_errors_are_flagged_and_real_events_are_not(spark, warehouse):
-    chance, dates = np.random.default_rng(8), weekdays("2024-01-01", 300)
-    close, volume, split = 50 * np.exp(chance.normal(0, 0.01, 300).cumsum()), chance.lognormal(12, 0.2, 300), np.ones(300)
+    chance = np.random.default_rng(8)
+    dates = weekdays("2024-01-01", 300)
+    close = 50 * np.exp(chance.normal(0, 0.01, 300).cumsum())
+    volume = chance.lognormal(12, 0.2, 300)
+    split = np.ones(300)
     close[50:], volume[50:], split[50] = close[50:] / 4, volume[50:] * 4, 4
     close[100:], volume[100] = close[100:] * 1.4, volume[100] * 50
     close[150], volume[200] = close[150] * 10, volume[200] * 1000

@@ -32,7 +32,11 @@ def test_a_load_upserts_and_can_be_repeated_or_empty(spark, warehouse):
             response(3, "daily_prices", "A", {**price_payload({"2025-03-05": 6}), "Note": "call volume"}),
         ],
     )
-    expected = [("A", "2020-01-02", "1", "kept"), ("A", "2025-02-28", "3", "updated"), ("A", "2025-03-03", "5", "inserted")]
+    expected = [
+        ("A", "2020-01-02", "1", "kept"),
+        ("A", "2025-02-28", "3", "updated"),
+        ("A", "2025-03-03", "5", "inserted"),
+    ]
     for responses in (inputs["responses"], inputs["responses"], inputs["responses"].limit(0)):
         assert load_responses(warehouse, responses, opening=inputs).hard_failures() == 0
         assert closes(warehouse) == expected
@@ -42,7 +46,9 @@ def test_a_load_upserts_and_can_be_repeated_or_empty(spark, warehouse):
 def test_a_repeated_key_in_a_payload_gives_its_last_value(spark, warehouse):
     series = '"Time Series (Daily)"'
     payload = f'{{"Meta Data": {{}}, {series}: [1], {series}: {{"d": {{"4. close": "1"}}, "d": {{"4. close": "2"}}}}}}'
-    load = load_responses(warehouse, inputs_of(spark, responses=[response(1, "daily_prices", "A", payload)])["responses"])
+    load = load_responses(
+        warehouse, inputs_of(spark, responses=[response(1, "daily_prices", "A", payload)])["responses"]
+    )
     assert closes(warehouse) == [("A", "d", "2", "inserted")]
     assert rows_of(load.summary(), "rows_upserted", "rows_after") == [(1, 1)]
 
@@ -56,11 +62,17 @@ def test_a_later_load_rewrites_only_the_partitions_that_it_touches(spark, wareho
     load_responses(warehouse, opening["responses"], opening)
     before = set(warehouse.layer("raw").read(LANDING).inputFiles())
 
-    sent = [prices(1, "A", {"2025-03-03": 3}), response(2, "news_sentiment", "A", {"items": "1", "feed": [{"url": "u2022"}]})]
+    sent = [
+        prices(1, "A", {"2025-03-03": 3}),
+        response(2, "news_sentiment", "A", {"items": "1", "feed": [{"url": "u2022"}]}),
+    ]
     load_responses(warehouse, inputs_of(spark, responses=sent)["responses"])
     untouched = before & set(warehouse.layer("raw").read(LANDING).inputFiles())
     assert sorted(path.split("/")[-2] for path in untouched) == ["quarter=2020Q1", "quarter=2021Q1"]
-    assert rows_of(raw_table(warehouse.layer("raw"), NEWS), "url", "year(loaded_at)") == [("u2021", 2021), ("u2022", 2025)]
+    assert rows_of(raw_table(warehouse.layer("raw"), NEWS), "url", "year(loaded_at)") == [
+        ("u2021", 2021),
+        ("u2022", 2025),
+    ]
 
 
 def test_feed_names_expand_to_endpoints():
@@ -84,7 +96,9 @@ def test_a_backfill_leaves_other_symbols_and_feeds_alone(spark, warehouse):
 
 
 def test_a_stopped_load_resumes_to_the_state_of_an_unbroken_one(spark, warehouse, tmp_path):
-    sent = [prices(number, "A", {"2025-03-01": number, f"x{number}": 1}, f"2025-03-0{number} 06:00") for number in (3, 4, 5)]
+    sent = [
+        prices(number, "A", {"2025-03-01": number, f"x{number}": 1}, f"2025-03-0{number} 06:00") for number in (3, 4, 5)
+    ]
     late = response(9, "daily_prices", "A", None, "2025-03-03 23:00")
     seen = []
 
@@ -106,8 +120,15 @@ def test_a_stopped_load_resumes_to_the_state_of_an_unbroken_one(spark, warehouse
 
 
 def test_a_rerun_replaces_only_its_own_documents_and_the_archive_replays(spark, warehouse):
-    first = [prices(1, "0700", {"d": 1, "gone": 1}), prices(2, "700", {"d": 2}), prices(3, "700", {"d": 3}, "2025-03-04")]
-    rerun = [prices(4, "0700", {"d": 4}, "2025-03-03 09:00"), response(5, "daily_prices", "700", "{", "2025-03-03 09:00")]
+    first = [
+        prices(1, "0700", {"d": 1, "gone": 1}),
+        prices(2, "700", {"d": 2}),
+        prices(3, "700", {"d": 3}, "2025-03-04"),
+    ]
+    rerun = [
+        prices(4, "0700", {"d": 4}, "2025-03-03 09:00"),
+        response(5, "daily_prices", "700", "{", "2025-03-03 09:00"),
+    ]
     for responses in (first, rerun):
         load_responses(warehouse, inputs_of(spark, responses=responses)["responses"])
 

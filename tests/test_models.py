@@ -55,7 +55,11 @@ def test_a_missing_macro_value_is_not_filled_from_an_older_period(spark):
 def test_of_two_quarters_reported_on_one_day_the_later_counts(spark):
     earnings = [
         landed({"reportedEPS": eps, "reportedDate": "2024-05-02"}, symbol="A", fiscal_date_ending=end, report_type=kind)
-        for eps, end, kind in [("9", "2023-12-31", "quarterly"), ("2", "2024-03-31", "quarterly"), ("7", "2024-04-30", "annual")]
+        for eps, end, kind in [
+            ("9", "2023-12-31", "quarterly"),
+            ("2", "2024-03-31", "quarterly"),
+            ("7", "2024-04-30", "annual"),
+        ]
     ]
     assert fact_of(spark, ["2024-05-01", "2024-05-02"], "reported_eps", raw_earnings=earnings) == [(None,), (2.0,)]
 
@@ -71,7 +75,11 @@ def test_a_version_covers_the_whole_day_of_its_capture(spark):
 
 
 def test_sentiment_is_never_invented_or_carried_forward(spark):
-    news = [article(1, "A", "u", "20240503T090000"), article(2, "A", "v", "20240503T235959"), article(3, "A", "w", "20240504T000000", "1")]
+    news = [
+        article(1, "A", "u", "20240503T090000"),
+        article(2, "A", "v", "20240503T235959"),
+        article(3, "A", "w", "20240504T000000", "1"),
+    ]
     found = fact_of(spark, ["2024-05-03", "2024-05-06"], "avg_ticker_sentiment", "article_count", raw_news=news)
     assert found == [(None, 2), (None, 0)]
 
@@ -90,7 +98,8 @@ def test_a_day_without_the_sector_fund_keeps_its_row(spark):
 
 
 def test_later_bars_and_versions_never_change_earlier_rows(spark, rough_dir):
-    inputs, cutoff = Inputs(spark, rough_dir), "2024-09-01"
+    inputs = Inputs(spark, rough_dir)
+    cutoff = "2024-09-01"
     known_then = inputs.replacing(
         raw_prices=inputs["raw_prices"].where(F.col("trade_date") < cutoff),
         fundamental_versions=inputs["fundamental_versions"].where(F.col("valid_from") < cutoff).repartition(5),

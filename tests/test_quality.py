@@ -21,7 +21,9 @@ def test_each_kind_of_test_counts_its_planted_faults(spark):
             spark,
             watchlist=followed("A"),
             raw_prices=[bar("A", TODAY, 5, **{"2. high": "4"})],
-            raw_earnings=[landed({}, symbol=symbol, fiscal_date_ending="2024-03-31", report_type="half") for symbol in "BC"],
+            raw_earnings=[
+                landed({}, symbol=symbol, fiscal_date_ending="2024-03-31", report_type="half") for symbol in "BC"
+            ],
             fundamental_versions=[version("D", "2024-01-01", "2024-04-01"), *[version("D", "2024-03-01")] * 3],
         )
     )
@@ -65,6 +67,9 @@ def test_null_keys_repeat_unless_ignored(spark):
 
 def test_freshness_grades_turn_just_past_their_limits(spark):
     ages = {"rsi": 36, "macd": 37, "adx": 72, "bbands": 73}
-    rows = [landed({}, LOADED - timedelta(hours=age), symbol="A", trade_date="", endpoint=feed) for feed, age in ages.items()]
+    rows = [
+        landed({}, LOADED - timedelta(hours=age), symbol="A", trade_date="", endpoint=feed)
+        for feed, age in ages.items()
+    ]
     grades = dict(rows_of(monitors.source_freshness(inputs_of(spark, raw_technicals=rows), LOADED), "feed", "status"))
     assert [grades[feed] for feed in [*ages, "daily_prices"]] == ["pass", "warn", "warn", "error", "error"]

@@ -25,7 +25,9 @@ def test_no_model_uses_python_a_product_or_a_global_window(large_models):
 
 
 def test_bars_are_shuffled_and_sorted_once_on_their_way_into_the_fact(large_models):
-    plan = plan_of(large_models.metrics("volatility_20d", "high_52w", "beta", "reported_eps", "rsi", "article_count", "sector"))
+    plan = plan_of(
+        large_models.metrics("volatility_20d", "high_52w", "beta", "reported_eps", "rsi", "article_count", "sector")
+    )
     down_to_the_bars = plan[: plan.index("Union")]
     assert (down_to_the_bars.count("Exchange"), down_to_the_bars.count("Sort [")) == (1, 1)
 

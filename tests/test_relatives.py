@@ -16,25 +16,39 @@ from tests.support import assert_rows, closes_of, frame, rows_of
 def test_components_join_long_chains_and_hubs_across_batches(spark):
     chance = random.Random(1)
     nodes = chance.sample(range(1000), 1000)
-    chain, star, ring = nodes[:500], nodes[500:900], nodes[900:910]
+    chain = nodes[:500]
+    star = nodes[500:900]
+    ring = nodes[900:910]
     edges = [*pairwise(chain), *((star[0], spoke) for spoke in star), *pairwise([*ring, *ring]), (nodes[-1], nodes[-1])]
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
     found = connected_components(frame(session, chance.sample(edges, len(edges)), a="int", b="int"))
-    assert rows_of(found) == sorted((node, min(group)) for group in (chain, star, ring) for node in set(group) - {min(group)})
+    assert rows_of(found) == sorted(
+        (node, min(group)) for group in (chain, star, ring) for node in set(group) - {min(group)}
+    )
 
 
 @pytest.mark.parametrize(("min_shared", "one_in"), [(3, 50), (2, 5)])
 def test_frequent_partners_are_exact(spark, min_shared, one_in):
     chance = random.Random(one_in)
     popularity = [1 / (rank + 1) for rank in range(200)]
-    lists = [sorted(set(chance.choices(range(200), popularity, k=chance.choice([0, 1, 2, 3, 9, 40])))) for _ in range(300)]
-    baskets = [(number, items, chance.choice([1, 1, 1, 4])) for number, items in enumerate([*lists, [*range(150)], [*range(50, 220)]])]
-    totals, shared = Counter(), Counter()
+    lists = [
+        sorted(set(chance.choices(range(200), popularity, k=chance.choice([0, 1, 2, 3, 9, 40])))) for _ in range(300)
+    ]
+    baskets = [
+        (number, items, chance.choice([1, 1, 1, 4]))
+        for number, items in enumerate([*lists, [*range(150)], [*range(50, 220)]])
+    ]
+    totals = Counter()
+    shared = Counter()
     for _, items, weight in baskets:
         totals.update(dict.fromkeys(items, weight))
         shared.update(dict.fromkeys(combinations(items, 2), weight))
-    expected = [(a, b) for (a, b), both in shared.items() if both >= min_shared and both * one_in >= totals[a] + totals[b] - both]
+    expected = [
+        (a, b)
+        for (a, b), both in shared.items()
+        if both >= min_shared and both * one_in >= totals[a] + totals[b] - both
+    ]
 
     rows = frame(spark, baskets, basket="int", items="array<int>", weight="bigint")
     found = frequent_partners(rows, item_totals(rows, min_shared, one_in), min_shared, one_in)
@@ -65,7 +79,8 @@ def test_best_peers_do_not_depend_on_the_tiling(spark, monkeypatch, tile_series)
     ranked = {symbol: [] for symbol in series}
     for symbol, peer in permutations(series, 2):
         common = ~np.isnan(series[symbol] + series[peer])
-        x, y = series[symbol][common], series[peer][common]
+        x = series[symbol][common]
+        y = series[peer][common]
         if len(x) >= 40 and np.ptp(x) and np.ptp(y):
             ranked[symbol].append((peer, len(x), np.corrcoef(x, y)[0, 1]))
     expected = [

@@ -4,8 +4,9 @@ import pytest
 
 from quotemill.cli import main
 from quotemill.models.catalog import Models
+from quotemill.models.fact import FACT
 from quotemill.models.fundamentals import VERSIONS
-from quotemill.models.marts import FACT, MARTS
+from quotemill.models.marts import MARTS
 from quotemill.plans import audit, daily
 from quotemill.plans.build import build_warehouse
 from quotemill.plans.gate import Candidate
@@ -45,7 +46,11 @@ def test_a_stopped_run_resumes_and_a_finished_one_can_be_repeated(spark, warehou
     repeated = daily.run_day(warehouse, inputs, CLOCK)
 
     assert resumed.status.published and repeated.status.published
-    assert rows_of(resumed.fact, "symbol", "close", "sector") == [("A", 10, "MINING"), ("A", 11, "MINING"), ("B", 5, None)]
+    assert rows_of(resumed.fact, "symbol", "close", "sector") == [
+        ("A", 10, "MINING"),
+        ("A", 11, "MINING"),
+        ("B", 5, None),
+    ]
     assert rows_of(warehouse.layer("marts").read(FACT)) == rows_of(resumed.fact)
     assert rows_of(warehouse.layer("snapshots").read(VERSIONS), "symbol", "valid_from") == [("A", CLOCK)]
     log = warehouse.layer("audit")
@@ -74,7 +79,10 @@ def test_operating_a_warehouse_from_the_command_line(warehouse, tmp_path_factory
     last_good = visible(warehouse)
 
     closes = {"A": 22, "B": "N/A", "C": 1}
-    next_day = [response(ord(symbol), "daily_prices", symbol, price_payload({"2025-03-04": close})) for symbol, close in closes.items()]
+    next_day = [
+        response(ord(symbol), "daily_prices", symbol, price_payload({"2025-03-04": close}))
+        for symbol, close in closes.items()
+    ]
     assert run("load", "--symbols", "a,b", "--feeds", "prices", responses=next_day) == 0
     assert run("build") == 1
     assert "cast_failures=1" in capsys.readouterr().out

@@ -18,10 +18,14 @@ def by_date(rows, *columns: str) -> list[tuple]:
 
 def test_a_week_across_new_year(spark):
     closes = {"2024-12-27": 100.0, "2024-12-30": 110.0, "2024-12-31": 99.0, "2025-01-02": 99.0, "2025-01-03": 121.0}
-    rows = frame(spark, [("A", day(one), close) for one, close in closes.items()], symbol="string", date="date", close="double")
+    rows = frame(
+        spark, [("A", day(one), close) for one, close in closes.items()], symbol="string", date="date", close="double"
+    )
     measured = series.with_period_to_date(series.with_drawdown(with_returns(rows)), PERIOD_RETURNS)
     assert_rows(
-        by_date(measured, "daily_return", "volatility_20d", "current_drawdown", "max_drawdown_to_date", *PERIOD_RETURNS),
+        by_date(
+            measured, "daily_return", "volatility_20d", "current_drawdown", "max_drawdown_to_date", *PERIOD_RETURNS
+        ),
         [
             (None, None, 0, 0, 0, 0, 0),
             (0.1, None, 0, 0, 0, 0.1, 0.1),

@@ -53,7 +53,10 @@ def test_the_latest_fetch_wins_even_if_it_arrives_first(warehouse, deliver):
 
 def test_late_captures_split_move_and_undo_versions(warehouse, deliver):
     def history_after(*captures) -> list[tuple]:
-        rows = [response(number, "overview", "A", overview_payload(cap), f"2024-{month:02d}-01") for number, month, cap in captures]
+        rows = [
+            response(number, "overview", "A", overview_payload(cap), f"2024-{month:02d}-01")
+            for number, month, cap in captures
+        ]
         responses.start_fundamentals_history(warehouse, deliver("responses", *rows)).awaitTermination()
         return rows_of(read_live(warehouse, VERSIONS), "month(valid_from)", "month(valid_to)", "market_cap")
 
@@ -63,7 +66,8 @@ def test_late_captures_split_move_and_undo_versions(warehouse, deliver):
 
 
 def test_a_revision_takes_its_article_out_of_the_old_day(warehouse, deliver):
-    first, other = article(1, "A", "u", "20240102T090000", "1"), article(2, "A", "v", "20240802T090000", "0")
+    first = article(1, "A", "u", "20240102T090000", "1")
+    other = article(2, "A", "v", "20240802T090000", "0")
     revised = article(3, "A", "u", "20240802T100000", "0.5")
     for arrivals in ([first, other], [revised], [first]):
         sentiment.start_daily_sentiment(warehouse, deliver("raw_news", *arrivals)).awaitTermination()
@@ -79,7 +83,11 @@ def test_prices_and_news_meet_whichever_comes_first(spark, warehouse, deliver):
     for bars, news in deliveries:
         streams = deliver("raw_prices", *bars), deliver("raw_news", news)
         sentiment.start_price_sentiment(warehouse, *streams, watchlist).awaitTermination()
-    assert [row[2:] for row in rows_of(read_live(warehouse, sentiment.PRICE_SENTIMENT))] == [(10, -1, 1), (None, 1, 1), (12, None, 0)]
+    assert [row[2:] for row in rows_of(read_live(warehouse, sentiment.PRICE_SENTIMENT))] == [
+        (10, -1, 1),
+        (None, 1, 1),
+        (12, None, 0),
+    ]
 
 
 def test_late_and_restated_bars_take_their_place_in_the_drawdown(warehouse, deliver):
@@ -87,7 +95,12 @@ def test_late_and_restated_bars_take_their_place_in_the_drawdown(warehouse, deli
         drawdowns.start_drawdown_monitor(warehouse, deliver("raw_prices", *bars)).awaitTermination()
         return [row[2:] for row in rows_of(read_live(warehouse, drawdowns.DRAWDOWNS))]
 
-    bars = [bar("A", "2024-03-01", 50), bar("A", "2024-03-04", 40), bar("A", "2024-04-01", 80), bar("A", "2024-04-02", 0)]
+    bars = [
+        bar("A", "2024-03-01", 50),
+        bar("A", "2024-03-04", 40),
+        bar("A", "2024-04-01", 80),
+        bar("A", "2024-04-02", 0),
+    ]
     assert_rows(figures_after(*bars), [(3, 80, 80, 0, -0.2)])
     assert_rows(figures_after(bar("A", "2023-12-01", 100), bars[0]), [(4, 80, 100, -0.2, -0.6)])
     assert_rows(figures_after(bar("A", "2024-03-04", 70, at("2025-02-01"))), [(4, 80, 100, -0.2, -0.5)])

@@ -11,8 +11,15 @@ from tests.support import at, day, frame, rows_of
 
 
 def test_as_of_join_takes_the_latest_value_even_if_null(spark):
-    events = [("A", day("2024-01-02"), 1), ("A", day("2024-01-02"), 2), ("A", day("2024-01-04"), None), ("C", date.min, 3)]
-    days = [(key, date(2024, 1, number)) for key, number in [("A", 1), ("A", 2), ("A", 3), ("A", 3), ("A", 5), ("B", 3)]]
+    events = [
+        ("A", day("2024-01-02"), 1),
+        ("A", day("2024-01-02"), 2),
+        ("A", day("2024-01-04"), None),
+        ("C", date.min, 3),
+    ]
+    days = [
+        (key, date(2024, 1, number)) for key, number in [("A", 1), ("A", 2), ("A", 3), ("A", 3), ("A", 5), ("B", 3)]
+    ]
     timelines = {"value": frame(spark, events, key="string", date="date", value="int")}
     joined = as_of_join(frame(spark, days, key="string", date="date"), timelines, ["key"], "date")
     assert rows_of(joined) == [(*row, value) for row, value in zip(days, [None, 2, 2, 2, None, None])]
@@ -27,7 +34,9 @@ def test_interval_join_finds_the_latest_span_that_covers_each_day(spark, origin)
             start = origin + timedelta(offset)
             ends = [None, date.max, *(start + timedelta(length) for length in [-3, 0, *range(1, 40), 130])]
             spans.append((key, start, chance.choice(ends), rank))
-    days = [(key, one) for key in range(30) for one in [date.max, *(origin + timedelta(step) for step in range(-2, 340))]]
+    days = [
+        (key, one) for key in range(30) for one in [date.max, *(origin + timedelta(step) for step in range(-2, 340))]
+    ]
 
     def winner(key: int, one: date):
         covering = (rank for own, start, end, rank in spans if own == key and start <= one and (not end or one < end))
@@ -52,5 +61,7 @@ def test_every_overlapping_pair_is_found_once(spark):
         for (key, start, end), (other_key, other_start, other_end) in permutations(periods, 2)
         if key == other_key and start < other_start < end and start < other_end
     ]
-    found = overlapping_pairs(frame(spark, periods, key="int", start="timestamp", stop="timestamp"), ["key"], "start", "stop")
+    found = overlapping_pairs(
+        frame(spark, periods, key="int", start="timestamp", stop="timestamp"), ["key"], "start", "stop"
+    )
     assert rows_of(found) == sorted(expected)

@@ -5,7 +5,8 @@ import json
 from quotemill.ingest.validation import screen
 from tests.support import inputs_of, overview_payload, price_payload, response, rows_of
 
-SERIES, RSI = "Time Series (Daily)", "Technical Analysis: RSI"
+SERIES = "Time Series (Daily)"
+RSI = "Technical Analysis: RSI"
 EARNINGS = {"symbol": "A", "annualEarnings": [], "quarterlyEarnings": [{"fiscalDateEnding": "2024-12-31"}]}
 VERDICTS = [
     ("daily_prices", "A", price_payload({}), None),

@@ -46,7 +46,11 @@ def test_replaced_partitions_may_end_up_empty_and_others_are_protected(spark, wa
 
 @pytest.mark.parametrize(
     ("columns", "fault"),
-    [(["year"], "value is missing"), (["*", "1 AS more"], "more is extra"), (["value", "1L AS year"], "year is retyped")],
+    [
+        (["year"], "value is missing"),
+        (["*", "1 AS more"], "more is extra"),
+        (["value", "1L AS year"], "year is retyped"),
+    ],
 )
 def test_rows_with_other_columns_are_refused(spark, warehouse, columns, fault):
     with pytest.raises(SchemaMismatch, match=fault):
@@ -55,7 +59,8 @@ def test_rows_with_other_columns_are_refused(spark, warehouse, columns, fault):
 
 
 def test_a_changed_declaration_needs_a_full_rewrite(spark, warehouse):
-    layer, wider = warehouse.layer("marts"), replace(YEARLY, schema={**SCHEMA, "more": "int"})
+    layer = warehouse.layer("marts")
+    wider = replace(YEARLY, schema={**SCHEMA, "more": "int"})
     rows = layer.save(YEARLY, frame(spark, [(2024, "a")], **SCHEMA)).selectExpr("*", "1 AS more")
     with pytest.raises(SchemaMismatch):
         layer.write(wider, rows, replacing=["of=2024"])
@@ -65,7 +70,9 @@ def test_a_changed_declaration_needs_a_full_rewrite(spark, warehouse):
 @pytest.mark.parametrize("bad_line", ["0070,Again,true", "B,,true", "B,No flag,"])
 def test_a_faulty_list_replaces_neither_list(warehouse, tmp_path, bad_line):
     def load(watchlist_line: str, fund: str) -> None:
-        (tmp_path / "watchlist.csv").write_text(f'symbol,company_name,is_active\n0070,"A, ""B""",true\n{watchlist_line}\n')
+        (tmp_path / "watchlist.csv").write_text(
+            f'symbol,company_name,is_active\n0070,"A, ""B""",true\n{watchlist_line}\n'
+        )
         (tmp_path / "sector_etfs.csv").write_text(f"sector,etf_symbol\nMINING,{fund}\n")
         load_seeds(warehouse, str(tmp_path))
 
@@ -80,7 +87,9 @@ def test_a_faulty_list_replaces_neither_list(warehouse, tmp_path, bad_line):
 
 def test_on_a_cluster_scratch_space_is_the_shared_checkpoint_folder():
     def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
