@@ -7,6 +7,7 @@ from quotemill.operators.components import connected_components
 from quotemill.operators.cooccurrence import frequent_partners, item_totals
 from quotemill.operators.correlation import best_correlated
 from quotemill.operators.series import DAY_KEY
+from quotemill.operators.skew import join_per_key
 from quotemill.session import materialize
 
 
@@ -34,10 +35,10 @@ def co_mention_groups(stories: DataFrame, min_stories: int = 3, one_in: int = 50
     totals = materialize(item_totals(baskets, min_stories, one_in), "ticker-totals")
     members = connected_components(frequent_partners(baskets, totals, min_stories, one_in)).toDF("ticker", "root")
     sizes = members.groupBy(*named(group_id="root")).agg(*named(others="count(*)"))
-    return (
+    grouped = (
         totals.selectExpr("item AS ticker", "total AS stories")
         .join(members, "ticker", "left")
         .selectExpr("ticker", "stories", "coalesce(root, ticker) AS group_id")
-        .join(sizes, "group_id", "left")
-        .selectExpr("ticker", "stories", "group_id", "coalesce(others, 0) + 1 AS group_size")
     )
+    sized = join_per_key(grouped, sizes, ["group_id"], "left")
+    return sized.selectExpr("ticker", "stories", "group_id", "coalesce(others, 0) + 1 AS group_size")

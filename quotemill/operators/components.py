@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.functions.text import named
+from quotemill.operators.skew import join_per_key
 from quotemill.session import materialize
 
 
@@ -53,14 +54,14 @@ def _find_root(parents: dict, node):
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to the least node that it knows. Links run from greater to lesser."""
     least = links.groupBy("node").agg(*named(least="min(root)")).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    return join_per_key(links, least, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(*named(least="min(root)"))
-    moved = links.join(least, "node").selectExpr("if(root = least, node, root) AS node", "least AS root")
-    return moved.distinct()
+    with_least = join_per_key(links, least, ["node"])
+    return with_least.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

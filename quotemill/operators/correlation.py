@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.text import named
 from quotemill.operators.ordering import top_per_key
+from quotemill.operators.skew import join_per_key
 
 TILE_SERIES = 512
 DAYS_PER_PRODUCT = 2048
@@ -40,7 +41,7 @@ def best_correlated(
     )
     tile_counts = groups.groupBy("peer_group").agg(*named(tiles=f"ceil(count(*) / {tile_series:d})"))
     matches = (
-        series.join(groups.join(tile_counts, "peer_group"), "symbol")
+        series.join(join_per_key(groups, tile_counts, ["peer_group"]), "symbol")
         .selectExpr("*", "pmod(xxhash64(symbol), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
         .selectExpr(
             "peer_group", "symbol", "points", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.text import listed, named
 from quotemill.operators.ordering import with_next
 from quotemill.operators.reshape import union_all
+from quotemill.operators.skew import join_per_key
 
 # Any span within the years 1 to 9999 is shorter than 2 ** 22 days, or 2 ** 59 microseconds.
 DAY_BITS = 22
@@ -73,12 +74,8 @@ def overlapping_pairs(periods: DataFrame, keys: Sequence[str], start: str, end:
         .selectExpr(*keys, f"{start} AS earlier", "unix_micros(_next) AS _from", f"unix_micros({end}) AS _until")
     )
     reach = overrunning.groupBy(*keys).agg(*named(_from="min(_from)", _until="max(_until)"))
-    within_reach = (
-        periods.selectExpr(*keys, f"{start} AS later", f"unix_micros({start}) AS _at", end)
-        .join(reach, list(keys))
-        .where("_from <= _at AND _at < _until")
-        .drop("_from", "_until")
-    )
+    starts = periods.selectExpr(*keys, f"{start} AS later", f"unix_micros({start}) AS _at", end)
+    within_reach = join_per_key(starts, reach, keys).where("_from <= _at AND _at < _until").drop("_from", "_until")
     return (
         _covering_blocks(overrunning, "_from", "_until")
         .join(_enclosing_blocks(within_reach, "_at", MICROSECOND_BITS), [*keys, *_BLOCK])

@@ -25,20 +25,29 @@ REQUIRED_SETTINGS = {
 TUNING = {
     # Rows that are partitioned by symbol may join on symbol and date without another shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Split a join's hot keys even where the next step would have reused the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled megabyte is some 100,000 daily rows, which is too much window work to leave to one core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+# Settings that can only be made before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build generates more classes than the default cache holds, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 MAX_CONCURRENT_ACTIONS = 8
-# Spark does not cut files into splits below this size, however many cores are idle.
-MIN_SPLIT_BYTES = 4 << 20
-# Below this size, one task finishes sooner than a shuffle would.
-MIN_SPREAD_BYTES = 256 << 10
+# Spark reads a file of this size in only a few tasks, however many cores are idle.
+SMALL_INPUT_BYTES = 32 << 20
+# A task is worth its overhead from about this much compressed JSON on.
+BYTES_PER_TASK = 64 << 10
 
 
 def build_session(name: str = "quotemill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a batch job. Master, memory and parallelism come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return configure(SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate())
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -73,15 +82,15 @@ def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash an input that is too small to give each core a split over all cores, ahead of costly per-row work.
+    """Hash a small input over the cores that its few splits would leave idle, ahead of costly per-row work.
 
     Larger inputs pass unchanged: they are parsed where they are read, and only the narrow result is shuffled.
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if MIN_SPREAD_BYTES < size < cores * MIN_SPLIT_BYTES else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:

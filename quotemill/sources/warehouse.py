@@ -46,7 +46,7 @@ class Table:
 def displaced_by(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that a batch may replace. Only hashes of keys are shuffled; a collision just adds a row."""
     hashed = f"xxhash64({listed(keys)}) AS _key"
-    return stored.selectExpr("*", hashed).join(batch.selectExpr(hashed), "_key", "semi")
+    return stored.selectExpr("*", hashed).join(batch.selectExpr(hashed).distinct(), "_key", "semi")
 
 
 class Layer:

@@ -36,13 +36,12 @@ def start_drawdown_monitor(warehouse: Warehouse, raw_prices: DataFrame, every: s
 def update_drawdowns(layer: Layer, changed: DataFrame) -> None:
     """Store the changed months, and combine the months of their symbols again."""
     touched = MONTHS.partitions_of(changed) if MONTHS in layer else ()
-    layer.write(
-        MONTHS, layer.read(MONTHS, touched).join(changed, ["symbol", "month"], "anti").unionByName(changed), touched
-    )
+    other_months = layer.read(MONTHS, touched).join(changed, ["symbol", "month"], "anti")
+    layer.write(MONTHS, other_months.unionByName(changed), replacing=touched)
+
     combined = combine_months(layer.read(MONTHS).join(changed, "symbol", "semi"))
-    layer.write(
-        DRAWDOWNS, layer.read(DRAWDOWNS).join(changed, "symbol", "anti").unionByName(combined).hint("rebalance")
-    )
+    other_symbols = layer.read(DRAWDOWNS).join(changed, "symbol", "anti")
+    layer.write(DRAWDOWNS, other_symbols.unionByName(combined).hint("rebalance"))
 
 
 def summarise_months(bars: DataFrame) -> DataFrame:
