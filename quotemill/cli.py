@@ -104,7 +104,8 @@ def build(warehouse: Warehouse, inputs: Inputs, options: Options) -> bool:
 
 def drift(warehouse: Warehouse, inputs: Inputs, _: Options) -> None:
     """Count the rows on which the published fact differs from a full refresh."""
-    differences = fact_drift(warehouse.layer("marts").read(FACT), Models(current_state(warehouse, inputs)))
+    rebuilt = Models(current_state(warehouse, inputs)).daily_equity_metrics
+    differences = fact_drift(warehouse.layer("marts").read(FACT), rebuilt)
     _show(differences.groupBy("difference", "changed_columns").count().orderBy("count", ascending=False))
 
 

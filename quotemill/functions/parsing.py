@@ -3,7 +3,7 @@
 Spark's own casts are too forgiving for this: they read ``12d`` as a number and ``2024-1-3`` as a date.
 """
 
-from quotemill.functions.text import Schema, ddl
+from quotemill.functions.text import Schema, ddl, let
 
 # What the vendor writes in place of a number that it does not have.
 MISSING_MARKS = ("None", "-", ".", "")
@@ -47,7 +47,7 @@ def json_document(text: str) -> str:
     """
     wrapped = f"try_cast(try_parse_json(concat('[', {text}, ',', crc32({text}), ']')) AS array<variant>)"
     whole = f"try_cast(get(parts, 1) AS bigint) = crc32({text})"
-    return f"transform(array({wrapped}), parts -> if({whole}, get(parts, 0), NULL))[0]"
+    return let("parts", wrapped, f"if({whole}, get(parts, 0), NULL)")
 
 
 def is_json_string(variant: str) -> str:

@@ -39,6 +39,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def contains_any(text: str, phrases: Iterable[str]) -> str:
     """Whether the text holds one of the lower-case phrases, in any case."""
     return "(" + " OR ".join(f"contains(lower({text}), '{phrase}')" for phrase in phrases) + ")"

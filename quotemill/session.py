@@ -29,6 +29,11 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled megabyte is some 100,000 daily rows, which is too much window work to leave to one core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Without watermarks a stream's state grows with its history, so it belongs on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # Settings that can only be made before a session starts.
 STARTUP_SETTINGS = {
@@ -106,12 +111,9 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small jobs fill the gaps left by large ones."""
-
-    def submit(pool: ThreadPoolExecutor, item: Item):
-        return pool.submit(inheritable_thread_target(spark)(action), item)
-
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        return [future.result() for future in [submit(pool, item) for item in items]]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

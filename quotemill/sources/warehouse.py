@@ -20,6 +20,10 @@ from quotemill.session import configure, empty_frame, scratch_folder
 from quotemill.sources.files import Folder
 
 
+class ConcurrentWrite(RuntimeError):
+    """Two jobs have changed one table at the same time."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, declared columns and layout."""
@@ -59,6 +63,8 @@ class Layer:
         self.last_batch: int | None = release["batch"]
         self._tables: dict[str, dict] = release["tables"]
         self._written: set[str] = set()
+        self._amended: dict[str, dict | None] = {}
+        """For each table that was only partly replaced, the published state that this built on."""
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
@@ -91,6 +97,8 @@ class Layer:
         written = self._write_files(table, rows)
         if clashes := kept.keys() & written.keys():
             raise ValueError(f"{table.name}: rows fall in partitions that are not being replaced: {sorted(clashes)}")
+        if replacing is not None and table.name not in self._written:
+            self._amended[table.name] = self._tables.get(table.name)
         self._tables[table.name] = {"schema": dict(table.schema), "locations": kept | written}
         self._written.add(table.name)
         return set(written)
@@ -104,7 +112,7 @@ class Layer:
         another partition, the stored rows that are :func:`displaced_by` the batch must be given too.
         """
         if not self.partitions(table):
-            return self.write(table, merge(batch))
+            return self.write(table, merge(batch), replacing=())
         touched = table.partitions_of(batch, *displaced)
         if touched:
             self.write(table, merge(self.read(table, touched).unionByName(batch)), replacing=touched)
@@ -117,13 +125,20 @@ class Layer:
         return self.read(table)
 
     def publish(self, batch: int | None = None) -> None:
-        """Show all tables written through this object to readers, in one step. A stream notes its ``batch`` here."""
-        if self._written:
-            newest = self._newest_release()
-            tables = newest["tables"] | {name: self._tables[name] for name in self._written}
-            release = {"number": newest["number"] + 1, "batch": batch, "tables": tables}
-            self._folder.create_text(f"_releases/{release['number']:010d}.json", json.dumps(release, indent=1))
-            self._written.clear()
+        """Show all tables written through this object to readers, in one step. A stream notes its ``batch`` here.
+
+        Raises, rather than lose the other's rows, if another job has meanwhile published a table that was amended.
+        """
+        if not self._written:
+            return
+        newest = self._newest_release()
+        if overtaken := [name for name, base in self._amended.items() if newest["tables"].get(name) != base]:
+            raise ConcurrentWrite(f"Another job has changed {listed(overtaken)} in {self._folder.path}; run again.")
+        tables = newest["tables"] | {name: self._tables[name] for name in self._written}
+        release = {"number": newest["number"] + 1, "batch": batch, "tables": tables}
+        self._folder.create_text(f"_releases/{release['number']:010d}.json", json.dumps(release, indent=1))
+        self._written.clear()
+        self._amended.clear()
 
     def unused_folders(self) -> list[str]:
         """The written folders that the newest release no longer needs: replaced, rejected or left by a job that died.

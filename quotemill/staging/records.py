@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quotemill.functions.parsing import MISSING_MARKS, UNPARSED, compact_timestamp, iso_date, json_fields, number
-from quotemill.functions.text import Schema, listed, quoted
+from quotemill.functions.text import Schema, let, listed, quoted
 from quotemill.operators.reshape import evaluate_once
 from quotemill.sources import feeds
 from quotemill.sources.feeds import RawTable
@@ -127,7 +127,7 @@ def read_fields(rows: DataFrame, table: RawTable, *columns: str) -> DataFrame:
 
     texts = {field.key: "string" for field in fields}
     if MENTIONS in columns:
-        parsed = _parse_nested(rows, {**texts, "ticker_sentiment": _MENTIONS_TYPE})
+        parsed = evaluate_once(rows, parsed=_nested_fields({**texts, "ticker_sentiment": _MENTIONS_TYPE}))
         typed.append(f"parsed.ticker_sentiment AS {MENTIONS}")
     else:
         parsed = evaluate_once(rows, parsed=json_fields("record", texts))
@@ -142,8 +142,8 @@ def _fault(name: str, text: str, column: str, excused: tuple[str, ...]) -> str:
     return f"if({column} IS NULL AND {present}, array(struct('{name}' AS field, {text} AS bad_text)), array())"
 
 
-def _parse_nested(rows: DataFrame, fields: Schema) -> DataFrame:
-    """Parse records that hold an array into ``parsed``.
+def _nested_fields(fields: Schema) -> str:
+    """A struct of the fields of a record that holds an array.
 
     One array element of the wrong type makes ``from_json`` lose the rest of the record. The few records that it
     flags are read again as variants, which is slower but nulls only that element.
@@ -152,6 +152,4 @@ def _parse_nested(rows: DataFrame, fields: Schema) -> DataFrame:
     struct_type = f"struct<{listed(f'{name}:{type_name}' for name, type_name in fields.items())}>"
     clean = f"struct({listed(f'quick.{name} AS {name}' for name in fields)})"
     careful = f"try_variant_get(try_parse_json(record), '$', '{struct_type}')"
-    return evaluate_once(
-        rows.selectExpr("*", f"{quick} AS quick"), parsed=f"if(quick.{UNPARSED} IS NULL, {clean}, {careful})"
-    )
+    return let("quick", quick, f"if(quick.{UNPARSED} IS NULL, {clean}, {careful})")

@@ -23,7 +23,7 @@ def test_on_appended_bars_a_refresh_equals_a_full_build(spark, warehouse):
 
     models = Models(inputs_of(spark, raw_prices=bars, watchlist=followed("A")))
     refresh_fact(marts, models)
-    assert rows_of(fact_drift(marts.read(FACT), models)) == []
+    assert rows_of(fact_drift(marts.read(FACT), models.daily_equity_metrics)) == []
     assert len(before - set(marts.read(FACT).inputFiles())) == 1
 
 

@@ -1,5 +1,6 @@
 """The scheduled day, the publishing gate and the command line, end to end."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill.cli import main
@@ -10,7 +11,18 @@ from quotemill.models.marts import MARTS
 from quotemill.plans import audit, daily
 from quotemill.plans.build import build_warehouse
 from quotemill.plans.gate import Candidate
-from tests.support import at, bar, followed, inputs_of, overview_payload, price_payload, response, rows_of, write_tables
+from tests.support import (
+    arrow_table,
+    at,
+    bar,
+    followed,
+    inputs_of,
+    overview_payload,
+    price_payload,
+    response,
+    rows_of,
+    write_tables,
+)
 
 CLOCK = at("2025-03-04 12:00")
 SOUND_DAY = {
@@ -92,3 +104,26 @@ def test_operating_a_warehouse_from_the_command_line(warehouse, tmp_path_factory
     assert rows_of(warehouse.layer("audit").read(audit.HELD_BACK), "symbol") == [("B",)]
     assert run("report", "top_movers") == 0
     assert "|A|AWorks|1.0|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_filling_an_empty_warehouse_step_by_step(warehouse, tmp_path, capsys):
+    def run(*arguments: str) -> str:
+        assert main([*arguments, "--warehouse", warehouse.root, "--clock", "2025-03-04T13:00+01:00"]) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    for name, responses in {"backlog": SOUND_DAY["responses"][:1], "inbox": SOUND_DAY["responses"][1:]}.items():
+        (tmp_path / name).mkdir()
+        pq.write_table(arrow_table("responses", responses), tmp_path / name / "responses.parquet")
+    (tmp_path / "watchlist.csv").write_text("symbol,company_name,is_active\nA,A Works,true\n")
+    (tmp_path / "sector_etfs.csv").write_text("sector,etf_symbol\nMINING,FUND\n")
+
+    run("seeds", str(tmp_path))
+    assert "|2025-03-03|1|0|1|1|" in run("catch-up", "--inputs", str(tmp_path / "backlog"))
+    run("stream", str(tmp_path / "inbox"))
+    run("replay")
+    assert "|overview|2025-03-0306:00:00|30.0|pass|" in run("freshness")
+    run("snapshot")
+    assert "Published." in run("build")
+    assert "|2025-03-03|11.0|" in run("history", "A")
+    assert "|A|AWorks|MINING|2025-03-03|" in run("report", "latest_risk")
+    assert "missing" not in run("drift")

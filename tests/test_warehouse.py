@@ -9,7 +9,7 @@ import pytest
 from quotemill.operators.compare import SchemaMismatch
 from quotemill.session import scratch_folder
 from quotemill.sources.seeds import InvalidSeed, load_seeds, stored_seeds
-from quotemill.sources.warehouse import Table
+from quotemill.sources.warehouse import ConcurrentWrite, Table
 from tests.support import frame, rows_of
 
 SCHEMA = {"year": "int", "value": "string"}
@@ -44,6 +44,17 @@ def test_replaced_partitions_may_end_up_empty_and_others_are_protected(spark, wa
     assert rows_of(layer.read(YEARLY)) == [(2023, "a"), (2025, "c")]
 
 
+def test_of_two_overlapping_upserts_the_later_is_refused(spark, warehouse):
+    first = warehouse.layer("marts")
+    second = warehouse.layer("marts")
+    first.upsert(YEARLY, frame(spark, [(2024, "a")], **SCHEMA), lambda rows: rows.distinct())
+    second.upsert(YEARLY, frame(spark, [(2024, "b")], **SCHEMA), lambda rows: rows.distinct())
+    first.publish()
+    with pytest.raises(ConcurrentWrite):
+        second.publish()
+    assert rows_of(warehouse.layer("marts").read(YEARLY)) == [(2024, "a")]
+
+
 @pytest.mark.parametrize(
     ("columns", "fault"),
     [
