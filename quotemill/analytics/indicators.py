@@ -7,8 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from quotemill.functions.ratios import snap_to_zero
-from quotemill.operators.series import BY_DATE, DAY_KEY, last_rows
+from quotemill.functions.text import named
+from quotemill.operators.reshape import union_all
+from quotemill.operators.series import BY_DATE, DAY_KEY, last_rows, positive_closes
 from quotemill.operators.smoothing import exponential_average, scan_series, wilder_average
+from quotemill.session import materialize
+from quotemill.staging.records import INDICATORS
 
 MACD_RESIDUE = 1e-9
 # Upward and downward moves are compared at this many decimals, so that equal moves tie despite binary fractions.
@@ -71,6 +75,28 @@ def directional_index(prices: DataFrame, period: int = 14) -> DataFrame:
     return scan_series(sound, ["high", "low", "close"], ["plus_di", "minus_di", "adx"], lines)
 
 
+def reconcile(prices: DataFrame, vendor: DataFrame) -> DataFrame:
+    """Per symbol and indicator, how far the vendor's long series lies from the figures that the bars give.
+
+    ``days`` counts the days that have both. ``bias`` is the mean of the vendor's value less the computed one.
+    """
+    vendor = materialize(vendor, "vendor-indicators")
+    covered = prices.selectExpr(*DAY_KEY, "high", "low", "close").join(vendor.select("symbol").distinct(), "symbol")
+    bars = materialize(covered, "covered-bars")
+    closes = positive_closes(bars)
+    computed = union_all(
+        wide.unpivot(DAY_KEY, [name for name in wide.columns if name in INDICATORS], "indicator", "computed")
+        for wide in (relative_strength(closes), macd(closes), directional_index(bars), bollinger_bands(closes))
+    )
+    return (
+        vendor.join(computed, [*DAY_KEY, "indicator"])
+        .selectExpr("symbol", "indicator", "value - computed AS gap")
+        .where("gap IS NOT NULL")
+        .groupBy("symbol", "indicator")
+        .agg(*named(days="count(*)", bias="avg(gap)", mean_gap="avg(abs(gap))", max_gap="max(abs(gap))"))
+    )
+
+
 def _where_dominant(move: np.ndarray, opposite: np.ndarray) -> np.ndarray:
     return np.where((move > 0) & (move.round(MOVE_DECIMALS) > opposite.round(MOVE_DECIMALS)), move, 0.0)
 

@@ -33,6 +33,12 @@ def adx_from_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.directional_index(Models.read(spark, data_dir).stage_prices)
 
 
+def indicator_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the vendor's indicators lies from the one computed from the symbol's bars."""
+    models = Models.read(spark, data_dir)
+    return indicators.reconcile(models.stage_prices, models.stage_technicals)
+
+
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar restated for the share splits that came after it."""
     return bars.split_adjusted(Models.read(spark, data_dir).stage_prices)

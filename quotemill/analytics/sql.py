@@ -9,7 +9,7 @@ from quotemill.models.sql import (
     REPORTED_EARNINGS,
 )
 from quotemill.sql import given, text
-from quotemill.staging.sql import MENTIONS, STAGE_PRICES, STORIES
+from quotemill.staging.sql import MENTIONS, STAGE_PRICES, STAGE_TECHNICALS, STORIES
 
 POSITIVE_BARS = f"SELECT *, row_number() OVER w AS bar FROM ({STAGE_PRICES}) WHERE close > 0 {BY_DATE}"
 
@@ -74,6 +74,18 @@ ADX_FROM_PRICES = given(
     FROM averages WHERE span IS NOT NULL""",
 )
 
+INDICATOR_RECONCILIATION = given(
+    f"""
+    SELECT symbol, indicator, count(*) AS days, avg(value - own) AS bias, avg(abs(value - own)) AS mean_gap,
+           max(abs(value - own)) AS max_gap
+    FROM ({STAGE_TECHNICALS}) JOIN computed USING (symbol, date, indicator) WHERE value IS NOT NULL GROUP BY 1, 2""",
+    stacked=" UNION ALL BY NAME ".join(
+        f"SELECT * FROM ({wide})"
+        for wide in (RSI_FROM_PRICES, MACD_FROM_PRICES, ADX_FROM_PRICES, BOLLINGER_FROM_PRICES)
+    ),
+    computed="UNPIVOT stacked ON COLUMNS(* EXCLUDE (symbol, date)) INTO NAME indicator VALUE own",
+)
+
 SPLIT_ADJUSTED_PRICES = given(
     f"""
     SELECT symbol, date, split_factor, open / split_factor AS adj_open, high / split_factor AS adj_high,

@@ -20,6 +20,7 @@ from quotemill.plans.incremental import fact_drift
 from quotemill.quality.monitors import source_freshness
 from quotemill.reports import leadership, research, risk
 from quotemill.session import build_session
+from quotemill.sources.documents import read_document_tree
 from quotemill.sources.feeds import ENDPOINTS
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.seeds import load_seeds
@@ -45,6 +46,7 @@ Command = Callable[[Warehouse, Inputs, Options], bool | None]
 
 def daily(warehouse: Warehouse, inputs: Inputs, options: Options) -> bool:
     """Load, snapshot, build, test and publish."""
+    _require_watchlist(warehouse, inputs)
     return _failed(warehouse, run_day(warehouse, inputs, options.clock, options.full_refresh).status, options.clock)
 
 
@@ -94,6 +96,7 @@ def snapshot(warehouse: Warehouse, inputs: Inputs, options: Options) -> None:
 
 def build(warehouse: Warehouse, inputs: Inputs, options: Options) -> bool:
     """Build and test the marts, and publish them if every test passes."""
+    _require_watchlist(warehouse, inputs)
     models = Models(current_state(warehouse, inputs)).parsed_once()
     run = run_name(options.clock)
     candidate = Candidate.build(warehouse, models, options.clock.date(), options.full_refresh)
@@ -129,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         options.add_argument("--warehouse", required=True, help="the warehouse folder")
         options.add_argument("--inputs", help="a folder with the responses and any table that the warehouse lacks")
+        options.add_argument("--documents", help="take the responses from a tree of response.json files instead")
         options.add_argument("--clock", type=_instant, default=datetime.now(UTC), help="ISO time, in UTC unless stated")
         return options
 
@@ -153,7 +157,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     spark = build_session()
-    failed = options.command(Warehouse(spark, options.warehouse), Inputs.present_in(spark, options.inputs), options)
+    inputs = Inputs.present_in(spark, options.inputs)
+    if options.documents:
+        inputs = inputs.replacing(responses=read_document_tree(spark, options.documents))
+    failed = options.command(Warehouse(spark, options.warehouse), inputs, options)
     return 1 if failed else 0
 
 
@@ -162,6 +169,12 @@ def _instant(text: str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _require_watchlist(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Without a watchlist the marts would be empty, pass every test and replace the good ones."""
+    if current_state(warehouse, inputs)["watchlist"].isEmpty():
+        raise SystemExit("There is no watchlist. Load one with the seeds command, or name a folder with --inputs.")
+
+
 def _failed(warehouse: Warehouse, status: RunStatus, clock: datetime) -> bool:
     print("Published." if status.published else f"Not published: {status}")
     if status.check_failures:

@@ -23,7 +23,7 @@ def _objects_with(array: str, *keys: str) -> str:
     return " AND ".join([_is("ARRAY", array), *(f"{count} = json_array_length(doc, '{array}')" for count in counts)])
 
 
-_JUDGED = f"""
+_VERDICTS = f"""
 SELECT *, CASE
     WHEN NOT ({_MACRO} OR coalesce(symbol, '') <> ''
               AND ({_TECHNICAL} OR endpoint IN ('daily_prices', 'overview', 'earnings', 'news_sentiment')))
@@ -48,7 +48,7 @@ SELECT *, CASE
 END AS reason
 FROM (SELECT DISTINCT ON (response_id) *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM responses)"""
 
-VALIDATE_RESPONSES = f"SELECT response_id, endpoint, symbol, reason IS NULL AS accepted, reason FROM ({_JUDGED})"
+VALIDATE_RESPONSES = f"SELECT response_id, endpoint, symbol, reason IS NULL AS accepted, reason FROM ({_VERDICTS})"
 
 
 def _notice(key: str) -> str:
@@ -72,12 +72,12 @@ CLASSIFY_FAILURES = given(
     rejected=f"""
     SELECT *, list_filter(['Error Message', 'Information', 'Note'],
                           lambda k: reason = 'notice' AND list_contains(json_keys(doc), k))[1] AS notice_key
-    FROM ({_JUDGED}) WHERE reason IS NOT NULL""",
+    FROM ({_VERDICTS}) WHERE reason IS NOT NULL""",
 )
 
 ACCEPTED_DOCUMENTS = f"""
 SELECT 'endpoint=' || endpoint || '/symbol=' || symbol || '/dt=' || run_date || '/response.json' AS source_s3_key, *
-FROM (SELECT * REPLACE (CASE WHEN {_MACRO} THEN '_none' ELSE symbol END AS symbol) FROM ({_JUDGED}))
+FROM (SELECT * REPLACE (CASE WHEN {_MACRO} THEN '_none' ELSE symbol END AS symbol) FROM ({_VERDICTS}))
 WHERE reason IS NULL"""
 
 ENTRIES = given(
@@ -199,7 +199,7 @@ GROUP BY 1"""
 
 BACKFILL_SELECTED = f"""
 SELECT response_id, endpoint, symbol, run_date, reason IS NULL AS accepted, coalesce(rows_sent, 0) AS rows_upserted
-FROM ({_JUDGED}) LEFT JOIN ({ROWS_SENT}) USING (response_id)
+FROM ({_VERDICTS}) LEFT JOIN ({ROWS_SENT}) USING (response_id)
 WHERE {_MACRO} OR (endpoint = 'daily_prices' OR {_TECHNICAL})
       AND symbol IN (SELECT upper(trim(symbol)) FROM watchlist WHERE is_active AND trim(symbol) <> '')"""
 

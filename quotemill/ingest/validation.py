@@ -25,6 +25,8 @@ QUOTA_PHRASES = (
     "25 requests",
 )
 
+# The request is part of the key because an id may be a hash, and a collision must not cost a response.
+RESPONSE_KEY = ["response_id", "endpoint", "symbol", "run_date"]
 IS_MACRO = f"endpoint IN ({quoted(MACRO_ENDPOINTS)})"
 
 
@@ -58,19 +60,19 @@ END"""
 
 
 def screen(responses: DataFrame) -> DataFrame:
-    """:func:`judge` each distinct response. Copies are dropped map-side, before any payload is parsed."""
-    return judge(spread(responses, "response_id").dropDuplicates(["response_id"]))
+    """Each distinct response :func:`with_verdict`. Copies are dropped map-side, before any payload is parsed."""
+    return with_verdict(spread(responses, "response_id").dropDuplicates(RESPONSE_KEY))
 
 
-def judge(responses: DataFrame) -> DataFrame:
+def with_verdict(responses: DataFrame) -> DataFrame:
     """Add each response's verdict and, if it is accepted, its ``entries``.
 
     ``reason`` is null for an accepted response, else ``bad_request``, ``not_json``, ``notice`` or ``bad_shape``.
     ``outcome`` is ``loaded``, ``throttled``, ``quota`` or ``hard``; only the last needs attention. A notice also
     gives its ``notice_key`` and ``message``.
     """
-    judged = evaluate_once(evaluate_once(responses, document=json_document("payload")), reason=_REASON)
-    return judged.selectExpr("*", f"if(reason = 'notice', {_first_notice()}, NULL) AS notice").selectExpr(
+    checked = evaluate_once(evaluate_once(responses, document=json_document("payload")), reason=_REASON)
+    return checked.selectExpr("*", f"if(reason = 'notice', {_first_notice()}, NULL) AS notice").selectExpr(
         *responses.columns,
         "reason IS NULL AS accepted",
         "reason",

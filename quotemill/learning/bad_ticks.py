@@ -1,4 +1,4 @@
-"""Bars that pass the fixed checks and yet look like vendor errors, judged against their symbol's own habits.
+"""Bars that pass the fixed checks and yet look like vendor errors, going by their symbol's own habits.
 
 Habits are medians and quartiles, which the errors themselves hardly move. Splits are undone first, and the days
 around an earnings report may jump and trade heavily without suspicion.

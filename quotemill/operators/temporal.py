@@ -57,7 +57,7 @@ def interval_timeline(spans: DataFrame, keys: Sequence[str], start: str, end: st
         _covering_blocks(spans, "_start", "_end").groupBy(*keys, *_BLOCK).agg(*named(**{value: f"max({value})"}))
     )
     loose_ends = _enclosing_blocks(edges.where(f"{value} IS NULL").drop(value), "_day", DAY_BITS)
-    resumed = loose_ends.join(best_per_block, [*keys, *_BLOCK]).drop(*_BLOCK)
+    resumed = _join_blocks(loose_ends, best_per_block, keys)
     return edges.unionByName(resumed).selectExpr(*keys, f"date_from_unix_date(_day) AS {on}", value)
 
 
@@ -76,12 +76,15 @@ def overlapping_pairs(periods: DataFrame, keys: Sequence[str], start: str, end:
     reach = overrunning.groupBy(*keys).agg(*named(_from="min(_from)", _until="max(_until)"))
     starts = periods.selectExpr(*keys, f"{start} AS later", f"unix_micros({start}) AS _at", end)
     within_reach = join_per_key(starts, reach, keys).where("_from <= _at AND _at < _until").drop("_from", "_until")
-    return (
-        _covering_blocks(overrunning, "_from", "_until")
-        .join(_enclosing_blocks(within_reach, "_at", MICROSECOND_BITS), [*keys, *_BLOCK])
-        .where(f"earlier < {end}")
-        .select(*keys, "earlier", "later")
+    pairs = _join_blocks(
+        _enclosing_blocks(within_reach, "_at", MICROSECOND_BITS), _covering_blocks(overrunning, "_from", "_until"), keys
     )
+    return pairs.where(f"earlier < {end}").select(*keys, "earlier", "later")
+
+
+def _join_blocks(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A merge join, since Spark's size estimates do not see how generators multiply rows and could broadcast them."""
+    return points.join(ranges.hint("merge"), [*keys, *_BLOCK]).drop(*_BLOCK)
 
 
 def _covering_blocks(ranges: DataFrame, low: str, high: str) -> DataFrame:

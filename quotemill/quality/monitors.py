@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_spine
+from quotemill.functions.dates import date_spine, period_start
 from quotemill.functions.text import listed, named, quoted
 from quotemill.operators.ordering import with_position
 from quotemill.operators.reshape import union_all
-from quotemill.operators.series import BY_DATE
+from quotemill.operators.series import BY_DATE, DAY_KEY
 from quotemill.sources.feeds import ENDPOINTS, RAW_TABLES, RawTable
 from quotemill.sources.inputs import Inputs
 
@@ -106,6 +106,20 @@ def price_gaps(bar_days: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def completeness(days: DataFrame) -> DataFrame:
+    """The share of a daily table's rows that each column fills, month by month, in one aggregation.
+
+    A feed that silently stops matching breaks no test, since its columns may be null. It shows here as a drop.
+    """
+    columns = [name for name in days.columns if name not in DAY_KEY]
+    return (
+        days.groupBy(*named(month_start=period_start("date", "month")))
+        .agg(*named(row_count="count(*)", **{name: f"count({name})" for name in columns}))
+        .unpivot(["month_start", "row_count"], columns, "column_name", "filled")
+        .selectExpr("month_start", "column_name", "row_count", "filled / row_count AS filled_share")
+    )
+
+
 def _loads(inputs: Inputs, table: RawTable) -> DataFrame:
     """The symbol, feed and load time of each row of a raw table's own feeds."""
     address = table.address

@@ -137,3 +137,8 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each active security and feed, whether its loads are current, behind the feed's own, or missing."""
     return monitors.feed_coverage(Inputs(spark, data_dir))
+
+
+def fact_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column of the daily fact is filled, month by month."""
+    return monitors.completeness(Models.read(spark, data_dir).daily_equity_metrics)

@@ -100,6 +100,14 @@ FROM (SELECT symbol, unnest([{_FEEDS}]) AS feed FROM watchlist WHERE is_active)
 LEFT JOIN ({_LOADS}) USING (symbol, feed)
 WHERE feed NOT IN ({_MACRO}) GROUP BY symbol, feed"""
 
+FACT_COMPLETENESS = given(
+    """
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, column_name, count(*) AS row_count,
+           avg(CAST(filled AS INT)) AS filled_share
+    FROM (UNPIVOT flags ON COLUMNS(* EXCLUDE (date)) INTO NAME column_name VALUE filled) GROUP BY 1, 2""",
+    flags=f"SELECT date, COLUMNS(* EXCLUDE (symbol, date)) IS NOT NULL FROM ({models.DAILY_EQUITY_METRICS})",
+)
+
 PRICE_GAPS = f"""
 SELECT symbol, min(c.date) AS gap_start, max(c.date) AS gap_end, count(*) AS missing_days
 FROM (SELECT symbol, date, lag(date) OVER w AS previous FROM ({staging.STAGE_PRICES}) {models.BY_DATE}) b

@@ -62,6 +62,11 @@ def sector_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.sector_concentration(Models.read(spark, data_dir).metrics("sector", "market_cap"))
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each active security broke the 99 percent loss limit that its 20-day volatility implied."""
+    return risk.value_at_risk_backtest(Models.read(spark, data_dir).metrics("daily_return", "volatility_20d"))
+
+
 def latest_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest daily and period-to-date returns of each active security."""
     return leadership.latest_performance(Models.read(spark, data_dir).watchlist_daily)

@@ -1,10 +1,13 @@
 """Views for those who watch the risk of the whole watchlist."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 
 from quotemill.functions.text import named
+from quotemill.models.intermediate import SHORT_VOLATILITY_DAYS
 from quotemill.operators.ordering import latest_per_key, sorted_once
-from quotemill.operators.series import DAY_KEY
+from quotemill.operators.series import BY_DATE, DAY_KEY
 
 
 def latest_risk(risk_monitor: DataFrame) -> DataFrame:
@@ -25,3 +28,20 @@ def sector_concentration(fact: DataFrame) -> DataFrame:
     return sectors.selectExpr("*", "market_cap / sum(market_cap) OVER (PARTITION BY date) AS weight").selectExpr(
         "*", "sum(weight * weight) OVER (PARTITION BY date) AS concentration"
     )
+
+
+def value_at_risk_backtest(fact: DataFrame, level: float = 0.99) -> DataFrame:
+    """How often each security lost more than the previous day's volatility allowed at a confidence ``level``.
+
+    The limit assumes normal returns with mean zero, and is set only once the volatility has a full window behind it.
+    ``excess`` is the number of standard errors by which the breaches exceed their expected number.
+    """
+    tail = 1 - level
+    limit = f"{NormalDist().inv_cdf(tail)!r}D * lag(volatility_20d) {BY_DATE}"
+    return (
+        fact.selectExpr("symbol", "daily_return", f"{limit} AS worst_expected", f"row_number() {BY_DATE} - 2 AS known")
+        .where(f"known >= {SHORT_VOLATILITY_DAYS} AND daily_return IS NOT NULL AND worst_expected IS NOT NULL")
+        .groupBy("symbol")
+        .agg(*named(days="count(*)", breaches="count_if(daily_return < worst_expected)"))
+        .selectExpr("*", f"(breaches - days * {tail!r}D) / sqrt(days * {tail * level!r}D) AS excess")
+    )

@@ -1,6 +1,6 @@
 """What the reports return, as DuckDB SQL."""
 
-from quotemill.models.sql import DAILY_EQUITY_METRICS, RISK_MONITOR, WATCHLIST_DAILY
+from quotemill.models.sql import BY_DATE, DAILY_EQUITY_METRICS, RISK_MONITOR, WATCHLIST_DAILY
 from quotemill.sql import given, utc_day
 from quotemill.staging.sql import STAGE_NEWS
 
@@ -49,6 +49,16 @@ SECTOR_CONCENTRATION = given(
     weights="SELECT *, market_cap / sum(market_cap) OVER (PARTITION BY date) AS weight FROM sectors",
 )
 
+VALUE_AT_RISK_BACKTEST = given(
+    """
+    SELECT symbol, count(*) AS days, count(*) FILTER (daily_return < -2.326347874040841 * yesterday) AS breaches,
+           (breaches - days * 0.01) / sqrt(days * 0.0099) AS excess
+    FROM tested WHERE daily_return + yesterday IS NOT NULL GROUP BY 1""",
+    tested=f"""
+    SELECT symbol, daily_return, lag(volatility_20d) OVER w AS yesterday
+    FROM ({DAILY_EQUITY_METRICS}) {BY_DATE} QUALIFY lag(date, 21) OVER w IS NOT NULL""",
+)
+
 LATEST_PERFORMANCE = f"""
 SELECT DISTINCT ON (symbol) * EXCLUDE (close) FROM ({WATCHLIST_DAILY}) ORDER BY symbol, date DESC"""
 

@@ -116,9 +116,7 @@ def read_fields(rows: DataFrame, table: RawTable, *columns: str) -> DataFrame:
     A table that is keyed by a date also gets it typed, as ``date``.
     """
     others = [column for column in rows.columns if column != "record"]
-    fields = [
-        field for field in FIELDS[table] if not columns or field.column in columns or FAULTS in columns and field.parse
-    ]
+    fields = _fields_behind(columns, table)
     typed = [f"{field.parse(field.text) if field.parse else field.text} AS {field.column}" for field in fields]
     faults = [_fault(field.key, field.text, field.column, field.excused) for field in fields if field.parse]
     if table not in (feeds.NEWS, feeds.OVERVIEW):
@@ -137,6 +135,13 @@ def read_fields(rows: DataFrame, table: RawTable, *columns: str) -> DataFrame:
     return with_texts.selectExpr("* EXCEPT (parsed)", f"concat({listed(faults)}) AS {FAULTS}")
 
 
+def _fields_behind(columns: tuple[str, ...], table: RawTable) -> list[Field]:
+    """The fields that must be read to give these columns. Faults can lie in any field that is typed."""
+    if not columns:
+        return list(FIELDS[table])
+    return [field for field in FIELDS[table] if field.column in columns or (FAULTS in columns and field.parse)]
+
+
 def _fault(name: str, text: str, column: str, excused: tuple[str, ...]) -> str:
     present = f"{text} NOT IN ({quoted(excused)})" if excused else f"{text} IS NOT NULL"
     return f"if({column} IS NULL AND {present}, array(struct('{name}' AS field, {text} AS bad_text)), array())"

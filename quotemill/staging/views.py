@@ -34,7 +34,8 @@ def typed_rows(raw: DataFrame, table: RawTable, *columns: str) -> DataFrame:
 
 def typed_columns(table: RawTable) -> tuple[str, ...]:
     """All the columns that a raw table's records give."""
-    return *(field.column for field in FIELDS[table]), *([OWN_SCORE] if table is feeds.NEWS else [])
+    columns = tuple(field.column for field in FIELDS[table])
+    return (*columns, OWN_SCORE) if table is feeds.NEWS else columns
 
 
 def typed_deliveries(raw_news: DataFrame, *columns: str) -> DataFrame:

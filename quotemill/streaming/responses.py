@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import month_label
 from quotemill.ingest.load import land
-from quotemill.ingest.validation import judge
+from quotemill.ingest.validation import with_verdict
 from quotemill.models import fundamentals
 from quotemill.models.fundamentals import PROFILE, VERSIONS
 from quotemill.sources.warehouse import Layer, Table, Warehouse
@@ -20,7 +20,7 @@ CAPTURES = Table(
 
 def start_ingest(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Quarantine, archive and upsert responses as they arrive. The latest fetch wins, even if it came first."""
-    return start(judge(responses), warehouse, "ingest", lambda judged, _: land(warehouse, judged), every)
+    return start(with_verdict(responses), warehouse, "ingest", lambda checked, _: land(warehouse, checked), every)
 
 
 def start_fundamentals_history(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:

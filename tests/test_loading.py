@@ -8,7 +8,9 @@ from quotemill.ingest.archive import read_archive, replay_archive
 from quotemill.ingest.backfill import backfill, ledger_with_survivors, load_by_day, resolve_feeds
 from quotemill.ingest.load import REJECTED, load_responses
 from quotemill.ingest.raw import ACTION, LANDING, raw_table
+from quotemill.sources.documents import read_document_tree
 from quotemill.sources.feeds import NEWS, PRICES
+from quotemill.sources.inputs import SCHEMAS
 from quotemill.sources.warehouse import Warehouse
 from tests.support import article, at, bar, day, inputs_of, price_payload, response, rows_of
 
@@ -140,3 +142,20 @@ def test_a_rerun_replaces_only_its_own_documents_and_the_archive_replays(spark,
     for _ in range(2):
         assert rows_of(replay_archive(warehouse), "symbol", "documents") == [("0700", 1), ("700", 2)]
         assert closes(warehouse) == [("0700", "d", "4", "inserted"), ("700", "d", "3", "inserted")]
+
+
+def test_a_tree_of_response_files_loads_under_its_own_keys(spark, warehouse, tmp_path):
+    documents = {
+        "endpoint=daily_prices/symbol=0700/dt=2025-03-03/response.json": price_payload({"2025-02-28": 1}),
+        "endpoint=inflation/symbol=_none/dt=2025-03-04/response.json": {"data": [{"date": "2024-01-01", "value": "2"}]},
+    }
+    for key, payload in documents.items():
+        (tmp_path / "tree" / key).parent.mkdir(parents=True)
+        (tmp_path / "tree" / key).write_text(json.dumps(payload, indent=2))
+
+    responses = read_document_tree(spark, str(tmp_path / "tree"))
+    assert responses.dtypes == list(SCHEMAS["responses"].items())
+    assert rows_of(responses, "symbol") == [(None,), ("0700",)]
+    load_responses(warehouse, responses)
+    archived = rows_of(read_archive(warehouse), "source_s3_key", "payload")
+    assert {key: json.loads(payload) for key, payload in archived} == documents

@@ -117,6 +117,8 @@ def test_filling_an_empty_warehouse_step_by_step(warehouse, tmp_path, capsys):
     (tmp_path / "watchlist.csv").write_text("symbol,company_name,is_active\nA,A Works,true\n")
     (tmp_path / "sector_etfs.csv").write_text("sector,etf_symbol\nMINING,FUND\n")
 
+    with pytest.raises(SystemExit, match="no watchlist"):
+        run("build")
     run("seeds", str(tmp_path))
     assert "|2025-03-03|1|0|1|1|" in run("catch-up", "--inputs", str(tmp_path / "backlog"))
     run("stream", str(tmp_path / "inbox"))
