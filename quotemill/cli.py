@@ -1,4 +1,4 @@
-"""The command line: one command per job. The exit code is 1 if the job found something that needs attention."""
+"""The command line: one command per job. Of these, daily, load and build exit with 1 when the data fails them."""
 
 import argparse
 from collections.abc import Callable, Sequence
@@ -78,9 +78,9 @@ def stream(warehouse: Warehouse, _: Inputs, options: Options) -> None:
     start_ingest(warehouse, responses, options.every).awaitTermination()
 
 
-def replay(warehouse: Warehouse, *_) -> None:
-    """Rebuild the raw tables from the archive alone."""
-    replay_archive(warehouse)
+def replay(warehouse: Warehouse, inputs: Inputs, _: Options) -> None:
+    """Rebuild the raw tables from the archive, and from opening tables only if --inputs has them."""
+    replay_archive(warehouse, opening=inputs)
 
 
 def freshness(warehouse: Warehouse, inputs: Inputs, options: Options) -> None:

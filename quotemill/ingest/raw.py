@@ -81,10 +81,15 @@ def upsert_entries(
     entries = entries.where(F.col("raw_table").isin([table.name for table in tables]))
     filed_by_load = layer.read(LANDING, _partitions(layer, *tables) - _partitions(layer, *_DATED))
     sent_again = displaced_by(entries.where(f"NOT {_IS_DATED}"), filed_by_load, ROW_KEY)
-    if opening is not None:
-        absent = [table for table in tables if not _partitions(layer, table)]
-        entries = union_all([entries, *(_opening_rows(opening[table.name], table) for table in absent)])
-    layer.upsert(LANDING, entries, keep_latest, sent_again)
+    absent = [table for table in tables if not _partitions(layer, table)]
+    layer.upsert(LANDING, with_opening_rows(entries, opening, absent), keep_latest, sent_again)
+
+
+def with_opening_rows(entries: DataFrame, opening: Inputs | None, tables: Sequence[RawTable] = RAW_TABLES) -> DataFrame:
+    """The entries, stacked with the rows that the tables held before the warehouse took them over, if any."""
+    if opening is None:
+        return entries
+    return union_all([entries, *(_opening_rows(opening[table.name], table) for table in tables)])
 
 
 def raw_table(layer: Layer, table: RawTable, *also: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import listed, named
+from quotemill.operators.skew import join_per_key
 from quotemill.session import materialize, small_frame
 
 SALTS = 256
@@ -45,6 +46,27 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     return _with_neighbour(rows, keys, order, f"lead({value})", name)
 
 
+def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` among the key's earlier rows. ``order`` starts with a timestamp.
+
+    Each minute is scanned on its own, starting from a carry that is worked out from one row per minute.
+    """
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    timed = _with_minute(rows, order[0])
+    carries = (
+        timed.groupBy(*keys, "_minute")
+        .agg(*named(_greatest=f"max({value})"))
+        .selectExpr("*", f"max(_greatest) OVER (PARTITION BY {listed(keys)} ORDER BY _minute {earlier}) AS _carry")
+    )
+    within = f"max({value}) OVER (PARTITION BY {listed(keys)}, _minute ORDER BY {listed(order)} {earlier})"
+    carried = join_per_key(timed, carries, [*keys, "_minute"])
+    return carried.selectExpr(*rows.columns, f"greatest(_carry, {within}) AS {name}")
+
+
+def _with_minute(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.selectExpr("*", f"floor(unix_seconds({moment}) / 60) AS _minute")
+
+
 def _with_neighbour(rows: DataFrame, keys: Sequence[str], order: Sequence[str], offset: str, name: str) -> DataFrame:
     """Look one row away without sorting a whole key in one task.
 
@@ -54,7 +76,7 @@ def _with_neighbour(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     within = f"OVER (PARTITION BY {listed(keys)}, _minute ORDER BY {listed(order)})"
     across = f"OVER (PARTITION BY {listed(keys)}, _inside ORDER BY {listed(order)})"
     return (
-        rows.selectExpr("*", f"floor(unix_seconds({order[0]}) / 60) AS _minute")
+        _with_minute(rows, order[0])
         .selectExpr(
             "*",
             f"{offset} {within} AS _near",

@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from quotemill.functions.text import listed, named
-from quotemill.operators.ordering import with_next
+from quotemill.operators.ordering import with_earlier_max, with_next
 from quotemill.operators.reshape import union_all
-from quotemill.operators.skew import join_per_key
 
 # Any span within the years 1 to 9999 is shorter than 2 ** 22 days, or 2 ** 59 microseconds.
 DAY_BITS = 22
@@ -64,8 +63,9 @@ def interval_timeline(spans: DataFrame, keys: Sequence[str], start: str, end: st
 def overlapping_pairs(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Each two periods of a key that overlap, once, as the starts ``earlier`` and ``later``.
 
-    Periods are half-open, between timestamps, and start at distinct times within a key. One that ends by the time
-    its successor starts overlaps no later one, so a sound history leaves nothing to join.
+    Periods are half-open, between timestamps, and start at distinct times within a key. Only those that outlast
+    their successor's start are joined, and only with those that start while an earlier one runs. A sound history
+    has neither.
     """
     periods = periods.select(*keys, start, end)
     overrunning = (
@@ -73,11 +73,13 @@ def overlapping_pairs(periods: DataFrame, keys: Sequence[str], start: str, end:
         .where(f"_next < {end}")
         .selectExpr(*keys, f"{start} AS earlier", "unix_micros(_next) AS _from", f"unix_micros({end}) AS _until")
     )
-    reach = overrunning.groupBy(*keys).agg(*named(_from="min(_from)", _until="max(_until)"))
-    starts = periods.selectExpr(*keys, f"{start} AS later", f"unix_micros({start}) AS _at", end)
-    within_reach = join_per_key(starts, reach, keys).where("_from <= _at AND _at < _until").drop("_from", "_until")
+    overrun = (
+        with_earlier_max(periods, keys, [start], end, "_reach")
+        .where(f"{start} < _reach")
+        .selectExpr(*keys, f"{start} AS later", f"unix_micros({start}) AS _at", end)
+    )
     pairs = _join_blocks(
-        _enclosing_blocks(within_reach, "_at", MICROSECOND_BITS), _covering_blocks(overrunning, "_from", "_until"), keys
+        _enclosing_blocks(overrun, "_at", MICROSECOND_BITS), _covering_blocks(overrunning, "_from", "_until"), keys
     )
     return pairs.where(f"earlier < {end}").select(*keys, "earlier", "later")
 

@@ -143,6 +143,9 @@ def test_a_rerun_replaces_only_its_own_documents_and_the_archive_replays(spark,
         assert rows_of(replay_archive(warehouse), "symbol", "documents") == [("0700", 1), ("700", 2)]
         assert closes(warehouse) == [("0700", "d", "4", "inserted"), ("700", "d", "3", "inserted")]
 
+    replay_archive(warehouse, inputs_of(spark, raw_prices=[bar("700", "c", 0), bar("700", "d", 0)]))
+    assert closes(warehouse)[1:] == [("700", "c", "0", "kept"), ("700", "d", "3", "updated")]
+
 
 def test_a_tree_of_response_files_loads_under_its_own_keys(spark, warehouse, tmp_path):
     documents = {

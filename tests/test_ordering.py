@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators.ordering import top_per_key, with_next, with_position, with_previous
+from quotemill.operators.ordering import top_per_key, with_earlier_max, with_next, with_position, with_previous
 from tests.support import at, frame, plan_of, rows_of
 
 
@@ -29,8 +29,10 @@ def test_neighbours_are_found_within_and_across_minutes(spark):
     events = frame(spark, rows, key="string", at="timestamp", number="int")
     arguments = (["key"], ["at", "number"], "number")
     found = with_next(with_previous(events, *arguments, "before"), *arguments, "after")
-    in_order = "OVER (PARTITION BY key ORDER BY at, number)"
-    assert rows_of(found) == rows_of(events, "*", f"lag(number) {in_order}", f"lead(number) {in_order}")
+    in_order = "PARTITION BY key ORDER BY at, number"
+    assert rows_of(found) == rows_of(events, "*", f"lag(number) OVER ({in_order})", f"lead(number) OVER ({in_order})")
+    earlier_max = f"max(number) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    assert rows_of(with_earlier_max(events, *arguments, "most")) == rows_of(events, "*", earlier_max)
 
 
 def test_positions_run_on_across_partitions(spark):
