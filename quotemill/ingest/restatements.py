@@ -23,10 +23,9 @@ def price_restatements(raw_prices: DataFrame, responses: DataFrame) -> DataFrame
         "symbol", "trade_date", "bigint(NULL) AS response_id", "TIMESTAMP '0001-01-01' AS fetched_at", "record"
     )
     deliveries = read_fields(spread(stored, "symbol").unionByName(sent), PRICES, "close")
+    bar = list(PRICES.keys)
     return (
-        with_previous(deliveries, ["symbol", "trade_date"], ["fetched_at", "response_id"], "struct(close)", "before")
+        with_previous(deliveries, bar, ["fetched_at", "response_id"], "struct(close)", "before")
         .where("before IS NOT NULL AND before.close IS DISTINCT FROM close")
-        .selectExpr(
-            "symbol", "trade_date", "response_id", "fetched_at", "before.close AS old_close", "close AS new_close"
-        )
+        .selectExpr(*bar, "response_id", "fetched_at", "before.close AS old_close", "close AS new_close")
     )

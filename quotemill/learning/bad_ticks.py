@@ -20,6 +20,7 @@ MIN_BARS = 20
 THRESHOLD = 8.0
 # A jump that stays is often real news, so it must be this many times larger than one that is taken back.
 LASTING_JUMP_FACTOR = 2
+LONG_WEEKEND_DAYS = 4
 # The least deviations, as logarithms, so that a nearly flat history does not make every tick an outlier.
 MIN_PRICE_DEVIATION = 0.002
 MIN_VOLUME_DEVIATION = 0.1
@@ -56,6 +57,7 @@ def tick_features(prices: DataFrame, reports: DataFrame) -> DataFrame:
         f"{log_change('shares', f'lag(shares) {BY_DATE}')} AS volume_in",
         f"{log_change(f'lead(shares) {BY_DATE}', 'shares')} AS volume_out",
         f"figures = lag(figures) {BY_DATE} AND volume > 0 AND figures.high > figures.low AS repeats",
+        f"datediff(date, lag(date) {BY_DATE}) AS days_elapsed",
         f"(last_report > lag(date, 2) {BY_DATE}) IS TRUE AS after_report",
     )
 
@@ -84,9 +86,11 @@ def flag_ticks(features: DataFrame, habits: DataFrame, threshold: float = THRESH
 
     # The bar after a spike moves far as well, but only back to where the price was two days before.
     lasting = "least(abs(move_in), abs(two_day_move), abs(move_in + move_out))"
+    # Over a gap in the history, prices drift with the square root of its length.
+    allowance = f"{LASTING_JUMP_FACTOR} * sqrt(greatest(days_elapsed / {LONG_WEEKEND_DAYS}, 1))"
     scores = {
         "price_spike": f"{reversed_part('move_in', 'move_out')} / move_deviation",
-        "unexplained_jump": f"if(after_report, 0, {lasting} / move_deviation / {LASTING_JUMP_FACTOR})",
+        "unexplained_jump": f"if(after_report, 0, {lasting} / move_deviation / ({allowance}))",
         "stray_high_or_low": "wick / wick_deviation",
         "volume_spike": f"if(after_report, 0, {reversed_part('volume_in', 'volume_out')} / volume_deviation)",
         "negative_volume": f"if(volume < 0, {threshold:f}D, 0)",

@@ -7,15 +7,16 @@ whatever the size of the vocabulary.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.functions.text import named
 from quotemill.session import materialize
 from quotemill.sources.warehouse import Layer, Table
 
-# Each word's label shares are pulled towards the overall shares as if by this many more stories, which quiets
-# rare words such as company names.
-SMOOTHING_STORIES = 20
+# A word counts only if its labels depart from the overall shares by this much per degree of freedom. Company names
+# and filler words depart by about 1, and would only add noise.
+MIN_CHI_SQUARE = 3
+# Each word's label shares are pulled towards the overall shares as if by this many more stories.
+SMOOTHING_STORIES = 5
 # Evidence is kept in whole millionths, so that its sums do not depend on the order of rows.
 EVIDENCE_UNITS = 1_000_000
 # A word that no title holds and that stands for every title: its evidence is the prior.
@@ -23,18 +24,28 @@ ANY_TITLE = "<any>"
 
 EVIDENCE = Table("headline_word_evidence", {"word": "string", "label": "string", "evidence": "bigint"})
 
+_PER_WORD = "OVER (PARTITION BY word)"
 _WORDS = rf"array_distinct(regexp_extract_all(lower(title), r'[\p{{L}}\p{{N}}]+', 0)) || array('{ANY_TITLE}')"
 
 
 def fit_evidence(labelled: DataFrame) -> DataFrame:
-    """From ``title`` and ``label``: the logarithm of how much likelier a word makes a label than one it never had."""
-    counts = labelled.selectExpr("label", f"explode({_WORDS}) AS word").groupBy("word", "label").agg(
-        *named(seen="count(*)")
+    """Learn from ``title`` and ``label`` how far each telling word raises the log-odds of the labels it came with."""
+    words = labelled.selectExpr("label", f"explode({_WORDS}) AS word")
+    counts = words.groupBy("word", "label").agg(*named(seen="count(*)"))
+    totals = labelled.selectExpr("struct(count(*) AS stories, count(DISTINCT label) AS labels)").scalar()
+    priors = (
+        labelled.groupBy("label")
+        .agg(*named(stories="count(*)"))
+        .withColumn("totals", totals)
+        .selectExpr("label", "stories / totals.stories AS prior", "totals.labels - 1 AS freedom")
     )
-    priors = labelled.groupBy("label").agg((F.count("*") / labelled.agg(F.count("*")).scalar()).alias("prior"))
+    chi_square = f"sum(seen * seen / prior) {_PER_WORD} / sum(seen) {_PER_WORD} - sum(seen) {_PER_WORD}"
     logarithm = f"if(word = '{ANY_TITLE}', ln(prior), log1p(seen / ({SMOOTHING_STORIES} * prior)))"
-    return counts.join(priors, "label").selectExpr(
-        "word", "label", f"bigint({EVIDENCE_UNITS} * {logarithm}) AS evidence"
+    return (
+        counts.join(priors, "label")
+        .selectExpr("*", f"{chi_square} AS chi_square")
+        .where(f"word = '{ANY_TITLE}' OR chi_square >= {MIN_CHI_SQUARE} * freedom")
+        .selectExpr("word", "label", f"bigint({EVIDENCE_UNITS} * {logarithm}) AS evidence")
     )
 
 

@@ -5,6 +5,8 @@ bounded size. One task multiplies two tiles and passes on only each series' few
 much of the data spreads over many tasks.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +23,12 @@ CANCELLATION_LIMIT = 1e-4
 
 _MATCHES = "symbol string, peer string, peer_group string, common_days bigint, correlation double, rounded double"
 
-Series = tuple[np.ndarray, np.ndarray]
-"""The days of one symbol and its values on them."""
+
+class Series(NamedTuple):
+    """The days of one symbol and its values on them."""
+
+    days: np.ndarray
+    values: np.ndarray
 
 
 def best_correlated(
@@ -43,9 +49,7 @@ def best_correlated(
     matches = (
         series.join(join_per_key(groups, tile_counts, ["peer_group"]), "symbol")
         .selectExpr("*", "pmod(xxhash64(symbol), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr(
-            "peer_group", "symbol", "points", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high"
-        )
+        .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
         .groupBy("peer_group", "low", "high")
         .applyInArrow(lambda tiles: _match_tiles(tiles, partners, min_days), _MATCHES)
     )
@@ -57,9 +61,7 @@ def _match_tiles(tiles: pa.Table, partners: int, min_days: int) -> pa.Table:
     tiles = tiles.sort_by("symbol")
     tile = tiles["tile"].to_numpy()
     left, right = (np.flatnonzero(tile == tiles[side][0].as_py()) for side in ("low", "high"))
-    series = [
-        (points.values.field("day").to_numpy(), points.values.field("value").to_numpy()) for points in tiles["points"]
-    ]
+    series = [Series(*(field.to_numpy() for field in points.values.flatten())) for points in tiles["points"]]
 
     common = np.zeros((len(series),) * 2, np.int64)
     correlation = np.full((len(series),) * 2, np.nan)
@@ -91,9 +93,9 @@ def _correlate(left: list[Series], right: list[Series], min_days: int) -> tuple[
     calendar = np.intersect1d(*(np.concatenate([days for days, _ in side]) for side in (left, right)))
     sums = np.zeros((6, len(left), len(right)))
     for start in range(0, len(calendar), DAYS_PER_PRODUCT):
-        (has_x, x), (has_y, y) = (
-            _as_matrix(side, calendar[start : start + DAYS_PER_PRODUCT]) for side in (left, right)
-        )
+        stretch = calendar[start : start + DAYS_PER_PRODUCT]
+        has_x, x = _as_matrix(left, stretch)
+        has_y, y = _as_matrix(right, stretch)
         sums += [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, (x * x) @ has_y.T, has_x @ (y * y).T, x @ y.T]
     count, sum_x, sum_y, squares_x, squares_y, products = sums
 
@@ -120,7 +122,7 @@ def _as_matrix(side: list[Series], calendar: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _correlate_directly(left: Series, right: Series) -> float:
-    _, in_left, in_right = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
-    x = left[1][in_left]
-    y = right[1][in_right]
+    _, in_left, in_right = np.intersect1d(left.days, right.days, assume_unique=True, return_indices=True)
+    x = left.values[in_left]
+    y = right.values[in_right]
     return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan

@@ -44,9 +44,8 @@ def feed_coverage(inputs: Inputs, lagging_after: float = ERROR_AFTER_HOURS) -> D
     """
     tables = [table for table in RAW_TABLES if "symbol" in table.keys]
     feeds = quoted(endpoint for table in tables for endpoint in table.endpoints)
-    expected = inputs["watchlist"].where("is_active").selectExpr(
-        "symbol", f"explode(array({feeds})) AS feed", "is_active"
-    )
+    active = inputs["watchlist"].where("is_active")
+    expected = active.selectExpr("symbol", f"explode(array({feeds})) AS feed", "is_active")
     last_loads = (
         union_all([expected, *(_loads(inputs, table) for table in tables)])
         .groupBy("symbol", "feed")
@@ -69,9 +68,8 @@ def load_volume_anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.selectExpr(f"'{name}' AS table_name", "date(loaded_at) AS day") for name, rows in tables.items()
     )
     next_load = "lead(day) OVER (PARTITION BY table_name ORDER BY day)"
-    earlier = listed(
-        f"lag(rows_loaded, {days}) OVER (PARTITION BY table_name ORDER BY load_day)" for days in BASELINE_DAYS
-    )
+    by_day = "OVER (PARTITION BY table_name ORDER BY load_day)"
+    earlier = listed(f"lag(rows_loaded, {days}) {by_day}" for days in BASELINE_DAYS)
     status = f"""CASE
         WHEN expected_rows IS NULL THEN 'unknown'
         WHEN rows_loaded * {ANOMALY_FACTOR} < expected_rows THEN 'low'

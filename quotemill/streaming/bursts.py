@@ -19,10 +19,9 @@ BURSTS = Table("news_bursts", _RUN, RUNS.partition_by)
 
 def start_news_bursts(warehouse: Warehouse, raw_news: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the bursts current, open ones included. Spark's state drops redeliveries, unless their time changed."""
-    events = views.typed_deliveries(raw_news, "article_published_at").selectExpr(
-        "symbol", "url", "article_published_at AS at"
-    )
-    return keep_live(events.where("at IS NOT NULL").dropDuplicates(), warehouse, BURSTS, update_bursts, every)
+    deliveries = views.typed_deliveries(raw_news, "article_published_at")
+    events = deliveries.selectExpr("symbol", "url", "article_published_at AS at").where("at IS NOT NULL")
+    return keep_live(events.dropDuplicates(), warehouse, BURSTS, update_bursts, every)
 
 
 def update_bursts(layer: Layer, events: DataFrame) -> None:

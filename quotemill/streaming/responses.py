@@ -34,9 +34,8 @@ def update_history(layer: Layer, captures: DataFrame) -> None:
     All captures are kept, changed or not, since a late one may split a version and so make the next one a change.
     """
     earliest = captures.selectExpr("min(fetched_at) AS fetched_at", "min(fetched_at) AS valid_to")
-    micros, first_month, first_quarter = earliest.selectExpr(
-        "unix_micros(fetched_at)", CAPTURES.label, VERSIONS.label
-    ).first()
+    located = earliest.selectExpr("unix_micros(fetched_at)", CAPTURES.label, VERSIONS.label)
+    micros, first_month, first_quarter = located.first()
     if micros is None:
         return
     layer.upsert(CAPTURES, captures, fundamentals.one_per_instant)
@@ -44,9 +43,9 @@ def update_history(layer: Layer, captures: DataFrame) -> None:
     since = f"timestamp_micros({micros:d})"
     touched = layer.partitions(VERSIONS, first_quarter)
     earlier = layer.read(VERSIONS, touched).where(f"valid_from < {since}")
-    in_force = earlier.where(f"valid_to IS NULL OR valid_to >= {since}").selectExpr(
-        *PROFILE, "valid_from AS fetched_at"
-    )
+    settled = earlier.where(f"valid_to < {since}")
+    in_force = earlier.where(f"valid_to IS NULL OR valid_to >= {since}")
+    openers = in_force.selectExpr(*PROFILE, "valid_from AS fetched_at")
     later = layer.read(CAPTURES, layer.partitions(CAPTURES, first_month)).where(f"fetched_at >= {since}")
-    replayed = fundamentals.history_of(in_force.unionByName(later.drop("response_id")))
-    layer.write(VERSIONS, earlier.where(f"valid_to < {since}").unionByName(replayed), replacing=touched)
+    replayed = fundamentals.history_of(openers.unionByName(later.drop("response_id")))
+    layer.write(VERSIONS, settled.unionByName(replayed), replacing=touched)
