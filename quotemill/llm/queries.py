@@ -13,6 +13,7 @@ from quotemill.llm.pii import find_personal_data
 from quotemill.llm.sampling import fold
 from quotemill.llm.simhash import simhash_groups
 from quotemill.llm.tokens import tokenizer_file
+from quotemill.llm.toxicity import fit_toxicity
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -47,6 +48,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by a model that never saw the labels of the held-out quarter."""
+    docs, held_out = recipe.read_table(spark, data_dir, "documents"), fold(4) == 2
+    model = fit_toxicity(docs, recipe.read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= recipe.TOXIC_FROM).cast("int"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by word counts and by class trigrams that never saw the held-out tenth."""
     docs, held_out = recipe.read_table(spark, data_dir, "documents"), fold(10) == 0
