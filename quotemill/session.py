@@ -29,6 +29,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled megabyte is some 100,000 daily rows, which is too much window work to leave to one core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Python workers hold a batch several times over while they work on it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Without watermarks a stream's state grows with its history, so it belongs on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
