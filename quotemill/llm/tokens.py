@@ -1,7 +1,7 @@
 """Token ids of texts, by a published tokenizer."""
 
 import os
-from itertools import chain
+import re
 from pathlib import Path
 
 import numpy as np
@@ -14,9 +14,10 @@ from quotemill.llm.arrays import ArrayFunction, WordCache, byte_strings, map_tex
 
 ID_BYTES = 4
 ID_LISTS = pa.list_(pa.uint32())
+# The Latin-1 letters, which normalising treats alike wherever they stand in a run of them.
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 # Where a word ends and punctuation begins. The marks that special tokens are written with are left out.
-LETTER_THEN_MARK = r"([A-Za-z])([.,;:!?\"#$%&*)])"
-WORDS_PER_CALL = 256
+LETTER_THEN_MARK = rf"({LETTER})([.,;:!?\"#$%&*)])"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,7 +29,7 @@ def token_ids(text: Column | str, tokenizer_path: str, end_id: int, by_word: boo
     """A text's ids and then ``end_id``, as little-endian unsigned 32-bit integers. A null text counts as empty.
 
     ``by_word`` encodes each distinct word only once per task, which is several times faster. It gives the same ids
-    if the tokenizer drops white space and never joins letters with the punctuation after them.
+    if the tokenizer drops white space, takes a run of letters for one word and has no such word as a special token.
     The tokenizer travels with the tasks, so executors need no copy of its file.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -58,16 +59,21 @@ def _text_encoder(tokenizer: Tokenizer) -> ArrayFunction:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> ArrayFunction:
+    """A run of plain letters is respelled letter by letter and goes straight to the model, at a third of the cost."""
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    letters = re.findall(LETTER, "".join(map(chr, range(256))))
+    spellings = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalise(letter))[0][0] for letter in letters}
+    is_plain, tokenize = re.compile(f"{LETTER}+").fullmatch, tokenizer.model.tokenize
+
     def encode_parts(parts: pa.Array) -> pa.Array:
-        listed = parts.to_numpy(zero_copy_only=False).tolist()
-        ids, sizes = [], [[0]]
-        for first in range(0, len(listed), WORDS_PER_CALL):
-            some = listed[first : first + WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        offsets = np.cumsum(np.concatenate(sizes), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+        ids, offsets = [], [0]
+        for part in parts.to_numpy(zero_copy_only=False):
+            if is_plain(part):
+                ids += [token.id for token in tokenize(part.translate(spellings))]
+            else:
+                ids += tokenizer.encode(part, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.uint32))
 
     def encode_words(words: pa.Array) -> pa.Array:
         return _joined_ids(pc.replace_substring_regex(words, LETTER_THEN_MARK, r"\1 \2"), known_parts)
