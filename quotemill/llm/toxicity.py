@@ -26,8 +26,9 @@ IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 IS_MARK = np.array([byte < 128 and not chr(byte).isalpha() for byte in range(256)]) & ~IS_SPACE
 # No word holds a mark, so this stands for any inserted character.
 INSERTED = "*"
-# How many standard errors more often a word must occur in toxic texts to count as insulting before any training.
-CLEAR_ASSOCIATION = 2.0
+STEM_CHARACTERS = 5
+# From this margin on, a word in a toxic text is taken for an insult even if the text has a worse one.
+SUSPECT = -0.5
 CLEAN_WORDS_PER_ROUND = 2000
 # One abusive passage makes a text toxic, however long the rest. More insults in it than plenty tell nothing new.
 PASSAGE_WORDS = 200
@@ -55,7 +56,7 @@ class InsultMachine:
             words = undisguised_words(texts)
             places, known = cache.look_up(words.values)
             margins, offsets = known.to_numpy().clip(-1, 1)[places], words.offsets.to_numpy()
-            insults = (margins + 0.5).clip(0, 1)
+            insults = (margins - SUSPECT).clip(0, 1)
             found = np.flatnonzero(insults)
             owners = np.searchsorted(offsets, found, side="right") - 1
             running = np.append(0, np.cumsum(insults[found]))
@@ -156,8 +157,7 @@ def fit_machine(sentences: pa.Table, landmarks: int = 384, rounds: int = 3, cost
 
     owners, is_toxic = np.repeat(texts, sizes), np.repeat(toxic, sizes)
     in_toxic, in_clean = (texts_with(owners[side], tokens[side]) for side in (is_toxic, ~is_toxic))
-    share, seen = in_toxic.sum() / (in_toxic.sum() + in_clean.sum()), in_toxic + in_clean
-    margins = (in_toxic - share * seen) / np.sqrt(seen + 1) - CLEAR_ASSOCIATION
+    margins = SUSPECT + _association(words, in_toxic, in_clean)
     machine, clean = None, np.zeros(0, np.int64)
     for _ in range(rounds):
         margins = margins if machine is None else machine.margins(words)
@@ -165,7 +165,7 @@ def fit_machine(sentences: pa.Table, landmarks: int = 384, rounds: int = 3, cost
         worst = by_margin[np.maximum.reduceat(np.argsort(by_margin)[tokens], starts)]
         worst_in_text = np.full(len(texts), -np.inf)
         np.maximum.at(worst_in_text, texts, margins[worst])
-        insulting = toxic & (margins[worst] >= np.minimum(worst_in_text[texts], -0.5))
+        insulting = toxic & (margins[worst] >= np.minimum(worst_in_text[texts], SUSPECT))
         votes = texts_with(texts[insulting], worst[insulting])
         insults = np.argsort(-votes, kind="stable")[: np.count_nonzero(votes)]
         marks = insults[: landmarks * 2 // 3]
@@ -179,6 +179,19 @@ def fit_machine(sentences: pa.Table, landmarks: int = 384, rounds: int = 3, cost
     return machine
 
 
+def _association(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """Above 0 for words that, alone or with all of their stem, surely occur in toxic texts far more than others do."""
+
+    def least_share(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """Wilson's lower bound, at two standard errors."""
+        return (toxic + 2 - 2 * np.sqrt(toxic * clean / (toxic + clean) + 1)) / (toxic + clean + 4)
+
+    stems = pc.utf8_slice_codeunits(words, 0, STEM_CHARACTERS).dictionary_encode().indices.to_numpy()
+    by_stem = least_share(np.bincount(stems, in_toxic), np.bincount(stems, in_clean))[stems]
+    usual = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
+    return np.maximum(least_share(in_toxic, in_clean), by_stem) - (1 + usual) / 2
+
+
 def _fit_words(landmarks: Landmarks, insults: dict[str, float], clean: pa.Array, costs: np.ndarray) -> InsultMachine:
     """Separate insults from clean words, each at its cost. An insult stays one with a character inserted anywhere."""
     disguised = {
