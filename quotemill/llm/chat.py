@@ -69,13 +69,13 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False, block_turns:
 
     def blocks(conversations: DataFrame, firsts: str) -> DataFrame:
         dealt = conversations.selectExpr("*", f"explode({firsts}) AS first")
-        return dealt.selectExpr("conv_id", "whole", "last_turn", "first", f"slice(ends, first, {block_turns:d}) AS ends")
+        return dealt.selectExpr("* EXCEPT (ends)", f"slice(ends, first, {block_turns:d}) AS ends")
 
     longer = rendered.where(f"last_turn > {block_turns:d}")
-    later = blocks(longer, f"sequence({block_turns + 1:d}, size(ends), {block_turns:d})").repartition("conv_id", "first")
+    later = blocks(longer, f"sequence({block_turns + 1:d}, size(ends), {block_turns:d})")
     return (
         blocks(rendered, "array(1)")
-        .unionByName(later)
+        .unionByName(later.repartition("conv_id", "first"))
         .selectExpr("conv_id", "whole", "last_turn", "inline(ends)")
         .where("is_reply OR n_turns = last_turn" if keep_unanswered else "is_reply")
         .selectExpr(

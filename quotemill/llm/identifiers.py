@@ -39,7 +39,7 @@ def rule_spans(text: str) -> list[Span]:
     Each kind takes the leftmost matches that do not overlap, and drops those that fail its test without trying a part
     of them: an IP address has parts up to 255, a card 13 to 19 digits that pass Luhn's check, a phone 9 to 15 digits.
     """
-    tests = (("ip", IP, _is_ip), ("card", CARD, _is_card), ("phone", PHONE, lambda found: 9 <= len(_digits(found)) <= 15))
+    tests = (("ip", IP, _is_ip), ("card", CARD, _is_card), ("phone", PHONE, _is_phone))
     return [
         *_emails(text),
         *(Span(kind, *match.span()) for kind, rule, test in tests for match in rule.finditer(text) if test(match[0])),
@@ -60,7 +60,7 @@ def candidate_spans(text: str, known: Iterable[Span]) -> Iterator[Span]:
 
 
 def context_patterns(text: str, span: Span) -> list[str]:
-    """The wordings around a span, with ``_`` in its place: one and two words before, one on each side, and two after."""
+    """The wordings around a span, with ``_`` for it: one and two words before, one on each side, and two after."""
     before = ["^", "^", *_context_words(text[max(0, span.start - CONTEXT_CHARACTERS) : span.start])]
     after = [*_context_words(text[span.end : span.end + CONTEXT_CHARACTERS]), "$", "$"]
     wordings = ([before[-1], "_"], [*before[-2:], "_"], [before[-1], "_", after[0]], ["_", *after[:2]])
@@ -78,7 +78,7 @@ def masked(text: str, spans: Iterable[Span]) -> str:
 
 
 def _emails(text: str) -> Iterator[Span]:
-    """Works back from each domain, because a pattern that starts at the mailbox is quadratic on long runs of letters."""
+    """Works back from each domain, because a pattern that starts at the mailbox is quadratic on long words."""
     floor = 0
     for domain in MAIL_DOMAIN.finditer(text):
         start = floor + len(text[floor : domain.start()].rstrip(MAILBOX_CHARACTERS))
@@ -101,5 +101,9 @@ def _is_card(found: str) -> bool:
     return 13 <= len(values) <= 19 and checksum % 10 == 0
 
 
+def _is_phone(found: str) -> bool:
+    return 9 <= len(_digits(found)) <= 15
+
+
 def _context_words(window: str) -> list[str]:
     return NUMBER.sub("0", window.lower()).split()

@@ -107,8 +107,8 @@ def fit_languages(docs: DataFrame, vocabulary_path: str, sample_size: int = 1000
     pieces = read_pieces(vocabulary_path)
     sample, sizes = sample_per_label(docs.selectExpr("doc_id", "text", "lang AS label"), sample_size)
     languages = sorted(sizes)
-    occurrences = sample.select("label", F.explode(map_texts("text", lambda: plain_words, "array<string>")).alias("word"))
-    words = materialize(occurrences.groupBy("label", "word").count(), "language-words")
+    word = F.explode(map_texts("text", lambda: plain_words, "array<string>")).alias("word")
+    words = materialize(sample.select("label", word).groupBy("label", "word").count(), "language-words")
     counts = np.zeros((len(pieces), len(languages)))
     for _ in range(rounds):
         counts = _expected_counts(words, pieces, languages, _smoothed(counts))
@@ -118,7 +118,7 @@ def fit_languages(docs: DataFrame, vocabulary_path: str, sample_size: int = 1000
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of ``languages``, by default any learned one, by at least ``min_score``.
+    """The rows of ``docs`` whose text scores at least ``min_score`` for one of ``languages``, by default any.
 
     All columns and repeated rows stay. Null texts and texts without a letter go.
     """

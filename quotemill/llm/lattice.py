@@ -13,7 +13,7 @@ WORD_START = b" "
 
 
 class PieceTrie:
-    """Finds the pieces at every place of a text. They must include each single byte, and a space only at their start."""
+    """Finds the pieces at every place of a text. Each single byte must be one, and a space may only start one."""
 
     def __init__(self, pieces: Sequence[bytes]):
         prefixes = sorted({piece[:length] for piece in pieces for length in range(len(piece) + 1)})

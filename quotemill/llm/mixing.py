@@ -21,7 +21,7 @@ ORIGIN = "struct(source) AS origin"
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, ``source`` and ``size`` in words, stored so that texts are read once. A null text has 0."""
+    """Each row's ``doc_id``, ``source`` and ``size`` in words, 0 for a null text. Stored, to read texts once."""
     size = r"bigint(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0))"
     return materialize(docs.selectExpr("doc_id", "source", f"{size} AS size"), "sizes")
 
@@ -104,7 +104,7 @@ def _refine(state: DataFrame, ranked: DataFrame, shift: int) -> DataFrame:
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per budget, each of the ``rows`` (doc_id, source, ...) as the struct ``row``, with its plan and its ``copies``."""
+    """Per budget, each of the ``rows`` (doc_id, source, ...) as the struct ``row``, with its ``copies``."""
     ranked = rows.selectExpr("struct(*) AS row", ORIGIN, f"{RANK} AS rank")
     planned = ranked.join(plan.selectExpr("*", ORIGIN), "origin")
     return planned.selectExpr("row", "budget", "source_size", "target", "passes + int(rank < threshold) AS copies")

@@ -31,7 +31,7 @@ def lempel_ziv_phrases(data: bytes) -> set[int]:
 def phrase_signature(text: Column | str, size: int = 128) -> Column:
     """The ``size`` least 32-bit hashes of a whole text's phrases, ascending, as bytes.
 
-    Equal texts have equal signatures. A text with fewer phrases has a shorter one, and a null or empty text an empty one.
+    Equal texts have equal signatures. With fewer phrases it is shorter, and for a null or empty text it is empty.
     """
 
     def signature(data: bytes) -> bytes:

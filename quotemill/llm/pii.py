@@ -69,7 +69,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 def bootstrap(mentions: DataFrame, rounds: int = 3, min_confidence: float = 0.5) -> DataFrame:
     """The ``kind`` and ``confidence`` of each ``value`` that is a seed or is discovered within ``rounds``.
 
-    The graph has an edge for each distinct pattern and value, so copies of a document add no evidence. A value takes the
+    The graph has an edge for each distinct pattern and value, so copies of a text add no evidence. A value takes the
     confidence of its best pattern and keeps it. Trust thus fades with every step from the seeds, which stops drift.
     """
     edges = materialize(mentions.selectExpr("explode(patterns) AS pattern", "value").distinct(), "pattern-edges")

@@ -32,6 +32,5 @@ def plan_sources(sized: DataFrame) -> DataFrame:
 def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``pack_documents``, each with the CRC-32 of its ids."""
     ids = token_ids("text", tokenizer_file(TOKENIZER, tokenizer_dir), END_ID, by_word=True)
-    return pack_documents(docs, ids, SEQUENCE_TOKENS).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "copy", "cost", "ids"
-    )
+    placed = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pack_documents(docs, ids, SEQUENCE_TOKENS).selectExpr(*placed, "copy", "cost", "ids")
