@@ -15,6 +15,7 @@ from quotemill.quality.checks import CONTRADICTORY_BAR
 from quotemill.session import materialize
 from quotemill.sources.warehouse import Layer, Table
 
+# A symbol with fewer bars is judged by the habits of the typical symbol that has enough.
 MIN_BARS = 20
 # How many of its symbol's usual deviations a bar must stray to be flagged.
 THRESHOLD = 8.0
@@ -27,10 +28,8 @@ MIN_VOLUME_DEVIATION = 0.1
 # The interquartile range of a standard normal distribution.
 NORMAL_QUARTILE_RANGE = 1.349
 
-HABITS = Table(
-    "tick_habits",
-    {"symbol": "string", "bars": "bigint", **doubles("move_deviation", "wick_deviation", "volume_deviation")},
-)
+DEVIATIONS = ("move_deviation", "wick_deviation", "volume_deviation")
+HABITS = Table("tick_habits", {"symbol": "string", "bars": "bigint", **doubles(*DEVIATIONS)})
 
 
 def tick_features(prices: DataFrame, reports: DataFrame) -> DataFrame:
@@ -75,7 +74,15 @@ def fit_habits(features: DataFrame) -> DataFrame:
         wick_deviation=f"greatest(median(wick), {deviation('move_in', MIN_PRICE_DEVIATION)})",
         volume_deviation=deviation("volume_in", MIN_VOLUME_DEVIATION),
     )
-    return features.groupBy("symbol").agg(*habits).where(f"bars >= {MIN_BARS}")
+    return features.groupBy("symbol").agg(*habits)
+
+
+def with_pooled_habits(habits: DataFrame) -> DataFrame:
+    """Give short histories the median habits of the long ones. Without any, only the rules that need no habit apply."""
+    medians = listed(f"approx_percentile({name}, 0.5) AS {name}" for name in DEVIATIONS)
+    pooled = habits.where(f"bars >= {MIN_BARS}").selectExpr(f"struct({medians})").scalar()
+    chosen = (f"if(bars >= {MIN_BARS}, {name}, pooled.{name}) AS {name}" for name in DEVIATIONS)
+    return habits.withColumn("pooled", pooled).selectExpr("symbol", *chosen)
 
 
 def flag_ticks(features: DataFrame, habits: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -107,4 +114,4 @@ def flag_ticks(features: DataFrame, habits: DataFrame, threshold: float = THRESH
 def bad_ticks(prices: DataFrame, reports: DataFrame, layer: Layer) -> DataFrame:
     """Learn and publish every symbol's habits, then flag the bars that break them."""
     features = materialize(tick_features(prices, reports), "tick-features")
-    return flag_ticks(features, layer.save(HABITS, fit_habits(features)))
+    return flag_ticks(features, with_pooled_habits(layer.save(HABITS, fit_habits(features))))

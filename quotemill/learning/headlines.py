@@ -7,6 +7,7 @@ whatever the size of the vocabulary.
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.text import named
 from quotemill.session import materialize
@@ -25,12 +26,12 @@ ANY_TITLE = "<any>"
 EVIDENCE = Table("headline_word_evidence", {"word": "string", "label": "string", "evidence": "bigint"})
 
 _PER_WORD = "OVER (PARTITION BY word)"
-_WORDS = rf"array_distinct(regexp_extract_all(lower(title), r'[\p{{L}}\p{{N}}]+', 0)) || array('{ANY_TITLE}')"
+_WORDS = r"array_distinct(regexp_extract_all(lower(title), r'[\p{L}\p{N}]+', 0))"
 
 
 def fit_evidence(labelled: DataFrame) -> DataFrame:
     """Learn from ``title`` and ``label`` how far each telling word raises the log-odds of the labels it came with."""
-    words = labelled.selectExpr("label", f"explode({_WORDS}) AS word")
+    words = labelled.selectExpr("label", f"explode({_WORDS} || array('{ANY_TITLE}')) AS word")
     counts = words.groupBy("word", "label").agg(*named(seen="count(*)"))
     totals = labelled.selectExpr("struct(count(*) AS stories, count(DISTINCT label) AS labels)").scalar()
     priors = (
@@ -50,10 +51,16 @@ def fit_evidence(labelled: DataFrame) -> DataFrame:
 
 
 def predict_labels(titles: DataFrame, evidence: DataFrame) -> DataFrame:
-    """For each ``url``, the label with the most evidence in its ``title``. Unknown words count for nothing."""
+    """For each ``url``, the label with the most evidence in its ``title``. Unknown words count for nothing.
+
+    The priors, one per label, are added beside the join, in which every title would otherwise meet on one key.
+    """
+    priors = evidence.where(F.col("word") == ANY_TITLE).selectExpr("collect_list(struct(label, evidence))").scalar()
     return (
         titles.selectExpr("url", f"explode({_WORDS}) AS word")
         .join(evidence, "word")
+        .drop("word")
+        .unionByName(titles.select("url", priors.alias("priors")).selectExpr("url", "inline(priors)"))
         .groupBy("url", "label")
         .agg(*named(evidence="sum(evidence)"))
         .groupBy("url")

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from quotemill.learning import bad_ticks, clusters, factor, headlines, queries, volatility
-from tests.support import at, closes_of, day, frame, rows_of, weekdays
+from quotemill.models.catalog import Models
+from tests.support import at, bar, closes_of, day, frame, inputs_of, rows_of, weekdays
 
 
 def walks(returns: np.ndarray) -> dict[str, np.ndarray]:
@@ -138,3 +139,17 @@ def test_planted_errors_are_flagged_and_real_events_are_not(spark, warehouse):
         (250, "unexplained_jump"),
         (281, "repeated_bar"),
     ]
+
+
+def test_a_short_history_is_judged_by_pooled_habits_or_by_the_rules_that_need_none(spark, warehouse):
+    def flagged(*series: dict) -> list[tuple]:
+        models = Models(inputs_of(spark, raw_prices=series))
+        found = bad_ticks.bad_ticks(models.stage_prices, models.reported_earnings, warehouse.layer("learned"))
+        return rows_of(found, "symbol", "day(date)", "reason")
+
+    days = weekdays("2024-01-01", 30)
+    long = [bar("LONG", one, 100 + place % 3) for place, one in enumerate(days)]
+    short = [bar("SHORT", one, 500 if place == 9 else 50 + place % 2) for place, one in enumerate(days[:19])]
+    short[2] = bar("SHORT", days[2], 50, **{"5. volume": "-1"})
+    assert flagged(*short) == [("SHORT", 3, "negative_volume")]
+    assert flagged(*short, *long) == [("SHORT", 3, "negative_volume"), ("SHORT", 12, "price_spike")]
