@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.text import named
 from quotemill.operators.components import connected_components
-from quotemill.operators.cooccurrence import frequent_partners, item_totals
+from quotemill.operators.cooccurrence import frequent_partners, item_totals, reduced_to, twin_leaders
 from quotemill.operators.correlation import best_correlated
 from quotemill.operators.series import DAY_KEY
 from quotemill.operators.skew import join_per_key
@@ -24,7 +24,8 @@ def co_mention_groups(stories: DataFrame, min_stories: int = 3, one_in: int = 50
     """Every named ticker with its group: all the tickers that a chain of links joins it to.
 
     Two tickers are linked if at least ``min_stories`` name both, and those are one in ``one_in`` of the stories that
-    name either, which keeps a ticker that is in every other story from linking everything.
+    name either, which keeps a ticker that is in every other story from linking everything. Of tickers that are named in
+    just the same stories only one is paired, so long lists that repeat give no row per pair.
     """
     lists = (
         stories.selectExpr("url", "sort_array(array_distinct(array_compact(mentions.ticker))) AS items")
@@ -32,11 +33,15 @@ def co_mention_groups(stories: DataFrame, min_stories: int = 3, one_in: int = 50
         .agg(*named(basket="min(url)", weight="count(*)"))
     )
     baskets = materialize(lists, "ticker-lists")
-    totals = materialize(item_totals(baskets, min_stories, one_in), "ticker-totals")
-    members = connected_components(frequent_partners(baskets, totals, min_stories, one_in)).toDF("ticker", "root")
+    tickers = materialize(twin_leaders(baskets), "ticker-twins")
+    linkable = tickers.where(f"total >= {min_stories:d}")
+    reduced = materialize(reduced_to(baskets, linkable.where("item = leader")), "leader-lists")
+    totals = materialize(item_totals(reduced, min_stories, one_in), "ticker-totals")
+    links = frequent_partners(reduced, totals, min_stories, one_in).union(linkable.select("item", "leader"))
+    members = connected_components(links).toDF("ticker", "root")
     sizes = members.groupBy(*named(group_id="root")).agg(*named(others="count(*)"))
     grouped = (
-        totals.selectExpr("item AS ticker", "total AS stories")
+        tickers.selectExpr("item AS ticker", "total AS stories")
         .join(members, "ticker", "left")
         .selectExpr("ticker", "stories", "coalesce(root, ticker) AS group_id")
     )

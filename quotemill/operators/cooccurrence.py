@@ -6,12 +6,30 @@ It uses prefix filtering; see Bayardo, Ma and Srikant, "Scaling Up All Pairs Sim
 from pyspark.sql import DataFrame
 
 from quotemill.functions.text import named
+from quotemill.operators.skew import join_per_key
 from quotemill.session import materialize
 
 # The pairing of one basket is split over tasks in slices of about this many items.
 SLICE_ITEMS = 64
 
 
+def twin_leaders(baskets: DataFrame) -> DataFrame:
+    """Each ``item`` with the ``total`` weight of its baskets, and as ``leader`` the least item in just the same ones.
+
+    Such twins have the same partners. A set of baskets is known by its weight and a 128-bit digest.
+    """
+    digest = "struct(bit_xor(xxhash64(basket)), bit_xor(xxhash64('again', basket)))"
+    items = _memberships(baskets).groupBy("item").agg(*named(total="sum(weight)", digest=digest))
+    leaders = items.groupBy("total", "digest").agg(*named(leader="min(item)"))
+    return join_per_key(items, leaders, ["total", "digest"]).select("item", "total", "leader")
+
+
+def reduced_to(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """The baskets with only some of their items."""
+    members = _memberships(baskets).join(items, "item", "semi")
+    return members.groupBy("basket", "weight").agg(*named(items="collect_list(item)"))
+
+
 def item_totals(baskets: DataFrame, min_shared: int, one_in: int) -> DataFrame:
     """Per ``item`` the ``total`` weight of its baskets, and which of them it need not be paired in.
 

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise, permutations
 import numpy as np
 import pytest
 
+from quotemill.analytics import relatives
 from quotemill.operators import correlation
 from quotemill.operators.components import connected_components
 from quotemill.operators.cooccurrence import frequent_partners, item_totals
@@ -61,6 +62,19 @@ def test_a_freak_basket_is_never_paired_and_still_counts(spark):
     assert rows_of(frequent_partners(rows, item_totals(rows, 3, 50), 3, 50)) == [(7, 8)]
 
 
+def test_near_equal_long_lists_are_grouped_without_pairing_their_tickers(spark, monkeypatch):
+    def spy(baskets, *arguments):
+        assert baskets.selectExpr("max(size(items))").first()[0] == 2
+        return frequent_partners(baskets, *arguments)
+
+    monkeypatch.setattr(relatives, "frequent_partners", spy)
+    lists = [range(20_000), range(1, 20_001), range(2, 20_002), range(5, 9)]
+    rows = [(f"u{number}", [{"ticker": f"T{one:05d}"} for one in tickers]) for number, tickers in enumerate(lists)]
+    groups = relatives.co_mention_groups(frame(spark, rows, url="string", mentions="array<struct<ticker: string>>"))
+    alone = [(f"T{one:05d}", 1, 1) for one in (0, 1, 20_000, 20_001)]
+    assert rows_of(groups.groupBy("group_id", "group_size").count()) == sorted([("T00002", 19_998, 19_998), *alone])
+
+
 @pytest.mark.parametrize("tile_series", [3, 512])
 def test_best_peers_do_not_depend_on_the_tiling(spark, monkeypatch, tile_series):
     monkeypatch.setattr(correlation, "DAYS_PER_PRODUCT", 32)
