@@ -11,6 +11,8 @@ from quotemill.operators.skew import join_per_key
 from quotemill.session import materialize, small_frame
 
 SALTS = 256
+# The spans, in seconds, by which the rows of one key are split before they meet: minutes, then days.
+SPANS = (60, 86_400)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, limit: int, position: str = "position") -> DataFrame:
@@ -46,45 +48,43 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     return _with_neighbour(rows, keys, order, f"lead({value})", name)
 
 
-def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def with_earlier_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, spans: Sequence[int] = SPANS
+) -> DataFrame:
     """Add the greatest ``value`` among the key's earlier rows. ``order`` starts with a timestamp.
 
-    Each minute is scanned on its own, starting from a carry that is worked out from one row per minute.
+    Each minute is scanned on its own, starting from a carry that is worked out in the same way from one row per minute.
     """
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    timed = _with_minute(rows, order[0])
-    carries = (
-        timed.groupBy(*keys, "_minute")
-        .agg(*named(_greatest=f"max({value})"))
-        .selectExpr("*", f"max(_greatest) OVER (PARTITION BY {listed(keys)} ORDER BY _minute {earlier}) AS _carry")
-    )
-    within = f"max({value}) OVER (PARTITION BY {listed(keys)}, _minute ORDER BY {listed(order)} {earlier})"
-    carried = join_per_key(timed, carries, [*keys, "_minute"])
+    earlier = f"ORDER BY {listed(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    if not spans:
+        return rows.selectExpr("*", f"max({value}) OVER (PARTITION BY {listed(keys)} {earlier}) AS {name}")
+    timed = rows.selectExpr("*", f"timestamp_seconds({_span(order[0], spans[0])} * {spans[0]}) AS _span")
+    greatest = timed.groupBy(*keys, *named(_start="_span")).agg(*named(_greatest=f"max({value})"))
+    carries = with_earlier_max(greatest, keys, ["_start"], "_greatest", "_before", spans[1:])
+    carried = join_per_key(timed, carries.selectExpr(*keys, "_start AS _span", "_before AS _carry"), [*keys, "_span"])
+    within = f"max({value}) OVER (PARTITION BY {listed(keys)}, _span {earlier})"
     return carried.selectExpr(*rows.columns, f"greatest(_carry, {within}) AS {name}")
 
 
-def _with_minute(rows: DataFrame, moment: str) -> DataFrame:
-    return rows.selectExpr("*", f"floor(unix_seconds({moment}) / 60) AS _minute")
+def _span(moment: str, seconds: int) -> str:
+    return f"floor(unix_seconds({moment}) / {seconds})"
 
 
 def _with_neighbour(rows: DataFrame, keys: Sequence[str], order: Sequence[str], offset: str, name: str) -> DataFrame:
     """Look one row away without sorting a whole key in one task.
 
-    Rows find their neighbour within their own minute. Only the first and last row of each minute then meet those
-    of the key's other minutes, so that step is bounded by elapsed time and not by the number of rows.
+    Rows find their neighbour within their own minute. Only the first and last row of each minute meet those of the
+    day's other minutes, and only the first and last of each day those of other days. The calendar bounds that step.
     """
-    within = f"OVER (PARTITION BY {listed(keys)}, _minute ORDER BY {listed(order)})"
+    near, inside = "NULL", "bigint(NULL)"
+    for seconds in SPANS:
+        within = f"OVER (PARTITION BY {listed(keys)}, {_span(order[0], seconds)}, {inside} ORDER BY {listed(order)})"
+        enclosed = f"if(lag(true) {within} AND lead(true) {within}, {_span(order[0], SPANS[0])}, NULL)"
+        found = {"_near": f"coalesce({near}, {offset} {within})", "_inside": f"coalesce({inside}, {enclosed})"}
+        rows = rows.withColumns({column: F.expr(expression) for column, expression in found.items()})
+        near, inside = found
     across = f"OVER (PARTITION BY {listed(keys)}, _inside ORDER BY {listed(order)})"
-    return (
-        _with_minute(rows, order[0])
-        .selectExpr(
-            "*",
-            f"{offset} {within} AS _near",
-            f"if(lag(true) {within} AND lead(true) {within}, _minute, NULL) AS _inside",
-        )
-        .selectExpr("*", f"coalesce(_near, {offset} {across}) AS {name}")
-        .drop("_minute", "_near", "_inside")
-    )
+    return rows.selectExpr("*", f"coalesce(_near, {offset} {across}) AS {name}").drop("_near", "_inside")
 
 
 def sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -19,11 +19,11 @@ def test_a_hot_key_is_cut_before_it_gathers(spark, limit):
     assert ("Partial" if limit <= 1000 else "_salt") in plan_of(top)
 
 
-def test_neighbours_are_found_within_and_across_minutes(spark):
+def test_neighbours_are_found_within_and_across_minutes_and_days(spark):
     chance = random.Random(5)
     rows = [
         (key, at("2025-03-03") + timedelta(seconds=chance.randrange(spread)), number)
-        for key, spread in (("crowded", 300), ("sparse", 20_000))
+        for key, spread in (("crowded", 300), ("sparse", 20_000), ("slow", 5_000_000))
         for number in range(200)
     ]
     events = frame(spark, rows, key="string", at="timestamp", number="int")
