@@ -17,6 +17,8 @@ from quotemill.sources.inputs import Inputs
 MICROS_PER_HOUR = 3_600_000_000
 WARN_AFTER_HOURS = 36
 ERROR_AFTER_HOURS = 72
+# How long a security may go without a load from the feeds that have nothing for it on most days.
+QUIET_HOURS = {"earnings": 120 * 24, "overview": 35 * 24, "news_sentiment": 30 * 24}
 # A day's volume is compared with that of the same weekday in the four weeks before.
 BASELINE_DAYS = (7, 14, 21, 28)
 ANOMALY_FACTOR = 2
@@ -37,15 +39,17 @@ def source_freshness(
     )
 
 
-def feed_coverage(inputs: Inputs, lagging_after: float = ERROR_AFTER_HOURS) -> DataFrame:
+def feed_coverage(inputs: Inputs, quiet_hours: Mapping[str, float] = QUIET_HOURS) -> DataFrame:
     """Each active security's last load from each per-symbol feed, against that feed's last load of any of them.
 
-    A feed can be fresh as a whole while some securities have dropped out of it, or were never in it.
+    A feed can be fresh as a whole while some securities have dropped out of it, or were never in it. A security is
+    lagging when it is further behind than its feed's ``quiet_hours``, or three days in the feeds that are daily.
     """
     tables = [table for table in RAW_TABLES if "symbol" in table.keys]
-    feeds = quoted(endpoint for table in tables for endpoint in table.endpoints)
+    feeds = [endpoint for table in tables for endpoint in table.endpoints]
+    limits = listed(f"'{feed}', {quiet_hours.get(feed, ERROR_AFTER_HOURS):f}D" for feed in feeds)
     active = inputs["watchlist"].where("is_active")
-    expected = active.selectExpr("symbol", f"explode(array({feeds})) AS feed", "is_active")
+    expected = active.selectExpr("symbol", f"explode(array({quoted(feeds)})) AS feed", "is_active")
     last_loads = (
         union_all([expected, *(_loads(inputs, table) for table in tables)])
         .groupBy("symbol", "feed")
@@ -58,7 +62,7 @@ def feed_coverage(inputs: Inputs, lagging_after: float = ERROR_AFTER_HOURS) -> D
         "feed",
         "last_loaded_at",
         f"(unix_micros(newest) - unix_micros(last_loaded_at)) / {MICROS_PER_HOUR} AS hours_behind",
-        f"if(hours_behind IS NULL, 'missing', if(hours_behind > {lagging_after:f}, 'lagging', 'current')) AS status",
+        f"if(hours_behind IS NULL, 'missing', if(hours_behind > map({limits})[feed], 'lagging', 'current')) AS status",
     )
 
 

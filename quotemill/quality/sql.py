@@ -95,7 +95,9 @@ FROM (SELECT unnest([{_FEEDS}]) AS feed) LEFT JOIN ({_LOADS}) USING (feed) GROUP
 FEED_COVERAGE = f"""
 SELECT symbol, feed, max(loaded_at) AS last_loaded_at,
        (max(epoch_us(last_loaded_at)) OVER (PARTITION BY feed) - epoch_us(last_loaded_at)) / 3600e6 AS hours_behind,
-       CASE WHEN hours_behind <= 72 THEN 'current' WHEN hours_behind > 72 THEN 'lagging' ELSE 'missing' END AS status
+       CASE hours_behind / 24 > CASE feed WHEN 'earnings' THEN 120 WHEN 'overview' THEN 35
+                                          WHEN 'news_sentiment' THEN 30 ELSE 3 END
+           WHEN true THEN 'lagging' WHEN false THEN 'current' ELSE 'missing' END AS status
 FROM (SELECT symbol, unnest([{_FEEDS}]) AS feed FROM watchlist WHERE is_active)
 LEFT JOIN ({_LOADS}) USING (symbol, feed)
 WHERE feed NOT IN ({_MACRO}) GROUP BY symbol, feed"""
