@@ -3,7 +3,7 @@
 Spark's own casts are too forgiving for this: they read ``12d`` as a number and ``2024-1-3`` as a date.
 """
 
-from quotemill.functions.text import Schema, ddl, let
+from quotemill.functions.text import Schema, ddl, let, listed
 
 # What the vendor writes in place of a number that it does not have.
 MISSING_MARKS = ("None", "-", ".", "")
@@ -12,9 +12,9 @@ _DECIMAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _COMPACT_TIME = r"^(?!0000)\d{8}T\d{6}\z"
 # A text field of this name receives the whole document if any part of it did not fit the other fields.
-UNPARSED = "_unparsed"
+_UNPARSED = "_unparsed"
 _STRICT_JSON = (
-    f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{UNPARSED}')"
+    f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_UNPARSED}')"
 )
 
 
@@ -35,10 +35,23 @@ def compact_timestamp(text: str) -> str:
 
 
 def json_fields(document: str, fields: Schema) -> str:
-    """A struct of a JSON object's fields. Absent keys are null, and so is every field of anything but an object."""
+    """A struct of the fields of a text that is known to be one JSON object. Absent keys are null."""
     return f"from_json({document}, '{ddl(fields)}', {_STRICT_JSON})"
 
 
+def json_object_fields(text: str, fields: Schema) -> str:
+    """A struct of a text's fields, or null unless the text is exactly one JSON object whose values fit their types.
+
+    Spark's parser ignores whatever follows the first value and keeps what it read before an error. As in
+    :func:`json_document`, the text must therefore be followed by its own checksum, which takes no second parse.
+    """
+    members = listed(f"`{name}`: {type_name}" for name, type_name in {**fields, "_checksum": "string"}.items())
+    wrapped = f"""concat('{{"parts":[', {text}, ',{{"_checksum":"', crc32({text}), '"}}]}}')"""
+    parsed = json_fields(wrapped, {"parts": f"array<struct<{members}>>", _UNPARSED: "string"})
+    whole = f"wrapper.{_UNPARSED} IS NULL AND get(wrapper.parts, 1)._checksum = string(crc32({text}))"
+    return let("wrapper", parsed, f"if({whole}, get(wrapper.parts, 0), NULL)")
+
+
 def json_document(text: str) -> str:
     """The text as a variant, or null unless it is exactly one JSON value.
 

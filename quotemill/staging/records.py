@@ -8,7 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.parsing import MISSING_MARKS, UNPARSED, compact_timestamp, iso_date, json_fields, number
+from quotemill.functions.parsing import (
+    MISSING_MARKS,
+    compact_timestamp,
+    iso_date,
+    json_document,
+    json_object_fields,
+    number,
+)
 from quotemill.functions.text import Schema, let, listed, quoted
 from quotemill.operators.reshape import evaluate_once
 from quotemill.sources import feeds
@@ -113,7 +120,7 @@ def read_fields(rows: DataFrame, table: RawTable, *columns: str) -> DataFrame:
     """Replace ``record`` by the typed fields named in ``columns``, or by all of them, parsing it once.
 
     The parser skips whatever is not asked for. :data:`FAULTS` and, for news, :data:`MENTIONS` come only when named.
-    A table that is keyed by a date also gets it typed, as ``date``.
+    A table that is keyed by a date also gets it typed, as ``date``. A record that is not one JSON object gives nulls.
     """
     others = [column for column in rows.columns if column != "record"]
     fields = _fields_behind(columns, table)
@@ -128,7 +135,7 @@ def read_fields(rows: DataFrame, table: RawTable, *columns: str) -> DataFrame:
         parsed = evaluate_once(rows, parsed=_nested_fields({**texts, "ticker_sentiment": _MENTIONS_TYPE}))
         typed.append(f"parsed.ticker_sentiment AS {MENTIONS}")
     else:
-        parsed = evaluate_once(rows, parsed=json_fields("record", texts))
+        parsed = evaluate_once(rows, parsed=json_object_fields("record", texts))
     if FAULTS not in columns:
         return parsed.selectExpr(*others, *typed)
     with_texts = parsed.selectExpr(*others, *typed, "parsed")
@@ -151,10 +158,9 @@ def _nested_fields(fields: Schema) -> str:
     """A struct of the fields of a record that holds an array.
 
     One array element of the wrong type makes ``from_json`` lose the rest of the record. The few records that it
-    flags are read again as variants, which is slower but nulls only that element.
+    refuses are read again as variants, which is slower but nulls only that element.
     """
-    quick = json_fields("record", {**fields, UNPARSED: "string"})
     struct_type = f"struct<{listed(f'{name}:{type_name}' for name, type_name in fields.items())}>"
     clean = f"struct({listed(f'quick.{name} AS {name}' for name in fields)})"
-    careful = f"try_variant_get(try_parse_json(record), '$', '{struct_type}')"
-    return let("quick", quick, f"if(quick.{UNPARSED} IS NULL, {clean}, {careful})")
+    careful = f"try_variant_get({json_document('record')}, '$', '{struct_type}')"
+    return let("quick", json_object_fields("record", fields), f"if(quick IS NULL, {careful}, {clean})")
