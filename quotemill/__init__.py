@@ -2,8 +2,9 @@
 
 from quotemill.models.catalog import Models
 from quotemill.plans.daily import run_day
+from quotemill.plans.state import read_model, register_models
 from quotemill.session import build_session
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.warehouse import Warehouse
 
-__all__ = ["Inputs", "Models", "Warehouse", "build_session", "run_day"]
+__all__ = ["Inputs", "Models", "Warehouse", "build_session", "read_model", "register_models", "run_day"]

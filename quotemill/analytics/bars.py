@@ -21,22 +21,29 @@ def with_split_factor(prices: DataFrame) -> DataFrame:
     return prices.withColumn("split_factor", F.coalesce(splits, F.lit(1.0)))
 
 
-def split_adjusted(prices: DataFrame) -> DataFrame:
-    """Prices and volume in today's shares, and a return that does not jump on split days."""
+def with_adjusted_close(prices: DataFrame) -> DataFrame:
+    """Add the ``split_factor``, the close in today's shares, and a return that does not jump on split days."""
     previous = "lead(adj_close) OVER (PARTITION BY symbol ORDER BY date DESC)"
     return (
         with_split_factor(prices)
-        .selectExpr(
-            *DAY_KEY,
-            "split_factor",
-            *(f"try_divide({price}, split_factor) AS adj_{price}" for price in ("open", "high", "low", "close")),
-            "volume * split_factor AS adj_volume",
-        )
+        .selectExpr("*", "try_divide(close, split_factor) AS adj_close")
         .selectExpr("*", f"{relative_change('adj_close', previous)} AS adj_return")
         .withColumn("adj_return", F.expr(snap_to_zero("adj_return", RETURN_RESIDUE)))
     )
 
 
+def split_adjusted(prices: DataFrame) -> DataFrame:
+    """Prices and volume in today's shares, and a return that does not jump on split days."""
+    return with_adjusted_close(prices).selectExpr(
+        *DAY_KEY,
+        "split_factor",
+        *(f"try_divide({price}, split_factor) AS adj_{price}" for price in ("open", "high", "low")),
+        "adj_close",
+        "volume * split_factor AS adj_volume",
+        "adj_return",
+    )
+
+
 def total_returns(prices: DataFrame) -> DataFrame:
     """What a holder earned from bar to bar, through splits and with dividends reinvested, and its ``growth`` from 1.
 

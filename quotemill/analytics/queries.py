@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import defaults
-from quotemill.analytics import bars, estimates, indicators, relatives, sensitivity
+from quotemill.analytics import bars, estimates, indicators, portfolios, relatives, sensitivity
 from quotemill.models.catalog import Models
-from quotemill.operators.series import positive_closes
-from quotemill.session import spread
+from quotemill.models.intermediate import active_only
+from quotemill.operators.series import positive_closes, with_daily_return
+from quotemill.sources.feeds import PRICES
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.warehouse import Warehouse
 from quotemill.staging import views
@@ -78,6 +79,19 @@ def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return sensitivity.sentiment_return_correlation(fact)
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly returns of the active securities sorted into fifths by each of five point-in-time signals."""
+    models = Models.read(spark, data_dir)
+    return portfolios.signal_backtest(models.metrics("close", *portfolios.SIGNALS), _adjusted_closes(models))
+
+
+def watchlist_index(spark: SparkSession, data_dir: str, index: str = defaults.MARKET_INDEX) -> DataFrame:
+    """An index of the active securities by market value, with each day's return by sector, beside the market's."""
+    models = Models.read(spark, data_dir)
+    market = with_daily_return(sensitivity.one_symbol(models.closes, index))
+    return portfolios.watchlist_index(models.metrics("close", "market_cap", "sector"), _adjusted_closes(models), market)
+
+
 def peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active security's three most correlated peers within its industry."""
     models = Models.read(spark, data_dir)
@@ -96,7 +110,11 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_news_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write monthly sketches of each outlet's stories and symbols, and estimate its reach from what was written."""
-    raw_news = spread(Inputs(spark, data_dir)["raw_news"], "url")
-    deliveries = views.typed_deliveries(raw_news, "news_source", "article_published_at")
+    deliveries = views.typed_deliveries(Inputs(spark, data_dir)["raw_news"], "news_source", "article_published_at")
     layer = Warehouse.at(spark, warehouse_dir).layer("analytics")
     return estimates.news_coverage(layer.save(estimates.COVERAGE_SUMMARIES, estimates.coverage_summaries(deliveries)))
+
+
+def _adjusted_closes(models: Models) -> DataFrame:
+    closes = views.closes(models.typed(PRICES, "close", "split_coefficient"), "split_coefficient")
+    return bars.with_adjusted_close(active_only(closes, models.watchlist))

@@ -173,6 +173,46 @@ FROM (
     FROM ({DAILY_EQUITY_METRICS}) {BY_DATE}
 ) GROUP BY 1"""
 
+SIGNAL_BACKTEST = given(
+    f"""
+    SELECT signal, rebalance_date, quintile, count(*) AS members, {_zeroed("avg(gain)", "1e-9")} AS mean_return,
+           {_zeroed("any_value(universe)", "1e-9")} AS universe_return,
+           product(1 + mean_return) OVER (PARTITION BY signal, quintile ORDER BY rebalance_date) AS growth
+    FROM ranked GROUP BY 1, 2, 3""",
+    fact=DAILY_EQUITY_METRICS,
+    prices=f"SELECT symbol, date, adj_close FROM ({SPLIT_ADJUSTED_PRICES}) WHERE adj_close > 0",
+    ends="SELECT max(date) AS date FROM fact GROUP BY date_trunc('month', date)",
+    held="""
+    SELECT f.* EXCLUDE (date), f.date AS rebalance_date, sold.adj_close / bought.adj_close - 1 AS gain
+    FROM fact f JOIN (SELECT date, lead(date) OVER (ORDER BY date) AS next_date FROM ends) e USING (date)
+    JOIN prices bought ON bought.symbol = f.symbol AND bought.date = f.date
+    ASOF JOIN prices sold ON sold.symbol = f.symbol AND sold.date <= next_date""",
+    ranked="""
+    SELECT signal, rebalance_date, gain, avg(gain) OVER w AS universe,
+           CAST(1 + 5 * (rank() OVER (w ORDER BY round(value, 9)) - 1) // count(*) OVER w AS INT) AS quintile
+    FROM (UNPIVOT held ON return_60d, volatility_20d, pe_ratio, earnings_surprise_pct, avg_ticker_sentiment
+          INTO NAME signal VALUE value)
+    WHERE isfinite(value) WINDOW w AS (PARTITION BY signal, rebalance_date)""",
+)
+
+WATCHLIST_INDEX = given(
+    f"""
+    SELECT date, sector, members, {_zeroed("weight", "1e-12")} AS weight,
+           {_zeroed("contribution", "1e-12")} AS contribution, {_zeroed("index_return", "1e-12")} AS index_return,
+           {_zeroed("index_level", "1e-12")} AS index_level, {_zeroed("daily_return", "1e-12")} AS market_return
+    FROM sectors JOIN days USING (date) LEFT JOIN (FROM ({DAILY_RETURNS}) WHERE symbol = 'IXBROAD') USING (date)""",
+    members=f"""
+    SELECT symbol, date, sector, lag(market_cap) OVER w AS worth FROM ({DAILY_EQUITY_METRICS}) {BY_DATE}
+    QUALIFY close > 0 AND lag(close) OVER w > 0 AND worth > 0 AND isfinite(worth)""",
+    sectors=f"""
+    SELECT date, sector, count(*) AS members, sum(share) AS weight, sum(share * adj_return) AS contribution
+    FROM (SELECT *, worth / sum(worth) OVER (PARTITION BY date) AS share FROM members)
+    JOIN ({SPLIT_ADJUSTED_PRICES}) USING (symbol, date) GROUP BY 1, 2""",
+    days="""
+    SELECT date, sum(contribution) AS index_return, 100 * product(1 + index_return) OVER (ORDER BY date) AS index_level
+    FROM sectors GROUP BY date""",
+)
+
 PEER_CORRELATIONS = given(
     """
     SELECT symbol, peer, industry,

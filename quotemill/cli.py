@@ -2,44 +2,36 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from quotemill import defaults
 from quotemill.ingest.archive import replay_archive
 from quotemill.ingest.backfill import backfill, ledger_with_survivors, load_by_day
 from quotemill.ingest.load import load_responses
-from quotemill.models import marts
-from quotemill.models.catalog import Models
+from quotemill.models.catalog import MODELS, Models
 from quotemill.models.fact import FACT
-from quotemill.models.fundamentals import VERSIONS, take_snapshot
+from quotemill.models.fundamentals import VERSIONS, BackdatedClock, take_snapshot
 from quotemill.plans import audit
-from quotemill.plans.daily import current_state, run_day, run_name
+from quotemill.plans.build import repair_warehouse
+from quotemill.plans.daily import run_day, run_name
 from quotemill.plans.gate import Candidate, RunStatus
 from quotemill.plans.incremental import fact_drift
+from quotemill.plans.schedule import run_scheduled
+from quotemill.plans.state import current_state, read_model, read_models, staged_models
 from quotemill.quality.monitors import source_freshness
-from quotemill.reports import leadership, research, risk
+from quotemill.quality.profile import CATALOG, describe_models
+from quotemill.reports.export import REPORTS, Selection, build_report, export_reports
 from quotemill.session import build_session
 from quotemill.sources.documents import read_document_tree
 from quotemill.sources.feeds import ENDPOINTS
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.seeds import load_seeds
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import DEFAULT_BUCKETS, Warehouse
 from quotemill.streaming.responses import start_ingest
 from quotemill.streaming.runner import read_arrivals
 
-SHOWN_ROWS = 100
-# Each dashboard view and the published mart that it reads.
-REPORTS = {
-    view.__name__: (view, mart)
-    for mart, views in (
-        (FACT, (research.latest_fundamentals, research.recent_earnings, risk.sector_concentration)),
-        (marts.RISK_MONITOR, (risk.latest_risk, risk.volatility_trend)),
-        (marts.WATCHLIST_DAILY, (leadership.latest_performance, leadership.top_movers, leadership.sector_heatmap)),
-    )
-    for view in views
-}
-
 Options = argparse.Namespace
 Command = Callable[[Warehouse, Inputs, Options], bool | None]
 
@@ -50,6 +42,13 @@ def daily(warehouse: Warehouse, inputs: Inputs, options: Options) -> bool:
     return _failed(warehouse, run_day(warehouse, inputs, options.clock, options.full_refresh).status, options.clock)
 
 
+def scheduled(warehouse: Warehouse, inputs: Inputs, options: Options) -> None:
+    """Load the responses that are due and not yet handled, snapshot, and publish the marts unchecked."""
+    _require_watchlist(warehouse, inputs)
+    run_scheduled(warehouse, inputs, options.clock, options.take_all)
+    _show(audit.recorded(warehouse.layer("audit"), audit.KEY_CHANGES, run_name(options.clock)).orderBy("endpoint"))
+
+
 def seeds(warehouse: Warehouse, _: Inputs, options: Options) -> None:
     """Replace the watchlist and the sector map from CSV files."""
     load_seeds(warehouse, options.folder)
@@ -72,10 +71,10 @@ def catch_up(warehouse: Warehouse, inputs: Inputs, _: Options) -> None:
     _show(ledger_with_survivors(warehouse).orderBy("load_day", ascending=False))
 
 
-def stream(warehouse: Warehouse, _: Inputs, options: Options) -> None:
+def stream(warehouse: Warehouse, inputs: Inputs, options: Options) -> None:
     """Load the responses that arrive in a folder."""
     responses = read_arrivals(warehouse.spark, options.folder, "responses")
-    start_ingest(warehouse, responses, options.every).awaitTermination()
+    start_ingest(warehouse, responses, options.every, opening=inputs).awaitTermination()
 
 
 def replay(warehouse: Warehouse, inputs: Inputs, _: Options) -> None:
@@ -97,7 +96,7 @@ def snapshot(warehouse: Warehouse, inputs: Inputs, options: Options) -> None:
 def build(warehouse: Warehouse, inputs: Inputs, options: Options) -> bool:
     """Build and test the marts, and publish them if every test passes."""
     _require_watchlist(warehouse, inputs)
-    models = Models(current_state(warehouse, inputs)).parsed_once()
+    models = staged_models(warehouse, inputs)
     run = run_name(options.clock)
     candidate = Candidate.build(warehouse, models, options.clock.date(), options.full_refresh)
     if options.hold_back_faulty:
@@ -105,6 +104,12 @@ def build(warehouse: Warehouse, inputs: Inputs, options: Options) -> bool:
     return _failed(warehouse, candidate.submit(run), options.clock)
 
 
+def repair(warehouse: Warehouse, inputs: Inputs, _: Options) -> None:
+    """Mend the mart rows that late data, watchlist changes or held-back symbols affect, and publish them unchecked."""
+    _require_watchlist(warehouse, inputs)
+    repair_warehouse(warehouse, inputs)
+
+
 def drift(warehouse: Warehouse, inputs: Inputs, _: Options) -> None:
     """Count the rows on which the published fact differs from a full refresh."""
     rebuilt = Models(current_state(warehouse, inputs)).daily_equity_metrics
@@ -113,14 +118,26 @@ def drift(warehouse: Warehouse, inputs: Inputs, _: Options) -> None:
 
 
 def history(warehouse: Warehouse, _: Inputs, options: Options) -> None:
-    """Show one security's series from the published fact."""
-    _show(research.security_history(warehouse.layer("marts").read(FACT), options.symbol))
+    """Print or write one security's series from the published fact."""
+    _deliver(warehouse, ["security_history"], Selection(options.symbol), options)
 
 
 def report(warehouse: Warehouse, _: Inputs, options: Options) -> None:
-    """Show a dashboard view of the published marts."""
-    view, mart = REPORTS[options.name]
-    _show(view(warehouse.layer("marts").read(mart)))
+    """Print or write dashboard views of the published marts, or the news of a range of days."""
+    if "security_history" in options.names and options.symbol is None:
+        raise SystemExit("The report security_history needs --symbol.")
+    _deliver(warehouse, options.names, Selection(options.symbol, options.start, options.end, options.limit), options)
+
+
+def model(warehouse: Warehouse, _: Inputs, options: Options) -> None:
+    """Print a model of the warehouse, by layer and name."""
+    _show(read_model(warehouse, options.layer, options.name), options.preview)
+
+
+def catalog(warehouse: Warehouse, _: Inputs, __: Options) -> None:
+    """Write and print the columns of every model, with a profile of their values."""
+    described = warehouse.layer("catalog").save(CATALOG, describe_models(read_models(warehouse)))
+    _show(described.orderBy("layer", "model", "column_name"))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -134,9 +151,11 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--inputs", help="a folder with the responses and any table that the warehouse lacks")
         options.add_argument("--documents", help="take the responses from a tree of response.json files instead")
         options.add_argument("--clock", type=_instant, default=datetime.now(UTC), help="ISO time, in UTC unless stated")
+        options.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="symbol buckets of a new warehouse")
         return options
 
     add(daily).add_argument("--full-refresh", action="store_true", help="rebuild the fact from its first day")
+    add(scheduled).add_argument("--take-all", action="store_true", help="also load responses fetched after the clock")
     add(seeds).add_argument("folder", help="holds watchlist.csv and sector_etfs.csv")
     loading = add(load)
     loading.add_argument("--symbols", help="separated by commas")
@@ -147,9 +166,20 @@ def build_parser() -> argparse.ArgumentParser:
     building = add(build)
     building.add_argument("--full-refresh", action="store_true", help="rebuild the fact from its first day")
     building.add_argument("--hold-back-faulty", action="store_true", help="rebuild without symbols that fail a test")
-    add(history).add_argument("symbol")
-    add(report).add_argument("name", choices=REPORTS)
-    for command in (catch_up, replay, freshness, snapshot, drift):
+    series, reporting, reading = add(history), add(report), add(model)
+    series.add_argument("symbol")
+    reporting.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    reporting.add_argument("--symbol", help="the one security of the first three reports")
+    reporting.add_argument("--start", type=date.fromisoformat, help="the first day of news_window")
+    reporting.add_argument("--end", type=date.fromisoformat, help="the last day of news_window")
+    reporting.add_argument("--limit", type=int, default=defaults.NEWS_LIMIT, help="news_window's articles per symbol")
+    reading.add_argument("layer", choices=sorted({info.layer for info in MODELS.values()}))
+    reading.add_argument("name", choices=MODELS, metavar="name", help=", ".join(MODELS))
+    for showing in (series, reporting):
+        showing.add_argument("--output", help="write each report as a Parquet folder in this one, instead of printing")
+    for showing in (series, reporting, reading):
+        showing.add_argument("--preview", type=int, metavar="ROWS", help="print only the first rows")
+    for command in (catch_up, replay, freshness, snapshot, repair, drift, catalog):
         add(command)
     return parser
 
@@ -160,7 +190,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     inputs = Inputs.present_in(spark, options.inputs)
     if options.documents:
         inputs = inputs.replacing(responses=read_document_tree(spark, options.documents))
-    failed = options.command(Warehouse(spark, options.warehouse), inputs, options)
+    try:
+        failed = options.command(Warehouse(spark, options.warehouse, options.buckets), inputs, options)
+    except BackdatedClock as refusal:
+        raise SystemExit(str(refusal)) from refusal
     return 1 if failed else 0
 
 
@@ -182,5 +215,17 @@ def _failed(warehouse: Warehouse, status: RunStatus, clock: datetime) -> bool:
     return not status.published
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _deliver(warehouse: Warehouse, names: Sequence[str], selection: Selection, options: Options) -> None:
+    if options.output:
+        export_reports(warehouse, options.output, names, selection)
+        return
+    for name in names:
+        _show(build_report(warehouse, name, selection), options.preview)
+
+
+def _show(rows: DataFrame, preview: int | None = None) -> None:
+    """Print every row, fetching one partition at a time, or only a preview if one is asked for."""
+    shown = rows if preview is None else rows.limit(preview)
+    print("|", " | ".join(rows.columns), "|")
+    for row in shown.selectExpr(*(f"coalesce(string(`{name}`), 'NULL')" for name in rows.columns)).toLocalIterator():
+        print("|", " | ".join(row), "|")

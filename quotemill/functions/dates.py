@@ -1,10 +1,17 @@
 """Calendar arithmetic."""
 
+import datetime
+
 # Day and month names are padded with spaces to the length of the longest.
 NAME_WIDTH = 9
 FILED_QUARTERS = ("1999Q4", "2050Q1")
 
 
+def date_literal(day: datetime.date) -> str:
+    """A date as an expression. Unlike ``lit``, this also takes years before 1000."""
+    return f"DATE '{day.isoformat()}'"
+
+
 def period_start(date: str, unit: str) -> str:
     """The first day of the date's ``week`` (a Monday), ``month``, ``quarter`` or ``year``."""
     return f"trunc({date}, '{unit}')"

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from quotemill.functions.text import named
-from quotemill.session import spread
 from quotemill.sources.warehouse import Table
 
 COMPACTED_NEWS = Table(
@@ -27,7 +26,7 @@ def compact_deliveries(raw_news: DataFrame) -> DataFrame:
     Counting distinct deliveries takes two shuffles, so it runs on the keys alone; records are shuffled only once.
     """
     key = ["symbol", "url"]
-    articles = spread(raw_news, *key).groupBy(*key)
+    articles = raw_news.groupBy(*key)
     last = "max_by(struct(delivery_id, record, source_s3_key, loaded_at), struct(loaded_at, delivery_id))"
     counts = articles.agg(*named(first_loaded_at="min(loaded_at)", deliveries="count(DISTINCT delivery_id)"))
     return articles.agg(*named(last=last)).join(counts, key).selectExpr(*key, "last.*", "first_loaded_at", "deliveries")

@@ -15,7 +15,7 @@ from quotemill.ingest.archive import read_archive, replay_archive, upsert_docume
 from quotemill.ingest.backfill import backfill
 from quotemill.ingest.compaction import COMPACTED_NEWS, compact_deliveries
 from quotemill.ingest.load import load_responses, upsert_rejected
-from quotemill.ingest.raw import ACTION, raw_table
+from quotemill.ingest.raw import under_own_names
 from quotemill.ingest.validation import accepted_documents, screen
 from quotemill.session import concurrently, materialize
 from quotemill.sources import feeds
@@ -147,8 +147,8 @@ def _load_table(
     The result also shows some typed ``fields`` and, under each name in ``first_of``, the first of several.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    load_responses(warehouse, inputs["responses"].where(f"endpoint IN ({quoted(table.endpoints)})"), inputs, [table])
-    merged = read_fields(raw_table(warehouse.layer("raw"), table, ACTION), table, *fields, *chain(*first_of.values()))
+    responses = inputs["responses"].where(f"endpoint IN ({quoted(table.endpoints)})")
+    landed = load_responses(Warehouse.at(spark, warehouse_dir), responses, inputs, [table]).rows_with_actions(table)
+    merged = read_fields(under_own_names(landed, table, "action"), table, *fields, *chain(*first_of.values()))
     firsts = [f"coalesce({listed(choices)}) AS {name}" for name, choices in first_of.items()]
     return merged.selectExpr(*table.keys, *fields, *firsts, "source_s3_key", "loaded_at", "action")

@@ -1,10 +1,10 @@
 """The six raw tables of a warehouse.
 
-They share one layout, ``landing/<write>/table=raw_prices/quarter=2025Q1``, so that a single Spark job merges a load
-into all of them and they are published together. :func:`raw_table` reads one with its own column names.
+They share one layout, ``landing/<write>/table=raw_prices/bucket=0/quarter=2025Q1``, so that a single Spark job merges
+a load into all of them and they are published together. :func:`raw_table` reads one with its own column names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import quarter_label
 from quotemill.functions.text import listed, named, quoted, strings
 from quotemill.operators.reshape import union_all
+from quotemill.session import map_concurrently
 from quotemill.sources.feeds import PRICES, RAW_TABLES, TECHNICALS, RawTable, by_endpoint
 from quotemill.sources.inputs import Inputs
-from quotemill.sources.warehouse import Layer, Table, Warehouse, displaced_by
+from quotemill.sources.warehouse import BY_SYMBOL, Layer, Table, displaced_by
 
 # The most selective column leads, so that sorts are mostly decided by their key prefix.
 ROW_KEY = ["symbol", "item", "endpoint", "report_type", "raw_table"]
@@ -37,12 +38,9 @@ _DELIVERY = {
 LANDING = Table(
     "landing",
     {**strings(*ROW_KEY), **_DELIVERY, "inherited": "boolean"},
-    partition_by={"table": "raw_table", "quarter": f"coalesce({quarter_label(_FILED_UNDER)}, 'undated')"},
+    partition_by={"table": "raw_table", **BY_SYMBOL, "quarter": f"coalesce({quarter_label(_FILED_UNDER)}, 'undated')"},
 )
 
-# What loads have done to a key since the warehouse took over its opening tables.
-ACTION = "CASE WHEN response_id IS NULL THEN 'kept' WHEN inherited THEN 'updated' ELSE 'inserted' END AS action"
-
 
 def split_entries(documents: DataFrame, *also: str) -> DataFrame:
     """One landing row per entry of each accepted document; ``delivery_id`` is its position there."""
@@ -76,13 +74,24 @@ def upsert_entries(
 ) -> None:
     """Merge the landing rows of ``tables`` into them, creating those that are absent. No key is ever deleted.
 
-    A table that the warehouse does not hold yet starts from its namesake in ``opening``.
+    The first time that ``opening`` has rows for one of them, they are taken over, whatever was loaded before.
     """
-    entries = entries.where(F.col("raw_table").isin([table.name for table in tables]))
-    filed_by_load = layer.read(LANDING, _partitions(layer, *tables) - _partitions(layer, *_DATED))
-    sent_again = displaced_by(entries.where(f"NOT {_IS_DATED}"), filed_by_load, ROW_KEY)
-    absent = [table for table in tables if not _partitions(layer, table)]
-    layer.upsert(LANDING, with_opening_rows(entries, opening, absent), keep_latest, sent_again)
+    offered = not_taken_over(layer, opening, tables)
+    wanted = entries.where(F.col("raw_table").isin([table.name for table in tables]))
+    batch = with_opening_rows(wanted, opening, offered)
+    movable = batch.where(f"NOT {_IS_DATED}")
+    filed_by_load = table_partitions(layer, *tables) - table_partitions(layer, *_DATED)
+    nearby = layer.read(LANDING, filed_by_load and filed_by_load & layer.partitions_with(LANDING, movable))
+    layer.upsert(LANDING, batch, keep_latest, displaced_by(movable, nearby, ROW_KEY), keys=ROW_KEY)
+    if offered:
+        layer.note(taken_over=[*layer.notes.get("taken_over", ()), *(table.name for table in offered)])
+
+
+def not_taken_over(layer: Layer, opening: Inputs | None, tables: Sequence[RawTable] = RAW_TABLES) -> list[RawTable]:
+    """The tables for which ``opening`` has rows, and for which the layer has never taken over any."""
+    open_to = [table for table in tables if opening and table.name not in layer.notes.get("taken_over", ())]
+    empty = map_concurrently(layer.spark, lambda table: opening[table.name].isEmpty(), open_to)
+    return [table for table, is_empty in zip(open_to, empty) if not is_empty]
 
 
 def with_opening_rows(entries: DataFrame, opening: Inputs | None, tables: Sequence[RawTable] = RAW_TABLES) -> DataFrame:
@@ -92,16 +101,25 @@ def with_opening_rows(entries: DataFrame, opening: Inputs | None, tables: Sequen
     return union_all([entries, *(_opening_rows(opening[table.name], table) for table in tables)])
 
 
-def raw_table(layer: Layer, table: RawTable, *also: str) -> DataFrame:
-    """One raw table under its own column names, reading only its own folders."""
-    columns = [f"item AS {name}" if name == table.item else name for name in table.schema]
-    return layer.read(LANDING, _partitions(layer, table)).selectExpr(*columns, *also)
+def raw_table(layer: Layer, table: RawTable, *also: str, partitions: Collection[str] | None = None) -> DataFrame:
+    """One raw table under its own column names, reading only its own folders or some of them."""
+    own = table_partitions(layer, table) if partitions is None else partitions
+    return under_own_names(layer.read(LANDING, own), table, *also)
+
+
+def under_own_names(landed: DataFrame, table: RawTable, *also: str) -> DataFrame:
+    """The landing rows of one raw table, as that table."""
+    return landed.selectExpr(*(f"item AS {name}" if name == table.item else name for name in table.schema), *also)
 
 
-def stored_raw_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The published raw tables that hold rows, by name."""
-    layer = warehouse.layer("raw")
-    return {table.name: raw_table(layer, table) for table in RAW_TABLES if _partitions(layer, table)}
+def stored_raw_tables(layer: Layer, opening: Inputs) -> dict[str, DataFrame]:
+    """The raw tables that hold rows, by name, each with any opening rows that it has yet to take over."""
+    stored = [table for table in RAW_TABLES if table_partitions(layer, table)]
+    frames = {table.name: raw_table(layer, table) for table in stored}
+    for table in not_taken_over(layer, opening, stored):
+        stacked = with_opening_rows(layer.read(LANDING, table_partitions(layer, table)), opening, [table])
+        frames[table.name] = under_own_names(keep_latest(stacked), table)
+    return frames
 
 
 def rows_per_endpoint(layer: Layer) -> DataFrame:
@@ -110,7 +128,8 @@ def rows_per_endpoint(layer: Layer) -> DataFrame:
     return own_rows.groupBy("endpoint").agg(*named(rows_after="count(*)"))
 
 
-def _partitions(layer: Layer, *tables: RawTable) -> set[str]:
+def table_partitions(layer: Layer, *tables: RawTable) -> set[str]:
+    """The landing partitions that hold rows of these tables."""
     prefixes = tuple(f"table={table.name}/" for table in tables)
     return {partition for partition in layer.partitions(LANDING) if partition.startswith(prefixes)}
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from quotemill.ingest.raw import split_entries
 from quotemill.ingest.validation import accepted_documents, screen
 from quotemill.operators.ordering import with_previous
-from quotemill.session import spread
 from quotemill.sources.feeds import PRICES
 from quotemill.staging.records import read_fields
 
@@ -22,7 +21,7 @@ def price_restatements(raw_prices: DataFrame, responses: DataFrame) -> DataFrame
     stored = raw_prices.selectExpr(
         "symbol", "trade_date", "bigint(NULL) AS response_id", "TIMESTAMP '0001-01-01' AS fetched_at", "record"
     )
-    deliveries = read_fields(spread(stored, "symbol").unionByName(sent), PRICES, "close")
+    deliveries = read_fields(stored.unionByName(sent), PRICES, "close")
     bar = list(PRICES.keys)
     return (
         with_previous(deliveries, bar, ["fetched_at", "response_id"], "struct(close)", "before")

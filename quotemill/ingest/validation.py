@@ -6,7 +6,6 @@ from quotemill.functions.parsing import is_json_string, json_document
 from quotemill.functions.text import contains_any, quoted
 from quotemill.ingest.shapes import ENTRIES, HAS_VALID_SHAPE, member
 from quotemill.operators.reshape import evaluate_once
-from quotemill.session import spread
 from quotemill.sources.feeds import ENDPOINTS, MACRO_ENDPOINTS, NO_SYMBOL
 
 # Top-level keys under which the vendor sends a notice, in order of precedence.
@@ -61,7 +60,7 @@ END"""
 
 def screen(responses: DataFrame) -> DataFrame:
     """Each distinct response :func:`with_verdict`. Copies are dropped map-side, before any payload is parsed."""
-    return with_verdict(spread(responses, "response_id").dropDuplicates(RESPONSE_KEY))
+    return with_verdict(responses.dropDuplicates(RESPONSE_KEY))
 
 
 def with_verdict(responses: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """How the models depend on each other, as lazy DataFrames over one set of inputs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.functions.dates import date_literal
+from quotemill.functions.text import named
 from quotemill.models import intermediate, marts
-from quotemill.models.fact import FACT, FactFeeds, daily_fact
+from quotemill.models.fact import FACT, FactFeeds, daily_fact, with_lookback
 from quotemill.operators.reshape import union_all
 from quotemill.operators.series import DAY_KEY
-from quotemill.session import map_concurrently, materialize
+from quotemill.operators.skew import prefilter
 from quotemill.sources import feeds
 from quotemill.sources.inputs import Inputs
 from quotemill.staging import views
@@ -46,13 +49,38 @@ MODELS = {
     "risk_monitor": ModelInfo("marts", "table", DAY_KEY),
     "watchlist_daily": ModelInfo("marts", "table", DAY_KEY),
 }
+# The models and stored tables from which each model is built. The two lists are kept by hand.
+BUILT_FROM = {
+    **{table.name.replace("raw_", "stage_"): (table.name,) for table in feeds.RAW_TABLES},
+    "daily_returns": ("stage_prices",),
+    "technicals_wide": ("stage_technicals",),
+    "daily_sentiment": ("stage_news",),
+    "macro_daily": ("stage_prices", "stage_macro"),
+    "sector_performance": ("stage_prices", "stage_overview", "watchlist", "sector_etfs"),
+    "reported_earnings": ("stage_earnings",),
+    "fundamentals_point_in_time": ("fundamental_versions",),
+    "watchlist": (),
+    "sector_etfs": (),
+    "dim_date": ("stage_prices",),
+    "dim_security": ("watchlist", "fundamental_versions"),
+    "daily_equity_metrics": ("watchlist", *(name for name, info in MODELS.items() if info.layer == "intermediate")),
+    "risk_monitor": ("daily_equity_metrics", "dim_security"),
+    "watchlist_daily": ("daily_equity_metrics", "dim_security"),
+}
 
 
 class Models:
-    """Every model in :data:`MODELS` as an attribute. Nothing is read until an action runs on one of them."""
+    """Every model in :data:`MODELS` as an attribute. Nothing is read until an action runs on one of them.
+
+    Raw tables are parsed on the way, unless their rows are given already ``typed``. Symbols that are ``held_back`` stay
+    out of the daily fact.
+    """
 
-    def __init__(self, inputs: Inputs, typed: dict[feeds.RawTable, DataFrame] | None = None):
+    def __init__(
+        self, inputs: Inputs, typed: dict[feeds.RawTable, DataFrame] | None = None, held_back: DataFrame | None = None
+    ):
         self.inputs = inputs
+        self.held_back = held_back
         self._typed = dict(typed or {})
 
     @classmethod
@@ -65,23 +93,12 @@ class Models:
 
         Asking for no more than is needed saves parsing, which is most of the cost of reading a raw table.
         """
-        rows = self._typed[table] if table in self._typed else self.inputs[table.name]
-        if symbols is not None:
-            rows = rows.join(symbols, "symbol", "semi")
+        rows = self._source(table) if symbols is None else self._source(table).join(symbols, "symbol", "semi")
         return rows if table in self._typed else views.typed_rows(rows, table, *columns)
 
-    def parsed_once(self) -> "Models":
-        """The same models over scratch tables of typed rows, for jobs that read many models of one record."""
-
-        def store(table: feeds.RawTable) -> DataFrame:
-            return materialize(self.typed(table, *views.typed_columns(table), FAULTS), table.name)
-
-        stored = map_concurrently(self.inputs.spark, store, feeds.RAW_TABLES)
-        return Models(self.inputs, dict(zip(feeds.RAW_TABLES, stored)))
-
-    def with_history(self, versions: DataFrame) -> "Models":
-        """The models over a newer profile history."""
-        return Models(self.inputs.replacing(fundamental_versions=versions), self._typed)
+    def holding_back(self, symbols: DataFrame) -> "Models":
+        """The models with these symbols kept out of the fact. Their bars still serve the sectors and the calendar."""
+        return Models(self.inputs, self._typed, symbols)
 
     def views(self) -> dict[str, DataFrame]:
         """The staging and intermediate models, by name."""
@@ -95,7 +112,7 @@ class Models:
 
         names = ["watchlist", "fundamental_versions", *(table.name for table in feeds.RAW_TABLES)]
         inputs = self.inputs.replacing(**{name: others(self.inputs[name]) for name in names})
-        return Models(inputs, {table: others(rows) for table, rows in self._typed.items()})
+        return Models(inputs, {table: others(rows) for table, rows in self._typed.items()}, symbols)
 
     @cached_property
     def cast_failures(self) -> DataFrame:
@@ -133,17 +150,22 @@ class Models:
     def sector_etfs(self) -> DataFrame:
         return self.inputs["sector_etfs"]
 
+    @cached_property
+    def active(self) -> DataFrame:
+        active = self.watchlist.where("is_active")
+        return active if self.held_back is None else active.join(self.held_back, "symbol", "anti")
+
     @cached_property
     def bar_days(self) -> DataFrame:
-        return views.bar_days(self.inputs["raw_prices"])
+        return views.bar_days(self._source(feeds.PRICES))
 
     @cached_property
     def active_days(self) -> DataFrame:
-        return intermediate.active_only(self.bar_days, self.watchlist)
+        return intermediate.active_only(self.bar_days, self.active)
 
     @cached_property
     def trading_calendar(self) -> DataFrame:
-        return views.trading_calendar(self.inputs["raw_prices"])
+        return views.trading_calendar(self._source(feeds.PRICES))
 
     @cached_property
     def closes(self) -> DataFrame:
@@ -151,7 +173,7 @@ class Models:
 
     @cached_property
     def active_closes(self) -> DataFrame:
-        return intermediate.active_only(self.closes, self.watchlist)
+        return intermediate.active_only(self.closes, self.active)
 
     @cached_property
     def daily_returns(self) -> DataFrame:
@@ -211,14 +233,29 @@ class Models:
     def watchlist_daily(self) -> DataFrame:
         return marts.watchlist_daily(self.metrics(*marts.PERFORMANCE_INPUTS), self.watchlist)
 
-    def metrics(self, *columns: str, since: date | None = None) -> DataFrame:
-        """The daily fact, whole or from ``since`` on.
+    def metrics(self, *columns: str) -> DataFrame:
+        """The daily fact. Given ``columns``, it has only those and its key, and feeds that supply none are not read."""
+        if not columns:
+            return daily_fact(self.active_closes, self._all_feeds(self.active)).selectExpr(*FACT.schema)
+        bars = self.active_days if set(columns).isdisjoint(intermediate.RETURNS) else self.active_closes
+        return daily_fact(bars, self._feeds(columns)).selectExpr(*DAY_KEY, *columns)
+
+    def metrics_since(self, first: date, starts: DataFrame | None = None) -> DataFrame:
+        """The daily fact from a date on, each row as its full history gives it.
 
-        Given ``columns``, it has only those besides its key, and feeds that supply none of them are not read.
+        Given ``starts``, it holds only each ``symbol`` there, from its own ``since`` on, which may be later.
         """
-        columns = columns or tuple(name for name in FACT.schema if name not in DAY_KEY)
+        bars = intermediate.active_only(views.closes(self.typed(feeds.PRICES, "close"), "trade_date"), self.active)
+        bars = bars.select("*", *named(since=date_literal(first))) if starts is None else bars.join(starts, "symbol")
+        recent = self._all_feeds(self.active if starts is None else starts, first)
+        return daily_fact(with_lookback(bars), recent).selectExpr(*FACT.schema)
+
+    def _source(self, table: feeds.RawTable) -> DataFrame:
+        return self._typed[table] if table in self._typed else self.inputs[table.name]
+
+    def _feeds(self, columns: Iterable[str]) -> FactFeeds:
         wants = set(columns).intersection
-        needed = FactFeeds(
+        return FactFeeds(
             versions=self.inputs["fundamental_versions"] if wants(intermediate.FUNDAMENTALS) else None,
             reports=self.reported_earnings if wants(intermediate.EARNINGS) else None,
             technicals=self.technicals_wide if wants(INDICATORS) else None,
@@ -227,5 +264,16 @@ class Models:
             sector_returns=self.sector_returns if wants(["sector_return"]) else None,
             macro=self.macro_daily if wants(feeds.MACRO_ENDPOINTS) else None,
         )
-        bars = self.active_closes if wants(intermediate.RETURNS) else self.active_days
-        return daily_fact(bars, needed, since).selectExpr(*DAY_KEY, *columns)
+
+    def _all_feeds(self, symbols: DataFrame, first: date | None = None) -> FactFeeds:
+        """Every feed, with the two large ones cut to some symbols and dates. Spark moves these cuts to the scans."""
+        technicals = prefilter(self.typed(feeds.TECHNICALS), symbols, "symbol")
+        news = prefilter(self.typed(feeds.NEWS, *views.SENTIMENT_COLUMNS), symbols, "symbol")
+        if first is not None:
+            technicals = technicals.where(f"trade_date >= '{first.isoformat()}'")
+            news = news.where(f"article_published_at >= {date_literal(first)}")
+        return replace(
+            self._feeds(FACT.schema.keys() - {*INDICATORS, *intermediate.SENTIMENT}),
+            technicals=intermediate.technicals_wide(views.stage_technicals(technicals)),
+            sentiment=intermediate.daily_sentiment(news),
+        )

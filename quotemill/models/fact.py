@@ -1,7 +1,6 @@
 """The daily fact: one point-in-time row per active security and trading day."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,46 +49,42 @@ class FactFeeds:
     macro: DataFrame | None = None
 
 
-def daily_fact(bars: DataFrame, feeds: FactFeeds, since: date | None = None) -> DataFrame:
+def daily_fact(bars: DataFrame, feeds: FactFeeds) -> DataFrame:
     """Enrich each bar, losing and doubling none. Bars that have a ``close`` also get their returns.
 
-    Whatever has no match stays null, except the article count, which is 0. Given ``since``, only the rows from that
-    date on are returned, each still as its full history gives it.
+    Whatever has no match stays null, except the article count, which is 0. Where bars have a ``since``, as those of
+    :func:`with_lookback` do, the ones before that date only feed the windows.
 
     Bars are shuffled once, by symbol, while they are narrow. The as-of joins, all windows and the merge joins of
     the daily feeds share that partitioning and its sort. The look-ups that remain are small.
     """
-    days = intermediate.with_known_figures(_with_lookback(bars, since), feeds.versions, feeds.reports)
+    days = intermediate.with_known_figures(bars, feeds.versions, feeds.reports)
     if "close" in days.columns:
         days = intermediate.with_returns(days)
-    days = _from_date(days, since)
+    if "since" in days.columns:
+        days = days.where("date >= since").drop("since")
 
     if feeds.technicals is not None:
-        days = days.join(_from_date(feeds.technicals, since).hint("merge"), DAY_KEY, "left")
+        days = days.join(feeds.technicals.hint("merge"), DAY_KEY, "left")
     if feeds.sentiment is not None:
-        days = days.join(_from_date(feeds.sentiment, since).hint("merge"), DAY_KEY, "left")
+        days = days.join(feeds.sentiment.hint("merge"), DAY_KEY, "left")
         days = days.withColumn("article_count", F.expr("int(coalesce(article_count, 0))"))
     if feeds.overview is not None:
         days = intermediate.with_sector(days, feeds.overview)
     if feeds.sector_returns is not None:
-        days = days.join(feeds.sector_returns, ["sector", "date"], "left")
+        days = intermediate.with_sector_return(days, feeds.sector_returns)
     if feeds.macro is not None:
         # One narrow row per date: the calendar bounds this side, however many securities there are.
         days = days.join(F.broadcast(feeds.macro), "date", "left")
     return days
 
 
-def _from_date(rows: DataFrame, since: date | None) -> DataFrame:
-    return rows if since is None else rows.where(F.col("date") >= F.lit(since))
+def with_lookback(bars: DataFrame) -> DataFrame:
+    """The bars from their ``since`` on, and as many earlier ones as the longest window reads.
 
-
-def _with_lookback(bars: DataFrame, since: date | None) -> DataFrame:
-    """The bars from a date on, and as many earlier ones as the longest window reads.
-
-    Histories have gaps, so no number of calendar days is a safe look-back; bars are counted instead.
+    Histories have gaps, so no number of calendar days is a safe look-back; bars are counted instead. They are told
+    apart by the text of their ``trade_date``, which a scan can filter on.
     """
-    if since is None:
-        return bars
-    earlier = bars.where(F.col("date") < F.lit(since))
+    earlier = bars.where("trade_date < string(since)").drop("trade_date")
     lookback = top_per_key(earlier, ["symbol"], "date DESC", intermediate.TRADING_DAYS_PER_YEAR - 1)
-    return _from_date(bars, since).unionByName(lookback.drop("position"))
+    return bars.where("trade_date >= string(since)").drop("trade_date").unionByName(lookback.drop("position"))

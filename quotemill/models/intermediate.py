@@ -1,6 +1,7 @@
 """Views between staging and the marts, each at the grain at which the daily fact needs it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.text import listed, named, quoted
 from quotemill.operators import series
@@ -98,13 +99,18 @@ def sector_returns(sector_etfs: DataFrame, returns: DataFrame) -> DataFrame:
     return sector_etfs.join(returns, "etf_symbol").selectExpr("sector", "date", "sector_return")
 
 
+def with_sector_return(days: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add the day's return of each row's ``sector``.
+
+    There is one return per date and hand-listed sector, however many securities there are, so they are broadcast.
+    """
+    return days.join(F.broadcast(returns), ["sector", "date"], "left")
+
+
 def sector_performance(days: DataFrame, sector_etfs: DataFrame, returns: DataFrame) -> DataFrame:
     """Each day of a security with the fund and the return of its ``sector``. A missing link gives nulls."""
-    return (
-        days.join(sector_etfs, "sector", "left")
-        .join(returns, ["sector", "date"], "left")
-        .selectExpr(*DAY_KEY, "sector", "etf_symbol", "sector_return")
-    )
+    with_fund = days.join(sector_etfs, "sector", "left")
+    return with_sector_return(with_fund, returns).selectExpr(*DAY_KEY, "sector", "etf_symbol", "sector_return")
 
 
 def reported_earnings(earnings: DataFrame) -> DataFrame:
@@ -133,6 +139,11 @@ def fundamentals_point_in_time(versions: DataFrame) -> DataFrame:
     )
 
 
+def with_text_ends(periods: DataFrame) -> DataFrame:
+    """The periods as readers get them: ``valid_to`` is text, since many clients cannot hold the year 9999."""
+    return periods.withColumn("valid_to", F.date_format("valid_to", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+
+
 def with_known_figures(
     days: DataFrame, versions: DataFrame | None = None, reports: DataFrame | None = None
 ) -> DataFrame:

@@ -7,7 +7,6 @@ folder, after a check of their columns, and come back as read from there.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill import defaults
 from quotemill.models import fundamentals, intermediate, marts
@@ -58,8 +57,7 @@ def reported_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fundamentals_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile history as closed periods. ``valid_to`` is text, since many clients cannot hold the year 9999."""
-    periods = Models.read(spark, data_dir).fundamentals_point_in_time
-    return periods.withColumn("valid_to", F.date_format("valid_to", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return intermediate.with_text_ends(Models.read(spark, data_dir).fundamentals_point_in_time)
 
 
 def fundamentals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

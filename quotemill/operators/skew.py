@@ -1,8 +1,11 @@
-"""A join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PREFILTER_SLOTS = 1 << 22
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -12,3 +15,12 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     An aggregate is already partitioned by its key and so would prevent that; it is therefore dealt out again first.
     """
     return rows.join(per_key.hint("rebalance"), list(keys), how)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is ``wanted``, and few others, without a shuffle.
+
+    What is broadcast is the set of hash slots that the wanted keys fall in, which cannot outgrow ``PREFILTER_SLOTS``.
+    """
+    slot = f"pmod(hash({key}), {PREFILTER_SLOTS})"
+    return rows.join(F.broadcast(wanted.selectExpr(f"{slot} AS _slot").distinct()), F.expr(f"{slot} = _slot"), "semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.models.catalog import Models
 from quotemill.plans import audit
-from quotemill.plans.build import write_marts
+from quotemill.plans.build import publish_marts, write_marts
 from quotemill.quality import suite
 from quotemill.session import concurrently, small_frame
 from quotemill.sources.warehouse import Layer, Warehouse
@@ -59,7 +59,10 @@ class Candidate:
         return symbols.where("symbol IS NOT NULL").distinct()
 
     def without_faulty_symbols(self, run: str) -> "Candidate":
-        """A full build that leaves out the faulty symbols, which are listed in the audit layer under ``run``."""
+        """A full build that leaves out the faulty symbols, which are listed in the audit layer under ``run``.
+
+        The marts list them too, so that the next build brings back their whole history.
+        """
         log = self.warehouse.layer("audit")
         held_back = audit.record(log, audit.HELD_BACK, run, self.faulty_symbols())
         log.publish()
@@ -77,7 +80,7 @@ class Candidate:
         )
         status = RunStatus(hard_failures, cast_failures, check_failures)
         if status.published:
-            self.layer.publish()
+            publish_marts(self.warehouse, self.layer)
         columns = {name: kind for name, kind in audit.STATUS.schema.items() if name != "run"}
         audit.record(log, audit.STATUS, run, small_frame(spark, [(*status, status.published)], columns))
         log.publish()

@@ -4,16 +4,19 @@ Without a ``warehouse_dir`` they use a new warehouse in the shared scratch folde
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import defaults
-from quotemill.models.catalog import Models
 from quotemill.models.marts import MARTS
 from quotemill.plans.build import build_warehouse, inventory
 from quotemill.plans.daily import run_day
 from quotemill.plans.gate import Candidate
+from quotemill.plans.schedule import fact_with_write_times, run_scheduled
+from quotemill.plans.state import read_models, staged_models
+from quotemill.quality.profile import CATALOG, describe_models
 from quotemill.session import map_concurrently, small_frame
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.warehouse import Table, Warehouse
@@ -43,7 +46,33 @@ def daily_run(
 
 def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build all twenty models from the stored tables, unchecked and without a snapshot, and list them."""
-    return inventory(build_warehouse(Warehouse.at(spark, warehouse_dir), Models.read(spark, data_dir).parsed_once()))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    build_warehouse(warehouse, Inputs(spark, data_dir))
+    return inventory(read_models(warehouse))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the warehouse, then list and profile the columns of its twenty models from its folder alone.
+
+    The catalog that is written also names each model's grain and what it is built from.
+    """
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    build_warehouse(warehouse, Inputs(spark, data_dir))
+    return warehouse.layer("catalog").save(CATALOG, describe_models(read_models(warehouse))).drop("grain", "built_from")
+
+
+def scheduled_runs(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clocks: Sequence[datetime] = defaults.SCHEDULE
+) -> DataFrame:
+    """Run one warehouse at each clock in turn, the last taking all responses that remain, and return its fact.
+
+    ``written_at`` is the clock of the run that last wrote a row. Only the first run sees the stored tables.
+    """
+    warehouse, inputs = Warehouse.at(spark, warehouse_dir), Inputs(spark, data_dir)
+    for number, clock in enumerate(clocks, 1):
+        run_scheduled(warehouse, inputs, clock, take_all=number == len(clocks))
+        inputs = Inputs(spark, given={"responses": inputs["responses"]})
+    return fact_with_write_times(warehouse)
 
 
 def gated_publish(
@@ -55,7 +84,7 @@ def gated_publish(
     is made first, because its findings say which symbols are faulty.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    whole = Candidate.build(warehouse, Models.read(spark, data_dir).parsed_once(), today)
+    whole = Candidate.build(warehouse, staged_models(warehouse, Inputs(spark, data_dir)), today)
     lines = [*_submit(1, whole.without_faulty_symbols("build-1")), *_submit(2, whole)]
     return small_frame(spark, lines, _PUBLISH_REPORT)
 

@@ -22,15 +22,69 @@ def _row_counts(*models: str) -> str:
     )
 
 
+_LAYER = f"""CASE WHEN model LIKE 'stage%' THEN 'staging'
+    WHEN model IN {(*_MARTS, "watchlist", "sector_etfs")} THEN 'marts' ELSE 'intermediate' END"""
+
 WAREHOUSE_BUILD = f"""
-SELECT model,
-       CASE WHEN model LIKE 'stage%' THEN 'staging'
-            WHEN model IN {(*_MARTS, "watchlist", "sector_etfs")} THEN 'marts' ELSE 'intermediate' END AS layer,
+SELECT model, {_LAYER} AS layer,
        CASE WHEN model = 'daily_equity_metrics' THEN 'incremental'
             WHEN layer = 'marts' THEN 'table' ELSE 'view' END AS kind,
        row_count
 FROM ({_row_counts(*MODELS)})"""
 
+_PROFILE = """{
+    'type': typeof(any_value(COLUMNS(*))), 'rows': count(*), 'filled': count(COLUMNS(*)),
+    'values': count(DISTINCT COLUMNS(*)),
+    'numbers': list(TRY_CAST(CAST(COLUMNS(*) AS VARCHAR) AS DOUBLE)),
+    'days': list(TRY_CAST(left(CAST(COLUMNS(*) AS VARCHAR), 10) AS DATE))}"""
+_NUMBERS = "if(data_type IN ('int', 'bigint', 'double'), list_filter(p.numbers, lambda x: isfinite(x)), NULL)"
+_DAYS = "if(data_type IN ('date', 'timestamp'), p.days, NULL)"
+
+WAREHOUSE_CATALOG = given(
+    f"""
+    SELECT {_LAYER} AS layer, model, column_name,
+           CASE p.type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(split_part(p.type, ' ', 1)) END
+               AS data_type,
+           p.rows AS row_count, p.rows - p.filled AS null_count,
+           if(data_type = 'double', NULL, p.values) AS distinct_count,
+           list_min({_NUMBERS}) AS min_number, list_max({_NUMBERS}) AS max_number,
+           list_min({_DAYS}) AS min_date, list_max({_DAYS}) AS max_date
+    FROM profiles""",
+    profiles=" UNION ALL ".join(
+        f"""SELECT '{model}' AS model, *
+        FROM (UNPIVOT (SELECT {_PROFILE} FROM ({statement})) ON COLUMNS(*) INTO NAME column_name VALUE p)"""
+        for model, (statement, _, _) in MODELS.items()
+    ),
+)
+
+
+def _scheduled_run(number: int, clock: str, due: str) -> dict[str, str]:
+    """The responses, history and fact after a run, from those after the run before."""
+    loaded = {"responses": f"FROM responses_{number}", **RAW_TABLES_AFTER_LOAD}
+    fresh = given(f"FROM ({DAILY_EQUITY_METRICS})", **loaded, fundamental_versions=f"FROM history_{number}")
+    return {
+        f"responses_{number}": f"FROM responses WHERE fetched_at <= {due}",
+        f"history_{number}": given(
+            f"FROM ({snapshot_at(clock)})", **loaded, fundamental_versions=f"FROM history_{number - 1}"
+        ),
+        f"written_{number}": f"""
+        SELECT *, TIMESTAMPTZ '{clock}+00' AS written_at FROM ({fresh})
+        WHERE date >= (SELECT coalesce(max(date), '-infinity') FROM fact_{number - 1})""",
+        f"fact_{number}": f"""
+        FROM written_{number}
+        UNION ALL BY NAME FROM fact_{number - 1} ANTI JOIN written_{number} USING (symbol, date)""",
+    }
+
+
+SCHEDULED_RUNS = given(
+    "FROM fact_3",
+    history_0="FROM fundamental_versions",
+    fact_0="SELECT '' AS symbol, current_date AS date LIMIT 0",
+    **_scheduled_run(1, "2025-03-08 12:00:00", "'2025-03-08 12:00:00+00'"),
+    **_scheduled_run(2, "2025-03-14 12:00:00", "'2025-03-14 12:00:00+00'"),
+    **_scheduled_run(3, "2025-03-15 12:00:00", "'infinity'"),
+)
+
 _BUILD = f"""
 SELECT model AS mart, row_count,
        CAST((SELECT sum(failures) FROM ({QUALITY_SUITE}))

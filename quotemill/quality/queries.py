@@ -9,6 +9,7 @@ from quotemill.ingest.shapes import EARNINGS_ARRAYS
 from quotemill.models.catalog import MODELS, Models
 from quotemill.operators.reshape import union_all
 from quotemill.operators.series import DAY_KEY
+from quotemill.plans.state import staged_models
 from quotemill.quality import checks, monitors, suite
 from quotemill.sources import feeds
 from quotemill.sources.inputs import SCHEMAS, Inputs
@@ -112,9 +113,10 @@ def quality_suite(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = defaults.TODAY
 ) -> DataFrame:
     """Run all 78 data tests over the lists and models, publishing no mart, and write the report."""
-    models = Models.read(spark, data_dir).parsed_once()
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    models = staged_models(warehouse, Inputs(spark, data_dir))
     findings = suite.run_checks({name: getattr(models, name) for name in MODELS}, today)
-    return Warehouse.at(spark, warehouse_dir).layer("audit").save(suite.REPORT, suite.check_report(findings, today))
+    return warehouse.layer("audit").save(suite.REPORT, suite.check_report(findings, today))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = defaults.CHECK_TIME) -> DataFrame:

@@ -3,14 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill import defaults
 from quotemill.models import marts
 from quotemill.models.catalog import Models
 from quotemill.models.intermediate import FUNDAMENTALS
 from quotemill.operators import series
-from quotemill.reports import leadership, research, risk
+from quotemill.plans.build import build_warehouse
+from quotemill.reports import export, leadership, research, risk
+from quotemill.session import scratch_folder
 from quotemill.sources.feeds import NEWS
+from quotemill.sources.inputs import Inputs
+from quotemill.sources.warehouse import Warehouse
 from quotemill.staging.views import SENTIMENT_COLUMNS
 
 
@@ -82,3 +87,21 @@ def sector_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly return and breadth by sector."""
     fact = Models.read(spark, data_dir).metrics("sector", "close")
     return leadership.sector_heatmap(series.with_period_to_date(fact, marts.PERIOD_RETURNS))
+
+
+def report_export(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    output_dir: str | None = None,
+    symbol: str = defaults.FEATURED_SYMBOL,
+    start: date | None = defaults.NEWS_START,
+    end: date | None = defaults.NEWS_END,
+) -> DataFrame:
+    """Build the warehouse, export the seven dashboard reports and the news, and return every line as read back."""
+    warehouse, output_dir = Warehouse.at(spark, warehouse_dir), output_dir or scratch_folder(spark, "reports")
+    build_warehouse(warehouse, Inputs(spark, data_dir))
+    export.export_reports(warehouse, output_dir, export.DASHBOARD, export.Selection(symbol, start, end))
+    lines = export.read_export(spark, output_dir, export.DASHBOARD)
+    own_columns = [name for name in lines.columns[2:] if name != "symbol"]
+    return lines.select("report", "line_number", F.coalesce("symbol", F.lit(symbol)).alias("symbol"), *own_columns)

@@ -70,6 +70,21 @@ TOP_MOVERS = given(
     mart=WATCHLIST_DAILY,
 )
 
+_EXPORTED = {
+    "security_history": (f"SELECT 'QUVOXA' AS symbol, * FROM ({SECURITY_HISTORY})", "date"),
+    "latest_fundamentals": (f"FROM ({LATEST_FUNDAMENTALS}) WHERE symbol = 'QUVOXA'", "symbol"),
+    "recent_earnings": (f"FROM ({RECENT_EARNINGS}) WHERE symbol = 'QUVOXA'", "position"),
+    "latest_risk": (LATEST_RISK, "symbol"),
+    "volatility_trend": (VOLATILITY_TREND, "symbol, date"),
+    "latest_performance": (LATEST_PERFORMANCE, "symbol"),
+    "top_movers": (TOP_MOVERS, "position"),
+    "news_window": (NEWS_WINDOW, "symbol, position"),
+}
+REPORT_EXPORT = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS report, row_number() OVER (ORDER BY {order}) AS line_number, * FROM ({statement})"
+    for name, (statement, order) in _EXPORTED.items()
+)
+
 SECTOR_HEATMAP = given(
     """
     SELECT sector, month_start, count(*) AS securities, count(*) FILTER (mtd_return > 0) AS advancers,

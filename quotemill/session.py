@@ -29,6 +29,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled megabyte is some 100,000 daily rows, which is too much window work to leave to one core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A megabyte of compressed JSON is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Listing a table's few hundred folders directly is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Python workers hold a batch several times over while they work on it.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Without watermarks a stream's state grows with its history, so it belongs on disk and not in the heap.
@@ -45,10 +49,6 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 MAX_CONCURRENT_ACTIONS = 8
-# Spark reads a file of this size in only a few tasks, however many cores are idle.
-SMALL_INPUT_BYTES = 32 << 20
-# A task is worth its overhead from about this much compressed JSON on.
-BYTES_PER_TASK = 64 << 10
 
 
 def build_session(name: str = "quotemill", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,18 +88,6 @@ def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash a small input over the cores that its few splits would leave idle, ahead of costly per-row work.
-
-    Larger inputs pass unchanged: they are parsed where they are read, and only the narrow result is shuffled.
-    """
-    if rows.isStreaming:
-        return rows
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
-
-
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
     """A DataFrame of a few Python rows, such as a report or model parameters, that needs no Python workers."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}

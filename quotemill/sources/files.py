@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -38,6 +38,16 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def put_rows(self, name: str, rows: DataFrame) -> None:
+        """Write the rows as Parquet, then put them in place of a folder. What that held is kept in ``_replaced``."""
+        token = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/_drafts/{token}")
+        self._system.mkdirs(self._resolve(name).getParent())
+        if self._system.exists(self._resolve(name)):
+            self._system.mkdirs(self._resolve("_replaced"))
+            self.rename(name, f"_replaced/{token}")
+        self.rename(f"_drafts/{token}", name)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         target = self._resolve(new_name)

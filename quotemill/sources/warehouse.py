@@ -7,6 +7,7 @@ overwritten or deleted. A layer takes one writer at a time and any number of rea
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -19,6 +20,10 @@ from quotemill.operators.reshape import union_all
 from quotemill.session import configure, empty_frame, scratch_folder
 from quotemill.sources.files import Folder
 
+# The folder level that keeps a change to a few symbols from touching the files of the others.
+BY_SYMBOL = {"bucket": "pmod(xxhash64(symbol), {buckets})"}
+DEFAULT_BUCKETS = 4
+
 
 class ConcurrentWrite(RuntimeError):
     """Two jobs have changed one table at the same time."""
@@ -31,36 +36,28 @@ class Table:
     name: str
     schema: Schema
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    """Folder levels and the expressions that give them: a bounded set of plain labels, such as months."""
+    """Folder levels and the expressions that give them: a bounded set of plain labels, such as months or buckets."""
     sort_by: Sequence[str] = ()
     """The order within files, which lets Parquet statistics skip row groups."""
 
-    @property
-    def label(self) -> str:
-        """The expression that names a row's partition, as in ``month=2025-01``."""
-        levels = listed(f"concat('{level}=', {value})" for level, value in self.partition_by.items())
-        return f"concat_ws('/', {levels})"
-
-    def partitions_of(self, *frames: DataFrame) -> set[str]:
-        """The partitions that hold any of the rows."""
-        labels = union_all(rows.selectExpr(f"{self.label} AS label") for rows in frames)
-        return {row.label for row in labels.distinct().collect()}
-
 
-def displaced_by(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that a batch may replace. Only hashes of keys are shuffled; a collision just adds a row."""
+def displaced_by(batch: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """The stored rows that a batch may replace, or with ``anti`` the others. A collision of keys just adds a row."""
     hashed = f"xxhash64({listed(keys)}) AS _key"
-    return stored.selectExpr("*", hashed).join(batch.selectExpr(hashed).distinct(), "_key", "semi")
+    return stored.selectExpr("*", hashed).join(batch.selectExpr(hashed).distinct(), "_key", how).drop("_key")
 
 
 class Layer:
     """A layer as last published, together with this object's own writes, which others see after :meth:`publish`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self._folder = Folder(spark, path)
         release = self._newest_release()
         self.last_batch: int | None = release["batch"]
+        self.notes: dict = {"buckets": buckets} | release.get("notes", {})
+        """Small facts that are published together with the tables. The first release fixes the number of buckets."""
+        self._noted: set[str] = set()
         self._tables: dict[str, dict] = release["tables"]
         self._written: set[str] = set()
         self._amended: dict[str, dict | None] = {}
@@ -69,16 +66,47 @@ class Layer:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def partitions(self, table: Table, starting_at: str = "") -> set[str]:
-        """The partitions that hold rows, or those of them from a given one on."""
-        return {partition for partition in self._locations(table) if partition >= starting_at}
+    def note(self, **facts) -> None:
+        """Set notes, whose values JSON must be able to hold."""
+        self.notes.update(facts)
+        self._noted.update(facts)
+
+    def label(self, table: Table) -> str:
+        """The expression that names a row's partition, as in ``bucket=3/month=2025-01``."""
+        levels = listed(f"concat('{level}=', {value})" for level, value in self._levels(table.partition_by).items())
+        return f"concat_ws('/', {levels})"
+
+    def locations(self, table: Table) -> dict[str, str]:
+        """The partitions that hold rows, each with its folder. A partition that is rewritten gets a new one."""
+        return self._tables[table.name]["locations"] if table in self else {}
+
+    def partitions(self, table: Table) -> set[str]:
+        """The partitions that hold rows."""
+        return set(self.locations(table))
+
+    def partitions_of(self, table: Table, *frames: DataFrame) -> set[str]:
+        """The partitions in which any of the rows belong."""
+        labels = union_all(rows.selectExpr(f"{self.label(table)} AS label") for rows in frames)
+        return {row.label for row in labels.distinct().collect()}
+
+    def partitions_from(self, table: Table, rows: DataFrame) -> set[str]:
+        """The stored partitions in which any of the rows belong, and those after them in the last folder level."""
+        firsts = {label.rpartition("/")[0]: label for label in sorted(self.partitions_of(table, rows), reverse=True)}
+        return {label for label in self.partitions(table) if label >= firsts.get(label.rpartition("/")[0], "~")}
+
+    def partitions_with(self, table: Table, symbols: DataFrame) -> set[str]:
+        """The stored partitions of a table filed :data:`BY_SYMBOL` that may hold any of the symbols."""
+        if not self.partitions(table):
+            return set()
+        buckets = self.partitions_of(Table(table.name, table.schema, BY_SYMBOL), symbols)
+        return {label for label in self.partitions(table) if buckets.intersection(label.split("/"))}
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only some partitions of it. A table that was never written is empty."""
         schema = self._tables[table.name]["schema"] if table in self else table.schema
         paths = [
             f"{self._folder.path}/{location}"
-            for partition, location in self._locations(table).items()
+            for partition, location in self.locations(table).items()
             if partitions is None or partition in partitions
         ]
         return self.spark.read.schema(ddl(schema)).parquet(*paths) if paths else empty_frame(self.spark, schema)
@@ -93,7 +121,9 @@ class Layer:
         kept = {}
         if replacing is not None and table in self:
             conform(rows, self._tables[table.name]["schema"], table.name)
-            kept = {partition: path for partition, path in self._locations(table).items() if partition not in replacing}
+            kept = {partition: path for partition, path in self.locations(table).items() if partition not in replacing}
+        if any(re.findall(r"(\w+)=", partition) != list(table.partition_by) for partition in kept):
+            raise ValueError(f"{table.name} is stored under other folder levels; rewrite it in full.")
         written = self._write_files(table, rows)
         if clashes := kept.keys() & written.keys():
             raise ValueError(f"{table.name}: rows fall in partitions that are not being replaced: {sorted(clashes)}")
@@ -104,20 +134,33 @@ class Layer:
         return set(written)
 
     def upsert(
-        self, table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], *displaced: DataFrame
+        self,
+        table: Table,
+        batch: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        *displaced: DataFrame,
+        keys: Sequence[str] = (),
     ) -> set[str]:
         """Rewrite only the partitions that a batch touches, and return them.
 
-        ``merge`` reduces their stored rows and the batch, stacked, to the rows that stay. Where a key can move to
-        another partition, the stored rows that are :func:`displaced_by` the batch must be given too.
+        ``merge`` reduces stored rows and the batch, stacked, to the rows that stay. Given ``keys``, it sees only the
+        keys of the batch, and the other rows are copied. Where a key can move to another partition, the stored rows
+        that are :func:`displaced_by` the batch must be given too.
         """
         if not self.partitions(table):
             return self.write(table, merge(batch), replacing=())
-        touched = table.partitions_of(batch, *displaced)
+        touched = self.partitions_of(table, batch, *displaced)
         if touched:
-            self.write(table, merge(self.read(table, touched).unionByName(batch)), replacing=touched)
+            stored = self.read(table, touched)
+            rows = merge((displaced_by(batch, stored, keys) if keys else stored).unionByName(batch))
+            self.write(table, rows.unionByName(displaced_by(batch, stored, keys, "anti")) if keys else rows, touched)
         return touched
 
+    def revise(self, table: Table, partitions: Collection[str], keys: DataFrame, rows: DataFrame) -> set[str]:
+        """Within some partitions, put ``rows`` in place of the stored rows that have one of the ``keys``."""
+        staying = self.read(table, partitions).join(keys, keys.columns, "anti")
+        return self.write(table, staying.unionByName(rows), replacing=partitions)
+
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table in full, publish it and read it back."""
         self.write(table, rows)
@@ -129,16 +172,18 @@ class Layer:
 
         Raises, rather than lose the other's rows, if another job has meanwhile published a table that was amended.
         """
-        if not self._written:
+        if not self._written and not self._noted:
             return
         newest = self._newest_release()
         if overtaken := [name for name, base in self._amended.items() if newest["tables"].get(name) != base]:
             raise ConcurrentWrite(f"Another job has changed {listed(overtaken)} in {self._folder.path}; run again.")
         tables = newest["tables"] | {name: self._tables[name] for name in self._written}
-        release = {"number": newest["number"] + 1, "batch": batch, "tables": tables}
+        notes = newest.get("notes", {}) | {name: self.notes[name] for name in ("buckets", *self._noted)}
+        release = {"number": newest["number"] + 1, "batch": batch, "notes": notes, "tables": tables}
         self._folder.create_text(f"_releases/{release['number']:010d}.json", json.dumps(release, indent=1))
         self._written.clear()
         self._amended.clear()
+        self._noted.clear()
 
     def unused_folders(self) -> list[str]:
         """The written folders that the newest release no longer needs: replaced, rejected or left by a job that died.
@@ -149,8 +194,8 @@ class Layer:
         used = {"/".join(path.split("/")[:2]) for table in tables for path in table["locations"].values()}
         return [f"{self._folder.path}/{path}" for path in self._folder.find("[^_]*/*") if path not in used]
 
-    def _locations(self, table: Table) -> dict[str, str]:
-        return self._tables[table.name]["locations"] if table in self else {}
+    def _levels(self, partition_by: Mapping[str, str]) -> dict[str, str]:
+        return {level: value.format(buckets=self.notes["buckets"]) for level, value in partition_by.items()}
 
     def _newest_release(self) -> dict:
         newest = self._folder.find("_releases/*.json", last=1)
@@ -162,7 +207,7 @@ class Layer:
         levels = list(table.partition_by)
         if levels:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.select("*", *named(**table.partition_by)).hint("rebalance", *levels)
+            rows = rows.select("*", *named(**self._levels(table.partition_by))).hint("rebalance", *levels)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*levels, *table.sort_by)
         rows.write.partitionBy(*levels).parquet(f"{self._folder.path}/{location}")
@@ -173,10 +218,14 @@ class Layer:
 
 
 class Warehouse:
-    """A warehouse folder. Its layers are ``archive``, ``raw``, ``snapshots``, ``marts``, ``audit`` and so on."""
+    """A warehouse folder. Its layers are ``archive``, ``raw``, ``snapshots``, ``marts``, ``audit`` and so on.
+
+    Layers that are new file their symbols under ``buckets`` buckets. Choose so many that a quarter of one is a few GB.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = configure(spark)
+        self.buckets = buckets
         self.root = str(root).rstrip("/")
 
     @classmethod
@@ -186,4 +235,4 @@ class Warehouse:
 
     def layer(self, name: str) -> Layer:
         """Open a layer as it is published now."""
-        return Layer(self.spark, f"{self.root}/{name}")
+        return Layer(self.spark, f"{self.root}/{name}", self.buckets)

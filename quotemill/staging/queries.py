@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.reshape import union_all
+from quotemill.session import materialize
 from quotemill.sources import feeds
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.warehouse import Warehouse
@@ -68,9 +69,10 @@ def _stage(
     table: feeds.RawTable,
     view: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    raw = Inputs(spark, data_dir)[table.name]
+    """Parse the table once, into a scratch table from which both the report and the result are read."""
+    typed = materialize(views.fully_typed(Inputs(spark, data_dir)[table.name], table), table.name)
     warehouse = Warehouse.at(spark, warehouse_dir)
     report = replace(views.CAST_FAILURES, name=f"{table.name}_cast_failures")
-    warehouse.layer("quarantine").save(report, _failures(raw, table))
+    warehouse.layer("quarantine").save(report, views.cast_failures(typed, table))
     logger.info("Untypable values are listed in %s/quarantine/%s.", warehouse.root, report.name)
-    return view(views.typed_rows(raw, table))
+    return view(typed)

@@ -6,12 +6,11 @@ from quotemill.functions.parsing import iso_date, number
 from quotemill.functions.text import listed, quoted, strings
 from quotemill.operators.ordering import latest_per_key
 from quotemill.operators.reshape import evaluate_once
-from quotemill.session import spread
 from quotemill.sources import feeds
 from quotemill.sources.feeds import RawTable
 from quotemill.sources.inputs import PROFILE_NUMBERS, PROFILE_TEXTS
 from quotemill.sources.warehouse import Table
-from quotemill.staging.records import FIELDS, MENTIONS, VOLUME, read_fields
+from quotemill.staging.records import FAULTS, FIELDS, MENTIONS, VOLUME, read_fields
 
 ARTICLE_KEY = ["symbol", "url"]
 DELIVERY_ORDER = ["loaded_at", "delivery_id"]
@@ -26,10 +25,15 @@ def typed_rows(raw: DataFrame, table: RawTable, *columns: str) -> DataFrame:
     """Every current row of a raw table's known endpoints, valid date or not, with some typed columns or all."""
     columns = columns or typed_columns(table)
     if table is feeds.NEWS:
-        return latest_per_key(typed_deliveries(spread(raw, *ARTICLE_KEY), *columns), ARTICLE_KEY, DELIVERY_ORDER)
+        return latest_per_key(typed_deliveries(raw, *columns), ARTICLE_KEY, DELIVERY_ORDER)
     if "endpoint" in table.keys:
         raw = raw.where(f"endpoint IN ({quoted(table.endpoints)})")
-    return read_fields(spread(raw, table.keys[0]), table, *columns)
+    return read_fields(raw, table, *columns)
+
+
+def fully_typed(raw: DataFrame, table: RawTable) -> DataFrame:
+    """The :func:`typed_rows` with all their columns and their faults, from one parse."""
+    return typed_rows(raw, table, *typed_columns(table), FAULTS)
 
 
 def typed_columns(table: RawTable) -> tuple[str, ...]:
@@ -58,7 +62,7 @@ def typed_deliveries(raw_news: DataFrame, *columns: str) -> DataFrame:
 
 def stories(raw_news: DataFrame, *columns: str) -> DataFrame:
     """The last delivery of each url, under whichever symbol it came, with the named columns."""
-    return latest_per_key(typed_deliveries(spread(raw_news, "url"), *columns), ["url"], [*DELIVERY_ORDER, "symbol"])
+    return latest_per_key(typed_deliveries(raw_news, *columns), ["url"], [*DELIVERY_ORDER, "symbol"])
 
 
 def closes(typed: DataFrame, *also: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import quarter_label
 from quotemill.functions.text import named
-from quotemill.sources.warehouse import Layer, Table, Warehouse
+from quotemill.sources.warehouse import BY_SYMBOL, Layer, Table, Warehouse
 from quotemill.staging import views
 from quotemill.streaming.runner import keep_live
 
@@ -13,32 +13,34 @@ GAP_SECONDS = 6 * 60 * 60
 MIN_EVENTS = 3
 
 _RUN = {"symbol": "string", "burst_start": "timestamp", "burst_end": "timestamp", "events": "bigint"}
-RUNS = Table("runs", _RUN, partition_by={"quarter": quarter_label("burst_end")})
+RUNS = Table("runs", _RUN, partition_by={**BY_SYMBOL, "quarter": quarter_label("burst_end")})
 BURSTS = Table("news_bursts", _RUN, RUNS.partition_by)
 
 
 def start_news_bursts(warehouse: Warehouse, raw_news: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the bursts current, open ones included. Spark's state drops redeliveries, unless their time changed."""
+    """Keep the bursts current, open ones included. Spark's state drops redeliveries, unless their time changed.
+
+    A redelivery may come at any time, so that state keeps one small entry per distinct article for ever, on disk.
+    """
     deliveries = views.typed_deliveries(raw_news, "article_published_at")
     events = deliveries.selectExpr("symbol", "url", "article_published_at AS at").where("at IS NOT NULL")
     return keep_live(events.dropDuplicates(), warehouse, BURSTS, update_bursts, every)
 
 
 def update_bursts(layer: Layer, events: DataFrame) -> None:
-    """Merge new events into the runs that they could reach. Short runs are kept too, as they may yet grow or join.
+    """Merge new events into their symbols' runs from then on. Short runs are kept too, as they may yet grow or join.
 
     Events are first summed up in slots as long as the gap, whose events all belong to one run. Even the most covered
     symbol thus brings at most four rows a day to the window.
     """
-    reachable = events.selectExpr(f"at - INTERVAL {GAP_SECONDS} SECONDS AS burst_end")
-    first_partition = reachable.selectExpr(f"min({RUNS.label})").first()[0]
-    if first_partition is None:
-        return
-    touched = layer.partitions(RUNS, first_partition)
+    reachable = events.selectExpr("symbol", f"at - INTERVAL {GAP_SECONDS} SECONDS AS burst_end")
+    touched = layer.partitions_from(RUNS, reachable)
+    symbols = events.select("symbol").distinct()
     slots = events.groupBy("symbol", *named(slot=f"floor(unix_seconds(at) / {GAP_SECONDS})")).agg(
         *named(burst_start="min(at)", burst_end="max(at)", events="count(*)")
     )
-    written = layer.write(RUNS, merge_runs(layer.read(RUNS, touched).unionByName(slots.drop("slot"))), touched)
+    own_runs = layer.read(RUNS, touched).join(symbols, "symbol", "semi")
+    written = layer.revise(RUNS, touched, symbols, merge_runs(own_runs.unionByName(slots.drop("slot"))))
     layer.write(BURSTS, layer.read(RUNS, written).where(f"events >= {MIN_EVENTS}"), touched)
 
 

@@ -7,7 +7,7 @@ from quotemill.functions.dates import period_start, quarter_label
 from quotemill.functions.text import doubles, named
 from quotemill.operators.series import positive_closes
 from quotemill.sources.feeds import PRICES
-from quotemill.sources.warehouse import Layer, Table, Warehouse
+from quotemill.sources.warehouse import BY_SYMBOL, Layer, Table, Warehouse
 from quotemill.staging import views
 from quotemill.streaming.runner import keep_live
 
@@ -15,11 +15,12 @@ _LAST_BAR = {"date": "date", "bars": "bigint", "close": "double"}
 MONTHS = Table(
     "months",
     {"symbol": "string", "month": "date", **_LAST_BAR, **doubles("high", "low", "worst_fall")},
-    partition_by={"year": f"left({quarter_label('month')}, 4)"},
+    partition_by={**BY_SYMBOL, "year": f"left({quarter_label('month')}, 4)"},
 )
 DRAWDOWNS = Table(
     "drawdown_monitor",
     {"symbol": "string", **_LAST_BAR, **doubles("peak_close", "current_drawdown", "max_drawdown")},
+    partition_by=BY_SYMBOL,
 )
 
 
@@ -35,13 +36,11 @@ def start_drawdown_monitor(warehouse: Warehouse, raw_prices: DataFrame, every: s
 
 def update_drawdowns(layer: Layer, changed: DataFrame) -> None:
     """Store the changed months, and combine the months of their symbols again."""
-    touched = MONTHS.partitions_of(changed) if MONTHS in layer else ()
-    other_months = layer.read(MONTHS, touched).join(changed, ["symbol", "month"], "anti")
-    layer.write(MONTHS, other_months.unionByName(changed), replacing=touched)
-
-    combined = combine_months(layer.read(MONTHS).join(changed, "symbol", "semi"))
-    other_symbols = layer.read(DRAWDOWNS).join(changed, "symbol", "anti")
-    layer.write(DRAWDOWNS, other_symbols.unionByName(combined).hint("rebalance"))
+    written = layer.revise(MONTHS, layer.partitions_of(MONTHS, changed), changed.select("symbol", "month"), changed)
+    buckets = {label.partition("/")[0] for label in written}
+    months = layer.read(MONTHS, {label for label in layer.partitions(MONTHS) if label.partition("/")[0] in buckets})
+    symbols = changed.select("symbol").distinct()
+    layer.revise(DRAWDOWNS, buckets, symbols, combine_months(months.join(symbols, "symbol", "semi")))
 
 
 def summarise_months(bars: DataFrame) -> DataFrame:

@@ -1,26 +1,37 @@
 """Jobs over the stream of vendor responses."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import month_label
+from quotemill.functions.text import named
 from quotemill.ingest.load import land
 from quotemill.ingest.validation import with_verdict
 from quotemill.models import fundamentals
 from quotemill.models.fundamentals import PROFILE, VERSIONS
-from quotemill.sources.warehouse import Layer, Table, Warehouse
+from quotemill.operators.skew import join_per_key
+from quotemill.sources.inputs import Inputs
+from quotemill.sources.warehouse import BY_SYMBOL, Layer, Table, Warehouse
 from quotemill.streaming.runner import keep_live, start
 
 CAPTURES = Table(
     "captures",
     {**{name: VERSIONS.schema[name] for name in PROFILE}, "fetched_at": "timestamp", "response_id": "bigint"},
-    partition_by={"month": month_label("fetched_at")},
+    partition_by={**BY_SYMBOL, "month": month_label("fetched_at")},
 )
+LIVE_VERSIONS = replace(VERSIONS, partition_by={**BY_SYMBOL, **VERSIONS.partition_by})
+
 
+def start_ingest(
+    warehouse: Warehouse, responses: DataFrame, every: str | None = None, opening: Inputs | None = None
+) -> StreamingQuery:
+    """Quarantine, archive and upsert responses as they arrive. The latest fetch wins, even if it came first.
 
-def start_ingest(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Quarantine, archive and upsert responses as they arrive. The latest fetch wins, even if it came first."""
-    return start(with_verdict(responses), warehouse, "ingest", lambda checked, _: land(warehouse, checked), every)
+    The raw tables in ``opening`` are taken over with the first batch, as by any other load.
+    """
+    return start(with_verdict(responses), warehouse, "ingest", lambda batch, _: land(warehouse, batch, opening), every)
 
 
 def start_fundamentals_history(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -29,23 +40,18 @@ def start_fundamentals_history(warehouse: Warehouse, responses: DataFrame, every
 
 
 def update_history(layer: Layer, captures: DataFrame) -> None:
-    """Replay the history from the batch's earliest capture on, starting from the versions then in force.
+    """Replay the history of each symbol in the batch from its earliest capture there, and the version then in force.
 
     All captures are kept, changed or not, since a late one may split a version and so make the next one a change.
     """
-    earliest = captures.selectExpr("min(fetched_at) AS fetched_at", "min(fetched_at) AS valid_to")
-    located = earliest.selectExpr("unix_micros(fetched_at)", CAPTURES.label, VERSIONS.label)
-    micros, first_month, first_quarter = located.first()
-    if micros is None:
+    if not layer.upsert(CAPTURES, captures, fundamentals.one_per_instant, keys=["symbol", "fetched_at"]):
         return
-    layer.upsert(CAPTURES, captures, fundamentals.one_per_instant)
-
-    since = f"timestamp_micros({micros:d})"
-    touched = layer.partitions(VERSIONS, first_quarter)
-    earlier = layer.read(VERSIONS, touched).where(f"valid_from < {since}")
-    settled = earlier.where(f"valid_to < {since}")
-    in_force = earlier.where(f"valid_to IS NULL OR valid_to >= {since}")
+    starts = captures.groupBy("symbol").agg(*named(since="min(fetched_at)"))
+    touched = layer.partitions_from(LIVE_VERSIONS, captures.selectExpr("symbol", "fetched_at AS valid_to"))
+    stored = join_per_key(layer.read(LIVE_VERSIONS, touched), starts, ["symbol"], "left")
+    settled = stored.where("since IS NULL OR valid_to < since").drop("since")
+    in_force = stored.where("valid_from < since AND (valid_to IS NULL OR valid_to >= since)")
     openers = in_force.selectExpr(*PROFILE, "valid_from AS fetched_at")
-    later = layer.read(CAPTURES, layer.partitions(CAPTURES, first_month)).where(f"fetched_at >= {since}")
-    replayed = fundamentals.history_of(openers.unionByName(later.drop("response_id")))
-    layer.write(VERSIONS, settled.unionByName(replayed), replacing=touched)
+    recent = join_per_key(layer.read(CAPTURES, layer.partitions_from(CAPTURES, captures)), starts, ["symbol"])
+    later = recent.where("fetched_at >= since").selectExpr(*PROFILE, "fetched_at")
+    layer.write(LIVE_VERSIONS, settled.unionByName(fundamentals.history_of(openers.union(later))), replacing=touched)

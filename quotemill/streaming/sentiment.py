@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import quarter_label
-from quotemill.models.intermediate import active_only, daily_sentiment
+from quotemill.models.intermediate import active_only, daily_sentiment, dated_articles
 from quotemill.operators.ordering import latest_per_key
 from quotemill.operators.reshape import union_all
 from quotemill.operators.series import DAY_KEY
 from quotemill.session import concurrently
 from quotemill.sources.feeds import PRICES
-from quotemill.sources.warehouse import Layer, Table, Warehouse, displaced_by
+from quotemill.sources.warehouse import BY_SYMBOL, Layer, Table, Warehouse, displaced_by
 from quotemill.staging import views
 from quotemill.staging.views import ARTICLE_KEY, DELIVERY_ORDER
 from quotemill.streaming.runner import keep_live
 
 _DAY = {"symbol": "string", "date": "date"}
-_BY_QUARTER = {"quarter": quarter_label("date")}
+_BY_QUARTER = {**BY_SYMBOL, "quarter": quarter_label("date")}
 
 ARTICLES = Table(
     "articles",
@@ -31,7 +31,7 @@ ARTICLES = Table(
         "ticker_sentiment_score": "double",
         "overall_sentiment_score": "double",
     },
-    partition_by={"quarter": f"coalesce({quarter_label('article_published_at')}, 'undated')"},
+    partition_by={**BY_SYMBOL, "quarter": f"coalesce({quarter_label('article_published_at')}, 'undated')"},
 )
 BARS = Table("bars", {**_DAY, "close": "double", "loaded_at": "timestamp"}, _BY_QUARTER)
 SENTIMENT = Table(
@@ -52,9 +52,9 @@ def start_daily_sentiment(warehouse: Warehouse, raw_news: DataFrame, every: str
 
 
 def update_sentiment(layer: Layer, deliveries: DataFrame) -> None:
-    """Aggregate again the quarters that an article entered or left, so a revision takes back what it replaces."""
-    touched = _upsert_articles(layer, deliveries)
-    layer.write(SENTIMENT, daily_sentiment(layer.read(ARTICLES, touched)), replacing=touched)
+    """Aggregate again the symbol-days that an article entered or left, so a revision takes back what it replaces."""
+    touched, days = _upsert_articles(layer, deliveries)
+    layer.revise(SENTIMENT, touched, days, _sentiment_of(layer, touched, days))
 
 
 def start_price_sentiment(
@@ -71,26 +71,35 @@ def start_price_sentiment(
 
 
 def update_price_sentiment(layer: Layer, arrivals: DataFrame, watchlist: DataFrame) -> None:
-    """Store the bars, which have no url, and the articles, and join again the quarters that either has touched."""
+    """Store the bars, which have no url, and the articles, and join again the symbol-days that either has touched."""
     followed = active_only(arrivals, watchlist)
     bars = followed.where("url IS NULL")
     deliveries = followed.where("url IS NOT NULL")
     last_loaded = partial(latest_per_key, keys=DAY_KEY, recency=["loaded_at", "close"])
-    by_bars, by_news = concurrently(
+    by_bars, (by_news, news_days) = concurrently(
         layer.spark,
-        lambda: layer.upsert(BARS, bars.selectExpr(*BARS.schema), last_loaded),
+        lambda: layer.upsert(BARS, bars.selectExpr(*BARS.schema), last_loaded, keys=DAY_KEY),
         lambda: _upsert_articles(layer, deliveries.selectExpr(*ARTICLES.schema)),
     )
-    touched = by_bars | by_news
-    view = layer.read(BARS, touched).join(daily_sentiment(layer.read(ARTICLES, touched)), DAY_KEY, "left")
-    layer.write(PRICE_SENTIMENT, view.fillna({"article_count": 0}).selectExpr(*PRICE_SENTIMENT.schema), touched)
+    touched, days = by_bars | by_news, news_days.union(bars.select(*DAY_KEY))
+    closes = layer.read(BARS, touched).join(days, DAY_KEY, "semi")
+    view = closes.join(_sentiment_of(layer, touched, days), DAY_KEY, "left").fillna({"article_count": 0})
+    layer.revise(PRICE_SENTIMENT, touched, days, view.selectExpr(*PRICE_SENTIMENT.schema))
 
 
 def _deliveries(raw_news: DataFrame) -> DataFrame:
     return views.typed_deliveries(raw_news, *views.SENTIMENT_COLUMNS).selectExpr(*ARTICLES.schema)
 
 
-def _upsert_articles(layer: Layer, deliveries: DataFrame) -> set[str]:
-    sent_again = displaced_by(deliveries, layer.read(ARTICLES), ARTICLE_KEY)
+def _upsert_articles(layer: Layer, deliveries: DataFrame) -> tuple[set[str], DataFrame]:
+    """Store the deliveries; returns the partitions and the symbol-days that an article may have entered or left."""
+    nearby = layer.read(ARTICLES, layer.partitions_with(ARTICLES, deliveries))
+    sent_again = displaced_by(deliveries, nearby, ARTICLE_KEY)
     last_delivered = partial(latest_per_key, keys=ARTICLE_KEY, recency=DELIVERY_ORDER)
-    return layer.upsert(ARTICLES, deliveries, last_delivered, sent_again)
+    touched = layer.upsert(ARTICLES, deliveries, last_delivered, sent_again, keys=ARTICLE_KEY)
+    return touched, dated_articles(deliveries.unionByName(sent_again)).select(*DAY_KEY).distinct()
+
+
+def _sentiment_of(layer: Layer, partitions: set[str], days: DataFrame) -> DataFrame:
+    """Spark moves this choice of days below the aggregation where they are few enough to broadcast."""
+    return daily_sentiment(layer.read(ARTICLES, partitions)).join(days, DAY_KEY, "semi")

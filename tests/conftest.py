@@ -32,7 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A folder of sample tables for some fifty securities."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample tables.")
+    return os.path.join(root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

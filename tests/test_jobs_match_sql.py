@@ -1,5 +1,6 @@
 """Every ready-made job with an exact result returns what its plain-SQL statement does: names, types and rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -29,6 +30,7 @@ def results(request, spark):
     yield {
         (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
         for case in cases
+        if case["folder"] != "sample_dir" or os.environ.get("TEST_DATA_DIR")
     }
     pool.shutdown(cancel_futures=True)
 
@@ -36,7 +38,8 @@ def results(request, spark):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", [name for name, (_, statement) in JOBS.items() if statement])
 def test_job_matches_its_statement(request, results, name, folder):
-    assert_same_table(results[name, folder].result(), run_sql(request.getfixturevalue(folder), JOBS[name][1]))
+    expected = run_sql(request.getfixturevalue(folder), JOBS[name][1])
+    assert_same_table(results[name, folder].result(), expected)
 
 
 @pytest.mark.parametrize("folder", ["rough_dir", "empty_dir"])

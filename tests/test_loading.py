@@ -7,12 +7,16 @@ import pytest
 from quotemill.ingest.archive import read_archive, replay_archive
 from quotemill.ingest.backfill import backfill, ledger_with_survivors, load_by_day, resolve_feeds
 from quotemill.ingest.load import REJECTED, load_responses
-from quotemill.ingest.raw import ACTION, LANDING, raw_table
+from quotemill.ingest.queries import load_prices
+from quotemill.ingest.raw import LANDING, raw_table
 from quotemill.sources.documents import read_document_tree
 from quotemill.sources.feeds import NEWS, PRICES
 from quotemill.sources.inputs import SCHEMAS
 from quotemill.sources.warehouse import Warehouse
-from tests.support import article, at, bar, day, inputs_of, price_payload, response, rows_of
+from tests.support import article, at, bar, day, inputs_of, price_payload, response, rows_of, write_tables
+
+# What loads have done to a key since the warehouse took over its opening tables.
+ACTION = "CASE WHEN response_id IS NULL THEN 'kept' WHEN inherited THEN 'updated' ELSE 'inserted' END AS action"
 
 
 def closes(warehouse) -> list[tuple]:
@@ -77,6 +81,25 @@ def test_a_later_load_rewrites_only_the_partitions_that_it_touches(spark, wareho
     ]
 
 
+def test_a_second_load_reports_its_own_actions(spark, warehouse, tmp_path_factory):
+    def actions(number: int, *dates: str) -> list[tuple]:
+        sent = [prices(number, "A", dict.fromkeys(dates, number))]
+        folder = write_tables(tmp_path_factory.mktemp("load"), raw_prices=[bar("A", "2020-01-02", 1)], responses=sent)
+        return rows_of(load_prices(spark, folder, warehouse.root), "trade_date", "action")
+
+    assert actions(1, "2020-01-02", "2025-03-03", "2025-03-04") == [
+        ("2020-01-02", "updated"),
+        ("2025-03-03", "inserted"),
+        ("2025-03-04", "inserted"),
+    ]
+    assert actions(2, "2025-03-04", "2025-03-05") == [
+        ("2020-01-02", "kept"),
+        ("2025-03-03", "kept"),
+        ("2025-03-04", "updated"),
+        ("2025-03-05", "inserted"),
+    ]
+
+
 def test_feed_names_expand_to_endpoints():
     assert resolve_feeds(" prices,, technicals ,rsi,other") == {"daily_prices", "rsi", "macd", "adx", "bbands", "other"}
     assert resolve_feeds(["news", "economic"]) == {"news_sentiment", "real_gdp", "inflation", "unemployment"}

@@ -6,7 +6,7 @@ import pytest
 
 from quotemill.models.catalog import MODELS, Models
 from quotemill.reports import queries as reports
-from tests.support import plan_of
+from tests.support import day, plan_of
 
 
 @pytest.fixture
@@ -25,15 +25,22 @@ def test_no_model_uses_python_a_product_or_a_global_window(large_models):
 
 
 def test_bars_are_shuffled_and_sorted_once_on_their_way_into_the_fact(large_models):
-    plan = plan_of(
-        large_models.metrics("volatility_20d", "high_52w", "beta", "reported_eps", "rsi", "article_count", "sector")
-    )
+    assert len(large_models.daily_equity_metrics.columns) == 36
+    plan = plan_of(large_models.daily_equity_metrics)
     down_to_the_bars = plan[: plan.index("Union")]
     assert (down_to_the_bars.count("Exchange"), down_to_the_bars.count("Sort [")) == (1, 1)
 
 
-def test_the_fact_broadcasts_only_the_macro_calendar(large_models):
-    assert plan_of(large_models.daily_equity_metrics).count("BroadcastExchange") == 1
+def test_the_fact_broadcasts_only_what_the_calendar_or_a_number_of_slots_bounds(large_models):
+    joins = re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(large_models.daily_equity_metrics))
+    assert sorted(joins) == ["date", "pmod", "pmod", "sector"]
+
+
+def test_a_refresh_filters_bars_and_indicators_in_their_scans(large_models):
+    large_models.inputs.spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    scans = re.findall("FileScan.*", plan_of(large_models.metrics_since(day("2025-02-28"))))
+    recent = [scan for scan in scans if "GreaterThanOrEqual(trade_date,2025-02-28)" in scan]
+    assert [re.search(r"raw_\w+", scan)[0] for scan in recent] == ["raw_prices", "raw_technicals"]
 
 
 def test_records_are_parsed_once_and_only_for_the_fields_in_use(large_models):

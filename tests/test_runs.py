@@ -1,16 +1,18 @@
 """The scheduled day, the publishing gate and the command line, end to end."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from quotemill.cli import main
-from quotemill.models.catalog import Models
 from quotemill.models.fact import FACT
-from quotemill.models.fundamentals import VERSIONS
-from quotemill.models.marts import MARTS
+from quotemill.models.fundamentals import VERSIONS, BackdatedClock
+from quotemill.models.marts import MARTS, RISK_MONITOR
 from quotemill.plans import audit, daily
-from quotemill.plans.build import build_warehouse
 from quotemill.plans.gate import Candidate
+from quotemill.plans.state import current_state
+from quotemill.staging import store
 from tests.support import (
     arrow_table,
     at,
@@ -76,10 +78,44 @@ def test_a_hard_failure_alone_keeps_the_marts_unpublished(spark, warehouse):
     assert not any(visible(warehouse))
 
 
-def test_models_can_be_read_by_layer_and_name(spark, warehouse):
-    build_warehouse(warehouse, Models(inputs_of(spark, **SOUND_DAY)))
-    names = ("staging_stage_prices", "intermediate_daily_returns", "marts_risk_monitor", "marts_dim_date")
-    assert [spark.table(name).count() for name in names] == [2, 2, 2, 1]
+def test_a_later_day_parses_only_what_its_load_touched_and_an_earlier_one_is_refused(spark, warehouse, monkeypatch):
+    old_bars = [bar("A", "2023-01-03", 99), bar("A", "2024-06-03", 8)]
+    daily.run_day(warehouse, inputs_of(spark, **SOUND_DAY | {"raw_prices": old_bars + SOUND_DAY["raw_prices"]}), CLOCK)
+    parsed = []
+
+    def spy(raw, table, parse=store.fully_typed):
+        parsed.extend(raw.inputFiles())
+        return parse(raw, table)
+
+    monkeypatch.setattr(store, "fully_typed", spy)
+    next_day = inputs_of(spark, responses=[response(9, "daily_prices", "A", price_payload({"2025-03-04": 12}))])
+    status, fact = daily.run_day(warehouse, next_day, at("2025-03-05 12:00"))
+    assert status.published and rows_of(fact.where("date = '2025-03-04'"), "prev_close", "high_52w") == [(11, 99)]
+    assert len(parsed) == 1 and "table=raw_prices" in parsed[0] and "quarter=2025Q1" in parsed[0]
+
+    files = set(Path(warehouse.root).rglob("*"))
+    with pytest.raises(BackdatedClock):
+        daily.run_day(warehouse, inputs_of(spark, **SOUND_DAY), CLOCK)
+    with pytest.raises(SystemExit, match="before the last snapshot"):
+        main(["snapshot", "--warehouse", warehouse.root, "--clock", "2025-03-04"])
+    assert set(Path(warehouse.root).rglob("*")) == files
+
+
+@pytest.mark.parametrize("stream_sees_inputs", [True, False])
+def test_a_stream_before_the_first_day_loses_no_stored_history(spark, warehouse, tmp_path_factory, stream_sees_inputs):
+    inbox, stored = tmp_path_factory.mktemp("inbox"), {**SOUND_DAY, "responses": []}
+    pq.write_table(arrow_table("responses", SOUND_DAY["responses"]), inbox / "responses.parquet")
+    inputs = ["--inputs", write_tables(tmp_path_factory.mktemp("inputs"), **stored)]
+    assert main(["stream", str(inbox), "--warehouse", warehouse.root, *inputs * stream_sees_inputs]) == 0
+    state = current_state(warehouse, inputs_of(spark) if stream_sees_inputs else inputs_of(spark, **stored))
+    assert state["raw_prices"].count() == 3
+
+    assert main(["daily", "--warehouse", warehouse.root, "--clock", CLOCK.isoformat(), *inputs]) == 0
+    assert rows_of(warehouse.layer("marts").read(FACT), "symbol", "close", "prev_close", "sector") == [
+        ("A", 10, None, "MINING"),
+        ("A", 11, 10, "MINING"),
+        ("B", 5, None, None),
+    ]
 
 
 def test_operating_a_warehouse_from_the_command_line(warehouse, tmp_path_factory, capsys):
@@ -105,6 +141,13 @@ def test_operating_a_warehouse_from_the_command_line(warehouse, tmp_path_factory
     assert run("report", "top_movers") == 0
     assert "|A|AWorks|1.0|1|" in capsys.readouterr().out.replace(" ", "")
 
+    mended = response(99, "daily_prices", "B", price_payload({"2025-03-04": 2.5}))
+    assert run("load", responses=[mended]) == run("build") == 0
+    risk = warehouse.layer("marts").read(RISK_MONITOR).where("symbol = 'B'")
+    assert rows_of(risk, "day(date)", "max_drawdown_to_date") == [(4, -0.5), (28, 0)]
+    capsys.readouterr()
+    assert run("drift") == 0 and len(capsys.readouterr().out.splitlines()) == 1
+
 
 def test_filling_an_empty_warehouse_step_by_step(warehouse, tmp_path, capsys):
     def run(*arguments: str) -> str:

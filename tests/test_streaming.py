@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from quotemill.ingest.load import REJECTED
 from quotemill.ingest.raw import LANDING
 from quotemill.models.fundamentals import VERSIONS
-from quotemill.sources.warehouse import Layer
+from quotemill.sources.warehouse import Layer, Warehouse
 from quotemill.streaming import bursts, drawdowns, responses, sentiment
 from quotemill.streaming.runner import read_arrivals, read_live
 from tests.support import (
@@ -121,3 +121,55 @@ def test_a_late_article_bridges_two_runs_and_a_replayed_batch_counts_once(wareho
         bursts.start_news_bursts(warehouse, deliver("raw_news", *articles)).awaitTermination()
     bursts.start_news_bursts(warehouse, deliver("raw_news")).awaitTermination()
     assert rows_of(read_live(warehouse, bursts.BURSTS)) == [("A", at("2024-03-31 20:00"), at("2024-04-01 08:00"), 3)]
+
+
+def price_response(number: int, symbol: str, month: int) -> dict:
+    return response(number, "daily_prices", symbol, price_payload({f"2024-{month:02d}-01": number}))
+
+
+def profile_response(number: int, symbol: str, month: int) -> dict:
+    return response(number, "overview", symbol, overview_payload(str(number)), f"2024-{month:02d}-01")
+
+
+def dated_article(number: int, symbol: str, month: int) -> dict:
+    return article(number, symbol, f"u{number}", f"2024{month:02d}02T090000")
+
+
+def dated_bar(number: int, symbol: str, month: int) -> dict:
+    return bar(symbol, f"2024-{month:02d}-01", number + 1)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (responses.start_ingest, "responses", price_response),
+        (responses.start_fundamentals_history, "responses", profile_response),
+        (sentiment.start_daily_sentiment, "raw_news", dated_article),
+        (sentiment.start_price_sentiment, "raw_news", dated_article),
+        (bursts.start_news_bursts, "raw_news", dated_article),
+        (drawdowns.start_drawdown_monitor, "raw_prices", dated_bar),
+    ],
+)
+def test_one_late_row_leaves_most_stored_files_unread_and_unwritten(
+    spark, tmp_path, deliver, monkeypatch, job, table, row
+):
+    warehouse, symbols = Warehouse(spark, str(tmp_path / "warehouse"), buckets=8), "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def run(*rows: dict) -> set[Path]:
+        streams = [deliver(table, *rows)]
+        if job is sentiment.start_price_sentiment:
+            streams = [deliver("raw_prices"), *streams, inputs_of(spark, watchlist=followed(*symbols))["watchlist"]]
+        job(warehouse, *streams).awaitTermination()
+        return {path for path in Path(warehouse.root).rglob("*.parquet") if "/bucket=" in str(path)}
+
+    history = [(symbol, month) for symbol in symbols for month in (1, 10)]
+    stored, read = run(*(row(number, *key) for number, key in enumerate(history))), set()
+
+    def spy(*arguments, read_table=Layer.read):
+        rows = read_table(*arguments)
+        read.update(Path(name.removeprefix("file:")).resolve() for name in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Layer, "read", spy)
+    written = run(row(99, "A", 2)) - stored
+    assert 0 < len(written) < len(stored) / 4 and 0 < len(read & stored) < len(stored) / 4

@@ -9,7 +9,7 @@ import pytest
 from quotemill.operators.compare import SchemaMismatch
 from quotemill.session import scratch_folder
 from quotemill.sources.seeds import InvalidSeed, load_seeds, stored_seeds
-from quotemill.sources.warehouse import ConcurrentWrite, Table
+from quotemill.sources.warehouse import ConcurrentWrite, Table, Warehouse
 from tests.support import frame, rows_of
 
 SCHEMA = {"year": "int", "value": "string"}
@@ -105,3 +105,18 @@ def test_on_a_cluster_scratch_space_is_the_shared_checkpoint_folder():
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "x")
+
+
+def test_notes_and_the_number_of_buckets_are_published_with_the_tables(spark, warehouse):
+    layer = Warehouse(spark, warehouse.root, buckets=7).layer("raw")
+    layer.note(seen=["a"])
+    assert "seen" not in warehouse.layer("raw").notes
+    layer.publish()
+    assert warehouse.layer("raw").notes == {"buckets": 7, "seen": ["a"]}
+
+
+def test_other_folder_levels_need_a_full_rewrite(spark, warehouse):
+    layer = warehouse.layer("marts")
+    rows = layer.save(YEARLY, frame(spark, [(2024, "a")], **SCHEMA))
+    with pytest.raises(ValueError, match="other folder levels"):
+        layer.upsert(replace(YEARLY, partition_by={"text": "value"}), rows, lambda stacked: stacked.distinct())
