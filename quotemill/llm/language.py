@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quotemill.functions.text import named
 from quotemill.llm.arrays import (
     ArrayFunction,
     WordCache,
