@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.text import named
 from quotemill.operators.ordering import top_per_key
 from quotemill.session import small_frame
 
@@ -18,16 +17,18 @@ def fold(folds: int) -> Column:
 def sample_per_label(labelled: DataFrame, limit: int) -> tuple[DataFrame, dict]:
     """The rows of the ``limit`` lowest-hashing ``doc_id``s of each ``label``, and how many rows each label has in all.
 
-    Rows without a label are left out. Only ids are shuffled: they give a cut-off per label, which filters the rows.
+    Rows without a label are left out. Hashes are even, so a label's size tells below which hash about twice the limit
+    lie. Only those are shuffled, to find the exact cut-off by which the rows are then filtered.
     """
     rows = labelled.where("label IS NOT NULL").withColumn("_rank", F.xxhash64("doc_id"))
     sizes = dict(rows.groupBy("label").count().take(MAX_LABELS + 1))
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"A classifier takes at most {MAX_LABELS} different labels.")
-    lowest = top_per_key(rows.select("label", "_rank"), ["label"], "_rank", limit)
-    cutoffs = small_frame(
-        rows.sparkSession,
-        lowest.groupBy("label").agg(*named(_cutoff="max(_rank)")).collect(),
-        {"label": dict(rows.dtypes)["label"], "_cutoff": "bigint"},
-    )
-    return rows.join(F.broadcast(cutoffs), "label").where("_rank <= _cutoff").select(*labelled.columns), sizes
+
+    def up_to(cutoffs: list) -> DataFrame:
+        per_label = small_frame(rows.sparkSession, cutoffs, {"label": dict(rows.dtypes)["label"], "_cutoff": "bigint"})
+        return rows.join(F.broadcast(per_label), "label").where("_rank <= _cutoff")
+
+    ample = [(label, min(2**64 * (2 * limit + 64) // size, 2**64 - 1) - 2**63) for label, size in sizes.items()]
+    lowest = top_per_key(up_to(ample).select("label", "_rank"), ["label"], "_rank", limit)
+    return up_to(lowest.groupBy("label").max("_rank").collect()).select(*labelled.columns), sizes

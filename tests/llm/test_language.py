@@ -1,7 +1,6 @@
 """The lattice against listing every segmentation, and language identification by held-out accuracy."""
 
 import random
-from collections import Counter
 from math import exp, log, prod
 
 import numpy as np
@@ -65,10 +64,11 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_a_sample_is_bounded_per_label_and_in_its_labels(spark, monkeypatch):
-    labels = ["hot"] * 90 + ["cold"] * 3 + [None] * 7
+    labels = ["hot"] * 900 + ["cold"] * 3 + [None] * 7
     rows = frame(spark, enumerate(labels), doc_id="bigint", label="string")
     sample, sizes = sampling.sample_per_label(rows, 5)
-    assert (Counter(row.label for row in sample.collect()), sizes) == ({"hot": 5, "cold": 3}, {"hot": 90, "cold": 3})
+    ranked = rows_of(rows.where("label IS NOT NULL"), "label", "xxhash64(doc_id)")
+    assert (rows_of(sample, "label", "xxhash64(doc_id)"), sizes) == (ranked[:8], {"hot": 900, "cold": 3})
     monkeypatch.setattr(sampling, "MAX_LABELS", 1)
     with pytest.raises(ValueError, match="at most 1"):
         sampling.sample_per_label(rows, 5)
