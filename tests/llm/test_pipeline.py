@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from quotemill.llm import queries
 from tests.llm.support import DOCUMENTS, documents, prose, with_clashes, write_corpus
-from tests.support import jobs_in, rows_of
+from tests.support import jobs_in, plan_of, rows_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer_dir):
@@ -35,8 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer_dir):
     assert sorted(tuple(row.values()) for row in unique) == kept
     redacted = kept[-1][1].replace("a@example.org", "[EMAIL]")
     assert sorted(tuple(row.values()) for row in cleaned) == [*kept[:-1], (61, redacted, "north", "a", len(redacted))]
-    # The long text holds most words, so the small sources are taken to their limit, and too little is left for it.
-    assert ids(mixed) == {one: 3 for one, *_ in kept if one != 60}
+    # Of 24,881 words, sources a and b get three times their size. That leaves 2,506 for c and 12,532 for the long text.
+    assert Counter(row["source"] for row in mixed) == {"a": 3 * 21, "b": 3 * 20, "c": 31, None: 1}
     assert ids(piece for piece in pieces if piece["start"] == 0) == ids(mixed)
 
 
@@ -48,3 +48,10 @@ def test_null_and_blank_texts_are_one_group_of_duplicates(spark):
 @pytest.mark.parametrize("job", [*jobs_in(queries).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, tokenizer_dir, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_texts_go_through_python_once_and_are_filtered_without_a_shuffle(spark, tokenizer_dir):
+    docs = documents(spark, [(1, "some words", "north", "a")])
+    identified, packed = (plan_of(corpus_pipeline.STAGES[stage][1](spark, docs, "unused")) for stage in (0, -1))
+    assert (identified.count("apply("), identified.count("Exchange")) == (1, 0)
+    assert (packed.count("apply("), packed.count("Exchange")) == (1, 1)
