@@ -5,6 +5,8 @@ trusted, and whatever else stands in it becomes known, which may in turn earn tr
 See Agichtein and Gravano, "Snowball: Extracting Relations from Large Plain-Text Collections" (2000).
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +33,14 @@ DOCUMENT = "struct(doc_id, xxhash64(text) AS digest) AS document"
 CONFIDENCE = "(support + 2 - 2 * sqrt(support * (1 - support / seen) + 1)) / (seen + 4)"
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float = 0.5) -> DataFrame:
-    """Each row of ``docs`` (doc_id, text, ...) as the struct ``row``, with the ``spans`` of its whole text.
+def find_personal_data(
+    docs: DataFrame, rounds: int = 3, min_confidence: float = 0.5, carry: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text, ...), the ``carry`` columns as the struct ``row``, and its text's ``spans``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``confidence``, and ``by_rule`` if the
     fixed rules found it. Those always stay. Spans go by kind (email, ip, card, phone) and then by start.
+    Texts are read whole, and are shuffled only if they are carried.
 
     A null or empty text has no spans. Rows with null or repeated ids each get a row, and an empty table gives none.
     """
@@ -46,7 +51,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
     span = "struct(kind, start, end, confidence, seed_kind IS NOT NULL AS by_rule)"
     in_order = f"sort_array(collect_set(struct(array_position(array({quoted(KINDS)}), kind), {span} AS span))).span"
     spans = by_rule.unionByName(learned).groupBy("document").agg(*named(spans=in_order))
-    joined = docs.selectExpr("struct(*) AS row", DOCUMENT).join(spans, "document", "left")
+    joined = docs.select(F.struct(*carry).alias("row"), F.expr(DOCUMENT)).join(spans, "document", "left")
     return joined.selectExpr("row", "coalesce(spans, array()) AS spans")
 
 

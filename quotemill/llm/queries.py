@@ -78,7 +78,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    found = find_personal_data(recipe.read_table(spark, data_dir, "documents"))
+    found = find_personal_data(recipe.read_table(spark, data_dir, "documents"), carry=["doc_id"])
     return found.selectExpr("row.doc_id", "spans", "filter(spans, span -> span.by_rule) AS base").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
