@@ -12,14 +12,14 @@ from quotemill.ingest.backfill import backfill, ledger_with_survivors, load_by_d
 from quotemill.ingest.load import load_responses
 from quotemill.models.catalog import MODELS, Models
 from quotemill.models.fact import FACT
-from quotemill.models.fundamentals import VERSIONS, BackdatedClock, take_snapshot
+from quotemill.models.fundamentals import BackdatedClock, take_snapshot
 from quotemill.plans import audit
 from quotemill.plans.build import repair_warehouse
 from quotemill.plans.daily import run_day, run_name
 from quotemill.plans.gate import Candidate, RunStatus
 from quotemill.plans.incremental import fact_drift
 from quotemill.plans.schedule import run_scheduled
-from quotemill.plans.state import current_state, read_model, read_models, staged_models
+from quotemill.plans.state import current_state, opening_history, read_model, read_models, staged_models
 from quotemill.quality.monitors import source_freshness
 from quotemill.quality.profile import CATALOG, describe_models
 from quotemill.reports.export import REPORTS, Selection, build_report, export_reports
@@ -29,6 +29,7 @@ from quotemill.sources.feeds import ENDPOINTS
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.seeds import load_seeds
 from quotemill.sources.warehouse import DEFAULT_BUCKETS, Warehouse
+from quotemill.staging.store import MissingInput
 from quotemill.streaming.responses import start_ingest
 from quotemill.streaming.runner import read_arrivals
 
@@ -89,8 +90,8 @@ def freshness(warehouse: Warehouse, inputs: Inputs, options: Options) -> None:
 
 def snapshot(warehouse: Warehouse, inputs: Inputs, options: Options) -> None:
     """Merge the current company profiles into their history."""
-    state = current_state(warehouse, inputs)
-    take_snapshot(warehouse, Models(state).stage_overview, options.clock, opening=state[VERSIONS.name])
+    profiles = Models(current_state(warehouse, inputs)).stage_overview
+    take_snapshot(warehouse, profiles, options.clock, opening_history(warehouse, inputs))
 
 
 def build(warehouse: Warehouse, inputs: Inputs, options: Options) -> bool:
@@ -192,7 +193,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         inputs = inputs.replacing(responses=read_document_tree(spark, options.documents))
     try:
         failed = options.command(Warehouse(spark, options.warehouse, options.buckets), inputs, options)
-    except BackdatedClock as refusal:
+    except (BackdatedClock, MissingInput) as refusal:
         raise SystemExit(str(refusal)) from refusal
     return 1 if failed else 0
 

@@ -69,16 +69,17 @@ class Inputs:
             raise FileNotFoundError(f"{folder} holds none of the input tables.")
         return cls(spark, given=present)
 
+    def __contains__(self, name: str) -> bool:
+        """Whether the table is given at all, even without rows."""
+        return self.folder is not None or name in self._frames
+
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            return empty_frame(self.spark, SCHEMAS[name])
         if name not in self._frames:
-            self._frames[name] = self._open(name)
+            self._frames[name] = self.spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{self.folder}/{name}.parquet")
         return self._frames[name]
 
     def replacing(self, **frames: DataFrame) -> "Inputs":
         """The same inputs with some tables swapped."""
         return Inputs(self.spark, self.folder, {**self._frames, **frames})
-
-    def _open(self, name: str) -> DataFrame:
-        if self.folder is None:
-            return empty_frame(self.spark, SCHEMAS[name])
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{self.folder}/{name}.parquet")

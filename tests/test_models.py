@@ -128,3 +128,15 @@ def test_snapshots_follow_tracked_values_only(spark, warehouse):
         ("RENAMED", 1, None, "Old", None),
     ]
     assert snapshot("2024-06-01", MOVED={"Beta": "3.00"}) == corrected
+
+
+def test_a_history_given_after_the_first_snapshot_is_put_before_it(spark, warehouse):
+    inputs = inputs_of(
+        spark,
+        raw_overview=[landed({"MarketCapitalization": "2"}, symbol="A")],
+        fundamental_versions=[version(symbol, "2025-01-01", market_cap=1.0) for symbol in "AB"],
+    )
+    for month, opening in ((2, None), (3, inputs["fundamental_versions"])):
+        history = take_snapshot(warehouse, Models(inputs).stage_overview, at(f"2025-0{month}-01"), opening)
+    found = rows_of(history, "symbol", "month(valid_from)", "month(valid_to)", "market_cap")
+    assert found == [("A", 1, 2, 1), ("A", 2, None, 2), ("B", 1, None, 1)]
