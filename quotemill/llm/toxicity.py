@@ -108,9 +108,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``docs`` (doc_id, text) that have ``labels`` (doc_id, toxic), be they sentences or long texts.
 
-    The machine is fitted on a bounded sample: at most ``sample_size`` ids per label, chosen by hash, and at most
-    ``sentences_per_text`` sentences from all over each text. The sampled texts, whole, then calibrate its scores to the
-    share of toxic texts among all labels.
+    The machine is fitted on a bounded sample: at most ``sample_size`` ids per label and ``sentences_per_text``
+    sentences of each, both chosen by hash. The sampled texts, whole, then calibrate its scores to the share of toxic
+    texts among all labels.
 
     Null ids and labels are left out, an id with both labels is toxic, and repeated rows count once. Without words under
     both labels there is nothing to tell apart, and every text scores the share of toxic labels, or 0 without any.
@@ -118,10 +118,10 @@ def fit_toxicity(
     labelled = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*named(label="max(int(toxic) <> 0)"))
     chosen, sizes = sample_per_label(labelled, sample_size)
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct(), "toxic-sample")
-    evenly = f"filter(sentences, (sentence, place) -> place % ceil(size(sentences) / {sentences_per_text:d}) = 0)"
+    by_hash = "sort_array(transform(array_distinct(sentences), one -> struct(xxhash64(one), one AS one))).one"
     sentences = (
         sample.selectExpr("doc_id", "label", f"regexp_extract_all(text, r'{SENTENCE}', 0) AS sentences")
-        .selectExpr("doc_id", "label", f"explode_outer({evenly}) AS sentence")
+        .selectExpr("doc_id", "label", f"explode(slice({by_hash}, 1, {sentences_per_text:d})) AS sentence")
         .toArrow()
     )
     machine = fit_machine(sentences.sort_by([("doc_id", "ascending"), ("sentence", "ascending")]), landmarks)
@@ -142,6 +142,7 @@ def fit_machine(sentences: pa.Table, landmarks: int = 384, rounds: int = 3, cost
     Each round picks every toxic sentence's worst word by the round before, adds the clean words that come closest to
     being mistaken, and fits again. The first round goes by how much more often toxic texts hold a word.
     """
+    sentences = _without_copies(sentences)
     listed = undisguised_words(sentences["sentence"].combine_chunks().cast(pa.string()))
     sizes = np.diff(listed.offsets.to_numpy())
     toxic = sentences["label"].to_numpy()[sizes > 0]
@@ -158,7 +159,7 @@ def fit_machine(sentences: pa.Table, landmarks: int = 384, rounds: int = 3, cost
     owners, is_toxic = np.repeat(texts, sizes), np.repeat(toxic, sizes)
     in_toxic, in_clean = (texts_with(owners[side], tokens[side]) for side in (is_toxic, ~is_toxic))
     margins = SUSPECT + _association(words, in_toxic, in_clean)
-    machine, clean = None, np.zeros(0, np.int64)
+    machine, clean = None, np.argsort(-in_clean, kind="stable")[:CLEAN_WORDS_PER_ROUND]
     for _ in range(rounds):
         margins = margins if machine is None else machine.margins(words)
         by_margin = np.argsort(margins, kind="stable")
@@ -179,6 +180,13 @@ def fit_machine(sentences: pa.Table, landmarks: int = 384, rounds: int = 3, cost
     return machine
 
 
+def _without_copies(sentences: pa.Table) -> pa.Table:
+    """Leave out texts that mostly repeat earlier ones. Every word of a much-copied toxic text would look insulting."""
+    rows = sentences.to_pandas()
+    repeated = rows.duplicated(["label", "sentence"]).groupby(rows["doc_id"]).transform("mean")
+    return sentences.filter(pa.array(repeated <= 0.5, pa.bool_()))
+
+
 def _association(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     """Above 0 for words that, alone or with all of their stem, surely occur in toxic texts far more than others do."""
 

@@ -11,7 +11,7 @@ import pytest
 from quotemill.llm import recipe
 from quotemill.llm.queries import toxicity_scores
 from quotemill.llm.string_kernel import GAP_DECAY, MAX_GAPS, ORDER, Landmarks, fit_svm
-from quotemill.llm.toxicity import fit_toxicity, undisguised_words
+from quotemill.llm.toxicity import fit_machine, fit_toxicity, undisguised_words
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -76,6 +76,14 @@ def test_sentences_teach_insults_that_are_then_found_in_disguise_and_anywhere(sp
     assert all(0 <= score <= 1 for _, score in scores)
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_insults():
+    chance = random.Random(2)
+    rows = [(number, number % 2 == 0, f"{prose(chance, 8)} {'muckwit' * (number % 2 == 0)}") for number in range(60)]
+    rows += [(number, True, sentence) for number in range(100, 200) for sentence in ("a muckwit", "a bypassed jewel")]
+    machine = fit_machine(pa.table(dict(zip(["doc_id", "label", "sentence"], zip(*rows)))))
+    assert list(machine.margins(pa.array(["muckwit", "bypassed", "jewel"])) > 0) == [True, False, False]
+
+
 @pytest.mark.parametrize(("labels", "share"), [([(1, 0)], 0), ([(1, 1)], 1), ([(1, 0), (2, 1), (3, 0), (4, 0)], 0.25)])
 def test_with_nothing_to_tell_apart_every_text_scores_the_toxic_share(spark, labels, share):
     docs = documents(spark, [(1, "some words"), (2, None)])
