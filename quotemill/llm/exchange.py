@@ -17,7 +17,7 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return _n_log_n(pairs).sum() - _n_log_n(pairs.sum(axis=0)).sum() - _n_log_n(pairs.sum(axis=1)).sum()
 
 
-def exchange(bigrams: np.ndarray, class_count: int, reserved: int, max_rounds: int = 10) -> np.ndarray:
+def exchange(bigrams: np.ndarray, class_count: int, reserved: int, max_sweeps: int = 10) -> np.ndarray:
     """A class for each word of a square matrix of bigram counts. The first ``reserved`` words have one each, alone.
 
     Every word in turn is taken out of its class and put into the one where it adds most likelihood, until none moves.
@@ -25,7 +25,7 @@ def exchange(bigrams: np.ndarray, class_count: int, reserved: int, max_rounds: i
     words = np.arange(len(bigrams))
     classes = np.where(words < reserved, words, reserved + (words - reserved) % (class_count - reserved))
     pairs = class_bigrams(bigrams, classes, class_count)
-    for _ in range(max_rounds):
+    for _ in range(max_sweeps):
         before = classes.copy()
         for word in words[reserved:]:
             own, doubled = classes[word], bigrams[word, word]

@@ -96,8 +96,8 @@ def read_pieces(vocabulary_path: str) -> list[bytes]:
     return sorted({WORD_START, *usable, *(bytes([byte]) for byte in range(256))})
 
 
-def fit_languages(docs: DataFrame, vocabulary_path: str, sample_size: int = 1000, rounds: int = 3) -> LanguageModel:
-    """Learn piece probabilities from ``docs`` (doc_id, text, lang) by ``rounds`` of expectation maximisation.
+def fit_languages(docs: DataFrame, vocabulary_path: str, sample_size: int = 1000, iterations: int = 3) -> LanguageModel:
+    """Learn piece probabilities from ``docs`` (doc_id, text, lang) by ``iterations`` of expectation maximisation.
 
     It reads the whole texts of at most ``sample_size`` ids per language, chosen by hash; the priors count all rows.
     Rows without a language are left out, null texts add no words, and repeated rows count again. Spark sums the
@@ -109,7 +109,7 @@ def fit_languages(docs: DataFrame, vocabulary_path: str, sample_size: int = 1000
     word = F.explode(map_texts("text", lambda: plain_words, "array<string>")).alias("word")
     words = materialize(sample.select("label", word).groupBy("label", "word").count(), "language-words")
     counts = np.zeros((len(pieces), len(languages)))
-    for _ in range(rounds):
+    for _ in range(iterations):
         counts = _expected_counts(words, pieces, languages, _smoothed(counts))
     return LanguageModel(languages, np.log([sizes[language] for language in languages]), pieces, _smoothed(counts))
 

@@ -34,7 +34,7 @@ CONFIDENCE = "(support + 2 - 2 * sqrt(support * (1 - support / seen) + 1)) / (se
 
 
 def find_personal_data(
-    docs: DataFrame, rounds: int = 3, min_confidence: float = 0.5, carry: Sequence[str] = ("*",)
+    docs: DataFrame, iterations: int = 3, min_confidence: float = 0.5, carry: Sequence[str] = ("*",)
 ) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, ...), the ``carry`` columns as the struct ``row``, and its text's ``spans``.
 
@@ -45,7 +45,7 @@ def find_personal_data(
     A null or empty text has no spans. Rows with null or repeated ids each get a row, and an empty table gives none.
     """
     mentions = find_mentions(docs)
-    known = bootstrap(mentions, rounds, min_confidence)
+    known = bootstrap(mentions, iterations, min_confidence)
     by_rule = mentions.where("seed_kind IS NOT NULL").selectExpr("*", "seed_kind AS kind", "1D AS confidence")
     learned = mentions.where("seed_kind IS NULL").join(known, "value")
     span = "struct(kind, start, end, confidence, seed_kind IS NOT NULL AS by_rule)"
@@ -71,8 +71,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return materialize(found, "mentions")
 
 
-def bootstrap(mentions: DataFrame, rounds: int = 3, min_confidence: float = 0.5) -> DataFrame:
-    """The ``kind`` and ``confidence`` of each ``value`` that is a seed or is discovered within ``rounds``.
+def bootstrap(mentions: DataFrame, iterations: int = 3, min_confidence: float = 0.5) -> DataFrame:
+    """The ``kind`` and ``confidence`` of each ``value`` that is a seed or is discovered within ``iterations``.
 
     The graph has an edge for each distinct pattern and value, so copies of a text add no evidence. A value takes the
     confidence of its best pattern and keeps it. Trust thus fades with every step from the seeds, which stops drift.
@@ -80,7 +80,7 @@ def bootstrap(mentions: DataFrame, rounds: int = 3, min_confidence: float = 0.5)
     edges = materialize(mentions.selectExpr("explode(patterns) AS pattern", "value").distinct(), "pattern-edges")
     seeds = mentions.where("seed_kind IS NOT NULL").groupBy("value")
     known = materialize(seeds.agg(*named(kind="min(seed_kind)", confidence="1D")), "identifiers")
-    for _ in range(rounds):
+    for _ in range(iterations):
         marked = edges.join(known, "value", "left")
         trusted = materialize(score_patterns(marked).where(F.col("confidence") >= min_confidence), "patterns")
         if trusted.isEmpty():

@@ -29,7 +29,7 @@ INSERTED = "*"
 STEM_CHARACTERS = 5
 # From this margin on, a word in a toxic text is taken for an insult even if the text has a worse one.
 SUSPECT = -0.5
-CLEAN_WORDS_PER_ROUND = 2000
+CLEAN_WORDS_PER_FIT = 2000
 # One abusive passage makes a text toxic, however long the rest. More insults in it than plenty tell nothing new.
 PASSAGE_WORDS = 200
 PLENTY = 4
@@ -136,11 +136,13 @@ def fit_toxicity(
     return ToxicityModel(machine, np.array(slopes), intercept - np.log(oversampling))
 
 
-def fit_machine(sentences: pa.Table, landmarks: int = 384, rounds: int = 3, cost: float = 3.0) -> InsultMachine | None:
+def fit_machine(
+    sentences: pa.Table, landmarks: int = 384, iterations: int = 3, cost: float = 3.0
+) -> InsultMachine | None:
     """Train on each ``sentence`` with the ``doc_id`` and boolean ``label`` of its text.
 
-    Each round picks every toxic sentence's worst word by the round before, adds the clean words that come closest to
-    being mistaken, and fits again. The first round goes by how much more often toxic texts hold a word.
+    Each pass picks every toxic sentence's worst word by the fit before, adds the clean words that come closest to
+    being mistaken, and fits again. The first pass goes by how much more often toxic texts hold a word.
     """
     sentences = _without_copies(sentences)
     listed = undisguised_words(sentences["sentence"].combine_chunks().cast(pa.string()))
@@ -159,8 +161,8 @@ def fit_machine(sentences: pa.Table, landmarks: int = 384, rounds: int = 3, cost
     owners, is_toxic = np.repeat(texts, sizes), np.repeat(toxic, sizes)
     in_toxic, in_clean = (texts_with(owners[side], tokens[side]) for side in (is_toxic, ~is_toxic))
     margins = SUSPECT + _association(words, in_toxic, in_clean)
-    machine, clean = None, np.argsort(-in_clean, kind="stable")[:CLEAN_WORDS_PER_ROUND]
-    for _ in range(rounds):
+    machine, clean = None, np.argsort(-in_clean, kind="stable")[:CLEAN_WORDS_PER_FIT]
+    for _ in range(iterations):
         margins = margins if machine is None else machine.margins(words)
         by_margin = np.argsort(margins, kind="stable")
         worst = by_margin[np.maximum.reduceat(np.argsort(by_margin)[tokens], starts)]
@@ -172,7 +174,7 @@ def fit_machine(sentences: pa.Table, landmarks: int = 384, rounds: int = 3, cost
         marks = insults[: landmarks * 2 // 3]
         if machine is None:
             margins = np.concatenate([block.max(axis=1) for block in Landmarks(words.take(marks)).kernel(words)])
-        closest = np.flatnonzero(in_clean)[np.argsort(-margins[in_clean > 0], kind="stable")[:CLEAN_WORDS_PER_ROUND]]
+        closest = np.flatnonzero(in_clean)[np.argsort(-margins[in_clean > 0], kind="stable")[:CLEAN_WORDS_PER_FIT]]
         clean = np.unique(np.concatenate([clean, closest, insults[in_clean[insults] > 0]]))
         marks = np.union1d(marks, closest[: landmarks - len(marks)])
         examples = dict(zip(words.take(insults).to_pylist(), cost * votes[insults]))

@@ -28,7 +28,7 @@ def tokens_of(text: str | None) -> list[str]:
 
 def test_no_single_move_improves_a_settled_exchange():
     bigrams = np.random.default_rng(1).poisson(np.random.default_rng(2).exponential(3, (20, 20))).astype(float)
-    classes = exchange(bigrams, 6, reserved=2, max_rounds=100)
+    classes = exchange(bigrams, 6, reserved=2, max_sweeps=100)
     assert list(classes[:2]) == [0, 1] and classes[2:].min() == 2
     settled = log_likelihood(class_bigrams(bigrams, classes, 6))
     for word in range(2, 20):

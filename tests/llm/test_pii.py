@@ -61,12 +61,12 @@ def test_trust_spreads_from_seeds_through_patterns_and_no_further(spark):
     texts = [*seeds, *first, *second, *others, "elsewhere 555-0020 too"]
     docs = documents(spark, enumerate(texts))
 
-    def learned(rounds: int) -> dict[str, float]:
-        spans = find_personal_data(docs, rounds).selectExpr("row.text", "inline(spans)").where("NOT by_rule")
+    def learned(iterations: int) -> dict[str, float]:
+        spans = find_personal_data(docs, iterations).selectExpr("row.text", "inline(spans)").where("NOT by_rule")
         return dict(rows_of(spans, "text", "if(kind = 'phone', confidence, NULL)"))
 
-    assert learned(rounds=1).keys() == {*first, *second[:20]}
-    found = learned(rounds=3)
+    assert learned(iterations=1).keys() == {*first, *second[:20]}
+    found = learned(iterations=3)
     assert found.keys() == {*first, *second, texts[-1]}
     assert 0.5 <= found[texts[-1]] < found[first[0]] < 1
 
