@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+import os
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
 from inspect import getmembers, isfunction
 from types import ModuleType
@@ -157,6 +159,23 @@ def jobs_in(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataF
     return {name: job for name, job in members if job.__module__ == module.__name__ and not name.startswith("_")}
 
 
+def started_together(request, spark: SparkSession, jobs: Mapping[str, Callable]) -> Iterator[dict[tuple, Future]]:
+    """A fixture of its module's selected cases by ``name`` and ``folder``. One small job leaves most cores idle."""
+    own = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in own if request.fixturename in item.fixturenames]
+
+    def run(name: str, folder: str) -> pa.Table:
+        return jobs[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+        if case["folder"] != "sample_dir" or os.environ.get("TEST_DATA_DIR")
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,12 +1,10 @@
 """Every ready-made job with an exact result returns what its plain-SQL statement does: names, types and rows."""
 
-import os
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_table, jobs_in, run_sql
+from tests.support import assert_same_table, jobs_in, run_sql, started_together
 
 PACKAGES = ("plans", "ingest", "sources", "staging", "models", "reports", "quality", "analytics", "learning")
 FOLDERS = ("sample_dir", "rough_dir", "empty_dir")
@@ -20,19 +18,7 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases, started side by side: on tables this small, one job leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-
-    def run(name: str, folder: str):
-        return JOBS[name][0](spark, folder).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in cases
-        if case["folder"] != "sample_dir" or os.environ.get("TEST_DATA_DIR")
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from started_together(request, spark, {name: job for name, (job, _) in JOBS.items()})
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
