@@ -33,23 +33,31 @@ UNDETERMINED = "und"
 LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 # This much probability is spread evenly, so that a piece which no language has shown favours none.
 EVEN_SHARE = 1e-3
+# Languages that were never learned compete as one, with even piece probabilities scaled by this much. It lies halfway
+# to EVEN_SHARE, so that they win where most of a text is foreign, and not for a new topic or a few names.
+FOREIGN_SHARE = EVEN_SHARE**0.5
 LATTICE_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A prior per language, and a matrix of log probabilities with a row per piece and a column per language."""
+    """A prior per language, and a matrix of log probabilities with a row per piece and a column per language.
+
+    ``log_foreign_prior`` is the prior, on the same scale, of a text being in none of the languages.
+    """
 
     languages: Sequence[str]
     log_priors: np.ndarray
     pieces: Sequence[bytes]
     log_probabilities: np.ndarray
+    log_foreign_prior: float = -np.inf
 
     def predict(self, text: Column | str) -> Column:
         """A whole text's likeliest language and its posterior probability, as a struct of ``lang`` and ``score``.
 
-        A tie goes to the first language by name. A text that is null or has no letter is ``und`` with the score 0, and
-        so is every text if the model learned no language.
+        A tie goes to the first language by name. Gibberish and foreign texts get the nearest learned language with a
+        score near 0. A text that is null or has no letter is ``und`` with the score 0, and so is every text if the
+        model learned no language.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
@@ -58,11 +66,14 @@ class LanguageModel:
     def _predictor(self) -> ArrayFunction:
         trie, width = PieceTrie(self.pieces), len(self.languages)
         names = pa.array([*self.languages, UNDETERMINED])
+        foreign = np.full(len(self.pieces), np.log(FOREIGN_SHARE / len(self.pieces)))
+        log_probabilities = np.column_stack([self.log_probabilities, foreign])
+        log_priors = np.append(self.log_priors, self.log_foreign_prior)
 
         def score_words(words: pa.Array) -> pa.Array:
             lattices = (Lattice(trie, some) for some in slices(words, LATTICE_BYTES))
-            scores = [lattice.log_likelihoods(self.log_probabilities).ravel() for lattice in lattices]
-            return pa.FixedSizeListArray.from_arrays(np.concatenate([[], *scores]), width)
+            scores = [lattice.log_likelihoods(log_probabilities).ravel() for lattice in lattices]
+            return pa.FixedSizeListArray.from_arrays(np.concatenate([[], *scores]), width + 1)
 
         # No piece spans a space, so a text's likelihood is exactly the product of its words'.
         cache = WordCache(score_words)
@@ -70,12 +81,13 @@ class LanguageModel:
         def compute(texts: pa.Array) -> pa.Array:
             words = plain_words(texts)
             places, known = cache.look_up(words.values)
-            by_language = known.flatten().to_numpy().reshape(-1, width).T
+            by_language = known.flatten().to_numpy().reshape(-1, width + 1).T
             sums = [sum_runs(scores[places], words.offsets.to_numpy()) for scores in by_language]
-            joint = np.stack(sums, axis=1) + self.log_priors
-            posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            joint = np.stack(sums, axis=1) + log_priors
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            posterior = odds[:, :width].max(axis=1) / odds.sum(axis=1)
             lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-            best = names.take(np.where(lettered, joint.argmax(axis=1), width))
+            best = names.take(np.where(lettered, joint[:, :width].argmax(axis=1), width))
             return pa.StructArray.from_arrays([best, pa.array(posterior * lettered)], ["lang", "score"])
 
         return compute
@@ -99,9 +111,9 @@ def read_pieces(vocabulary_path: str) -> list[bytes]:
 def fit_languages(docs: DataFrame, vocabulary_path: str, sample_size: int = 1000, iterations: int = 3) -> LanguageModel:
     """Learn piece probabilities from ``docs`` (doc_id, text, lang) by ``iterations`` of expectation maximisation.
 
-    It reads the whole texts of at most ``sample_size`` ids per language, chosen by hash; the priors count all rows.
-    Rows without a language are left out, null texts add no words, and repeated rows count again. Spark sums the
-    expected counts, and only one number per language and piece is collected.
+    It reads the whole texts of at most ``sample_size`` ids per language, chosen by hash. The priors count all rows, and
+    one more in a foreign language. Rows without a language are left out, null texts add no words, and repeated rows
+    count again. Spark sums the expected counts, and only one number per language and piece is collected.
     """
     pieces = read_pieces(vocabulary_path)
     sample, sizes = sample_per_label(docs.selectExpr("doc_id", "text", "lang AS label"), sample_size)
@@ -111,7 +123,8 @@ def fit_languages(docs: DataFrame, vocabulary_path: str, sample_size: int = 1000
     counts = np.zeros((len(pieces), len(languages)))
     for _ in range(iterations):
         counts = _expected_counts(words, pieces, languages, _smoothed(counts))
-    return LanguageModel(languages, np.log([sizes[language] for language in languages]), pieces, _smoothed(counts))
+    log_priors = np.log([sizes[language] for language in languages])
+    return LanguageModel(languages, log_priors, pieces, _smoothed(counts), log_foreign_prior=0.0)
 
 
 def keep_identified(
@@ -119,7 +132,7 @@ def keep_identified(
 ) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``min_score`` for one of ``languages``, by default any.
 
-    All columns and repeated rows stay. Null texts and texts without a letter go.
+    All columns and repeated rows stay. Null texts, texts without a letter, gibberish and foreign texts go.
     """
     wanted = [language for language in languages or model.languages if language != UNDETERMINED]
     guess = model.predict("text")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from quotemill.llm import recipe, sampling
-from quotemill.llm.language import LanguageModel, fit_languages
+from quotemill.llm.language import LanguageModel, fit_languages, keep_identified
 from quotemill.llm.lattice import Lattice, PieceTrie
 from quotemill.llm.queries import predicted_languages
 from quotemill.llm.tokens import tokenizer_file
@@ -58,6 +58,19 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, tokenizer_dir):
     assert [row[1:] for row in found] == [(lang, lang != "und") for _, lang in cases]
 
 
+def test_foreign_texts_and_gibberish_go_but_a_few_strange_words_do_no_harm(spark, tokenizer_dir):
+    chance = random.Random(2)
+    training = [(number, prose(chance, 50, lang), lang) for number, lang in enumerate(["north", "south"] * 20)]
+    model = fit_languages(documents(spark, training), tokenizer_file(recipe.PIECE_VOCABULARY))
+    # Made-up keyboard noise.
+    gibberish = " ".join("".join(chance.choices("qwxzjkvbpf", k=7)) for _ in range(40))
+    known = [prose(chance, 2), f"{prose(chance, 60, 'south')} {prose(chance, 3, 'east')} {gibberish[:23]}"]
+    docs = documents(spark, enumerate([*known, prose(chance, 5000, "east"), gibberish, "今天天气很好"]))
+    assert rows_of(keep_identified(docs, model), "doc_id") == [(0,), (1,)]
+    guesses = rows_of(docs.where("doc_id > 1").select(model.predict("text").alias("guess")), "guess.*")
+    assert all(lang in model.languages and 0 <= score < 0.01 for lang, score in guesses)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = LanguageModel(["aa", "bb"], np.zeros(2), PIECES, np.full((len(PIECES), 2), -5.0))
     assert tuple(documents(spark, [(1, "abba")]).select(model.predict("text")).first()[0]) == ("aa", 0.5)
@@ -77,3 +90,5 @@ def test_a_sample_is_bounded_per_label_and_in_its_labels(spark, monkeypatch):
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, tokenizer_dir):
     found = predicted_languages(spark, sample_dir).join(recipe.read_table(spark, sample_dir, "documents"), "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.97
+    good = found.join(recipe.read_table(spark, sample_dir, "labels").where("quality = 1"), "doc_id")
+    assert good.selectExpr("avg(int(score >= 0.65))").first()[0] > 0.99
