@@ -13,8 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from quotemill.functions.text import named
+from quotemill.llm.repeats import number_crowded_ids
 from quotemill.llm.tokens import ID_BYTES
 
+# Up to this many rows of one id meet in a pool and are numbered there. More are numbered first, and so spread out.
+CROWD = 16
 PIECES = pa.schema(
     {
         **dict.fromkeys(("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset"), pa.int64()),
@@ -77,29 +80,35 @@ def pack_documents(
     ``offset`` of ``sequence_id`` and adds ``cost`` to it. Every id is in exactly one piece.
 
     Documents are cut at multiples of ``capacity`` and hashed into pools of about ``pool_bytes`` of text, which are
-    balanced on their own. So ids are shuffled once, even one huge document is spread out, the result does not depend on
-    the input's order, and each pool leaves less than one sequence of padding.
+    balanced on their own. So ids are shuffled once, even one huge document or a much-repeated id is spread out, the
+    result does not depend on the input's order, and each pool leaves less than one sequence of padding.
 
     A null or empty text is its end token alone. A null id is packed like any other. Rows with the same id are all
     packed, and ``copy`` numbers them from 0. An empty table gives no pieces.
     """
-    volume = docs.selectExpr("coalesce(sum(octet_length(text)), 0) + 8 * count(*)").first()[0]
+    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    per_id = docs.groupBy("doc_id").agg(*named(times="count(*)", volume="sum(coalesce(octet_length(text), 0) + 8L)"))
+    volume, most_times = per_id.selectExpr("coalesce(sum(volume), 0)", "coalesce(max(times), 0)").first()
     pools = volume // pool_bytes + 1
+    numbered = number_crowded_ids(docs, CROWD) if most_times > CROWD else docs.selectExpr("*", "0L AS copy")
     chunks = (
-        docs.select(docs["doc_id"].cast("long"), ids.alias("ids"))
-        .selectExpr("*", f"length(ids) DIV {ID_BYTES} AS doc_tokens")
+        numbered.select("doc_id", "copy", ids.alias("ids"))
+        .selectExpr("*", f"length(ids) DIV {ID_BYTES} AS doc_tokens", "xxhash64(ids) AS digest")
         .selectExpr("*", f"explode(sequence(0L, doc_tokens - 1, {capacity:d})) AS start")
         .selectExpr(
             "doc_id",
+            "copy",
+            "digest",
             "start",
             "doc_tokens",
             f"substring(ids, CAST({ID_BYTES} * start + 1 AS int), {ID_BYTES * capacity:d}) AS ids",
-            f"pmod(xxhash64(doc_id, start), {pools}) AS pool",
+            f"pmod(xxhash64(doc_id, copy, start), {pools}) AS pool",
         )
     )
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        order = [("doc_id", "ascending"), ("start", "ascending"), ("doc_tokens", "descending"), ("ids", "ascending")]
+        # Rows of one id come in the same order in every pool, longest first, so all their chunks get the same copy.
+        order = [("doc_tokens", "descending"), *((name, "ascending") for name in ("doc_id", "copy", "digest", "start"))]
         return pa.Table.from_pylist(list(_pieces(pool.sort_by(order).to_pylist(), capacity, model_width)), PIECES)
 
     return chunks.groupBy("pool").applyInArrow(pack_pool, PIECES_DDL)
@@ -108,8 +117,9 @@ def pack_documents(
 def _pieces(chunks: list[dict], capacity: int, model_width: int) -> Iterator[dict]:
     seen: Counter = Counter()
     for chunk in chunks:
-        chunk["copy"] = seen[chunk["doc_id"], chunk["start"]]
-        seen[chunk["doc_id"], chunk["start"]] += 1
+        key = chunk["doc_id"], chunk["copy"], chunk["start"]
+        chunk["copy"] += seen[key]
+        seen[key] += 1
     for place in balance([len(chunk["ids"]) // ID_BYTES for chunk in chunks], capacity, model_width):
         chunk = chunks[place.item]
         yield chunk | {

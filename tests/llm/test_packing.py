@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quotemill.llm import arrays, recipe
+from quotemill.llm import arrays, recipe, repeats
 from quotemill.llm.packing import assemble_sequences, attention_cost, balance, pack_documents
 from quotemill.llm.queries import packed_pieces
 from quotemill.llm.tokens import token_ids, tokenizer_file
@@ -95,6 +95,27 @@ def test_pieces_put_together_again_give_every_document(spark, tokenizer_dir):
     }
 
 
+def test_rows_that_share_an_id_stay_apart_and_are_spread_over_the_pools(spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(repeats, "SALTS", 5)
+    monkeypatch.setattr(repeats, "BLOCK_ROWS", 64)
+    chance = random.Random(3)
+    crowds = [*((None, prose(chance, 20)) for _ in range(300)), *[(1, prose(chance, 20))] * 300, (1, None)]
+    # Equally long, and in opposite orders in their first and second chunks.
+    twins = [(2, "a " * 32 + "b " * 32), (2, "b " * 32 + "a " * 32)]
+    rows, path = [*crowds, *twins], tokenizer_file(recipe.TOKENIZER, tokenizer_dir)
+    pieces = pack_documents(documents(spark, rows), token_ids("text", path, 2, True), 32, pool_bytes=5000).toArrow()
+
+    rebuilt, pools = defaultdict(tuple), Counter()
+    for piece in pieces.sort_by("start").to_pylist():
+        rebuilt[piece["doc_id"], piece["copy"]] += tuple(as_ids(piece["ids"]))
+        pools[piece["sequence_id"] >> 32] += piece["length"]
+    encode, times = encoder(path), Counter(one for one, _ in rows)
+    assert rebuilt.keys() == {(one, copy) for one in times for copy in range(times[one])}
+    expected = Counter((one, tuple(encode(text))) for one, text in rows)
+    assert Counter((one, ids) for (one, _), ids in rebuilt.items()) == expected
+    assert len(pools) > 10 and max(pools.values()) < 2 * pools.total() / len(pools)
+
+
 def test_checksums_of_the_sample_corpus(spark, sample_dir, tokenizer_dir):
     encode = encoder(tokenizer_file(recipe.TOKENIZER, tokenizer_dir))
     ids = {row.doc_id: encode(row.text) for row in recipe.read_table(spark, sample_dir, "documents").collect()}
