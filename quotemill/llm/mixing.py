@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import named
+from quotemill.operators.ordering import with_position
 from quotemill.session import materialize
 
 RANK_BITS = 60
@@ -28,34 +29,39 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def cycling_weights(sized: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``, taken in turn from ``cycle`` as the sources go by code point, null last."""
-    place = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(cycle)}"
+    placed = with_position(sized.select("source").distinct(), [F.asc_nulls_last("source")])
     weights = F.lit([float(weight) for weight in cycle])
-    return sized.select("source").distinct().select("source", weights[F.expr(place)].alias("weight"))
+    return placed.select("source", weights[(F.col("position") - 1) % len(cycle)].alias("weight"))
 
 
 def source_targets(sized: DataFrame, weights: DataFrame, budgets: Sequence[float], max_passes: float) -> DataFrame:
     """Per ``source`` and ``budget``, a share of all sizes: its ``source_size`` and its ``target`` in words.
 
     A budget is shared by weight. Targets stop at ``max_passes`` times their source's size, and the excess is shared
-    again until none is above. A source without a positive weight gets nothing.
+    again until none is above. A source without a positive weight gets nothing. Only sums are taken over the sources,
+    so they may be as many as the hosts of a crawl.
     """
     sizes = sized.selectExpr("source", "size", "0D AS weight")
     weighed = sizes.unionByName(weights.selectExpr("source", "0L AS size", "greatest(double(weight), 0) AS weight"))
-    # Sources fill up in the order of size over weight. Supposing the first few full gives the others some level per
-    # unit of weight. Too few or too many give too low a level, so the true one is the greatest.
-    by_fill = "PARTITION BY budget ORDER BY try_divide(source_size, weight) NULLS LAST, source ROWS BETWEEN"
-    full = f"coalesce(sum(cap) OVER ({by_fill} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    others = f"sum(weight) OVER ({by_fill} UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    whole = "OVER (PARTITION BY budget)"
-    level = f"try_divide(budget * sum(source_size) {whole} - {full}, sum(weight) {whole} - coalesce({others}, 0))"
-    return (
-        weighed.groupBy("source")
-        .agg(*named(source_size="sum(size)", weight="max(weight)"))
-        .withColumn("budget", F.explode(F.lit(sorted(set(map(float, budgets))))))
-        .withColumn("cap", F.col("source_size") * float(max_passes))
-        .selectExpr("*", f"if(weight > 0, {level}, 0) AS level")
-        .selectExpr("source", "budget", "source_size", f"least(cap, weight * max(level) {whole}) AS target")
-    )
+    sources = materialize(weighed.groupBy("source").agg(*named(source_size="sum(size)", weight="max(weight)")), "mix")
+    levels = [
+        F.struct(F.lit(budget).alias("budget"), F.lit(_level(sources, budget, max_passes)).alias("level"))
+        for budget in sorted(set(map(float, budgets)))
+    ]
+    target = f"least({float(max_passes)}D * source_size, weight * level) AS target"
+    return sources.select("*", F.inline(F.array(*levels))).selectExpr("source", "budget", "source_size", target)
+
+
+def _level(sources: DataFrame, budget: float, max_passes: float) -> float:
+    """The words per unit of weight for sources that are not full. Each pass shares out what the full ones leave."""
+    level = 0.0
+    while True:
+        is_full = F.col("source_size") * float(max_passes) <= F.col("weight") * level
+        left = budget * F.sum("source_size") - max_passes * F.sum(F.when(is_full, F.col("source_size")).otherwise(0))
+        raised = sources.select(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def plan_mix(

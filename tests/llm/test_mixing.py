@@ -6,10 +6,10 @@ from itertools import accumulate
 
 import pytest
 
-from quotemill.llm.mixing import RANK, measure, plan_mix, source_targets, with_copies
+from quotemill.llm.mixing import RANK, cycling_weights, measure, plan_mix, source_targets, with_copies
 from quotemill.llm.queries import source_mix
 from tests.llm.support import ODD_TEXTS, documents, write_corpus
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def plain_targets(sizes: dict, weights: dict, budget: float) -> dict:
@@ -39,6 +39,16 @@ def test_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
         assert targets == pytest.approx(plain_targets(sizes, weights, budget))
 
 
+def test_many_sources_are_weighed_without_a_window_over_all_of_them(spark):
+    chance = random.Random(2)
+    sizes = {f"host{number:05d}": int(chance.paretovariate(0.8)) for number in range(5000)}
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sizes)}
+    sized = frame(spark, sizes.items(), source="string", size="bigint")
+    found = source_targets(sized, cycling_weights(sized, (5, 2, 1)), [1], 3)
+    assert "Window" not in plan_of(found)
+    assert dict(rows_of(found, "source", "target")) == pytest.approx(plain_targets(sizes, weights, 1))
+
+
 def test_thresholds_take_what_sorting_would_and_budgets_nest(spark):
     chance = random.Random(1)
     weights = {"hot": 1.0, "small": 5.0, None: 2.0}
