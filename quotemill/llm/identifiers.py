@@ -60,10 +60,14 @@ def candidate_spans(text: str, known: Iterable[Span]) -> Iterator[Span]:
 
 
 def context_patterns(text: str, span: Span) -> list[str]:
-    """The wordings around a span, with ``_`` for it: one and two words before, one on each side, and two after."""
-    before = ["^", "^", *_context_words(text[max(0, span.start - CONTEXT_CHARACTERS) : span.start])]
-    after = [*_context_words(text[span.end : span.end + CONTEXT_CHARACTERS]), "$", "$"]
-    wordings = ([before[-1], "_"], [*before[-2:], "_"], [before[-1], "_", after[0]], ["_", *after[:2]])
+    """The wordings around a span, with ``_`` for it: one and two words before, one on each side, and two after.
+
+    Marks and numbers on the way belong to the wording but do not count as words, so ``phone = "_`` reaches its word.
+    """
+    before = _context_words(text[max(0, span.start - CONTEXT_CHARACTERS) : span.start])
+    one_before, two_before = (outwards[::-1] for outwards in _one_and_two_words(before[::-1], "^"))
+    one_after, two_after = _one_and_two_words(_context_words(text[span.end : span.end + CONTEXT_CHARACTERS]), "$")
+    wordings = ([*one_before, "_"], [*two_before, "_"], [*one_before, "_", *one_after], ["_", *two_after])
     return [pattern for pattern in map(" ".join, wordings) if any(map(str.isalpha, pattern))]
 
 
@@ -107,3 +111,9 @@ def _is_phone(found: str) -> bool:
 
 def _context_words(window: str) -> list[str]:
     return NUMBER.sub("0", window.lower()).split()
+
+
+def _one_and_two_words(tokens: list[str], edge: str) -> list[list[str]]:
+    """The tokens up to the first that has a letter, and up to the second. Without one, all of them and the ``edge``."""
+    stops = (stop for stop, token in enumerate(tokens, 1) if any(map(str.isalpha, token)))
+    return [[*tokens, edge][: next(stops, None)] for _ in range(2)]

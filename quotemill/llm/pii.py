@@ -1,7 +1,8 @@
 """Personal data by bootstrapped contextual extraction.
 
-Fixed rules give the seeds. A wording such as "call me on _" that mostly surrounds known identifiers of one kind becomes
-trusted, and whatever else stands in it becomes known, which may in turn earn trust for more wordings.
+Fixed rules give the seeds, and the caller may add more, of any kind. A wording such as "call me on _" that mostly
+surrounds known identifiers of one kind becomes trusted, and whatever else stands in it becomes known, which may in turn
+earn trust for more wordings.
 See Agichtein and Gravano, "Snowball: Extracting Relations from Large Plain-Text Collections" (2000).
 """
 
@@ -34,22 +35,31 @@ CONFIDENCE = "(support + 2 - 2 * sqrt(support * (1 - support / seen) + 1)) / (se
 
 
 def find_personal_data(
-    docs: DataFrame, iterations: int = 3, min_confidence: float = 0.5, carry: Sequence[str] = ("*",)
+    docs: DataFrame,
+    iterations: int = 3,
+    min_confidence: float = 0.5,
+    carry: Sequence[str] = ("*",),
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, ...), the ``carry`` columns as the struct ``row``, and its text's ``spans``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``confidence``, and ``by_rule`` if the
-    fixed rules found it. Those always stay. Spans go by kind (email, ip, card, phone) and then by start.
-    Texts are read whole, and are shuffled only if they are carried.
+    fixed rules found it. Those always stay. Spans go by kind (email, ip, card, phone, then others by name) and then by
+    start. Texts are read whole, and are shuffled only if they are carried.
+
+    ``seeds`` (value, kind) are further known identifiers, such as a list of customer numbers. They match, in any case,
+    what ``candidate_spans`` takes for an identifier. Those with a null are left out, and those of several kinds take
+    the first by name.
 
     A null or empty text has no spans. Rows with null or repeated ids each get a row, and an empty table gives none.
     """
     mentions = find_mentions(docs)
-    known = bootstrap(mentions, iterations, min_confidence)
+    known = bootstrap(mentions, iterations, min_confidence, seeds)
     by_rule = mentions.where("seed_kind IS NOT NULL").selectExpr("*", "seed_kind AS kind", "1D AS confidence")
     learned = mentions.where("seed_kind IS NULL").join(known, "value")
     span = "struct(kind, start, end, confidence, seed_kind IS NOT NULL AS by_rule)"
-    in_order = f"sort_array(collect_set(struct(array_position(array({quoted(KINDS)}), kind), {span} AS span))).span"
+    place = f"array_position(array({quoted(KINDS)}, kind), kind)"
+    in_order = f"sort_array(collect_set(struct({place}, {span} AS span))).span"
     spans = by_rule.unionByName(learned).groupBy("document").agg(*named(spans=in_order))
     joined = docs.select(F.struct(*carry).alias("row"), F.expr(DOCUMENT)).join(spans, "document", "left")
     return joined.selectExpr("row", "coalesce(spans, array()) AS spans")
@@ -71,15 +81,19 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return materialize(found, "mentions")
 
 
-def bootstrap(mentions: DataFrame, iterations: int = 3, min_confidence: float = 0.5) -> DataFrame:
+def bootstrap(
+    mentions: DataFrame, iterations: int = 3, min_confidence: float = 0.5, seeds: DataFrame | None = None
+) -> DataFrame:
     """The ``kind`` and ``confidence`` of each ``value`` that is a seed or is discovered within ``iterations``.
 
     The graph has an edge for each distinct pattern and value, so copies of a text add no evidence. A value takes the
     confidence of its best pattern and keeps it. Trust thus fades with every step from the seeds, which stops drift.
     """
     edges = materialize(mentions.selectExpr("explode(patterns) AS pattern", "value").distinct(), "pattern-edges")
-    seeds = mentions.where("seed_kind IS NOT NULL").groupBy("value")
-    known = materialize(seeds.agg(*named(kind="min(seed_kind)", confidence="1D")), "identifiers")
+    certain = mentions.selectExpr("value", "seed_kind AS kind")
+    if seeds is not None:
+        certain = certain.unionByName(seeds.selectExpr("lower(value) AS value", "kind"))
+    known = materialize(certain.dropna().groupBy("value").agg(*named(kind="min(kind)", confidence="1D")), "identifiers")
     for _ in range(iterations):
         marked = edges.join(known, "value", "left")
         trusted = materialize(score_patterns(marked).where(F.col("confidence") >= min_confidence), "patterns")
@@ -96,9 +110,10 @@ def bootstrap(mentions: DataFrame, iterations: int = 3, min_confidence: float =
 
 def score_patterns(marked: DataFrame) -> DataFrame:
     """Each ``pattern``'s best-supported ``kind`` and the ``confidence`` in it, from edges marked with what is known."""
-    supports = (f"struct(sum(if(kind = '{kind}', confidence, 0)) AS support, '{kind}' AS kind)" for kind in KINDS)
-    tallied = marked.groupBy("pattern").agg(*named(seen="count(*)", best=f"greatest({', '.join(supports)})"))
-    return tallied.select("pattern", "seen", "best.*").selectExpr("pattern", "kind", f"{CONFIDENCE} AS confidence")
+    by_kind = marked.groupBy("pattern", "kind").agg(*named(seen="count(*)", support="coalesce(sum(confidence), 0)"))
+    tallied = by_kind.groupBy("pattern").agg(*named(seen="sum(seen)", best="max(struct(support, kind))"))
+    supported = tallied.select("pattern", "seen", "best.*").where("kind IS NOT NULL")
+    return supported.selectExpr("pattern", "kind", f"{CONFIDENCE} AS confidence")
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -8,11 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quotemill.llm.identifiers import Span, candidate_spans, masked, rule_spans
+from quotemill.llm.identifiers import Span, candidate_spans, context_patterns, masked, rule_spans
 from quotemill.llm.pii import find_personal_data, redacted
 from quotemill.llm.queries import personal_data_spans
+from quotemill.llm.recipe import read_table
 from tests.llm.support import ODD_TEXTS, documents, write_corpus
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 CARD = "4111 1111-1111 1111"
 
@@ -48,6 +49,12 @@ def test_candidates_look_like_identifiers_and_avoid_known_spans():
     assert found == ["(555) 010 0199", "kim[at]example[dot]org", "AB-12345"]
 
 
+def test_wordings_reach_past_marks_and_numbers_to_their_words():
+    text = 'Home Phone 12 = "5550199" !'
+    patterns = context_patterns(text, *candidate_spans(text, []))
+    assert patterns == ['phone 0 = " _', 'home phone 0 = " _', 'phone 0 = " _ " ! $']
+
+
 def test_overlapping_spans_are_masked_as_one():
     assert masked("0123456789", [Span("ip", 3, 7), Span("card", 1, 5), Span("phone", 7, 8)]) == "0[CARD][PHONE]89"
 
@@ -71,6 +78,28 @@ def test_trust_spreads_from_seeds_through_patterns_and_no_further(spark):
     assert 0.5 <= found[texts[-1]] < found[first[0]] < 1
 
 
+def test_given_seeds_teach_a_kind_that_no_rule_knows(spark):
+    texts = [*(f"customer number KD-{number:05d}" for number in range(30)), "KD-00029 is a@example.org", "part X-77777"]
+    known = [*((f"kD-{number:05d}", "account") for number in range(25)), (None, "account"), ("X-77777", None)]
+    seeds = frame(spark, known, value="string", kind="string")
+    found = find_personal_data(documents(spark, enumerate(texts)), seeds=seeds)
+    cleaned = rows_of(found.select("row.doc_id", redacted(F.col("row.text"), F.col("spans")), "spans.kind"))
+    assert [row[1:] for row in cleaned] == [
+        *[("customer number [ACCOUNT]", ["account"])] * 30,
+        ("[ACCOUNT] is [EMAIL]", ["email", "account"]),
+        ("part X-77777", []),
+    ]
+
+
+def test_held_out_access_tokens_of_the_sample_corpus_are_discovered(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    texts = "\n".join(text or "" for (text,) in rows_of(docs, "text"))
+    tokens = sorted(set(re.findall(r'token = "([0-9a-f]{40})"', texts)))
+    seeds = frame(spark, [(token, "token") for token in tokens[2:]], value="string", kind="string")
+    spans = find_personal_data(docs, seeds=seeds).selectExpr("row.text", "inline(spans)").where("NOT by_rule")
+    assert {value for (value,) in rows_of(spans, "lower(substring(text, start + 1, end - start))")} == set(tokens)
+
+
 def test_redaction_leaves_nothing_and_touches_nothing_else(spark):
     padding = "word " * 100_000
     rows = [*enumerate(ODD_TEXTS), (20, f"{padding}a@example.org"), (20, f"10.0.0.1 {CARD}")]
