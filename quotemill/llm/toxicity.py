@@ -17,6 +17,7 @@ from quotemill.functions.text import named
 from quotemill.llm.arrays import ArrayFunction, WordCache, byte_strings, map_texts, raw_bytes, split_words, sum_runs
 from quotemill.llm.sampling import sample_per_label
 from quotemill.llm.string_kernel import Landmarks, fit_svm
+from quotemill.operators.ordering import latest_per_key
 from quotemill.session import materialize
 
 # A sentence ends at a line break, at a full stop before white space, or after 400 characters.
@@ -112,12 +113,14 @@ def fit_toxicity(
     sentences of each, both chosen by hash. The sampled texts, whole, then calibrate its scores to the share of toxic
     texts among all labels.
 
-    Null ids and labels are left out, an id with both labels is toxic, and repeated rows count once. Without words under
-    both labels there is nothing to tell apart, and every text scores the share of toxic labels, or 0 without any.
+    Null ids and labels are left out, an id with both labels is toxic, and of rows with the same id the greatest text
+    counts, once. Without words under both labels there is nothing to tell apart, and every text scores the share of
+    toxic labels, or 0 without any.
     """
     labelled = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*named(label="max(int(toxic) <> 0)"))
     chosen, sizes = sample_per_label(labelled, sample_size)
-    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct(), "toxic-sample")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = materialize(latest_per_key(texts, ["doc_id"], ["text"]), "toxic-sample")
     by_hash = "sort_array(transform(array_distinct(sentences), one -> struct(xxhash64(one), one AS one))).one"
     sentences = (
         sample.selectExpr("doc_id", "label", f"regexp_extract_all(text, r'{SENTENCE}', 0) AS sentences")
