@@ -19,7 +19,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows, and drop texts that are null, without letters or clearly in none.
+    """Learn the languages from the labelled rows, and drop texts that are null, without letters or not clearly in one.
 
     A row's own label plays no part in whether it stays. If no row has a label, nothing is identified and all go.
     """
