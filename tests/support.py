@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
@@ -12,7 +13,7 @@ from types import ModuleType
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from quotemill.session import small_frame
 from quotemill.sources.inputs import SCHEMAS, Inputs
@@ -176,6 +177,31 @@ def started_together(request, spark: SparkSession, jobs: Mapping[str, Callable])
     pool.shutdown(cancel_futures=True)
 
 
+def written_plans(monkeypatch) -> dict[str, str]:
+    """Fills, from now on, with the physical plan of each Parquet write by its folder."""
+    plans = {}
+
+    def spy(writer, path, *arguments, write=DataFrameWriter.parquet, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    return plans
+
+
+def shuffles_above(plan: str, step: str) -> list[int]:
+    """For each line of a plan that matches the pattern ``step``, how many shuffles its rows go through afterwards."""
+    counts, open_shuffles = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        open_shuffles = [above for above in open_shuffles if above < depth]
+        if re.search(step, line):
+            counts.append(len(open_shuffles))
+        if line[depth:].startswith("Exchange"):
+            open_shuffles.append(depth)
+    return counts
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -6,11 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from quotemill.operators import skew
 from quotemill.operators.compare import SchemaMismatch
+from quotemill.operators.ordering import latest_per_key
 from quotemill.session import scratch_folder
 from quotemill.sources.seeds import InvalidSeed, load_seeds, stored_seeds
 from quotemill.sources.warehouse import ConcurrentWrite, Table, Warehouse
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffles_above, written_plans
 
 SCHEMA = {"year": "int", "value": "string"}
 PLAIN = Table("plain", SCHEMA)
@@ -120,3 +122,18 @@ def test_other_folder_levels_need_a_full_rewrite(spark, warehouse):
     rows = layer.save(YEARLY, frame(spark, [(2024, "a")], **SCHEMA))
     with pytest.raises(ValueError, match="other folder levels"):
         layer.upsert(replace(YEARLY, partition_by={"text": "value"}), rows, lambda stacked: stacked.distinct())
+
+
+@pytest.mark.parametrize("crowded_filter", [False, True])
+def test_an_upsert_copies_the_rows_that_stay_without_a_shuffle(spark, warehouse, monkeypatch, crowded_filter):
+    if crowded_filter:
+        monkeypatch.setattr(skew, "_WORD", "_hash & 1")
+    table = Table("keyed", {"id": "bigint", **SCHEMA}, YEARLY.partition_by)
+    layer = warehouse.layer("raw")
+    layer.write(table, spark.range(9000).selectExpr("nullif(id, 0) AS id", "2024 AS year", "'a' AS value"))
+    batch = spark.range(0, 9900, 300).selectExpr("nullif(id, 0) AS id", "2024 AS year", "'b' AS value")
+    plans = written_plans(monkeypatch)
+    layer.upsert(table, batch, lambda rows: latest_per_key(rows, ["id"], ["value"]), keys=["id"])
+    (plan,) = plans.values()
+    assert 0 in shuffles_above(plan, "FileScan")
+    assert rows_of(layer.read(table).groupBy("value").count()) == [("a", 8970), ("b", 33)]
