@@ -13,7 +13,19 @@ from quotemill.sources.documents import read_document_tree
 from quotemill.sources.feeds import NEWS, PRICES
 from quotemill.sources.inputs import SCHEMAS
 from quotemill.sources.warehouse import Warehouse
-from tests.support import article, at, bar, day, inputs_of, price_payload, response, rows_of, write_tables
+from tests.support import (
+    article,
+    at,
+    bar,
+    day,
+    inputs_of,
+    price_payload,
+    response,
+    rows_of,
+    shuffles_above,
+    write_tables,
+    written_plans,
+)
 
 # What loads have done to a key since the warehouse took over its opening tables.
 ACTION = "CASE WHEN response_id IS NULL THEN 'kept' WHEN inherited THEN 'updated' ELSE 'inserted' END AS action"
@@ -185,3 +197,12 @@ def test_a_tree_of_response_files_loads_under_its_own_keys(spark, warehouse, tmp
     load_responses(warehouse, responses)
     archived = rows_of(read_archive(warehouse), "source_s3_key", "payload")
     assert {key: json.loads(payload) for key, payload in archived} == documents
+
+
+def test_a_load_by_day_files_parsed_responses_without_shuffling_them(spark, warehouse, monkeypatch):
+    sent = [prices(number, "A", {"2025-03-01": number}, f"2025-03-0{number} 06:00") for number in (3, 4, 4)]
+    plans = written_plans(monkeypatch)
+    load_by_day(warehouse, inputs_of(spark, responses=sent)["responses"])
+    (screening,) = (plan for folder, plan in plans.items() if "/screened-" in folder)
+    assert set(shuffles_above(screening, "Generate")) == {0}
+    assert closes(warehouse) == [("A", "2025-03-01", "4", "inserted")]
