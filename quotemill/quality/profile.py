@@ -1,6 +1,7 @@
 """A catalog of a warehouse's models: their columns, grain and sources, and a profile of each column's values."""
 
 from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,16 @@ from quotemill.operators.reshape import union_all
 from quotemill.session import small_frame
 from quotemill.sources.warehouse import Table
 
+# Spark compiles an aggregation only if it has few enough results.
+COLUMNS_PER_SCAN = 12
+
+Places = Mapping[tuple[str, str], int]
+"""A number for each model and column, which is quicker to group by than their names."""
+
 _COLUMN = strings("layer", "model", "column_name", "data_type")
 _LINEAGE = strings("grain", "built_from")
+_TOTALS = ("row_count", "null_count", "min_number", "max_number", "min_date", "max_date")
+_AS_NUMBER = {"date": "unix_date", "timestamp": "unix_micros", "int": "bigint", "bigint": "bigint"}
 CATALOG = Table(
     "model_columns",
     {
@@ -26,7 +35,7 @@ CATALOG = Table(
 
 
 def describe_models(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per model and column, empty models included, from one scan of each model.
+    """One row per model and column, empty models included.
 
     Distinct values are counted exactly, except of doubles. The extremes are those of finite numbers and of UTC days.
     """
@@ -36,30 +45,47 @@ def describe_models(frames: Mapping[str, DataFrame]) -> DataFrame:
         for model, rows in frames.items()
         for column, kind in rows.dtypes
     ]
-    columns = small_frame(spark, declared, {**_COLUMN, **_LINEAGE})
-    extremes = {f"{end}_{kind}": f"{end}({end}_{kind})" for kind in ("number", "date") for end in ("min", "max")}
+    places = {(model, column): place for place, (_, model, column, *_) in enumerate(declared)}
+    numbered = [(place, *line) for place, line in enumerate(declared)]
+    columns = small_frame(spark, numbered, {"place": "int", **_COLUMN, **_LINEAGE})
+    totals = [
+        _totals(model, rows.select(*names), places)
+        for model, rows in frames.items()
+        for names in batched(rows.columns, COLUMNS_PER_SCAN)
+    ]
+    values = union_all(_values(model, rows, places) for model, rows in frames.items())
     figures = (
-        union_all([*map(_cells, frames, frames.values()), columns.selectExpr("model", "column_name", "0 AS weight")])
-        .withColumns({f"{end}_{kind}": F.col(kind) for kind in ("number", "date") for end in ("min", "max")})
-        .groupBy("model", "column_name", "value")
-        .agg(*named(weight="sum(weight)", **extremes))
-        .groupBy("model", "column_name")
-        .agg(*named(row_count="sum(weight)", null_count="sum(nvl2(value, 0, weight))", seen="count(value)", **extremes))
+        union_all([*totals, values.distinct().groupBy("place").agg(*named(seen="count(*)"))])
+        .groupBy("place")
+        .agg(*named(seen="coalesce(max(seen), 0)", **{name: f"max({name})" for name in _TOTALS}))
     )
     # One row per declared column, however large the models are.
-    described = figures.join(F.broadcast(columns), ["model", "column_name"])
+    described = figures.join(F.broadcast(columns), "place")
     return described.selectExpr("*", "if(data_type = 'double', NULL, seen) AS distinct_count").select(*CATALOG.schema)
 
 
-def _cells(model: str, rows: DataFrame) -> DataFrame:
-    """One row per value. All doubles of a column get the same ``value``, so they are summed up before any shuffle."""
+def _totals(model: str, rows: DataFrame, places: Places) -> DataFrame:
+    """One row per column with its counts and extremes. Each task sums its rows up to a single one."""
+
+    def totals(name: str, kind: str) -> str:
+        column = f"`{name}`"
+        finite = f"if(abs({column}) < double('Infinity'), {column}, NULL)" if kind == "double" else column
+        ends, none = (f"min({finite})", f"max({finite})"), ("NULL", "NULL")
+        numbers = (f"double({end})" for end in (ends if kind in ("int", "bigint", "double") else none))
+        days = (f"date({end})" for end in (ends if kind in ("date", "timestamp") else none))
+        figures = zip(("count(*)", f"count(*) - count({column})", *numbers, *days), _TOTALS)
+        return f"struct({places[model, name]} AS place, {listed(f'{figure} AS {label}' for figure, label in figures)})"
+
+    summed = rows.agg(*named(columns=f"array({listed(totals(name, kind) for name, kind in rows.dtypes)})"))
+    return summed.selectExpr("inline(columns)")
+
+
+def _values(model: str, rows: DataFrame, places: Places) -> DataFrame:
+    """One row per value that is neither null nor a double, as a ``number`` where that saves printing it."""
 
-    def cell(column: str, kind: str) -> str:
-        value = f"nvl2(`{column}`, '', NULL)" if kind == "double" else f"string(`{column}`)"
-        number = f"double(`{column}`)" if kind in ("int", "bigint", "double") else "double(NULL)"
-        day = f"date(`{column}`)" if kind in ("date", "timestamp") else "date(NULL)"
-        return f"'{column}', {value}, if(abs({number}) < double('Infinity'), {number}, NULL), {day}"
+    def cell(name: str, kind: str) -> str:
+        value = f"'', bigint({_AS_NUMBER[kind]}(`{name}`))" if kind in _AS_NUMBER else f"string(`{name}`), 0L"
+        return f"nvl2(`{name}`, {places[model, name]}, NULL), {value}"
 
-    cells = listed(cell(column, kind) for column, kind in rows.dtypes)
-    stacked = f"stack({len(rows.columns)}, {cells}) AS (column_name, value, number, date)"
-    return rows.selectExpr(stacked).selectExpr("*", f"'{model}' AS model", "1 AS weight")
+    cells = [cell(name, kind) for name, kind in rows.dtypes if kind != "double"] or ["int(NULL), '', 0L"]
+    return rows.selectExpr(f"stack({len(cells)}, {listed(cells)}) AS (place, text, number)").where("place IS NOT NULL")
