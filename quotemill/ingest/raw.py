@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import quarter_label
 from quotemill.functions.text import listed, named, quoted, strings
 from quotemill.operators.reshape import union_all
+from quotemill.operators.skew import repeated_hashes
 from quotemill.session import map_concurrently
 from quotemill.sources.feeds import PRICES, RAW_TABLES, TECHNICALS, RawTable, by_endpoint
 from quotemill.sources.inputs import Inputs
@@ -79,10 +80,15 @@ def upsert_entries(
     offered = not_taken_over(layer, opening, tables)
     wanted = entries.where(F.col("raw_table").isin([table.name for table in tables]))
     batch = with_opening_rows(wanted, opening, offered)
-    movable = batch.where(f"NOT {_IS_DATED}")
-    filed_by_load = table_partitions(layer, *tables) - table_partitions(layer, *_DATED)
-    nearby = layer.read(LANDING, filed_by_load and filed_by_load & layer.partitions_with(LANDING, movable))
-    layer.upsert(LANDING, batch, keep_latest, displaced_by(movable, nearby, ROW_KEY), keys=ROW_KEY)
+    if offered and not layer.partitions(LANDING):
+        # Most opening rows are the only ones of their key, and so need no merging.
+        inherited = union_all(_opening_rows(opening[table.name], table) for table in offered)
+        layer.write_merged(LANDING, inherited, wanted, keep_latest, ROW_KEY, repeated_hashes(batch, ROW_KEY))
+    else:
+        movable = batch.where(f"NOT {_IS_DATED}")
+        filed_by_load = table_partitions(layer, *tables) - table_partitions(layer, *_DATED)
+        nearby = layer.read(LANDING, filed_by_load and filed_by_load & layer.partitions_with(LANDING, movable))
+        layer.upsert(LANDING, batch, keep_latest, displaced_by(movable, nearby, ROW_KEY), keys=ROW_KEY)
     if offered:
         layer.note(taken_over=[*layer.notes.get("taken_over", ()), *(table.name for table in offered)])
 

@@ -11,7 +11,7 @@ from quotemill.ingest.queries import load_prices
 from quotemill.ingest.raw import LANDING, raw_table
 from quotemill.sources.documents import read_document_tree
 from quotemill.sources.feeds import NEWS, PRICES
-from quotemill.sources.inputs import SCHEMAS
+from quotemill.sources.inputs import SCHEMAS, Inputs
 from quotemill.sources.warehouse import Warehouse
 from tests.support import (
     article,
@@ -206,3 +206,16 @@ def test_a_load_by_day_files_parsed_responses_without_shuffling_them(spark, ware
     (screening,) = (plan for folder, plan in plans.items() if "/screened-" in folder)
     assert set(shuffles_above(screening, "Generate")) == {0}
     assert closes(warehouse) == [("A", "2025-03-01", "4", "inserted")]
+
+
+def test_opening_rows_with_a_key_of_their_own_are_taken_over_without_a_shuffle(spark, warehouse, tmp_path, monkeypatch):
+    news = [article(number, "A", f"u{number % 3000}", None) for number in (*range(3002), 7)]
+    sent = [response(1, "news_sentiment", "A", {"items": "2", "feed": [{"url": "u1"}, {"url": "u2"}, {"url": "v"}]})]
+    inputs = Inputs(spark, write_tables(tmp_path, raw_news=news, responses=sent))
+    plans = written_plans(monkeypatch)
+    load = load_responses(warehouse, inputs["responses"], inputs)
+    (landing,) = (plan for folder, plan in plans.items() if "/landing/" in folder)
+    assert 0 in shuffles_above(landing, r"FileScan parquet \[delivery_id")
+    stored = rows_of(raw_table(warehouse.layer("raw"), NEWS), "url", "delivery_id")
+    assert len(stored) == 3001 and [dict(stored)[url] for url in ("u0", "u1", "u2", "u7")] == [3000, 0, 1, 7]
+    assert rows_of(load.key_changes()) == [("news_sentiment", 1, 2)]
