@@ -1,6 +1,7 @@
 """The 78 data tests of the lists and models.
 
-All row-level tests of a model share one scan, within the aggregation that tests its key for repeats.
+All row-level tests of a model share one scan, within the aggregation that looks for repeats of its key. For the
+large models that aggregation is a rough one, and only if it sees a sign of repeats are they counted key by key.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -53,6 +54,12 @@ REPORT = Table("check_report", {**_IDENTITY, "failures": "bigint", "passed": "bo
 # One job for all models spends its time on replanning, and one per model on overhead.
 CONCURRENT_JOBS = 4
 
+# By key column: what stands for it in a rough aggregation, and a lower bound on its distinct values within a group.
+_ROUGH_KEYS = {
+    "date": ("shiftright(unix_date(date), 6)", "coalesce(bit_count(bit_or(shiftleft(1L, unix_date(date) & 63))), 1)"),
+    "url": ("xxhash64(url)", "1"),
+}
+
 Frames = Mapping[str, DataFrame]
 
 
@@ -92,13 +99,18 @@ def run_checks(frames: Frames, today: date) -> DataFrame:
     """
     suite = list(all_checks(today))
 
-    def store_findings(models: list[str]) -> DataFrame:
-        findings = (_findings(frames, model, [check for check in suite if check.model == model]) for model in models)
-        return materialize(union_all(findings).hint("rebalance"), "findings")
+    def store_findings(models: list[str], rough: bool = True) -> DataFrame:
+        found = (_findings(frames, model, [one for one in suite if one.model == model], rough) for model in models)
+        return materialize(union_all(found).hint("rebalance"), "findings")
 
     names = list(frames)
     shares = [names[first::CONCURRENT_JOBS] for first in range(min(CONCURRENT_JOBS, len(names)))]
-    return union_all(map_concurrently(frames[names[0]].sparkSession, store_findings, shares))
+    findings = union_all(map_concurrently(frames[names[0]].sparkSession, store_findings, shares))
+    repeating = findings.where("check_name = 'unique'").select("model").distinct().collect()
+    unsure = [model for (model,) in repeating if _ROUGH_KEYS.keys() & MODELS[model].key]
+    if not unsure:
+        return findings
+    return findings.where(f"model NOT IN ({quoted(unsure)})").unionByName(store_findings(unsure, rough=False))
 
 
 def check_report(findings: DataFrame, today: date) -> DataFrame:
@@ -123,13 +135,13 @@ def _fact_orphans(column: str, parent: str, field: str, frames: Frames) -> DataF
     return frames[FACT.name].where(f"{column} IS NOT NULL").join(known, column, "anti")
 
 
-def _findings(frames: Frames, model: str, own: list[Check]) -> DataFrame:
+def _findings(frames: Frames, model: str, own: list[Check], rough: bool) -> DataFrame:
     searches = [
         check.search(frames).selectExpr("symbol", f"inline(array({_finding(check, '1L')}))")
         for check in own
         if check.search
     ]
-    return union_all([_keyed_findings(frames[model], MODELS[model].key, own), *searches])
+    return union_all([_keyed_findings(frames[model], MODELS[model].key, own, rough), *searches])
 
 
 def _finding(check: Check, failures: str) -> str:
@@ -138,11 +150,16 @@ def _finding(check: Check, failures: str) -> str:
     return f"struct({identity}, {category} AS category, {failures} AS failures)"
 
 
-def _keyed_findings(rows: DataFrame, key: Sequence[str], own: list[Check]) -> DataFrame:
+def _keyed_findings(rows: DataFrame, key: Sequence[str], own: list[Check], rough: bool) -> DataFrame:
     counts = {f"_failures_{index}": check for index, check in enumerate(own) if check.per_key}
+    groups, tests = list(key), {}
+    if rough and (column := next((column for column in key if column in _ROUGH_KEYS), None)):
+        stand_in, distinct = _ROUGH_KEYS[column]
+        groups = [*(other for other in key if other != column), *named(_group=stand_in)]
+        tests = {"unique": f"bigint(count(*) > {distinct})"}
     return (
-        rows.groupBy(*key)
-        .agg(*named(**{name: check.per_key for name, check in counts.items()}))
+        rows.groupBy(*groups)
+        .agg(*named(**{name: tests.get(check.name, check.per_key) for name, check in counts.items()}))
         .where(f"{' + '.join(counts)} > 0")
         .selectExpr(
             "symbol" if "symbol" in key else "string(NULL) AS symbol",
