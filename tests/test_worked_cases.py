@@ -183,7 +183,8 @@ def test_a_close_that_changes_and_changes_back_is_restated_twice(run):
 
 
 def test_compaction_keeps_the_last_load_and_counts_copies_once(run):
-    sent = [article(number, "A", "u", None, at(f"2025-01-0{one}")) for number, one in ((9, 1), (2, 3), (3, 3))]
+    loads = ((9, 1), (2, 3), (3, 3))
+    sent = [article(number, "A", "u", None, loaded_at=at(f"2025-01-0{one}")) for number, one in loads]
     columns = ("symbol", "url", "delivery_id", "day(loaded_at)", "day(first_loaded_at)", "deliveries")
     found = run(ingest.compact_news, *columns, raw_news=[*sent, sent[0], article(4, "A", "U", None)])
     assert found == [("A", "U", 4, 10, 10, 1), ("A", "u", 3, 3, 1, 3)]
