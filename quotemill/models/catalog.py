@@ -1,6 +1,7 @@
 """How the models depend on each other, as lazy DataFrames over one set of inputs."""
 
 from collections.abc import Iterable, Sequence
+from copy import copy
 from dataclasses import replace
 from datetime import date
 from functools import cached_property
@@ -15,6 +16,7 @@ from quotemill.models.fact import FACT, FactFeeds, daily_fact, with_lookback
 from quotemill.operators.reshape import union_all
 from quotemill.operators.series import DAY_KEY
 from quotemill.operators.skew import prefilter
+from quotemill.session import map_concurrently, materialize
 from quotemill.sources import feeds
 from quotemill.sources.inputs import Inputs
 from quotemill.staging import views
@@ -100,6 +102,17 @@ class Models:
         """The models with these symbols kept out of the fact. Their bars still serve the sectors and the calendar."""
         return Models(self.inputs, self._typed, symbols)
 
+    def storing(self, *names: str) -> "Models":
+        """The same models, with the named ones computed now into scratch tables. Those asked for later build on these.
+
+        This pays for a small model that takes a pass over a large table and serves several others.
+        """
+        stored = map_concurrently(self.inputs.spark, lambda name: materialize(getattr(self, name), name), names)
+        models = copy(self)
+        for name, rows in zip(names, stored):
+            setattr(models, name, rows)
+        return models
+
     def views(self) -> dict[str, DataFrame]:
         """The staging and intermediate models, by name."""
         return {name: getattr(self, name) for name, info in MODELS.items() if info.kind == "view"}

@@ -46,6 +46,7 @@ class Candidate:
     def build(cls, warehouse: Warehouse, models: Models, today: date, full_refresh: bool = True) -> "Candidate":
         """Write the marts and test every model. The views are tested while the marts are being written."""
         layer = warehouse.layer("marts")
+        models = models.storing("trading_calendar", "sector_returns")
         of_marts, of_views = concurrently(
             warehouse.spark,
             lambda: suite.run_checks(write_marts(layer, models, full_refresh), today),

@@ -6,10 +6,10 @@ large models that aggregation is a rough one, and only if it sees a sign of repe
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.text import listed, named, quoted, strings
 from quotemill.ingest.shapes import EARNINGS_ARRAYS
@@ -72,6 +72,11 @@ class Check(NamedTuple):
     per_key: str | None = None
     search: Callable[[Frames], DataFrame] | None = None
 
+    @property
+    def counter(self) -> str:
+        """The column that counts its failures per key."""
+        return f"_{self.name}_{self.column}"
+
 
 def all_checks(today: date) -> Iterator[Check]:
     """Every test of the suite."""
@@ -83,8 +88,8 @@ def all_checks(today: date) -> Iterator[Check]:
         yield _row_check(model, "accepted_values", f"{column} NOT IN ({quoted(allowed)})", column)
     for column, allowed in FACT_RANGES.items():
         yield _row_check(FACT.name, "range", allowed.broken_by(column), column)
-    for column, (parent, field) in FACT_PARENTS.items():
-        yield Check(FACT.name, "relationships", column, search=partial(_fact_orphans, column, parent, field))
+    yield _row_check(FACT.name, "relationships", "_orphan", "date")
+    yield Check(FACT.name, "relationships", "symbol", per_key="count(*)")
     yield _row_check(FACT.name, "no_future_dates", checks.is_after(today))
     yield _row_check(FACT.name, "no_fabricated_sentiment", checks.SENTIMENT_WITHOUT_ARTICLES)
     yield _row_check("stage_prices", "ohlc", checks.CONTRADICTORY_BAR)
@@ -130,9 +135,23 @@ def _row_check(model: str, name: str, broken: str, column: str = "") -> Check:
     return Check(model, name, column, per_key=f"count_if({broken})")
 
 
-def _fact_orphans(column: str, parent: str, field: str, frames: Frames) -> DataFrame:
-    known = frames[parent].selectExpr(f"{field} AS {column}")
-    return frames[FACT.name].where(f"{column} IS NOT NULL").join(known, column, "anti")
+def _fact_orphans(rows: DataFrame, column: str, frames: Frames) -> DataFrame:
+    """Mark as ``_orphan`` the rows whose ``column`` is filled but unknown to its parent."""
+    parent, field = FACT_PARENTS[column]
+    known = frames[parent].selectExpr(f"{field} AS {column}", "true AS _known").distinct()
+    # The calendar bounds the dates, while nothing bounds the symbols.
+    marked = rows.join(F.broadcast(known) if column == "date" else known, column, "left")
+    return marked.selectExpr(*rows.columns, f"{column} IS NOT NULL AND _known IS NULL AS _orphan")
+
+
+def _fact_counts(frames: Frames, own: list[Check], rough: bool) -> DataFrame:
+    """The fact's :func:`_counts`, with its orphans from the same scan.
+
+    Dates are looked up row by row. Symbols are looked up once per group, whose rows all fail if it is an orphan.
+    """
+    counts = _counts(_fact_orphans(frames[FACT.name], "date", frames), MODELS[FACT.name].key, own, rough)
+    unknown = Check(FACT.name, "relationships", "symbol").counter
+    return _fact_orphans(counts, "symbol", frames).withColumn(unknown, F.expr(f"if(_orphan, {unknown}, 0L)"))
 
 
 def _findings(frames: Frames, model: str, own: list[Check], rough: bool) -> DataFrame:
@@ -141,7 +160,9 @@ def _findings(frames: Frames, model: str, own: list[Check], rough: bool) -> Data
         for check in own
         if check.search
     ]
-    return union_all([_keyed_findings(frames[model], MODELS[model].key, own, rough), *searches])
+    key, keyed = MODELS[model].key, [check for check in own if check.per_key]
+    counts = _fact_counts(frames, keyed, rough) if model == FACT.name else _counts(frames[model], key, keyed, rough)
+    return union_all([_keyed_findings(counts, key, keyed), *searches])
 
 
 def _finding(check: Check, failures: str) -> str:
@@ -150,20 +171,22 @@ def _finding(check: Check, failures: str) -> str:
     return f"struct({identity}, {category} AS category, {failures} AS failures)"
 
 
-def _keyed_findings(rows: DataFrame, key: Sequence[str], own: list[Check], rough: bool) -> DataFrame:
-    counts = {f"_failures_{index}": check for index, check in enumerate(own) if check.per_key}
+def _counts(rows: DataFrame, key: Sequence[str], own: list[Check], rough: bool) -> DataFrame:
+    """The failures of each test per key, or per rough group of keys."""
     groups, tests = list(key), {}
     if rough and (column := next((column for column in key if column in _ROUGH_KEYS), None)):
         stand_in, distinct = _ROUGH_KEYS[column]
         groups = [*(other for other in key if other != column), *named(_group=stand_in)]
         tests = {"unique": f"bigint(count(*) > {distinct})"}
+    return rows.groupBy(*groups).agg(*named(**{check.counter: tests.get(check.name, check.per_key) for check in own}))
+
+
+def _keyed_findings(counts: DataFrame, key: Sequence[str], own: list[Check]) -> DataFrame:
     return (
-        rows.groupBy(*groups)
-        .agg(*named(**{name: tests.get(check.name, check.per_key) for name, check in counts.items()}))
-        .where(f"{' + '.join(counts)} > 0")
+        counts.where(f"{' + '.join(check.counter for check in own)} > 0")
         .selectExpr(
             "symbol" if "symbol" in key else "string(NULL) AS symbol",
-            f"inline(array({listed(_finding(check, name) for name, check in counts.items())}))",
+            f"inline(array({listed(_finding(check, check.counter) for check in own)}))",
         )
         .where("failures > 0")
     )

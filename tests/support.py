@@ -189,6 +189,11 @@ def written_plans(monkeypatch) -> dict[str, str]:
     return plans
 
 
+def calendar_and_fund_passes(plans: Mapping[str, str]) -> tuple[int, ...]:
+    """How many of the plans derive the trading calendar from the bars, and how many the returns of the funds."""
+    return tuple(sum(step in plan for plan in plans.values()) for step in ("keys=[trade_date#", "AS etf_symbol#"))
+
+
 def shuffles_above(plan: str, step: str) -> list[int]:
     """For each line of a plan that matches the pattern ``step``, how many shuffles its rows go through afterwards."""
     counts, open_shuffles = [], []

@@ -17,6 +17,7 @@ from tests.support import (
     arrow_table,
     at,
     bar,
+    calendar_and_fund_passes,
     followed,
     inputs_of,
     overview_payload,
@@ -24,6 +25,7 @@ from tests.support import (
     response,
     rows_of,
     write_tables,
+    written_plans,
 )
 
 CLOCK = at("2025-03-04 12:00")
@@ -78,6 +80,29 @@ def test_a_hard_failure_alone_keeps_the_marts_unpublished(spark, warehouse):
     assert not any(visible(warehouse))
 
 
+def test_a_day_derives_the_calendar_and_the_sector_returns_once(spark, warehouse, monkeypatch):
+    # Made-up faults: a bar that comes twice, one without a close and one on a date that does not exist.
+    odd_bars = [bar("FUND", "2025-02-28", 2)] * 2 + [bar("FUND", "2025-02-27", "None"), bar("FUND", "2025-02-30", 9)]
+    tables = SOUND_DAY | {
+        "sector_etfs": [{"sector": sector, "etf_symbol": "FUND"} for sector in ("MINING", None)],
+        "raw_prices": [*SOUND_DAY["raw_prices"], *odd_bars, bar("FUND", "2025-03-03", 3)],
+        "responses": [
+            *SOUND_DAY["responses"],
+            response(4, "inflation", None, {"data": [{"date": "2025-03-01", "value": "2"}]}),
+        ],
+    }
+    plans = written_plans(monkeypatch)
+    status, fact = daily.run_day(warehouse, inputs_of(spark, **tables), CLOCK)
+    # The date is untypable, and the null close and the null sector each fail a test.
+    assert status == (0, 1, 2)
+    assert rows_of(fact, "symbol", "day(date)", "sector_return", "inflation") == [
+        ("A", 3, 0.5, 2),
+        ("A", 28, None, None),
+        ("B", 28, None, None),
+    ]
+    assert calendar_and_fund_passes(plans) == (1, 1)
+
+
 def test_a_later_day_parses_only_what_its_load_touched_and_an_earlier_one_is_refused(spark, warehouse, monkeypatch):
     old_bars = [bar("A", "2023-01-03", 99), bar("A", "2024-06-03", 8)]
     daily.run_day(warehouse, inputs_of(spark, **SOUND_DAY | {"raw_prices": old_bars + SOUND_DAY["raw_prices"]}), CLOCK)

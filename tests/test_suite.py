@@ -1,6 +1,9 @@
 """The data tests of the large models."""
 
+import pytest
+
 from quotemill.quality import suite
+from quotemill.session import materialize
 from tests.support import day, frame, rows_of, weekdays, written_plans
 
 TODAY = day("2025-03-02")
@@ -24,3 +27,24 @@ def test_repeated_articles_are_counted_per_key(spark):
     news = frame(spark, [("A", "u"), ("A", "u"), ("A", "u"), ("A", None), ("B", "u")], symbol="string", url="string")
     findings = suite.run_checks({"stage_news": news}, TODAY)
     assert rows_of(findings, "symbol", "check_name", "failures") == [("A", "not_null", 1), ("A", "unique", 1)]
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_orphans_are_found_in_the_same_scan_as_the_other_faults_of_the_fact(spark, monkeypatch, copies):
+    keys = [(symbol, one) for symbol in ("A", "STRAY", None) for one in (TODAY, day("2025-03-01"), None)]
+    figures = [f"1D AS {name}" for name in ("close", "rsi", "dividend_yield", "avg_ticker_sentiment")]
+    fact = frame(spark, keys * copies, symbol="string", date="date").selectExpr("*", *figures, "1 AS article_count")
+    frames = {
+        "daily_equity_metrics": materialize(fact, "fact"),
+        "dim_security": frame(spark, [("A", True), ("A", True), (None, True)], symbol="string", is_active="boolean"),
+        "dim_date": frame(spark, [(TODAY, True)] * 2 + [(None, True)], date_day="date", is_trading_day="boolean"),
+    }
+    plans = written_plans(monkeypatch)
+    orphans = suite.run_checks(frames, TODAY).where("check_name = 'relationships'")
+    assert rows_of(orphans.groupBy("column_name", "symbol").sum("failures")) == [
+        ("date", None, copies),
+        ("date", "A", copies),
+        ("date", "STRAY", copies),
+        ("symbol", "STRAY", 3 * copies),
+    ]
+    assert max(plan.count("FileScan") for plan in plans.values()) == 1
