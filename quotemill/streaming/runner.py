stream_price_sentiment: compute what a batch changes only once

Symptom: Batches reread the stored articles and repeated the same joins for every table they update, and some arrivals were parsed twice.
Evidence: The event log shows the search for resent articles running four times a batch, the touched days being worked out three times, and the watchlist join in every write.
Fix: The followed rows and the touched days are kept on executor disk until the batch ends. Resent articles go once to a narrow scratch table, so on a cluster both sentiment streams now need spark.checkpoint.dir, as loads do.
Effect: at 1 GB of input CPU 1835 -> 1258 s, shuffle 3.42 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 38.36 -> 11.17 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 5770 -> 4585 s, shuffle 20.74 -> 16.13 GB, spill 0.00 -> 0.00 GB, read 164.02 -> 66.56 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 1541 -> 1506 s, shuffle 3.35 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 38.20 -> 11.26 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 319 MB.

@@ -1,7 +1,9 @@
 """Reading arrivals as a stream, and running a job over its batches from saved progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,6 +65,20 @@ def keep_live(
     return start(stream, warehouse, table.name, apply, every)
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that were derived from a batch on the executors' disks until the block ends.
+
+    They are computed on entry, since actions that start side by side would each compute them.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def live_layer(warehouse: Warehouse, table: Table) -> Layer:
     """The layer that holds a live table, as of its last finished batch."""
     return warehouse.layer(f"live/{table.name}")

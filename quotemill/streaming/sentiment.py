@@ -10,12 +10,12 @@ from quotemill.models.intermediate import active_only, daily_sentiment, dated_ar
 from quotemill.operators.ordering import latest_per_key
 from quotemill.operators.reshape import union_all
 from quotemill.operators.series import DAY_KEY
-from quotemill.session import concurrently
+from quotemill.session import concurrently, materialize
 from quotemill.sources.feeds import PRICES
 from quotemill.sources.warehouse import BY_SYMBOL, Layer, Table, Warehouse, displaced_by
 from quotemill.staging import views
 from quotemill.staging.views import ARTICLE_KEY, DELIVERY_ORDER
-from quotemill.streaming.runner import keep_live
+from quotemill.streaming.runner import computed_once, keep_live
 
 _DAY = {"symbol": "string", "date": "date"}
 _BY_QUARTER = {**BY_SYMBOL, "quarter": quarter_label("date")}
@@ -72,19 +72,20 @@ def start_price_sentiment(
 
 def update_price_sentiment(layer: Layer, arrivals: DataFrame, watchlist: DataFrame) -> None:
     """Store the bars, which have no url, and the articles, and join again the symbol-days that either has touched."""
-    followed = active_only(arrivals, watchlist)
-    bars = followed.where("url IS NULL")
-    deliveries = followed.where("url IS NOT NULL")
-    last_loaded = partial(latest_per_key, keys=DAY_KEY, recency=["loaded_at", "close"])
-    by_bars, (by_news, news_days) = concurrently(
-        layer.spark,
-        lambda: layer.upsert(BARS, bars.selectExpr(*BARS.schema), last_loaded, keys=DAY_KEY),
-        lambda: _upsert_articles(layer, deliveries.selectExpr(*ARTICLES.schema)),
-    )
-    touched, days = by_bars | by_news, news_days.union(bars.select(*DAY_KEY))
-    closes = layer.read(BARS, touched).join(days, DAY_KEY, "semi")
-    view = closes.join(_sentiment_of(layer, touched, days), DAY_KEY, "left").fillna({"article_count": 0})
-    layer.revise(PRICE_SENTIMENT, touched, days, view.selectExpr(*PRICE_SENTIMENT.schema))
+    with computed_once(active_only(arrivals, watchlist)) as followed:
+        bars = followed.where("url IS NULL")
+        deliveries = followed.where("url IS NOT NULL")
+        last_loaded = partial(latest_per_key, keys=DAY_KEY, recency=["loaded_at", "close"])
+        by_bars, (by_news, news_days) = concurrently(
+            layer.spark,
+            lambda: layer.upsert(BARS, bars.selectExpr(*BARS.schema), last_loaded, keys=DAY_KEY),
+            lambda: _upsert_articles(layer, deliveries.selectExpr(*ARTICLES.schema)),
+        )
+        touched = by_bars | by_news
+        with computed_once(news_days.union(bars.select(*DAY_KEY)).distinct()) as days:
+            closes = layer.read(BARS, touched).join(days, DAY_KEY, "semi")
+            view = closes.join(_sentiment_of(layer, touched, days), DAY_KEY, "left").fillna({"article_count": 0})
+            layer.revise(PRICE_SENTIMENT, touched, days, view.selectExpr(*PRICE_SENTIMENT.schema))
 
 
 def _deliveries(raw_news: DataFrame) -> DataFrame:
@@ -94,10 +95,11 @@ def _deliveries(raw_news: DataFrame) -> DataFrame:
 def _upsert_articles(layer: Layer, deliveries: DataFrame) -> tuple[set[str], DataFrame]:
     """Store the deliveries; returns the partitions and the symbol-days that an article may have entered or left."""
     nearby = layer.read(ARTICLES, layer.partitions_with(ARTICLES, deliveries))
-    sent_again = displaced_by(deliveries, nearby, ARTICLE_KEY)
+    place = ["symbol", "article_published_at"]
+    sent_again = materialize(displaced_by(deliveries, nearby, ARTICLE_KEY).select(*place), "sent-again")
     last_delivered = partial(latest_per_key, keys=ARTICLE_KEY, recency=DELIVERY_ORDER)
     touched = layer.upsert(ARTICLES, deliveries, last_delivered, sent_again, keys=ARTICLE_KEY)
-    return touched, dated_articles(deliveries.unionByName(sent_again)).select(*DAY_KEY).distinct()
+    return touched, dated_articles(deliveries.select(*place).union(sent_again)).select(*DAY_KEY).distinct()
 
 
 def _sentiment_of(layer: Layer, partitions: set[str], days: DataFrame) -> DataFrame:

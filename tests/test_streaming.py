@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from quotemill.ingest.load import REJECTED
 from quotemill.ingest.raw import LANDING
 from quotemill.models.fundamentals import VERSIONS
+from quotemill.session import materialize
 from quotemill.sources.warehouse import Layer, Warehouse
 from quotemill.streaming import bursts, drawdowns, responses, sentiment
 from quotemill.streaming.runner import read_arrivals, read_live
@@ -26,6 +27,7 @@ from tests.support import (
     price_payload,
     response,
     rows_of,
+    written_plans,
 )
 
 
@@ -90,6 +92,32 @@ def test_prices_and_news_meet_whichever_comes_first(spark, warehouse, deliver):
     ]
 
 
+def test_a_batch_is_matched_with_the_watchlist_and_the_stored_articles_once(spark, warehouse, deliver, monkeypatch):
+    watchlist = materialize(inputs_of(spark, watchlist=followed("A", "A", None))["watchlist"], "watchlist")
+    plans, read = written_plans(monkeypatch), set()
+
+    def spy(layer, table, rows, *arguments, write=Layer.write, **options):
+        read.update(rows.inputFiles())
+        return write(layer, table, rows, *arguments, **options)
+
+    def view_after(bars: list[dict], news: list[dict]) -> list[tuple]:
+        streams = deliver("raw_prices", *bars, *bars), deliver("raw_news", *news, *news)
+        sentiment.start_price_sentiment(warehouse, *streams, watchlist).awaitTermination()
+        return [row[2:] for row in rows_of(read_live(warehouse, sentiment.PRICE_SENTIMENT))]
+
+    monkeypatch.setattr(Layer, "write", spy)
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    bars = [bar("A", "2024-01-02", 10), bar("A", "2024-08-02", "None"), bar(None, "2024-01-02", 1)]
+    news = [article(1, "A", "u", "20240102T090000", "1"), article(2, "A", "v", None), article(3, None, "u", None)]
+    assert view_after(bars, news) == [(10, 1, 1), (None, None, 0)]
+    assert view_after([], []) == [(10, 1, 1), (None, None, 0)]
+    revised = [article(4, "A", "u", None, "1"), article(5, "A", "v", "20240802T090000", "-1")]
+    assert view_after([bar("A", "2024-08-02", 12, at("2025-02-01"))], revised) == [(10, None, 0), (12, -1, 1)]
+    assert read.isdisjoint(watchlist.inputFiles())
+    assert [path for path, plan in plans.items() if "/live/" in path and "keys=[_hash#" in plan] == []
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
 def test_late_and_restated_bars_take_their_place_in_the_drawdown(warehouse, deliver):
     def figures_after(*bars: dict) -> list[tuple]:
         drawdowns.start_drawdown_monitor(warehouse, deliver("raw_prices", *bars)).awaitTermination()
